@@ -25,8 +25,8 @@ def name_list(names: Iterable[str]) -> str:
 
 
 def text_literal(text: str) -> str:
-    """``text`` as a SQL string."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string. A dollar sign is escaped too, or Spark would expand ``${setting}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def time_literal(moment: datetime) -> str:

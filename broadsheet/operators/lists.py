@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.fragments import quoted, text_literal
-from broadsheet.functions.text import WIDTH_FUNCTIONS, WidthUnit
 from broadsheet.operators.ordered import OrderedGroups, RunningSum
 
 DELIMITER = "|"
@@ -28,7 +27,7 @@ def delimited_lists(
     keys: Sequence[str],
     lists: Mapping[str, str],
     order_by: Sequence[str],
-    repeats: str = "1",
+    repeats: str | None = None,
     delimiter: str = DELIMITER,
 ) -> DataFrame:
     """One row per key with several lists in one shared order, delimited at both ends.
@@ -37,20 +36,20 @@ def delimited_lists(
     ``order_by`` holds ascending SQL terms. If equal rows were counted beforehand, ``repeats`` names
     the count, and they are gathered and sorted only once.
 
-    A list is a single value and so must fit in memory. Where that is in doubt, ask ``list_widths``
-    first or use ``paged_lists``.
+    A list is a single value and so must fit in memory. Where that is in doubt, use ``paged_lists``.
     """
     mark = text_literal(delimiter)
     members = [
         *(f"{term} AS order{i}" for i, term in enumerate(order_by)),
         *(f"{_entry(column)} AS entry{i}" for i, column in enumerate(lists.values())),
-        f"CAST({repeats} AS INT) AS repeats",
     ]
+    if repeats:
+        members.append(f"CAST({quoted(repeats)} AS INT) AS repeats")
+        entries = "transform(_members, m -> repeat(m.entry{i} || {mark}, m.repeats - 1) || m.entry{i})"
+    else:
+        entries = "_members.entry{i}"
     gathered = df.groupBy(*keys).agg(F.expr(f"sort_array(collect_list(struct({', '.join(members)}))) AS _members"))
-    bodies = (
-        f"array_join(transform(_members, m -> repeat(m.entry{i} || {mark}, m.repeats - 1) || m.entry{i}), {mark})"
-        for i in range(len(lists))
-    )
+    bodies = (f"array_join({entries.format(i=i, mark=mark)}, {mark})" for i in range(len(lists)))
     return gathered.selectExpr(
         *map(quoted, keys), *(f"concat({mark}, {body}, {mark}) AS {quoted(name)}" for name, body in zip(lists, bodies))
     )
@@ -68,24 +67,6 @@ def list_agg(
     return wrapped.withColumn(name, F.expr(f"nullif({_unwrapped(name, delimiter)}, '')"))
 
 
-def list_widths(
-    df: DataFrame,
-    keys: Sequence[str],
-    lists: Mapping[str, str],
-    unit: WidthUnit = "chars",
-    repeats: str = "1",
-    delimiter: str = DELIMITER,
-) -> DataFrame:
-    """The widths that ``delimited_lists`` would give, found by sums and without building a list."""
-    width = WIDTH_FUNCTIONS[unit]
-    mark = f"{width}({text_literal(delimiter)})"
-    widths = (
-        F.expr(f"{mark} + coalesce(sum(({width}({_entry(column)}) + {mark}) * {repeats}), {mark}) AS {quoted(name)}")
-        for name, column in lists.items()
-    )
-    return df.groupBy(*keys).agg(*widths)
-
-
 def paged_lists(
     df: DataFrame,
     keys: Sequence[str],

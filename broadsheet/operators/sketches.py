@@ -19,11 +19,13 @@ _FREQUENT_ITEMS_ERROR = 2.625
 _BOUNDS_SKETCH_SIZE = 8192
 
 
-def _partial_sketches(df: DataFrame, column: str, sketch: str) -> DataFrame:
+def _sketch(df: DataFrame, column: str, build: str, merge: str) -> DataFrame:
+    """One row with the ``sketch`` and ``row_count`` of the column's non-null values, or none if there are none."""
     values = df.where(f"{quoted(column)} IS NOT NULL").selectExpr(
         f"{quoted(column)} AS value", f"spark_partition_id() % {shuffle_partitions(df.sparkSession)} AS part"
     )
-    return values.groupBy("part").agg(F.expr(f"{sketch} AS sketch"), F.expr("count(*) AS row_count"))
+    parts = values.groupBy("part").agg(F.expr(f"{build} AS sketch"), F.expr("count(*) AS row_count"))
+    return parts.groupBy(F.lit(True)).agg(F.expr(f"{merge} AS sketch"), F.expr("sum(row_count) AS row_count"))
 
 
 def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
@@ -36,8 +38,8 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
         raise ValueError("share must be above 0 and at most 1")
     error = share / 4
     tracked, most_frequent = math.ceil(_FREQUENT_ITEMS_ERROR / error), math.ceil(2 / share)
-    merged = _partial_sketches(df, column, f"approx_top_k_accumulate(value, {tracked})").selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(row_count) AS row_count"
+    merged = _sketch(
+        df, column, f"approx_top_k_accumulate(value, {tracked})", f"approx_top_k_combine(sketch, {tracked})"
     )
     found = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_frequent}))", "row_count")
     return found.where(f"count >= {share - error} * row_count").selectExpr("item AS value", "count AS estimated_rows")
@@ -51,8 +53,7 @@ def range_bounds(df: DataFrame, column: str, ranges: int) -> DataFrame:
     if ranges < 2:
         raise ValueError("there must be at least two ranges")
     ranks = ", ".join(f"{cut / ranges}D" for cut in range(1, ranges))
-    merged = _partial_sketches(df, column, f"kll_sketch_agg_bigint(value, {_BOUNDS_SKETCH_SIZE})").selectExpr(
-        f"kll_merge_agg_bigint(sketch, {_BOUNDS_SKETCH_SIZE}) AS sketch", "sum(row_count) AS row_count"
-    )
-    bounds = merged.selectExpr(f"posexplode(IF(row_count > 0, kll_sketch_get_quantile_bigint(sketch, array({ranks})), NULL))")
+    size = _BOUNDS_SKETCH_SIZE
+    merged = _sketch(df, column, f"kll_sketch_agg_bigint(value, {size})", f"kll_merge_agg_bigint(sketch, {size})")
+    bounds = merged.selectExpr(f"posexplode(kll_sketch_get_quantile_bigint(sketch, array({ranks})))")
     return bounds.selectExpr("pos + 1 AS cut_no", f"col AS {quoted(column)}")

@@ -23,8 +23,9 @@ MARK = "_mark"
 SMALL_INPUT_SETTING = "spark.broadsheet.smallInputBytes"
 _SMALL_INPUT_BYTES = 1 << 20
 
-_SAMPLE_RATE = 0.01
-_MIN_SAMPLE_HITS = 4
+_SAMPLE_BYTES_PER_TASK = 32 << 10
+_MIN_SAMPLE_RATE = 0.001
+_MIN_SAMPLE_HITS = 8
 # A key is hot from a quarter of an even task's load, and is cut into sixteenths of that load.
 _HOT_KEYS_PER_TASK = 4
 _PIECES_PER_TASK = 16
@@ -110,7 +111,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         return NO_HOT_KEYS
     tasks = shuffle_partitions(df.sparkSession)
     most_hot = tasks * _HOT_KEYS_PER_TASK
-    sample = df.selectExpr(f"xxhash64({name_list(keys)}) AS key_hash").sample(_SAMPLE_RATE, seed=0)
+    rate = min(1.0, max(tasks * _SAMPLE_BYTES_PER_TASK / estimated_bytes(df), _MIN_SAMPLE_RATE))
+    sample = df.selectExpr(f"xxhash64({name_list(keys)}) AS key_hash").sample(rate, seed=0)
     hits = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(most_hot + 1).collect())
     total = hits.pop(None, 0)
     return HotKeys(

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +14,16 @@ from broadsheet.functions.text import WidthUnit
 from broadsheet.operators.columns import audit_stamp, conform_schema
 from broadsheet.operators.joins import spread_join
 from broadsheet.operators.numbering import assign_batches, numbered_join
-from broadsheet.plans.factors import export_factors
 from broadsheet.plans.layout import DOCUMENT_ID, EXPORT_FIELDS, TEAM_LISTS, WIDE_COLUMNS
 from broadsheet.plans.slots import extension_slots, quota_slots
-from broadsheet.plans.teams import checked_team_lists, oversized_teams, require_fitting_lists, team_lists, team_members
+from broadsheet.plans.teams import checked_team_lists, require_fitting_lists, team_links, team_lists
 from broadsheet.plans.wide import CLIENT, WideHalves
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.schemas import EXPORT_TABLES
+from broadsheet.sources.scratch import materialize, scratch_scope
 from broadsheet.sources.snapshots import QUARANTINE, ROWS, SnapshotTable, Version
 
 TEAMS = "teams"
-OVERSIZED = "oversized_teams"
 
 
 @dataclass(frozen=True)
@@ -46,40 +46,59 @@ class ExportOptions:
 
 def _ambiguous_clients(sources: Sources) -> DataFrame:
     """The clients with several rows in a table that must have one, and that table as ``repeated_in``."""
-    info = sources["client_info"].selectExpr("client_id", "'client_info' AS name")
-    status = sources["client_status"].selectExpr("client_id", "'client_status' AS name")
-    repeated = info.union(status).groupBy("client_id", "name").count().where("count > 1")
-    return repeated.groupBy("client_id").agg(F.expr("min(name) AS repeated_in"))
+    info = sources["client_info"].selectExpr("client_id", "true AS is_info")
+    rows = info.union(sources["client_status"].selectExpr("client_id", "false"))
+    table = "CASE WHEN count_if(is_info) > 1 THEN 'client_info' WHEN count_if(NOT is_info) > 1 THEN 'client_status' END"
+    return rows.groupBy("client_id").agg(F.expr(f"{table} AS repeated_in")).where("repeated_in IS NOT NULL")
 
 
-def _assemble(sources: Sources, halves: WideHalves, options: ExportOptions) -> DataFrame:
-    """Multiply, number and stamp the rows. Checks sit on the final rows, so only exported clients can fail."""
-    halves = halves.with_client_columns(_ambiguous_clients(sources))
+def _gather(sources: Sources, options: ExportOptions) -> WideHalves:
+    """The export's two halves. All that is known per client is attached to the accounts, which are then stored."""
+    sources.open(*EXPORT_TABLES)
+    per_client = [
+        checked_team_lists(team_links(sources["service_rel"], sources["staff"]), options.width_unit),
+        _ambiguous_clients(sources),
+    ]
     if options.fill_slots:
-        for slots in (quota_slots, extension_slots):
-            halves = halves.with_client_columns(slots(sources["client_fact"]).drop("unplaced"))
+        per_client += [slots(sources["client_fact"]).drop("unplaced") for slots in (quota_slots, extension_slots)]
+    halves = reduce(WideHalves.with_client_columns, per_client, WideHalves.gather(sources))
+    return replace(halves, accounts=materialize(halves.accounts, "export_accounts"))
+
+
+def _multiply(halves: WideHalves, options: ExportOptions) -> DataFrame:
+    """Join, number and stamp the rows. The checks sit on these final rows, so only exported clients can fail."""
     rows = numbered_join(halves.grid, halves.accounts, halves.lots, DOCUMENT_ID)
     rows = audit_stamp(assign_batches(rows, DOCUMENT_ID, options.chunk_size, options.batch_count), options.run_time)
     failure = "raise_error(concat('client ', client_id, ' has several rows in ', repeated_in))"
     rows = rows.withColumn("is_available", F.expr(f"IF(repeated_in IS NULL, is_available, {failure})"))
-    return rows.drop("batch_id") if options.stale_batch_id else rows
+    rows = require_fitting_lists(rows.drop("batch_id") if options.stale_batch_id else rows)
+    return conform_schema(rows, EXPORT_FIELDS, options.width_unit, fill_missing=True)
 
 
 def build_export(sources: Sources, options: ExportOptions) -> DataFrame:
-    """The export as one lazy plan: the wide rows with team lists, ids, batches, audit times and slots.
+    """The export: the wide rows with team lists, ids, batches, audit times and slots.
 
     Computing it fails if an exported client has a team list that is too wide, or several rows in
     ``client_info`` or ``client_status``.
     """
-    sources.open(*EXPORT_TABLES)
-    teams = checked_team_lists(team_members(sources["service_rel"], sources["staff"]), options.width_unit)
-    rows = _assemble(sources, WideHalves.gather(sources).with_client_columns(teams), options)
-    return conform_schema(require_fitting_lists(rows), EXPORT_FIELDS, options.width_unit, fill_missing=True)
+    return _multiply(_gather(sources, options), options)
 
 
 def publish_export(sources: Sources, target: SnapshotTable, options: ExportOptions) -> Version:
-    """Replace ``target`` by a fresh export. If the run fails, readers keep the earlier one."""
-    return target.publish(build_export(sources, options))
+    """Replace ``target`` by a fresh export, leaving no staging table. If the run fails, readers keep the earlier one."""
+    with scratch_scope(sources.spark):
+        return target.publish(build_export(sources, options))
+
+
+def _set_aside(sources: Sources, halves: WideHalves) -> DataFrame:
+    """The wide rows of the clients with a ``bad_column``. An uncut list is built only if a row will carry it."""
+    accounts = halves.accounts.where("bad_column IS NOT NULL").drop(*TEAM_LISTS)
+    clients = materialize(accounts.select(CLIENT).distinct(), "oversized_teams")
+    lots = halves.lots.join(clients, CLIENT, "semi")
+    links = team_links(sources["service_rel"].join(clients, CLIENT, "semi"), sources["staff"])
+    uncut = team_lists(links.join(lots.select(CLIENT).distinct(), CLIENT, "semi"))
+    rows = WideHalves(accounts, lots, halves.grid).with_client_columns(uncut).joined()
+    return rows.selectExpr(*WIDE_COLUMNS, *TEAM_LISTS, "bad_column")
 
 
 def publish_with_quarantine(sources: Sources, target: SnapshotTable, options: ExportOptions) -> Version:
@@ -88,24 +107,10 @@ def publish_with_quarantine(sources: Sources, target: SnapshotTable, options: Ex
     Their wide rows go to the part ``QUARANTINE`` with the uncut lists and ``bad_column``. Only the
     published rows are numbered. Both parts are replaced together.
     """
-    sources.open(*EXPORT_TABLES)
-    halves = WideHalves.gather(sources)
-    members = team_members(sources["service_rel"], sources["staff"])
-    with target.draft() as draft:
-        draft.write(oversized_teams(members, options.width_unit), OVERSIZED)
-        oversized = draft.read(OVERSIZED)
-
-        fitting_lists = team_lists(members.join(oversized, CLIENT, "anti"))
-        rows = _assemble(sources, halves.restricted(oversized, "anti").with_client_columns(fitting_lists), options)
-        published = conform_schema(rows, EXPORT_FIELDS, options.width_unit, fill_missing=True)
-
-        # An oversized list is built only if some row is going to carry it.
-        their_holdings = sources.replacing(holding=sources["holding"].join(oversized, CLIENT, "semi"))
-        long_lists = team_lists(members.join(export_factors(their_holdings), CLIENT, "semi")).join(oversized, CLIENT)
-        set_aside = halves.restricted(oversized, "semi").with_client_columns(long_lists).joined()
-        quarantined = set_aside.selectExpr(*WIDE_COLUMNS, *TEAM_LISTS, "bad_column")
-
-        draft.write_all({ROWS: published, QUARANTINE: quarantined})
+    with scratch_scope(sources.spark), target.draft() as draft:
+        halves = _gather(sources, options)
+        fitting = replace(halves, accounts=halves.accounts.where("bad_column IS NULL"))
+        draft.write_all({ROWS: _multiply(fitting, options), QUARANTINE: _set_aside(sources, halves)})
     return draft
 
 
@@ -119,7 +124,7 @@ def update_team_lists(export: SnapshotTable, sources: Sources, unit: WidthUnit =
     rows = export.read()
     sources.open("service_rel", "staff")
     with export.draft() as draft:
-        draft.write(checked_team_lists(team_members(sources["service_rel"], sources["staff"]), unit), TEAMS)
+        draft.write(checked_team_lists(team_links(sources["service_rel"], sources["staff"]), unit), TEAMS)
         updated = spread_join(rows.drop(*TEAM_LISTS), draft.read(TEAMS), CLIENT, "left")
         draft.write(require_fitting_lists(updated).select(*dict.fromkeys([*rows.columns, *TEAM_LISTS])))
     return draft

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.plans.teams import team_members
+from broadsheet.plans.teams import team_links
 from broadsheet.sources.reader import Sources
 
 
@@ -26,10 +26,11 @@ def nested_clients(sources: Sources) -> DataFrame:
         .groupBy("client_id", "stock_code")
         .agg(F.expr("count(*) AS lots"), F.expr("sum(quantity) AS quantity"))
     )
+    team = team_links(sources["service_rel"], sources["staff"]).select("client_id", "user_id").distinct()
     lists = {
         "accounts": (sources["client_account"], "struct(fund_account, branch_no)"),
         "positions": (positions, "struct(stock_code, lots, quantity)"),
-        "team": (team_members(sources["service_rel"], sources["staff"]), "user_id"),
+        "team": (team, "user_id"),
     }
     clients = sources["counter_client"].join(sources["client_info"], "client_id", "left")
     for name, (rows, entry) in lists.items():

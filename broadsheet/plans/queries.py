@@ -15,7 +15,7 @@ from broadsheet.plans.delivery import publish_documents, read_documents
 from broadsheet.plans.export import ExportOptions, build_export, publish_export, publish_with_quarantine
 from broadsheet.plans.layout import DOCUMENT_ID, TEAM_LISTS
 from broadsheet.plans.nested import nested_clients
-from broadsheet.plans.teams import team_list_entries, team_lists, team_members
+from broadsheet.plans.teams import team_links, team_list_entries, team_lists
 from broadsheet.plans.wide import wide_rows, wide_rows_outer
 from broadsheet.sources.catalog import CatalogTable
 from broadsheet.sources.reader import Sources
@@ -62,7 +62,7 @@ def position_wide_outer(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's active service team as lists of ids, logins and names, stored as a new table."""
     sources = Sources.in_folder(spark, data_dir).open("service_rel", "staff")
-    lists = team_lists(team_members(sources["service_rel"], sources["staff"]))
+    lists = team_lists(team_links(sources["service_rel"], sources["staff"]))
     return CatalogTable.scratch(spark, "service_team").create_as(lists)
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.text import WidthUnit
-from broadsheet.operators.lists import delimited_lists, list_widths, split_list
+from broadsheet.functions.text import WIDTH_FUNCTIONS, WidthUnit
+from broadsheet.operators.limits import limit_per_key
+from broadsheet.operators.lists import delimited_lists, split_list
 from broadsheet.plans.layout import TEAM_LIST_WIDTH, TEAM_LISTS
 from broadsheet.plans.wide import CLIENT
 
@@ -14,36 +15,39 @@ from broadsheet.plans.wide import CLIENT
 IS_TEAM_LINK = "user_relatype = '2'"
 IS_ACTIVE = "rec_status = '1'"
 
+TEAM_ORDER = ["user_id"]
 
-def team_members(service_rel: DataFrame, staff: DataFrame) -> DataFrame:
-    """One row per client and active team member, with login, name and the number of ``links`` between them."""
-    links = service_rel.where(IS_TEAM_LINK).groupBy("client_id", "user_id").agg(F.expr("count(*) AS links"))
-    return links.join(staff.where(IS_ACTIVE).selectExpr(*TEAM_LISTS.values()), "user_id")
 
+def team_links(service_rel: DataFrame, staff: DataFrame) -> DataFrame:
+    """The links to active team members, repeats included, with the member's login and name."""
+    members = staff.where(IS_ACTIVE).selectExpr(*TEAM_LISTS.values())
+    return service_rel.where(IS_TEAM_LINK).selectExpr("client_id", "user_id").join(members, "user_id")
 
-def team_lists(members: DataFrame) -> DataFrame:
-    """One row per client with the three lists, all in ascending numeric order of ``user_id``.
 
-    A repeated link repeats its entries. Each list skips its own missing values, so lengths may differ.
+def team_lists(links: DataFrame) -> DataFrame:
+    """One row per client with the three lists, of any length, all in ascending numeric order of ``user_id``.
+
+    A repeated link repeats its entries, but is gathered only once. Each list skips its own missing values,
+    so their lengths may differ.
     """
-    return delimited_lists(members, CLIENT, TEAM_LISTS, ["user_id"], repeats="links")
+    counted = links.groupBy(*links.columns).agg(F.expr("count(*) AS repeats"))
+    return delimited_lists(counted, CLIENT, TEAM_LISTS, TEAM_ORDER, "repeats")
 
 
-def oversized_teams(members: DataFrame, unit: WidthUnit = "chars") -> DataFrame:
-    """The clients with a list too wide for the export, and the first such list as ``bad_column``.
+def checked_team_lists(links: DataFrame, unit: WidthUnit = "chars") -> DataFrame:
+    """The ``team_lists`` that fit the export. A client whose lists don't has ``bad_column`` instead of them.
 
-    No list is built for this, so a pooled client with millions of links costs only a few sums.
+    Each link adds a digit and a delimiter to ``user_id_str`` at least. So a few hundred links prove that it
+    is too wide, and the millions of a pooled client need never be gathered to find that out.
     """
-    first_bad = " ".join(f"WHEN {name} > {TEAM_LIST_WIDTH} THEN '{name}'" for name in TEAM_LISTS)
-    widths = list_widths(members, CLIENT, TEAM_LISTS, unit, repeats="links")
-    return widths.selectExpr("client_id", f"CASE {first_bad} END AS bad_column").where("bad_column IS NOT NULL")
-
-
-def checked_team_lists(members: DataFrame, unit: WidthUnit = "chars") -> DataFrame:
-    """The lists that fit the export. A client whose lists don't has ``bad_column`` instead of them."""
-    members = members.where("client_id IS NOT NULL")
-    oversized = oversized_teams(members, unit)
-    return team_lists(members.join(oversized, CLIENT, "anti")).unionByName(oversized, allowMissingColumns=True)
+    enough_to_overflow = TEAM_LIST_WIDTH // 2 + 1
+    deciding = limit_per_key(links.where("client_id IS NOT NULL"), CLIENT, TEAM_ORDER, enough_to_overflow)
+    first_bad = " ".join(f"WHEN {WIDTH_FUNCTIONS[unit]}({name}) > {TEAM_LIST_WIDTH} THEN '{name}'" for name in TEAM_LISTS)
+    return delimited_lists(deciding, CLIENT, TEAM_LISTS, TEAM_ORDER).selectExpr(
+        "client_id",
+        f"CASE {first_bad} END AS bad_column",
+        *(f"IF(bad_column IS NULL, {name}, NULL) AS {name}" for name in TEAM_LISTS),
+    )
 
 
 def require_fitting_lists(rows: DataFrame) -> DataFrame:

@@ -99,12 +99,6 @@ class WideHalves:
             grid=JoinGrid(CLIENT, hot["client_advisor"] | hot["client_account"], hot["holding"]),
         )
 
-    def restricted(self, clients: DataFrame, how: str) -> WideHalves:
-        """Only the given clients (``semi``), or all but them (``anti``)."""
-        return replace(
-            self, accounts=self.accounts.join(clients, CLIENT, how), lots=self.lots.join(clients, CLIENT, how)
-        )
-
     def with_client_columns(self, per_client: DataFrame) -> WideHalves:
         """Attach a table with at most one row per client, before the rows multiply."""
         return replace(self, accounts=JoinGrid(CLIENT, self.grid.left_hot).join(self.accounts, per_client, "left"))

@@ -10,6 +10,9 @@ import atexit
 import logging
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,7 @@ from broadsheet.sources import files
 _log = logging.getLogger(__name__)
 _run_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_materialized: ContextVar[list[str] | None] = ContextVar("materialized", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -55,5 +59,20 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     Spark choose the right join for it.
     """
     folder = scratch_folder(df.sparkSession, label)
+    if (folders := _materialized.get()) is not None:
+        folders.append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialized inside the block when it ends. Results must be stored by then."""
+    folders: list[str] = []
+    outer = _materialized.set(folders)
+    try:
+        yield
+    finally:
+        _materialized.reset(outer)
+        for folder in folders:
+            files.discard(spark, folder)

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from broadsheet.changes.feed import IS_VALID, LAST_CHANGE, POSITION
 from broadsheet.functions.dates import first_run_after
 from broadsheet.operators.columns import DELETE, INSERT, UPDATE
-from broadsheet.plans.teams import IS_ACTIVE, IS_TEAM_LINK, team_lists
+from broadsheet.operators.lists import delimited_lists
+from broadsheet.plans.layout import TEAM_LISTS
+from broadsheet.plans.teams import TEAM_ORDER, team_links
+from broadsheet.plans.wide import CLIENT
 from broadsheet.sources.increments import UpsertLog, consume
 
 
@@ -55,5 +58,5 @@ def track_nightly_activity(feed: DataFrame, location: str) -> UpsertLog:
 
 def track_teams(service_rel: DataFrame, staff: DataFrame, location: str) -> UpsertLog:
     """Keep the team lists current from a stream of service links. The state is no larger than the lists."""
-    members = service_rel.where(IS_TEAM_LINK).join(staff.where(IS_ACTIVE), "user_id").selectExpr("*", "1 AS links")
-    return _keep_current(team_lists(members), ["client_id"], location)
+    lists = delimited_lists(team_links(service_rel, staff), CLIENT, TEAM_LISTS, TEAM_ORDER)
+    return _keep_current(lists, CLIENT, location)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.functions import dates, text, tokens
+from broadsheet.operators.skew import on_all_cores
 from broadsheet.sources.reader import Sources
 
 
@@ -35,5 +36,5 @@ def random_token(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_token(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A placeholder token for every registered client that is the same on every run with this seed."""
-    clients = Sources.in_folder(spark, data_dir)["counter_client"]
+    clients = on_all_cores(Sources.in_folder(spark, data_dir)["counter_client"], "client_id")
     return clients.withColumn("token", tokens.keyed_token("client_id", seed))

@@ -8,32 +8,34 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from broadsheet.functions.fragments import quoted, text_literal
+
 TOKEN_LENGTH = 10
 # The 94 visible ASCII characters: a to z, A to Z, 0 to 9, then punctuation in code order.
 TOKEN_ALPHABET = string.ascii_letters + string.digits + string.punctuation
 
 
-def _spell(index_at: Callable[[Column], Column], length: int, alphabet: str) -> Column:
+def _spell(index_at: Callable[[int], str], length: int, alphabet: str) -> Column:
+    """The token whose character at each place, from 1, has the index that the SQL ``index_at(place)`` gives."""
     if length < 1 or not alphabet:
         raise ValueError("a token needs a positive length and a non-empty alphabet")
-    letters = F.split(F.lit(alphabet), "")
-    places = F.sequence(F.lit(1), F.lit(length))
-    return F.array_join(F.transform(places, lambda place: F.get(letters, index_at(place).cast("int"))), "")
+    letters = f"split({text_literal(alphabet)}, '')"
+    return F.expr(" || ".join(f"get({letters}, int({index_at(place)}))" for place in range(1, length + 1)))
 
 
 def random_token(length: int = TOKEN_LENGTH, alphabet: str = TOKEN_ALPHABET) -> Column:
     """A fresh token per row, every character drawn uniformly and independently."""
-    return _spell(lambda _: F.rand() * len(alphabet), length, alphabet)
+    return _spell(lambda _: f"rand() * {len(alphabet)}", length, alphabet)
 
 
-def keyed_token(key: Column | str, seed: int, length: int = TOKEN_LENGTH, alphabet: str = TOKEN_ALPHABET) -> Column:
-    """A token that depends only on ``seed`` and ``key``.
+def keyed_token(key: str, seed: int, length: int = TOKEN_LENGTH, alphabet: str = TOKEN_ALPHABET) -> Column:
+    """A token that depends only on ``seed`` and the column ``key``.
 
     Each character is picked by the first four bytes of the MD5 digest of ``seed:key:place``.
     """
 
-    def index_at(place: Column) -> Column:
-        digest = F.md5(F.concat_ws(":", F.lit(str(seed)), key, place))
-        return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % len(alphabet)
+    def index_at(place: int) -> str:
+        digest = f"md5(concat('{seed:d}:', {quoted(key)}, ':{place}'))"
+        return f"bigint(conv(substring({digest}, 1, 8), 16, 10)) % {len(alphabet)}"
 
     return _spell(index_at, length, alphabet)

@@ -10,8 +10,8 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +55,8 @@ def _fit(training: DataFrame, valid: int, invalid: int) -> dict:
     """The intercept and weights for one fold. With only one kind of label there is just a smoothed base rate."""
     if not valid or not invalid:
         return {"intercept": math.log((valid + 1) / (invalid + 1)), "weights": []}
-    model = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4).fit(training)
+    # With so few features, Newton steps need a handful of passes over the data where L-BFGS needs dozens.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=10, tol=0.05).fit(training)
     return {"intercept": model.intercept, "weights": model.coefficients.toArray().tolist()}
 
 

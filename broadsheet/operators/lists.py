@@ -33,8 +33,8 @@ def delimited_lists(
     """One row per key with several lists in one shared order, delimited at both ends.
 
     ``lists`` maps each list's name to the column of its entries; one without entries is two delimiters.
-    ``order_by`` holds ascending SQL terms. If equal rows were counted beforehand, ``repeats`` names
-    the count, and they are gathered and sorted only once.
+    ``order_by`` holds ascending SQL terms, and ties go by the entries. If equal rows were counted
+    beforehand, ``repeats`` names the count, and they are gathered and sorted only once.
 
     A list is a single value and so must fit in memory. Where that is in doubt, use ``paged_lists``.
     """
@@ -58,12 +58,8 @@ def delimited_lists(
 def list_agg(
     df: DataFrame, keys: Sequence[str], column: str, order_by: Sequence[str], name: str, delimiter: str = DELIMITER
 ) -> DataFrame:
-    """One row per key with the entries of ``column`` joined in the order of the columns ``order_by``.
-
-    The list has no outer delimiters and is null without entries. Copies are counted before the shuffle.
-    """
-    counted = df.groupBy(*dict.fromkeys([*keys, *order_by, column])).agg(F.expr("count(*) AS _repeats"))
-    wrapped = delimited_lists(counted, keys, {name: column}, list(map(quoted, order_by)), "_repeats", delimiter)
+    """One list per key as in ``delimited_lists``, but without the outer delimiters and null without entries."""
+    wrapped = delimited_lists(df, keys, {name: column}, order_by, delimiter=delimiter)
     return wrapped.withColumn(name, F.expr(f"nullif({_unwrapped(name, delimiter)}, '')"))
 
 

@@ -1,46 +1,50 @@
 """Setting columns from another table, as an UPDATE with a correlated subquery does.
 
 Both lookups keep every row exactly once. A row without a match gets nulls: its old values never
-survive. ``on`` maps key columns of the target to those of the lookup, and ``columns`` maps target
-columns, existing or new, to the lookup columns that fill them.
+survive. A lookup table names its columns as the target does; those that the target lacks are added.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.fragments import name_list, quoted, text_literal
-from broadsheet.operators.joins import pick_columns, spread_join
+from broadsheet.operators.joins import spread_join
 from broadsheet.operators.limits import limit_per_key
 
 
-def _overwrite(df: DataFrame, unique: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+def _overwrite(df: DataFrame, keys: Sequence[str], unique: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Join ``unique``, which has one row per key, and set columns from SQL; existing ones keep their place."""
     outputs = {name.lower(): quoted(name) for name in df.columns}
     outputs.update({name.lower(): f"{value} AS {quoted(name)}" for name, value in values.items()})
     return spread_join(df.drop(*values), unique, keys, "left").selectExpr(*outputs.values())
 
 
-def lookup_scalar(df: DataFrame, lookup: DataFrame, on: Mapping[str, str], columns: Mapping[str, str]) -> DataFrame:
-    """Set ``columns`` from the only matching lookup row.
+def lookup_scalar(df: DataFrame, keys: Sequence[str], *lookups: DataFrame) -> DataFrame:
+    """Set the non-key columns of each lookup from its only matching row.
 
-    Computing a value fails if its key has several lookup rows, even equal ones. Repeats of keys that
-    ``df`` doesn't use are harmless.
+    Computing a value fails if its key has several rows in that lookup, even equal ones; repeats of keys
+    that ``df`` doesn't use are harmless. The lookups are independent of each other, but are put side by
+    side first, so that ``df`` is joined only once.
     """
-    keys = list(on)
-    values = (F.expr(f"first({quoted(name)}) AS {quoted(name)}") for name in columns)
-    counted = pick_columns(lookup, on, columns).groupBy(*keys).agg(F.expr("count(*) AS _matches"), *values)
-    prefix = text_literal(f"several rows supply {', '.join(columns)} for key ")
-    failure = f"raise_error(concat({prefix}, CAST(struct({name_list(keys)}) AS STRING)))"
-    return _overwrite(df, counted, keys, {name: f"IF(_matches > 1, {failure}, {quoted(name)})" for name in columns})
+    counted, values = [], {}
+    for index, lookup in enumerate(lookups):
+        columns = [name for name in lookup.columns if name not in keys]
+        picked = (F.expr(f"first({quoted(name)}) AS {quoted(name)}") for name in columns)
+        counted.append(lookup.groupBy(*keys).agg(F.expr(f"count(*) AS _matches{index}"), *picked))
+        complaint = text_literal(f"several rows supply {', '.join(columns)} for key ")
+        failure = f"raise_error(concat({complaint}, CAST(struct({name_list(keys)}) AS STRING)))"
+        values.update({name: f"IF(_matches{index} > 1, {failure}, {quoted(name)})" for name in columns})
+    return _overwrite(df, keys, reduce(lambda one, other: one.join(other, list(keys), "full"), counted), values)
 
 
 def lookup_first(
-    df: DataFrame, lookup: DataFrame, on: Mapping[str, str], columns: Mapping[str, str], order_by: Sequence[str]
+    df: DataFrame, keys: Sequence[str], lookup: DataFrame, columns: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """Set ``columns``, all from the one matching lookup row that comes first by the SQL terms ``order_by``."""
-    first = limit_per_key(lookup, list(on.values()), order_by, place="_place")
-    return _overwrite(df, pick_columns(first, on, columns), list(on), {name: quoted(name) for name in columns})
+    first = limit_per_key(lookup, keys, order_by, place="_place").selectExpr(*map(quoted, [*keys, *columns]))
+    return _overwrite(df, keys, first, {name: quoted(name) for name in columns})

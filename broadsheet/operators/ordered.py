@@ -8,12 +8,15 @@ only the balance of the work, never the result.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from broadsheet.functions.fragments import name_list, quoted
 from broadsheet.operators.skew import MARK, is_small, with_mark
@@ -24,6 +27,8 @@ SLICE = "_slice"
 _SLICES_PER_TASK = 16
 _MAX_SLICES = 1 << 16
 _SAMPLES_PER_SLICE = 16
+# This many cuts may coincide, which merges their slices, before a further order term is used to part them.
+_MAX_EQUAL_CUTS = 3
 
 
 class Measure(Protocol):
@@ -103,6 +108,17 @@ def _struct(terms: Sequence[str]) -> str:
     return "named_struct(" + ", ".join(f"'f{index}', {term}" for index, term in enumerate(terms)) + ")"
 
 
+def _shortened(cuts: pa.StructArray) -> pa.StructArray:
+    """The cuts with only the leading fields that are needed to part them, which spares reading the others."""
+    fields, prefixes = [], [()] * len(cuts)
+    for values in cuts.flatten():
+        fields.append(values)
+        prefixes = [(*prefix, value) for prefix, value in zip(prefixes, values)]
+        if max(Counter(prefixes).values(), default=0) <= _MAX_EQUAL_CUTS:
+            break
+    return pa.StructArray.from_arrays(fields, fields=list(cuts.type)[: len(fields)])
+
+
 def window_slices(
     sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], measures: dict[str, Measure], is_cut: str = "true"
 ) -> DataFrame:
@@ -150,28 +166,31 @@ class OrderedGroups:
         self._keys = list(keys)
         self._order_by = list(order_by)
         self._group = f"xxhash64({name_list(keys)})" if keys else "0L"
-        # The mark comes last so that even a run of equal rows can be cut.
-        self._place = _struct([self._group, *order_by, MARK])
+        # A row's place is its group and order. The mark comes last, so that even a run of equal rows can be cut.
+        self._place = [self._group, *order_by, MARK]
         self._cut_groups: list[int] = []
         if not (keys and is_small(profile)):
             self._choose_cuts(profile)
 
     def _choose_cuts(self, profile: DataFrame) -> None:
         """Keep every n-th place of a sorted sample, where its group also holds the one n places earlier."""
-        spark, step = profile.sparkSession, _SAMPLES_PER_SLICE
+        step = _SAMPLES_PER_SLICE
         rate = min(1.0, slice_count(profile) * step / max(profile.count(), 1))
-        sample = with_mark(profile).selectExpr(f"{self._place} AS place").sample(rate, seed=0)
-        chosen = sample.selectExpr("sort_array(collect_list(place)) AS places").selectExpr(
+        sample = with_mark(profile).sample(rate, seed=0)
+        chosen = sample.selectExpr(f"sort_array(collect_list({_struct(self._place)})) AS places").selectExpr(
             f"filter(places, (place, i) -> i % {step} = 0 AND place.f0 = get(places, i - {step}).f0) AS cuts"
         )
-        # Fetched once, so that every scan of the table is cut in the same places.
-        cuts = chosen.toArrow()
-        self._cut_groups = cuts["cuts"][0].values.field("f0").to_pylist()
-        self._cuts = spark.createDataFrame(cuts, chosen.schema)
+        # The cuts are fetched once, so that every scan of the table is cut in the same places.
+        cuts = _shortened(chosen.toArrow()["cuts"][0].values)
+        self._place = self._place[: cuts.type.num_fields]
+        self._cut_groups = cuts.field(0).to_pylist()
+        schema = StructType().add("cuts", ArrayType(chosen.schema["cuts"].dataType.elementType[: len(self._place)]))
+        one_row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts)})
+        self._cuts = profile.sparkSession.createDataFrame(one_row, schema)
 
     def _with_slices(self, df: DataFrame, is_cut: str) -> DataFrame:
         """Add ``SLICE``, the number of cuts at or before the row, by an unrolled binary search."""
-        search, found = [f"IF({is_cut}, {self._place}, NULL) AS _place"], "0"
+        search, found = [f"IF({is_cut}, {_struct(self._place)}, NULL) AS _place"], "0"
         for bit in reversed(range(len(self._cut_groups).bit_length())):
             stride = 1 << bit
             search.append(f"{found} + IF(_place >= get(_cuts, {found} + {stride - 1}), {stride}, 0) AS _found{bit}")

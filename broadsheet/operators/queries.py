@@ -61,9 +61,9 @@ def lookup_first(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources.in_folder(spark, data_dir).open("holding", "client_account")
     return lookups.lookup_first(
         sources["holding"].selectExpr("client_id", "stock_code"),
+        ["client_id"],
         sources["client_account"],
-        on={"client_id": "client_id"},
-        columns={name: name for name in ("fund_account", "branch_no", "open_date")},
+        columns=["fund_account", "branch_no", "open_date"],
         order_by=["open_date NULLS LAST", "fund_account"],
     )
 
@@ -76,16 +76,19 @@ def limit_per_key(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 
 
 def list_agg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each client's fund accounts as one text, in order of opening with undated ones first."""
-    accounts = Sources.in_folder(spark, data_dir)["client_account"]
-    return lists.list_agg(accounts, ["client_id"], "fund_account", ["open_date", "fund_account"], "account_str")
+    """The names of the listings that each client holds, as one text in order of code."""
+    sources = Sources.in_folder(spark, data_dir).open("holding", "stock")
+    held = sources["holding"].select("client_id", "stock_code").distinct().join(sources["stock"], "stock_code")
+    return lists.list_agg(held, ["client_id"], "stock_name", ["stock_code"], "stock_name_str")
 
 
 def delimited_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each client's accounts and their branches as two delimited lists in order of account number."""
-    accounts = Sources.in_folder(spark, data_dir)["client_account"]
-    listed = {"account_str": "fund_account", "branch_str": "branch_no"}
-    return lists.delimited_lists(accounts, ["client_id"], listed, ["fund_account"])
+    """The numbers and names of the branches where each client has accounts, as two lists in one order."""
+    sources = Sources.in_folder(spark, data_dir).open("client_account", "org_unit")
+    branches = sources["client_account"].selectExpr("client_id", "branch_no AS organization_id").distinct()
+    listed = {"org_id_str": "organization_id", "org_name_str": "organization_name"}
+    named = branches.join(sources["org_unit"], "organization_id")
+    return lists.delimited_lists(named, ["client_id"], listed, ["organization_id"])
 
 
 def list_agg_paged(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:

@@ -46,6 +46,12 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def on_all_cores(df: DataFrame, key: str) -> DataFrame:
+    """Prepare a scan for costly work per row. Only one that has too few splits to busy the cluster is shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
+
+
 def is_file_scan(df: DataFrame) -> bool:
     """Whether every row of ``df`` is one row of a Parquet file, at most filtered and projected."""
     plan = df._jdf.queryExecution().analyzed()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.plans.layout import DOCUMENT_ID
 from broadsheet.sources import files
+from broadsheet.sources.scratch import scratch_scope
 from broadsheet.sources.snapshots import SnapshotTable, Version
 
 DOCUMENTS = "documents"
@@ -37,9 +38,10 @@ class BatchDelivery:
 
         ``build`` gives the export. It is not called if an earlier attempt has staged the rows.
         """
-        staged = self._staged.latest() or self._staged.publish(
-            build().sortWithinPartitions("batch_id", DOCUMENT_ID), partition_by=["batch_id"]
-        )
+        staged = self._staged.latest()
+        if staged is None:
+            with scratch_scope(self.spark):
+                staged = self._staged.publish(build().sortWithinPartitions("batch_id", DOCUMENT_ID), ["batch_id"])
         outstanding = files.find(self.spark, staged.folder(), "batch_id=*")
         due = [batch for batch in outstanding if only is None or int(batch.split("=")[1]) in only]
         files.make_folder(self.spark, self.batches_folder)
@@ -86,7 +88,7 @@ def _describe_chunks(delivered: DataFrame) -> DataFrame:
     return counts.join(names, "batch_sub_id")
 
 
-def publish_documents(export: DataFrame, target: SnapshotTable) -> Version:
+def publish_documents(export: DataFrame, target: SnapshotTable, compression: str = "none") -> Version:
     """Replace ``target`` by the export as UTF-8 JSON lines, in one folder ``documents/batch=<n>`` per batch.
 
     Null columns are left out and times are written to the second. The folder is named by a copy of
@@ -95,7 +97,7 @@ def publish_documents(export: DataFrame, target: SnapshotTable) -> Version:
     with target.draft() as draft:
         export.selectExpr("*", "batch_id AS batch").write.partitionBy("batch").options(
             ignoreNullFields=True, timestampNTZFormat=_DOCUMENT_TIME_FORMAT, encoding="UTF-8", lineSep="\n"
-        ).json(draft.folder(DOCUMENTS))
+        ).json(draft.folder(DOCUMENTS), compression=compression)
     return draft
 
 

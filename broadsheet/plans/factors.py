@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.operators.joins import spread_join
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.schemas import WIDE_TABLES
 
@@ -29,7 +30,7 @@ def known_advisors(sources: Sources) -> DataFrame:
 def listed_lots(sources: Sources) -> DataFrame:
     """The ``holding`` rows whose code is listed, each once, with its number of ``listings``."""
     listings = sources["stock"].groupBy("stock_code").agg(F.expr("count(*) AS listings"))
-    return sources["holding"].join(listings, "stock_code")
+    return spread_join(sources["holding"], listings, ["stock_code"])
 
 
 def served_clients(sources: Sources) -> DataFrame:

@@ -90,12 +90,15 @@ class WideHalves:
 
         clients = sources["counter_client"].join(part("client_info"), CLIENT, how)
         clients = clients.join(part("client_status"), CLIENT, how)
+        # A dimension joins its table straight from the scans. There Spark broadcasts it while it is small,
+        # and otherwise splits the partitions of a dominant advisor, branch or stock by itself.
         advisors = part("client_advisor").join(part("staff"), "main_serv_id", how)
         accounts = part("client_account").join(part("org_unit"), "client_org_id", how)
+        lots = part("holding").join(part("stock"), "product_code", how)
         advised = JoinGrid(CLIENT, right_hot=hot["client_advisor"]).join(clients, advisors, how)
         return cls(
             accounts=JoinGrid(CLIENT, hot["client_advisor"], hot["client_account"]).join(advised, accounts, how),
-            lots=part("holding").join(part("stock"), "product_code", how),
+            lots=lots,
             grid=JoinGrid(CLIENT, hot["client_advisor"] | hot["client_account"], hot["holding"]),
         )
 

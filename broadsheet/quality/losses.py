@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.operators.joins import spread_join
 from broadsheet.plans.factors import branch_accounts, known_advisors
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.schemas import WIDE_TABLES
@@ -38,6 +39,7 @@ def lost_clients(sources: Sources) -> DataFrame:
     """
     sources.open(*WIDE_TABLES)
     listed = sources["stock"].selectExpr("stock_code", f"{_bit('unknown_stock')} AS listed").distinct()
+    lots = spread_join(sources["holding"], listed, ["stock_code"], "left")
     evidence = [
         (sources["counter_client"], _REGISTERED),
         (sources["client_account"], _bit("no_account")),
@@ -46,7 +48,7 @@ def lost_clients(sources: Sources) -> DataFrame:
         (sources["client_advisor"], _bit("no_advisor")),
         (known_advisors(sources), _bit("unknown_advisor")),
         (sources["client_status"], _bit("no_status")),
-        (sources["holding"].join(listed, "stock_code", "left"), f"{_bit('no_holding')} | coalesce(listed, 0)"),
+        (lots, f"{_bit('no_holding')} | coalesce(listed, 0)"),
     ]
     ruled_out = reduce(DataFrame.union, (rows.selectExpr("client_id", f"{bits} AS bits") for rows, bits in evidence))
     first_open = " ".join(f"WHEN bits & {_bit(reason)} = 0 THEN {no}" for no, reason in enumerate(REASONS, 1))

@@ -29,7 +29,12 @@ WITH links(link, value, known) AS (
     SELECT 'holding.stock_code', stock_code::VARCHAR,
            stock_code IN (SELECT stock_code FROM stock) FROM holding
 )
-SELECT link, count(*) AS row_count, count(*) - count(value) AS null_rows,
+SELECT link, count(links.link) AS row_count, count(links.link) - count(value) AS null_rows,
        count(value) FILTER (known IS NOT TRUE) AS orphan_rows,
        count(DISTINCT value) FILTER (known IS NOT TRUE) AS orphan_keys
-FROM links GROUP BY link
+FROM links
+RIGHT JOIN unnest(['client_account.client_id', 'client_info.client_id', 'client_advisor.client_id',
+                   'client_status.client_id', 'holding.client_id', 'service_rel.client_id',
+                   'client_account.branch_no', 'client_advisor.main_servuserid', 'service_rel.user_id',
+                   'holding.stock_code']) names(link) USING (link)
+GROUP BY link

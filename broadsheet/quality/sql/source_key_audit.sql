@@ -12,7 +12,12 @@ WITH whole_rows(table_name, key, copies) AS (
 ), keys AS (
     SELECT table_name, key, sum(copies) AS key_rows, count(*) AS different FROM whole_rows GROUP BY table_name, key
 )
-SELECT table_name, sum(key_rows)::BIGINT AS row_count, sum(IF(key IS NULL, key_rows, 0))::BIGINT AS null_key_rows,
+SELECT table_name, coalesce(sum(key_rows), 0)::BIGINT AS row_count,
+       coalesce(sum(key_rows) FILTER (key IS NULL), 0)::BIGINT AS null_key_rows,
        count(key) AS distinct_keys, count(key) FILTER (key_rows > 1) AS repeated_keys,
-       max(IF(key IS NULL, 0, key_rows))::BIGINT AS max_rows_per_key, sum(key_rows - different)::BIGINT AS surplus_copies
-FROM keys GROUP BY table_name
+       max(IF(key IS NULL, 0, key_rows))::BIGINT AS max_rows_per_key,
+       coalesce(sum(key_rows - different), 0)::BIGINT AS surplus_copies
+FROM keys
+RIGHT JOIN unnest(['counter_client', 'client_account', 'client_info', 'org_unit', 'client_advisor', 'staff',
+                   'client_status', 'holding', 'stock', 'service_rel']) names(table_name) USING (table_name)
+GROUP BY table_name

@@ -12,7 +12,12 @@ WITH texts(column_name, text) AS (
     UNION ALL SELECT 'client_fact.fact_name', fact_name FROM client_fact
     UNION ALL SELECT 'client_fact.fact_value', fact_value FROM client_fact
 )
-SELECT column_name, count(*) - count(text) AS null_rows, count(*) FILTER (text = '') AS empty_rows,
+SELECT column_name, count(texts.column_name) - count(text) AS null_rows, count(*) FILTER (text = '') AS empty_rows,
        max(length(text))::INT AS max_chars, max(strlen(text))::INT AS max_bytes,
        count(*) FILTER (length(text) > 30) AS over_chars, count(*) FILTER (strlen(text) > 30) AS over_bytes
-FROM texts GROUP BY column_name
+FROM texts
+RIGHT JOIN unnest(['client_info.client_name', 'client_info.phonecode', 'client_info.email', 'staff.login_id',
+                   'staff.user_name', 'staff.phonecode', 'org_unit.organization_name', 'client_status.valid_client',
+                   'holding.stock_code', 'stock.stock_name', 'client_fact.fact_name', 'client_fact.fact_value'])
+                   names(column_name) USING (column_name)
+GROUP BY column_name

@@ -14,9 +14,10 @@ from broadsheet.operators.joins import spread_join
 from broadsheet.operators.set_similarity import similar_sets
 from broadsheet.sources.scratch import materialize
 
-# The fewest letters that two names must share for one to have an extra letter, or each a different one.
+# The fewest letters that two names must share for one of them to have an extra letter.
 _LETTERS_FOR_EXTRA = 3
-_LETTERS_FOR_DIFFERENT = 9
+# From this many letters a name is unlikely to resemble another by chance.
+_LONG_NAME = 10
 # The opening day that the source system records when it doesn't know one.
 _UNKNOWN_DAY = "DATE '1970-01-01'"
 
@@ -55,26 +56,32 @@ def households(client_info: DataFrame) -> DataFrame:
     )
 
 
-def _name_variants(client_info: DataFrame) -> DataFrame:
-    """Each named client's ``letters``, and hashes of them in any order: ``whole``, and ``short`` of each one."""
-    letters = client_info.select("client_id", name_letters("client_name").alias("name")).where("name != ''")
-    return letters.selectExpr(
-        "client_id",
-        "char_length(name) AS letters",
-        "transform(split(name, ''), letter -> shiftright(xxhash64(letter), 20)) AS hashes",
-        "aggregate(hashes, 0L, (total, hash) -> total + hash) AS whole",
-        "transform(array_distinct(hashes), hash -> whole - hash) AS short",
-    ).drop("hashes")
+def _name_variants(named: DataFrame) -> DataFrame:
+    """One row per ``variant`` of each row's name: a hash of its letters in any order, ``whole`` or short of one."""
+    may_differ = f"kind != 'account' AND letters > {_LETTERS_FOR_EXTRA}"
+    return (
+        named.selectExpr("*", "char_length(name) AS letters")
+        .where(f"kind != 'account' OR letters >= {_LONG_NAME}")
+        .selectExpr(
+            "*",
+            "transform(split(name, ''), letter -> shiftright(xxhash64(letter), 24)) AS hashes",
+            "aggregate(hashes, 0L, (total, hash) -> total + hash) AS whole",
+            f"IF({may_differ}, array_distinct(hashes), array()) || array(0L) AS omissions",
+        )
+        .selectExpr("*", "explode(omissions) AS omitted")
+        .selectExpr("client_id", "kind", "xxhash64(contact) AS contact", "letters", "whole", "whole - omitted AS variant")
+    )
 
 
 def repeated_registrations(client_info: DataFrame, client_account: DataFrame) -> DataFrame:
     """The clients who seem to be one person with another client.
 
-    Two clients match if they share a phone number, an address, or the branch and day of opening an account,
-    and their names are alike. Relatives share contacts and strangers share names, so neither is enough alone.
-    Names are alike if they have the same letters in any order, which covers swapped words and letters; or one
-    more letter; or, if long, one different letter. Matches are found by grouping on hashed name variants, so
-    no pairs are compared, however many clients share a contact.
+    Two clients match if they share a phone number or an address and their names are alike. Relatives share
+    contacts and strangers share names, so neither is enough alone. Names are alike if they have the same letters
+    in any order, which covers swapped words and letters; or one more letter; or, if long, one different letter.
+    Opening an account at the same branch on the same day is weaker evidence, and counts only for long names
+    with the very same letters. Matches are found by grouping on hashed name variants, so no pairs are compared,
+    however many clients share a contact.
 
     The result has ``client_id``, ``client_name``, ``person_id`` (the person's least client id), their number of
     ``registrations``, and the kinds of ``evidence`` that link this client.
@@ -84,17 +91,11 @@ def repeated_registrations(client_info: DataFrame, client_account: DataFrame) ->
     )
     contacts = materialize(contact_keys(client_info).union(openings.dropna().distinct()), "contacts")
     shared = _with_first_sharer(contacts, ["kind", "contact"]).drop("first_client")
-    named = spread_join(shared, _name_variants(client_info), ["client_id"], profile=contacts)
-    variants = named.selectExpr(
-        "client_id",
-        "kind",
-        "xxhash64(contact) AS contact",
-        "letters",
-        "whole",
-        f"explode(IF(letters > {_LETTERS_FOR_EXTRA}, array_append(short, whole), array(whole))) AS variant",
-    )
-    admits = f"any(variant = whole OR letters > {_LETTERS_FOR_DIFFERENT})"
-    matched = _with_first_sharer(materialize(variants, "name_variants"), ["kind", "contact", "variant"], admits)
+    names = client_info.select("client_id", "client_name")
+    named = spread_join(shared, names, ["client_id"], profile=contacts).withColumn("name", name_letters("client_name"))
+    variants = materialize(_name_variants(named.where("name != ''")), "name_variants")
+    admits = f"any(variant = whole OR letters >= {_LONG_NAME})"
+    matched = _with_first_sharer(variants, ["kind", "contact", "variant"], admits)
     links = materialize(matched.select("client_id", "first_client", "kind").distinct(), "same_person")
     evidence = links.groupBy("client_id").agg(F.expr("array_join(sort_array(collect_set(kind)), ',') AS evidence"))
     return (

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.session import shuffle_partitions
 from broadsheet.sources import clustered
 from broadsheet.sources.catalog import CatalogTable
 from broadsheet.sources.reader import Sources
@@ -63,7 +62,7 @@ def cluster_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("client_account", "holding")
     sources = Sources.in_folder(spark, data_dir).open(*names)
     tables = [(sources[name], CatalogTable.scratch(spark, name)) for name in names]
-    accounts, lots = clustered.cluster_by_key(tables, "client_id", shuffle_partitions(spark))
+    accounts, lots = clustered.cluster_by_key(tables, "client_id")
     return _account_holdings(accounts.regular(), lots.regular()).union(_account_holdings(accounts.hot(), lots.hot()))
 
 

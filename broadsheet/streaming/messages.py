@@ -28,7 +28,7 @@ def account_messages(changes: DataFrame, sources: Sources) -> DataFrame:
     accounts = spread_join(sources["client_account"], names, CLIENT, "left")
     stocks = sources["stock"].groupBy("stock_code").agg(F.expr("min(stock_name) AS product_name"))
     grid = JoinGrid(CLIENT, find_hot_keys(changes, CLIENT), find_hot_keys(sources["client_account"], CLIENT))
-    return grid.join(changes.join(stocks, "stock_code", "left"), accounts).selectExpr(
+    return grid.join(spread_join(changes, stocks, ["stock_code"], "left"), accounts).selectExpr(
         "change_id",
         "fund_account",
         "client_id",

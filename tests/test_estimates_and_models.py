@@ -99,12 +99,14 @@ def test_a_person_needs_both_a_like_name_and_something_shared(spark):
         (7, "樾澈栩", "22", None),
         (8, " 樾栩澈𠮷", "22", None),
         (9, "樾澈岚", "22", None),
-        *((client, "Jo Doe", "0000", "none") for client in (10, 11, 12)),
+        *((client, "Joanna Doering", "0000", "none") for client in (10, 11, 12)),
+        *((client, "Jo Doe", None, None) for client in (15, 16)),
         (13, None, "33", None),
         (14, "", "33", None),
     ]
     day, unknown = datetime(2020, 5, 5, 9), datetime(1970, 1, 1)
-    accounts = [(1, 10, 7, day), (2, 11, 7, day.replace(hour=15)), (3, 11, 8, unknown), (4, 12, 8, unknown), (5, None, 7, day)]
+    accounts = [(1, 10, 7, day), (2, 11, 7, day.replace(hour=15)), (3, 11, 8, unknown), (4, 12, 8, unknown)]
+    accounts += [(5, None, 7, day), (6, 15, 7, day), (7, 16, 7, day)]
     found = repeated_registrations(
         frame(spark, people, SCHEMAS["client_info"].toDDL()), frame(spark, accounts, SCHEMAS["client_account"].toDDL())
     )

@@ -79,12 +79,12 @@ def test_enrich_keeps_the_column_order_and_may_use_a_column_twice(spark):
 
 def refreshed(spark, lookup_rows):
     target = frame(spark, [("old", 1), ("old", 1), ("old", 3), ("old", None)], "v string, k int")
-    return lookup_scalar(target, frame(spark, lookup_rows, "id int, value string"), {"k": "id"}, {"v": "value"})
+    return lookup_scalar(target, ["k"], frame(spark, lookup_rows, "k int, v string"), frame(spark, [(3, 8)], "k int, w int"))
 
 
 def test_a_scalar_lookup_clears_misses_and_ignores_unused_repeats(spark):
     result = refreshed(spark, [(1, ""), (9, "y"), (9, "z"), (None, "n"), (None, "n")])
-    assert bag(result) == bag([("", 1), ("", 1), (None, 3), (None, None)])
+    assert bag(result) == bag([("", 1, None), ("", 1, None), (None, 3, 8), (None, None, None)])
 
 
 @pytest.mark.parametrize("second", ["y", "z", None])
@@ -96,7 +96,7 @@ def test_a_scalar_lookup_fails_on_a_used_repeat(spark, second):
 def test_the_first_match_supplies_all_columns_even_its_nulls(spark):
     target = frame(spark, [(1, "old"), (2, "old")], "k int, a string")
     lookup = frame(spark, [(1, 2, "later", "later"), (1, 1, None, "first")], "k int, n int, a string, b string")
-    result = lookup_first(target, lookup, {"k": "k"}, {"a": "a", "b": "b"}, ["n"])
+    result = lookup_first(target, ["k"], lookup, ["a", "b"], ["n"])
     assert bag(result) == bag([(1, None, "first"), (2, None, None)])
 
 

@@ -17,6 +17,7 @@ from broadsheet.functions.numbers import BATCH_COUNT, CHUNK_SIZE, batch_of, chun
 from broadsheet.operators.joins import CELL, JoinGrid
 from broadsheet.operators.ordered import SLICE, OrderedGroups, RunningSum, slice_count, window_slices
 from broadsheet.operators.skew import is_file_scan
+from broadsheet.session import shuffle_partitions
 from broadsheet.sources.scratch import materialize
 
 
@@ -31,9 +32,14 @@ def sequential_id(df: DataFrame, order_by: Sequence[str], name: str = "row_id",
     return OrderedGroups(rows, [], [*order_by, *others]).annotate(rows, **{name: RunningSum(weight)})
 
 
-def dense_id(df: DataFrame, key: Sequence[str], name: str = "row_id", weight: str = "1") -> DataFrame:
-    """Like ``sequential_id`` in an arbitrary but repeatable order, which needs no sample. ``key`` must be unique."""
-    sliced = df.selectExpr("*", f"CAST(pmod(xxhash64({name_list(key)}), {slice_count(df)}) AS INT) AS {SLICE}")
+def dense_id(
+    df: DataFrame, key: Sequence[str], name: str = "row_id", weight: str = "1", slices: int | None = None
+) -> DataFrame:
+    """Like ``sequential_id`` in an arbitrary but repeatable order, which needs no sample.
+
+    The rows are divided into ``slices`` by the hash of ``key``, which must be unique, and ordered by it there.
+    """
+    sliced = df.selectExpr("*", f"pmod(hash({name_list(key)}), {slices or slice_count(df)}) AS {SLICE}")
     return window_slices(sliced, [], list(map(quoted, key)), {name: RunningSum(weight)})
 
 
@@ -55,7 +61,8 @@ def numbered_join(grid: JoinGrid, left: DataFrame, right: DataFrame, name: str =
         return side.selectExpr("*", f"row_number() OVER (PARTITION BY {name_list(cell)} ORDER BY {order}) AS {rank}")
 
     sizes = counted(left, "_lefts").join(counted(right, "_rights"), cell)
-    ranges = dense_id(sizes, cell, "_last_id", weight="_lefts * _rights")
+    # Slices that coincide with the join's partitions give each task, and so each file, one run of numbers.
+    ranges = dense_id(sizes, cell, "_last_id", "_lefts * _rights", slices=shuffle_partitions(sizes.sparkSession))
     pairs = ranked(left, "_left_rank").join(ranges, cell).join(ranked(right, "_right_rank").hint("merge"), cell)
     columns = [column for column in dict.fromkeys([*left.columns, *right.columns]) if column != CELL]
     number = "_last_id - (_lefts - _left_rank + 1) * _rights + _right_rank"

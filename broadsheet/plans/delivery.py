@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.plans.layout import DOCUMENT_ID
+from broadsheet.session import session_settings
 from broadsheet.sources import files
 from broadsheet.sources.scratch import scratch_scope
 from broadsheet.sources.snapshots import SnapshotTable, Version
@@ -15,12 +16,15 @@ from broadsheet.sources.snapshots import SnapshotTable, Version
 DOCUMENTS = "documents"
 _DOCUMENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# A task keeps one file per batch open, with small row groups, instead of sorting its wide rows by batch.
+_FILE_PER_BATCH = {"spark.sql.maxConcurrentOutputFileWriters": "16", "parquet.block.size": str(16 << 20)}
+
 
 class BatchDelivery:
     """One export, delivered into ``folder`` batch by batch::
 
-        batches/batch_id=1/*.parquet    a finished batch, its files sorted by id
-        manifest/                       one row per chunk, once every batch is there
+        batches/batch_id=1/*.parquet    a finished batch
+        manifest/                       each chunk's ids and files, once every batch is there
         staged/                         the numbered rows that are not delivered yet
 
     The rows are computed and written once. Delivering a batch is then a move of its folder, so a
@@ -40,8 +44,8 @@ class BatchDelivery:
         """
         staged = self._staged.latest()
         if staged is None:
-            with scratch_scope(self.spark):
-                staged = self._staged.publish(build().sortWithinPartitions("batch_id", DOCUMENT_ID), ["batch_id"])
+            with scratch_scope(self.spark), session_settings(self.spark, _FILE_PER_BATCH):
+                staged = self._staged.publish(build(), partition_by=["batch_id"])
         outstanding = files.find(self.spark, staged.folder(), "batch_id=*")
         due = [batch for batch in outstanding if only is None or int(batch.split("=")[1]) in only]
         files.make_folder(self.spark, self.batches_folder)
@@ -94,7 +98,7 @@ def publish_documents(export: DataFrame, target: SnapshotTable, compression: str
     Null columns are left out and times are written to the second. The folder is named by a copy of
     ``batch_id``, so that the field itself stays in each document.
     """
-    with target.draft() as draft:
+    with session_settings(target.spark, _FILE_PER_BATCH), target.draft() as draft:
         export.selectExpr("*", "batch_id AS batch").write.partitionBy("batch").options(
             ignoreNullFields=True, timestampNTZFormat=_DOCUMENT_TIME_FORMAT, encoding="UTF-8", lineSep="\n"
         ).json(draft.folder(DOCUMENTS), compression=compression)

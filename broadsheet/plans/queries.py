@@ -5,20 +5,26 @@ Each stores its result in scratch space and returns what it reads back from ther
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import asdict
 from datetime import datetime
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.period import CLOSING_RUN
 from broadsheet.plans import slots
-from broadsheet.plans.delivery import publish_documents, read_documents
+from broadsheet.plans.delivery import BatchDelivery, publish_documents, read_documents
 from broadsheet.plans.export import ExportOptions, build_export, publish_export, publish_with_quarantine
 from broadsheet.plans.layout import DOCUMENT_ID, TEAM_LISTS
 from broadsheet.plans.nested import nested_clients
+from broadsheet.plans.staged import build_stages
 from broadsheet.plans.teams import team_links, team_list_entries, team_lists
 from broadsheet.plans.wide import wide_rows, wide_rows_outer
 from broadsheet.sources.catalog import CatalogTable
 from broadsheet.sources.reader import Sources
+from broadsheet.sources.scratch import scratch_folder, scratch_scope
 from broadsheet.sources.snapshots import QUARANTINE, SnapshotTable
 
 
@@ -71,10 +77,34 @@ def split_team_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_list_entries(service_team(spark, data_dir))
 
 
+def staged_build_restart(spark: SparkSession, data_dir: str, first_stages: int = 5) -> DataFrame:
+    """Build the wide rows in two sittings that share only a folder, and report each stage and its ``attempt``."""
+    folder = scratch_folder(spark, "stages")
+    reports = [
+        {**asdict(report), "attempt": attempt}
+        for attempt, stages in enumerate((first_stages, None), 1)
+        for report in islice(build_stages(Sources.in_folder(spark, data_dir), SnapshotTable(spark, folder)), stages)
+    ]
+    schema = "stage_no int, joined_table string, row_count bigint, client_count bigint, attempt int"
+    return spark.createDataFrame(pa.Table.from_pylist(reports), schema)
+
+
+def export_batches(
+    spark: SparkSession, data_dir: str, run_time: datetime = CLOSING_RUN, first_batches: Collection[int] = range(1, 5)
+) -> DataFrame:
+    """Deliver the export in two sittings that share only a folder, and give the manifest of its chunks."""
+    folder = scratch_folder(spark, "delivery")
+    for only in (first_batches, None):
+        delivery = BatchDelivery(spark, folder)
+        delivery.deliver(lambda: build_export(Sources.in_folder(spark, data_dir), ExportOptions(run_time)), only)
+    return delivery.manifest.read().drop("files")
+
+
 def search_documents(spark: SparkSession, data_dir: str, run_time: datetime = CLOSING_RUN) -> DataFrame:
     """Write the export as JSON documents for a search index, and read their main fields back."""
-    export = build_export(Sources.in_folder(spark, data_dir), ExportOptions(run_time))
-    documents = read_documents(publish_documents(export, SnapshotTable.scratch(spark, "search_documents")))
+    with scratch_scope(spark):
+        export = build_export(Sources.in_folder(spark, data_dir), ExportOptions(run_time))
+        documents = read_documents(publish_documents(export, SnapshotTable.scratch(spark, "search_documents")))
     numbers = (DOCUMENT_ID, "batch_id", "client_id", "fund_account")
     texts = ("open_date", "client_name", "product_code", "user_name_str")
     return documents.selectExpr(

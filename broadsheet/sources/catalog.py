@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from broadsheet.errors import SchemaError
 from broadsheet.functions.fragments import quoted
@@ -32,9 +32,14 @@ class CatalogTable:
         """The table's rows."""
         return self.spark.table(self.name)
 
+    def create(self, writer: DataFrameWriter) -> None:
+        """Let a prepared writer make the table. Fails if the name or the folder is in use."""
+        path = files.qualified(self.spark, self.folder)
+        writer.saveAsTable(self.name, format="parquet", mode="errorifexists", path=path)
+
     def create_as(self, df: DataFrame) -> DataFrame:
-        """Store ``df`` as a new table and return the stored rows. Fails if the name or folder is in use."""
-        df.write.saveAsTable(self.name, format="parquet", mode="errorifexists", path=self.folder)
+        """Store ``df`` as a new table, never over an existing one, and return the stored rows."""
+        self.create(df.write)
         return self.read()
 
     def add_columns(self, fields: Sequence[Field]) -> None:

@@ -50,15 +50,9 @@ def _store(df: DataFrame, table: CatalogTable, key: str, buckets: int, hot: HotK
     # Rows go to the task of their bucket, which gives one file per bucket. Hot keys are spread over all tasks.
     is_hot = f"{hot.pieces_sql([key])} > 1"
     task = f"CAST(pmod(IF({is_hot}, {MARK}, hash({quoted(key)})), {buckets}) AS INT)"
-    (
-        with_mark(df)
-        .repartitionById(buckets, F.expr(task))
-        .selectExpr(*map(quoted, df.columns), f"IF({is_hot}, 'hot', 'regular') AS {KEY_CLASS}")
-        .write.partitionBy(KEY_CLASS)
-        .bucketBy(buckets, key)
-        .sortBy(key)
-        .saveAsTable(table.name, format="parquet", mode="errorifexists", path=table.folder)
-    )
+    placed = with_mark(df).repartitionById(buckets, F.expr(task))
+    classed = placed.selectExpr(*map(quoted, df.columns), f"IF({is_hot}, 'hot', 'regular') AS {KEY_CLASS}")
+    table.create(classed.write.partitionBy(KEY_CLASS).bucketBy(buckets, key).sortBy(key))
     return ClusteredTable(table)
 
 

@@ -23,11 +23,17 @@ RECEIVED = "received"
 
 
 def account_messages(changes: DataFrame, sources: Sources) -> DataFrame:
-    """Each change once per account of its client, with the client's and the stock's names."""
-    names = sources["client_info"].selectExpr("client_id", "client_name")
-    accounts = spread_join(sources["client_account"], names, CLIENT, "left")
+    """Each change once per account of its client, with the client's and the stock's names.
+
+    The static tables are first cut down to the clients concerned, so a small increment shuffles little of them.
+    """
+    concerned = changes.select(CLIENT).distinct()
+    names = sources["client_info"].join(concerned, CLIENT, "semi").selectExpr("client_id", "client_name")
+    owned = sources["client_account"].join(concerned, CLIENT, "semi")
+    hot_owners = find_hot_keys(sources["client_account"], CLIENT)
+    accounts = JoinGrid(CLIENT, hot_owners).join(owned, names, "left")
     stocks = sources["stock"].groupBy("stock_code").agg(F.expr("min(stock_name) AS product_name"))
-    grid = JoinGrid(CLIENT, find_hot_keys(changes, CLIENT), find_hot_keys(sources["client_account"], CLIENT))
+    grid = JoinGrid(CLIENT, find_hot_keys(changes, CLIENT), hot_owners)
     return grid.join(spread_join(changes, stocks, ["stock_code"], "left"), accounts).selectExpr(
         "change_id",
         "fund_account",

@@ -30,8 +30,10 @@ STATEMENT_NAMES = {
     "cluster_by_key": "account_holdings",
     "create_table_as": "registered_accounts",
     "drop_stage": "named_accounts",
+    "export_batches": "export_chunks",
     "publish_snapshot": "registered_accounts",
     "scan_table": "all_accounts",
+    "staged_build_restart": "stage_counts",
 }
 
 

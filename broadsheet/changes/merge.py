@@ -34,10 +34,13 @@ def apply_changes(state: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def merge_feed(positions: SnapshotTable, feed: DataFrame) -> Version:
-    """Publish the stored positions with ``feed`` applied, and its invalid changes as the part ``QUARANTINE``."""
-    merged = apply_changes(positions.read(), feed)
+    """Publish the stored positions with ``feed`` applied, adding its invalid changes to the part ``QUARANTINE``."""
+    stored = positions.current()
+    invalid = feed.where(f"NOT {IS_VALID}")
+    if QUARANTINE in stored.parts:
+        invalid = invalid.unionByName(stored.read(QUARANTINE))
     with positions.draft() as draft:
-        draft.write_all({ROWS: merged, QUARANTINE: feed.where(f"NOT {IS_VALID}").distinct()})
+        draft.write_all({ROWS: apply_changes(stored.read(), feed), QUARANTINE: invalid.distinct()})
     return draft
 
 

@@ -6,13 +6,26 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from broadsheet.errors import SchemaError
 from broadsheet.functions.fragments import quoted
-from broadsheet.operators.skew import MARK, NO_HOT_KEYS, HotKeys, find_hot_keys, fits_broadcast, with_mark
+from broadsheet.operators.skew import (
+    MARK,
+    NO_HOT_KEYS,
+    HotKeys,
+    estimated_bytes,
+    find_hot_keys,
+    fits_broadcast,
+    measures_small_enough,
+    with_mark,
+)
 
 CELL = "_cell"
 
+# Measuring a lookup is worth a job only if the other side is this many times larger.
+_LOPSIDED = 4
+
 
 @dataclass(frozen=True)
 class JoinGrid:
@@ -75,12 +88,14 @@ def spread_join(
 ) -> DataFrame:
     """Join a large, possibly skewed table with one that has few rows per key.
 
-    A lookup within the session's broadcast limit needs no shuffle at all. Otherwise the hot keys of
-    ``large`` are salted. If ``large`` is costly to compute, pass as ``profile`` a table that is
-    cheap to read and has the same hot keys, such as its source.
+    A lookup that is estimated or measured to be small is broadcast, so ``large`` is not shuffled at all.
+    Otherwise its hot keys are salted. If ``large`` is costly to compute, pass as ``profile`` a table that
+    is cheap to read and has the same hot keys, such as its source.
     """
     if fits_broadcast(lookup):
         return large.join(lookup, list(keys), how)
+    if estimated_bytes(large) > _LOPSIDED * estimated_bytes(lookup) and measures_small_enough(lookup):
+        return large.join(F.broadcast(lookup), list(keys), how)
     hot = find_hot_keys(large if profile is None else profile, keys)
     return JoinGrid(keys, left_hot=hot).join(large, lookup, how)
 

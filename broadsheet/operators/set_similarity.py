@@ -13,6 +13,8 @@ from broadsheet.operators.skew import find_hot_keys
 from broadsheet.sources.scratch import materialize
 
 _MAX_SIGNATURE_ITEMS = 6
+# A bucket with more sets than this is divided further before its sets are paired.
+_CROWDED_BUCKET = 64
 
 
 def signature_plan(min_size: int, threshold: Fraction, miss_rate: float) -> tuple[int, int]:
@@ -27,7 +29,21 @@ def signature_plan(min_size: int, threshold: Fraction, miss_rate: float) -> tupl
     return k, 1 if agreement == 1 else math.ceil(math.log(miss_rate) / math.log(1 - agreement))
 
 
-def _similar_distinct_sets(sets: DataFrame, min_size: int, threshold: Fraction, miss_rate: float) -> DataFrame:
+def _rarest_items(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's rarest items: just so many that two similar sets cannot help sharing one of them."""
+    items = materialize(sets.selectExpr("set_id", "size(items) AS size", "explode(items) AS item"), "crowded_items")
+    counted = spread_join(items, items.groupBy("item").count(), ["item"])
+    ranked = counted.selectExpr("*", "row_number() OVER (PARTITION BY set_id ORDER BY count, item) - 1 AS rarer")
+    leaves_enough = f"(size - rarer) * {threshold.denominator}L >= size * {threshold.numerator}L"
+    return ranked.where(leaves_enough).select("set_id", "item")
+
+
+def candidate_buckets(sets: DataFrame, min_size: int, threshold: Fraction, miss_rate: float) -> DataFrame:
+    """Rows of ``signature``, ``set_id`` and ``size``, such that similar sets very likely share a signature.
+
+    Sets that have only a common core crowd the same buckets. Those buckets are divided by the sets' rarest
+    items, which parts such sets and loses no similar pair.
+    """
     k, count = signature_plan(min_size, threshold, miss_rate)
     signed = sets.selectExpr("set_id", "items", f"explode(sequence(1, {count})) AS draw").selectExpr(
         f"xxhash64(slice(sort_array(transform(items, item -> xxhash64(draw, item))), 1, {k})) AS signature",
@@ -35,6 +51,18 @@ def _similar_distinct_sets(sets: DataFrame, min_size: int, threshold: Fraction,
         "size(items) AS size",
     )
     signatures = materialize(signed, "signatures")
+    sizes = signatures.groupBy("signature").count().where("count > 1")
+    shared = materialize(spread_join(signatures, sizes, ["signature"]), "buckets")
+    roomy, crowded = (shared.where(f"count {side} {_CROWDED_BUCKET}").drop("count") for side in ("<=", ">"))
+    if crowded.isEmpty():
+        return roomy
+    rarest = _rarest_items(sets.join(crowded, "set_id", "semi"), threshold)
+    divided = crowded.join(rarest, "set_id").selectExpr("xxhash64(signature, item)", "set_id", "size")
+    return materialize(roomy.union(divided), "buckets")
+
+
+def _similar_distinct_sets(sets: DataFrame, min_size: int, threshold: Fraction, miss_rate: float) -> DataFrame:
+    signatures = candidate_buckets(sets, min_size, threshold, miss_rate)
     hot = find_hot_keys(signatures, ["signature"])
     above, below = threshold.numerator, threshold.denominator
     candidates = (
@@ -66,7 +94,7 @@ def similar_sets(sets: DataFrame, min_size: int, threshold: Fraction, miss_rate:
 
     Equal sets are searched only once, and their owners are always found. Other candidates come from
     locality-sensitive signatures, which miss a pair right at the threshold with probability ``miss_rate``
-    and closer pairs far less often. No bucket is capped: a crowded one is spread over many tasks.
+    and closer pairs far less often. No bucket is capped: a crowded one is divided and spread over tasks.
     """
     if min_size < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("min_size must be positive, and threshold and miss_rate between 0 and 1")

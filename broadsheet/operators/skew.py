@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.fragments import name_list
+from broadsheet.functions.fragments import name_list, quoted
 from broadsheet.session import shuffle_partitions
 
 MARK = "_mark"
@@ -30,6 +30,9 @@ _MIN_SAMPLE_HITS = 8
 _HOT_KEYS_PER_TASK = 4
 _PIECES_PER_TASK = 16
 
+_MEASURED_BROADCAST_FACTOR = 10
+_BYTES_PER_FIELD = 16
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's own estimate of the size of ``df``, which needs no job."""
@@ -46,6 +49,20 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def measures_small_enough(df: DataFrame) -> bool:
+    """Whether a stored table that is over the broadcast limit can be shown safe to broadcast all the same.
+
+    Spark's limit applies to compressed files and so has to be cautious. Here the rows are measured as they
+    would lie in memory, and may take ten times that limit. Only flat tables read from files are measured.
+    """
+    limit = _MEASURED_BROADCAST_FACTOR * df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if estimated_bytes(df) > limit or any("<" in kind for _, kind in df.dtypes) or not is_file_scan(df):
+        return False
+    texts = (f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in df.dtypes if kind in ("string", "binary"))
+    row_bytes = " + ".join([str(_BYTES_PER_FIELD * (len(df.columns) + 1)), *texts])
+    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+
+
 def on_all_cores(df: DataFrame, key: str) -> DataFrame:
     """Prepare a scan for costly work per row. Only one that has too few splits to busy the cluster is shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.fragments import quoted
-from broadsheet.operators.skew import MARK, HotKeys, estimated_bytes, find_hot_keys, with_mark
+from broadsheet.operators.skew import MARK, HotKeys, estimated_bytes, find_hot_keys, is_file_scan, with_mark
 from broadsheet.session import map_concurrently, shuffle_partitions
 from broadsheet.sources.catalog import CatalogTable
 
@@ -56,16 +56,22 @@ def _store(df: DataFrame, table: CatalogTable, key: str, buckets: int, hot: HotK
     return ClusteredTable(table)
 
 
+def _bucket_count(df: DataFrame) -> int:
+    partitions = shuffle_partitions(df.sparkSession)
+    if not is_file_scan(df):
+        return partitions
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return min(max(estimated_bytes(df) // _BUCKET_BYTES, min(partitions, cores)), _MAX_BUCKETS)
+
+
 def cluster_by_key(
     tables: Sequence[tuple[DataFrame, CatalogTable]], key: str, buckets: int | None = None
 ) -> list[ClusteredTable]:
     """Store each DataFrame whole as a new table, all organised alike by ``key``, which must have one type.
 
-    By default the number of buckets follows the size of the largest table, which suits tables read from files.
+    By default the number of buckets follows the size of the largest table.
     """
     spark = tables[0][1].spark
-    if buckets is None:
-        needed = max(estimated_bytes(df) for df, _ in tables) // _BUCKET_BYTES
-        buckets = min(max(needed, shuffle_partitions(spark)), _MAX_BUCKETS)
+    buckets = buckets or max(_bucket_count(df) for df, _ in tables)
     hot = reduce(or_, map_concurrently(spark, lambda pair: find_hot_keys(pair[0], [key]), tables))
     return map_concurrently(spark, lambda pair: _store(*pair, key, buckets, hot), tables)

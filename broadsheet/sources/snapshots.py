@@ -54,6 +54,11 @@ class Version:
         """Small JSON facts that the writer stored with the version."""
         return self._record["notes"]
 
+    @property
+    def parts(self) -> list[str]:
+        """The names of the tables that the version holds."""
+        return list(self._record["schemas"])
+
     def folder(self, part: str = ROWS) -> str:
         """Where the files of ``part`` lie."""
         return f"{self.path}/{part}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, permutations
 
@@ -13,7 +13,7 @@ import pyarrow as pa
 from broadsheet.operators import kernels
 from broadsheet.operators.cooccurrence import top_partners
 from broadsheet.operators.graphs import ancestor_pairs, connected_components, follow_chains
-from broadsheet.operators.set_similarity import signature_plan, similar_sets
+from broadsheet.operators.set_similarity import candidate_buckets, signature_plan, similar_sets
 from broadsheet.operators.sketches import frequent_values, range_bounds
 from tests.support import bag, frame
 
@@ -114,6 +114,18 @@ def test_similar_sets_are_exact_and_nearly_complete(at_scale):
     assert len(expected - found.keys()) <= 3 and all(pair[3] < 1 for pair in expected - found.keys())
 
 
+def test_sets_with_a_common_core_are_not_all_paired(spark):
+    chance = random.Random(5)
+    sets = [[*range(20), *chance.sample(range(100, 5000), 7)] for _ in range(1500)]
+    sets.append([*sets[0][:-1], 9999])
+    table = frame(spark, enumerate(sets), "set_id bigint, items array<int>")
+    buckets = defaultdict(list)
+    for signature, set_id, _ in sorted(candidate_buckets(table, 8, Fraction(4, 5), 0.01).collect()):
+        buckets[signature].append(set_id)
+    candidates = {pair for members in buckets.values() for pair in combinations(members, 2)}
+    assert (0, 1500) in candidates and len(candidates) < 0.01 * len(sets) ** 2 / 2
+
+
 def test_frequent_values_are_found_among_many_rare_ones(spark):
     value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 IN (1, 2, 4) THEN -2 WHEN id % 300 = 5 THEN -3 ELSE id END"
     rows = spark.range(300_000, numPartitions=6).selectExpr(f"{value} AS v").union(spark.range(90_000).selectExpr("NULL"))

@@ -11,7 +11,7 @@ from broadsheet.errors import SchemaError
 from broadsheet.operators.joins import CELL, JoinGrid, enrich, fanout_join, spread_join
 from broadsheet.operators.limits import limit_per_key
 from broadsheet.operators.lookups import lookup_first, lookup_scalar
-from broadsheet.operators.skew import MARK, find_hot_keys, with_mark
+from broadsheet.operators.skew import MARK, find_hot_keys, fits_broadcast, with_mark
 from broadsheet.session import session_settings
 from broadsheet.sources.scratch import materialize
 from tests.support import bag, frame, physical_plan
@@ -64,6 +64,15 @@ def test_a_small_lookup_leaves_the_large_side_unshuffled(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize(("width", "is_broadcast"), [(1, True), (500, False)])
+def test_a_stored_lookup_is_broadcast_by_its_size_in_memory_not_on_disk(spark, width, is_broadcast):
+    lookup = materialize(spark.range(2000).selectExpr("xxhash64(id) AS k", f"repeat('x', {width}) AS v"), "lookup")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "15000"}):
+        assert not fits_broadcast(lookup)
+        plan = physical_plan(spread_join(spark.range(100_000).toDF("k"), lookup, ["k"]))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
 def test_salting_refuses_keys_that_would_hash_differently(at_scale):
     with pytest.raises(SchemaError, match="equal types"):
         spread_join(skewed(at_scale, "a", [1], 5), frame(at_scale, [(1,)], "k int"), ["k"])

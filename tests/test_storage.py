@@ -88,7 +88,7 @@ def test_a_failed_or_killed_write_leaves_the_last_version(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.publish(spark.range(2))
     with pytest.raises(Exception, match="broken"):
-        table.publish(spark.range(9).selectExpr("IF(id = 8, raise_error('broken'), id) AS id"))
+        table.publish(spark.range(9, numPartitions=1).selectExpr("IF(id = 8, raise_error('broken'), id) AS id"))
     assert len(list(tmp_path.iterdir())) == 1
     with pytest.raises(KeyboardInterrupt), table.draft() as killed:
         killed.write(spark.range(5))

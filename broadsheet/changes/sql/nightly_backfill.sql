@@ -1,6 +1,7 @@
 -- uses: position_events
 WITH runs AS (
-    SELECT unnest(generate_series(TIMESTAMP '2025-06-01 04:12:00', TIMESTAMP '2025-07-01 04:12:00', INTERVAL 1 DAY)) AS run_at
+    SELECT unnest(generate_series(
+        TIMESTAMP '2025-06-01 04:12:00', TIMESTAMP '2025-07-01 04:12:00', INTERVAL 1 DAY)) AS run_at
 ), known AS (
     SELECT * FROM runs JOIN position_events ON coalesce(sent_at, TIMESTAMP '-infinity') < run_at
     QUALIFY row_number() OVER (

@@ -50,25 +50,27 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     return find(spark, args.sources).replacing(**dict(moved.split("=", 1) for moved in args.table))
 
 
+def _target(spark: SparkSession, args: argparse.Namespace) -> SnapshotTable:
+    return SnapshotTable(spark, args.target, args.view)
+
+
 def _options(args: argparse.Namespace) -> ExportOptions:
     return ExportOptions(args.run_time, args.chunk_size, args.batch_count, args.width_unit, args.fill_slots)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Rebuild and replace the export; the exit code tells whether that worked."""
-    return asdict(run_nightly(_sources(spark, args), SnapshotTable(spark, args.target), _options(args)))
+    return asdict(run_nightly(_sources(spark, args), _target(spark, args), _options(args)))
 
 
 def _refresh_leniently(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Replace the export, setting aside clients whose team lists don't fit."""
-    target = SnapshotTable(spark, args.target)
-    return {"published": publish_with_quarantine(_sources(spark, args), target, _options(args)).path}
+    return {"published": publish_with_quarantine(_sources(spark, args), _target(spark, args), _options(args)).path}
 
 
 def _update_teams(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Overwrite the team lists of the stored export without rebuilding it."""
-    export = SnapshotTable(spark, args.target)
-    return {"published": update_team_lists(export, _sources(spark, args), args.width_unit).path}
+    return {"published": update_team_lists(_target(spark, args), _sources(spark, args), args.width_unit).path}
 
 
 def _build_in_stages(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -91,7 +93,7 @@ def _documents(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Merge the feed into the stored positions, which start from the holdings."""
-    sources, positions = _sources(spark, args), SnapshotTable(spark, args.target)
+    sources, positions = _sources(spark, args), _target(spark, args)
     if positions.latest() is None:
         positions.publish(opening_state(sources["holding"]))
     return {"published": merge_feed(positions, sources["holding_feed"]).path}
@@ -99,7 +101,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Recompute the nightly totals per stock for a range of dates."""
-    sources, totals = _sources(spark, args), SnapshotTable(spark, args.target)
+    sources, totals = _sources(spark, args), _target(spark, args)
     return {"published": backfill(totals, sources["holding"], sources["holding_feed"], args.first, args.last).path}
 
 
@@ -115,29 +117,35 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> dict:
     stream = read_inbox(spark, "service_rel" if args.job == "teams" else "holding_feed", args.inbox)
     match args.job:
         case "messages":
-            forward_changes(stream, _sources(spark, args), args.target)
+            forward_changes(stream, _sources(spark, args), args.target, args.every)
         case "numbering":
-            NumberedMessages(spark, args.target).catch_up(stream)
+            NumberedMessages(spark, args.target).catch_up(stream, args.every)
         case "positions":
-            track_positions(stream, args.target)
+            track_positions(stream, args.target, args.every)
         case "activity":
-            track_nightly_activity(stream, args.target)
+            track_nightly_activity(stream, args.target, args.every)
         case "teams":
-            track_teams(stream, _sources(spark, args)["staff"], args.target)
+            track_teams(stream, _sources(spark, args)["staff"], args.target, args.every)
     return {"current": args.target}
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run a ready-made query on a folder of sources and publish its result."""
     result = ready_made_queries()[args.name](spark, args.folder)
-    return {"published": SnapshotTable(spark, args.target).publish(result).folder()}
+    return {"published": _target(spark, args).publish(result).folder()}
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """List the folders of a table that a retention job may remove."""
+    return {"superseded": SnapshotTable(spark, args.target).superseded()}
 
 
 def _parser() -> argparse.ArgumentParser:
-    target, sources, widths, export = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    target, view, sources, widths, export = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     target.add_argument("--target", required=True, help="the folder of the result")
+    view.add_argument("--view", help="a catalog view to point at the result")
     sources.add_argument("--sources", required=True, help="a folder of <table>.parquet, or a catalog database")
-    sources.add_argument("--table", action="append", default=[], metavar="NAME=LOCATION", help="a table found elsewhere")
+    sources.add_argument("--table", action="append", default=[], metavar="NAME=LOCATION", help="a table elsewhere")
     widths.add_argument("--width-unit", choices=WIDTH_FUNCTIONS, default="chars", help="how the target counts widths")
     export.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     export.add_argument("--chunk-size", type=int, default=CHUNK_SIZE)
@@ -152,14 +160,15 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("refresh", _refresh, sources, widths, export)
-    command("refresh-leniently", _refresh_leniently, sources, widths, export)
-    command("update-teams", _update_teams, sources, widths)
+    command("refresh", _refresh, sources, widths, export, view)
+    command("refresh-leniently", _refresh_leniently, sources, widths, export, view)
+    command("update-teams", _update_teams, sources, widths, view)
     command("build-in-stages", _build_in_stages, sources)
     command("deliver", _deliver, sources, widths, export)
     command("documents", _documents, sources, widths, export)
-    command("merge", _merge, sources)
-    dates = command("backfill", _backfill, sources)
+    command("merge", _merge, sources, view)
+    command("superseded", _superseded)
+    dates = command("backfill", _backfill, sources, view)
     dates.add_argument("first", type=date.fromisoformat)
     dates.add_argument("last", type=date.fromisoformat)
     load = command("load", _load)
@@ -168,7 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow, sources)
     follow.add_argument("job", choices=("messages", "numbering", "positions", "activity", "teams"))
     follow.add_argument("inbox")
-    query = command("query", _query)
+    follow.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '30 seconds'")
+    query = command("query", _query, view)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="QUERY")
     query.add_argument("folder")
     return parser

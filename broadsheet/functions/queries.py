@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.functions import dates, text, tokens
-from broadsheet.operators.skew import on_all_cores
+from broadsheet.operators.sizing import on_all_cores
 from broadsheet.sources.reader import Sources
 
 

@@ -34,7 +34,8 @@ def _coordinates(scaling: list[dict]) -> list[str]:
 
 def tag_clients(business: DataFrame, learned: Version) -> DataFrame:
     """Rows of ``client_business`` with the ``segment``, from 1, whose stored mean is nearest."""
-    points = business.selectExpr("*", *(f"{sql} AS x{i}" for i, sql in enumerate(_coordinates(learned.notes["scaling"]))))
+    coordinates = _coordinates(learned.notes["scaling"])
+    points = business.selectExpr("*", *(f"{sql} AS x{i}" for i, sql in enumerate(coordinates)))
     distances = (" + ".join(f"pow(x{i} - {at!r}D, 2)" for i, at in enumerate(mean)) for mean in learned.notes["means"])
     measured = points.selectExpr("*", f"array({', '.join(distances)}) AS distances")
     nearest = "CAST(array_position(distances, array_min(distances)) AS INT) AS segment"
@@ -50,8 +51,8 @@ def learn_segments(sources: Sources, target: SnapshotTable, segments: int = 8, s
     scaling = _scaling(business)
     means = [[0.0] * len(SIZE_COLUMNS)]
     if any(scale["spread"] for scale in scaling):
-        points = business.select(array_to_vector(F.expr(f"array({', '.join(_coordinates(scaling))})")).alias("features"))
-        model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(points)
+        point = array_to_vector(F.expr(f"array({', '.join(_coordinates(scaling))})"))
+        model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(business.select(point.alias("features")))
         means = sorted((mean.tolist() for mean in model.clusterCenters()), key=sum)
     with target.draft() as draft:
         draft.notes.update(scaling=scaling, means=means)

@@ -90,7 +90,7 @@ def held_out_quality(scores: DataFrame) -> dict:
 def learn_validity(sources: Sources, target: SnapshotTable, as_of: date) -> Version:
     """Publish every client's score. The version's notes hold the ``models`` and their held-out ``quality``."""
     features = materialize(labelled_features(sources, as_of), "client_features")
-    labelled = features.where("label IS NOT NULL").select("fold", "label", array_to_vector("features").alias("features"))
+    labelled = features.where("label IS NOT NULL").withColumn("features", array_to_vector("features"))
     counts = labelled.groupBy("fold", "label").count().collect()
 
     def fit_without(fold: int) -> dict:

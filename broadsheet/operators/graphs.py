@@ -38,7 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     for seed in count():
-        local = edges.sortWithinPartitions("src", "dst").mapInArrow(kernels.local_components, "node bigint, root bigint")
+        # Sorted, so that a repeated task divides its edges into the same blocks.
+        ordered = edges.sortWithinPartitions("src", "dst")
+        local = ordered.mapInArrow(kernels.local_components, "node bigint, root bigint")
         level = materialize(local.selectExpr("*", "min(root) OVER (PARTITION BY node) AS component"), "components")
         levels.append(level.select("node", "component").distinct())
         unsettled = level.where("root != component").selectExpr("root AS src", "component AS dst")

@@ -10,16 +10,8 @@ from pyspark.sql import functions as F
 
 from broadsheet.errors import SchemaError
 from broadsheet.functions.fragments import quoted
-from broadsheet.operators.skew import (
-    MARK,
-    NO_HOT_KEYS,
-    HotKeys,
-    estimated_bytes,
-    find_hot_keys,
-    fits_broadcast,
-    measures_small_enough,
-    with_mark,
-)
+from broadsheet.operators.sizing import estimated_bytes, fits_broadcast, measures_small_enough
+from broadsheet.operators.skew import MARK, NO_HOT_KEYS, HotKeys, find_hot_keys, with_mark
 
 CELL = "_cell"
 

@@ -16,7 +16,7 @@ from broadsheet.functions.fragments import name_list, quoted
 from broadsheet.functions.numbers import BATCH_COUNT, CHUNK_SIZE, batch_of, chunk_of
 from broadsheet.operators.joins import CELL, JoinGrid
 from broadsheet.operators.ordered import SLICE, OrderedGroups, RunningSum, slice_count, window_slices
-from broadsheet.operators.skew import is_file_scan
+from broadsheet.operators.sizing import is_file_scan
 from broadsheet.session import shuffle_partitions
 from broadsheet.sources.scratch import materialize
 

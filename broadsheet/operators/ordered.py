@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from broadsheet.functions.fragments import name_list, quoted
-from broadsheet.operators.skew import MARK, is_small, with_mark
+from broadsheet.operators.sizing import is_small
+from broadsheet.operators.skew import MARK, with_mark
 from broadsheet.session import shuffle_partitions
 
 SLICE = "_slice"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +60,7 @@ def _gather(sources: Sources, options: ExportOptions) -> WideHalves:
     ]
     if options.fill_slots:
         per_client += [slots(sources["client_fact"]).drop("unplaced") for slots in (quota_slots, extension_slots)]
-    halves = reduce(WideHalves.with_client_columns, per_client, WideHalves.gather(sources))
+    halves = WideHalves.gather(sources, per_client=per_client)
     return replace(halves, accounts=materialize(halves.accounts, "export_accounts"))
 
 
@@ -85,7 +84,7 @@ def build_export(sources: Sources, options: ExportOptions) -> DataFrame:
 
 
 def publish_export(sources: Sources, target: SnapshotTable, options: ExportOptions) -> Version:
-    """Replace ``target`` by a fresh export, leaving no staging table. If the run fails, readers keep the earlier one."""
+    """Replace ``target`` by a fresh export, leaving no staging table. A failed run leaves the earlier export."""
     with scratch_scope(sources.spark):
         return target.publish(build_export(sources, options))
 
@@ -97,7 +96,7 @@ def _set_aside(sources: Sources, halves: WideHalves) -> DataFrame:
     lots = halves.lots.join(clients, CLIENT, "semi")
     links = team_links(sources["service_rel"].join(clients, CLIENT, "semi"), sources["staff"])
     uncut = team_lists(links.join(lots.select(CLIENT).distinct(), CLIENT, "semi"))
-    rows = WideHalves(accounts, lots, halves.grid).with_client_columns(uncut).joined()
+    rows = WideHalves(spread_join(accounts, uncut, CLIENT), lots, halves.grid).joined()
     return rows.selectExpr(*WIDE_COLUMNS, *TEAM_LISTS, "bad_column")
 
 

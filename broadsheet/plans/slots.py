@@ -17,6 +17,7 @@ def judge_quotas(facts: DataFrame) -> DataFrame:
     The verdict is ``name_too_wide``, ``not_a_number``, ``overflow`` or ``ok``. A blank value is allowed
     and gives a null quota. Numbers are rounded to two decimals, halves away from zero.
     """
+    kept = ("client_id", "fact_name", "fact_value", "recorded_at")
     metrics = facts.where("fact_kind = 'quota'").selectExpr("*", "nullif(trim(fact_value), '') AS text")
     return (
         metrics.withColumn("is_number", is_plain_decimal("text"))
@@ -28,9 +29,7 @@ def judge_quotas(facts: DataFrame) -> DataFrame:
                      WHEN is_number AND number IS NULL THEN 'overflow'
                      ELSE 'ok' END AS verdict""",
         )
-        .selectExpr(
-            "client_id", "fact_name", "fact_value", "recorded_at", "IF(verdict = 'ok', number, NULL) AS quota", "verdict"
-        )
+        .selectExpr(*kept, "IF(verdict = 'ok', number, NULL) AS quota", "verdict")
     )
 
 

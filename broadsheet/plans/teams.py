@@ -42,7 +42,8 @@ def checked_team_lists(links: DataFrame, unit: WidthUnit = "chars") -> DataFrame
     """
     enough_to_overflow = TEAM_LIST_WIDTH // 2 + 1
     deciding = limit_per_key(links.where("client_id IS NOT NULL"), CLIENT, TEAM_ORDER, enough_to_overflow)
-    first_bad = " ".join(f"WHEN {WIDTH_FUNCTIONS[unit]}({name}) > {TEAM_LIST_WIDTH} THEN '{name}'" for name in TEAM_LISTS)
+    width = WIDTH_FUNCTIONS[unit]
+    first_bad = " ".join(f"WHEN {width}({name}) > {TEAM_LIST_WIDTH} THEN '{name}'" for name in TEAM_LISTS)
     return delimited_lists(deciding, CLIENT, TEAM_LISTS, TEAM_ORDER).selectExpr(
         "client_id",
         f"CASE {first_bad} END AS bad_column",

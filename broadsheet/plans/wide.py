@@ -10,8 +10,8 @@ once while their rows are still narrow, and the wide rows are never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -74,10 +74,11 @@ class WideHalves:
     grid: JoinGrid
 
     @classmethod
-    def gather(cls, sources: Sources, how: str = "inner") -> WideHalves:
+    def gather(cls, sources: Sources, how: str = "inner", per_client: Sequence[DataFrame] = ()) -> WideHalves:
         """One row per client, account and advisor; and one per lot and listing.
 
-        With ``how="left"`` no row is lost, and each table adds a flag ``_in_<table>``.
+        With ``how="left"`` no row is lost, and each table adds a flag ``_in_<table>``. The tables
+        ``per_client``, with at most one row for each, add their columns before the rows multiply.
         """
         sources.open(*WIDE_TABLES)
         found = map_concurrently(sources.spark, lambda name: find_hot_keys(sources[name], CLIENT), REPEATING_TABLES)
@@ -90,6 +91,8 @@ class WideHalves:
 
         clients = sources["counter_client"].join(part("client_info"), CLIENT, how)
         clients = clients.join(part("client_status"), CLIENT, how)
+        for extra in per_client:
+            clients = clients.join(extra, CLIENT, "left")
         # A dimension joins its table straight from the scans. There Spark broadcasts it while it is small,
         # and otherwise splits the partitions of a dominant advisor, branch or stock by itself.
         advisors = part("client_advisor").join(part("staff"), "main_serv_id", how)
@@ -102,10 +105,6 @@ class WideHalves:
             grid=JoinGrid(CLIENT, hot["client_advisor"] | hot["client_account"], hot["holding"]),
         )
 
-    def with_client_columns(self, per_client: DataFrame) -> WideHalves:
-        """Attach a table with at most one row per client, before the rows multiply."""
-        return replace(self, accounts=JoinGrid(CLIENT, self.grid.left_hot).join(self.accounts, per_client, "left"))
-
     def joined(self, how: str = "inner") -> DataFrame:
         """The wide rows. A merge join keeps a client's rows together, which makes them compress well."""
         return self.grid.join(self.accounts, self.lots.hint("merge"), how)

@@ -3,7 +3,8 @@ WITH exported AS (
     SELECT client_id, count(DISTINCT fund_account) AS accounts, count(*) AS export_rows
     FROM position_wide GROUP BY client_id
 ), advised AS (
-    SELECT client_id, count(*) AS advisors FROM client_advisor JOIN staff ON user_id = main_servuserid GROUP BY client_id
+    SELECT client_id, count(*) AS advisors
+    FROM client_advisor JOIN staff ON user_id = main_servuserid GROUP BY client_id
 ), held AS (
     SELECT client_id, count(*) AS holdings FROM holding JOIN stock USING (stock_code) GROUP BY client_id
 )

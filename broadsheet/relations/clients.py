@@ -57,7 +57,7 @@ def households(client_info: DataFrame) -> DataFrame:
 
 
 def _name_variants(named: DataFrame) -> DataFrame:
-    """One row per ``variant`` of each row's name: a hash of its letters in any order, ``whole`` or short of one."""
+    """One row per ``variant`` of each row's name: a hash of its letters in any order, whole or short of one."""
     may_differ = f"kind != 'account' AND letters > {_LETTERS_FOR_EXTRA}"
     return (
         named.selectExpr("*", "char_length(name) AS letters")
@@ -69,7 +69,7 @@ def _name_variants(named: DataFrame) -> DataFrame:
             f"IF({may_differ}, array_distinct(hashes), array()) || array(0L) AS omissions",
         )
         .selectExpr("*", "explode(omissions) AS omitted")
-        .selectExpr("client_id", "kind", "xxhash64(contact) AS contact", "letters", "whole", "whole - omitted AS variant")
+        .selectExpr("client_id", "kind", "contact", "letters", "omitted = 0 AS is_whole", "whole - omitted AS variant")
     )
 
 
@@ -94,7 +94,7 @@ def repeated_registrations(client_info: DataFrame, client_account: DataFrame) ->
     names = client_info.select("client_id", "client_name")
     named = spread_join(shared, names, ["client_id"], profile=contacts).withColumn("name", name_letters("client_name"))
     variants = materialize(_name_variants(named.where("name != ''")), "name_variants")
-    admits = f"any(variant = whole OR letters >= {_LONG_NAME})"
+    admits = f"any(is_whole OR letters >= {_LONG_NAME})"
     matched = _with_first_sharer(variants, ["kind", "contact", "variant"], admits)
     links = materialize(matched.select("client_id", "first_client", "kind").distinct(), "same_person")
     evidence = links.groupBy("client_id").agg(F.expr("array_join(sort_array(collect_set(kind)), ',') AS evidence"))

@@ -5,6 +5,7 @@ WITH held AS (
 ), branches AS (
     SELECT client_org_id, count(DISTINCT client_id) AS clients FROM position_wide GROUP BY client_org_id
 )
-SELECT client_org_id, (row_number() OVER (PARTITION BY client_org_id ORDER BY holders DESC, product_code))::INT AS place,
+SELECT client_org_id,
+       (row_number() OVER (PARTITION BY client_org_id ORDER BY holders DESC, product_code))::INT AS place,
        product_code, holders, holders / clients AS share
 FROM held JOIN branches USING (client_org_id) QUALIFY place <= 10

@@ -64,17 +64,18 @@ def held_together(baskets: Baskets, top: int) -> DataFrame:
 def holder_estimates(holding: DataFrame) -> DataFrame:
     """Per held code: exact ``lots``, estimated distinct ``holders``, and estimated median and 95th percentile value.
 
-    Values are sketched as whole cents, so each estimate is exactly the value of some lot.
+    Values are sketched as whole cents, so each estimate is exactly the value of some lot. Should one fall
+    among values too large for the sketch, the code's most extreme value stands in for it.
     """
     limit = _SKETCHED_VALUE_LIMIT
-    cents = f"CAST(IF(abs(market_value) > {limit}, IF(market_value > 0, {limit}, -{limit}), market_value) * 100 AS BIGINT)"
+    within_limit = f"IF(abs(market_value) > {limit}, IF(market_value > 0, {limit}, -{limit}), market_value)"
     sketches = (
         holding.where("stock_code IS NOT NULL")
         .groupBy("stock_code")
         .agg(
             F.expr("count(*) AS lots"),
             F.expr(f"hll_sketch_estimate(hll_sketch_agg(client_id, {_HOLDER_SKETCH_BITS})) AS holders"),
-            F.expr(f"kll_sketch_agg_bigint({cents}, {_VALUE_SKETCH_SIZE}) AS cents"),
+            F.expr(f"kll_sketch_agg_bigint(bigint({within_limit} * 100), {_VALUE_SKETCH_SIZE}) AS cents"),
             F.expr("min(market_value) AS lowest"),
             F.expr("max(market_value) AS highest"),
         )
@@ -87,4 +88,5 @@ def holder_estimates(holding: DataFrame) -> DataFrame:
                         WHEN {value} = -{limit} THEN lowest
                         ELSE {value} END AS {name}"""
 
-    return sketches.selectExpr("stock_code", "lots", "holders", quantile(0.5, "median_value"), quantile(0.95, "p95_value"))
+    quantiles = quantile(0.5, "median_value"), quantile(0.95, "p95_value")
+    return sketches.selectExpr("stock_code", "lots", "holders", *quantiles)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.fragments import quoted
-from broadsheet.operators.skew import MARK, HotKeys, estimated_bytes, find_hot_keys, is_file_scan, with_mark
+from broadsheet.operators.sizing import estimated_bytes, is_file_scan
+from broadsheet.operators.skew import MARK, HotKeys, find_hot_keys, with_mark
 from broadsheet.session import map_concurrently, shuffle_partitions
 from broadsheet.sources.catalog import CatalogTable
 

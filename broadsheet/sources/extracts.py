@@ -66,6 +66,7 @@ def load_extracts(inbox: str, schema: StructType, table: IncrementLog, key: str,
     def store(increment: DataFrame, draft: Draft) -> None:
         texts = increment.selectExpr(*(f"nullif({quoted(name)}, '') AS {quoted(name)}" for name in as_text.names))
         judged = texts.withColumn("damage", damage)
-        draft.write_all({ROWS: judged.where("damage IS NULL").select(typed), QUARANTINE: judged.dropna(subset="damage")})
+        sound, damaged = judged.where("damage IS NULL"), judged.where("damage IS NOT NULL")
+        draft.write_all({ROWS: sound.select(typed), QUARANTINE: damaged})
 
     consume(records, table, store)

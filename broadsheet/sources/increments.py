@@ -82,9 +82,11 @@ def consume(
     store: Callable[[DataFrame, Draft], None],
     after: Callable[[Version], None] | None = None,
     output_mode: str = "append",
+    every: str | None = None,
 ) -> None:
     """Let ``store`` write each increment that has arrived since the last call, then return.
 
+    With ``every``, an interval such as ``"30 seconds"``, keep looking for more until the stream is stopped.
     ``after`` is given each increment once it is complete, and again if the stream stops before it returns.
     """
 
@@ -99,7 +101,8 @@ def consume(
         if after:
             after(version)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_once).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_once)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     unset = {key: value for key, value in _STATE_SETTINGS.items() if log.spark.conf.get(key, None) is None}
     with session_settings(log.spark, unset):
         query = writer.start(checkpointLocation=f"{log.location}/progress")

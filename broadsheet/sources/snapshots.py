@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from broadsheet.errors import NotPublishedError
-from broadsheet.functions.fragments import quoted
+from broadsheet.functions.fragments import name_list, quoted, text_literal
 from broadsheet.session import map_concurrently
 from broadsheet.sources import files
 from broadsheet.sources.scratch import scratch_folder
@@ -108,11 +108,15 @@ class Draft(Version):
 
 
 class SnapshotTable:
-    """A table at ``location`` whose content is its latest complete version."""
+    """A table at ``location`` whose content is its latest complete version.
 
-    def __init__(self, spark: SparkSession, location: str):
+    If ``view`` is given, a catalog view of that name is pointed at each new version's rows, for readers who use SQL.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, view: str | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.view = view
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> SnapshotTable:
@@ -158,6 +162,10 @@ class SnapshotTable:
             files.discard(self.spark, draft.path)
             raise
         draft.complete()
+        if self.view:
+            folder = quoted(files.qualified(self.spark, draft.folder()))
+            rows = f"SELECT {name_list(draft.schema().names)} FROM parquet.{folder}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({text_literal(self.view)}) AS {rows}")
 
     def publish(self, df: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Replace the table's rows by ``df``, which may itself read the table."""

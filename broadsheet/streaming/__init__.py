@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep results current between nights.
 
-Each job handles what has arrived since it last ran and then returns, so it can be called as often as
-freshness demands. Stopping it at any point loses and repeats nothing. There are no watermarks: a message
+Each job handles what has arrived since it last ran and then returns; given an interval as ``every``, it keeps
+running instead. Stopping it at any point loses and repeats nothing. There are no watermarks: a message
 counts however late it comes, and is recognised however late it is repeated.
 """

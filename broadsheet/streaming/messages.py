@@ -48,7 +48,7 @@ def account_messages(changes: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def forward_changes(feed: DataFrame, sources: Sources, location: str) -> IncrementLog:
+def forward_changes(feed: DataFrame, sources: Sources, location: str, every: str | None = None) -> IncrementLog:
     """Append the ``account_messages`` of each new valid change, and invalid changes to the part ``QUARANTINE``."""
     sources.open("client_account", "client_info", "stock")
     log = IncrementLog(sources.spark, location)
@@ -57,7 +57,7 @@ def forward_changes(feed: DataFrame, sources: Sources, location: str) -> Increme
         draft.write_split(increment, IS_VALID, RECEIVED, rest=QUARANTINE)
         draft.write(account_messages(draft.read(RECEIVED), sources))
 
-    consume(feed.dropDuplicates(["change_id"]), log, store)
+    consume(feed.dropDuplicates(["change_id"]), log, store, every=every)
     return log
 
 
@@ -68,17 +68,19 @@ class NumberedMessages:
     it is delivered. After a stop, the same stored rows are delivered; they are never numbered again.
     """
 
-    def __init__(self, spark: SparkSession, location: str, chunk_size: int = CHUNK_SIZE, batch_count: int = BATCH_COUNT):
+    def __init__(
+        self, spark: SparkSession, location: str, chunk_size: int = CHUNK_SIZE, batch_count: int = BATCH_COUNT
+    ):
         self.spark = spark
         self.batches_folder = f"{location}/batches"
         self._log = IncrementLog(spark, location)
         self._chunk_size = chunk_size
         self._batch_count = batch_count
 
-    def catch_up(self, feed: DataFrame) -> None:
+    def catch_up(self, feed: DataFrame, every: str | None = None) -> None:
         """Number and deliver the messages of the stream ``feed`` that have not been seen yet."""
         messages = feed.selectExpr("change_id", "client_id", "stock_code", "operate_type")
-        consume(messages.dropDuplicates(["change_id"]), self._log, self._number, after=self._deliver)
+        consume(messages.dropDuplicates(["change_id"]), self._log, self._number, after=self._deliver, every=every)
 
     def read(self) -> DataFrame:
         """All delivered messages."""
@@ -93,7 +95,8 @@ class NumberedMessages:
         numbered = dense_id(received, ["change_id"], "_new_no").selectExpr(
             *received.columns, f"_new_no + {last_id} AS {DOCUMENT_ID}"
         )
-        draft.write(assign_batches(numbered, DOCUMENT_ID, self._chunk_size, self._batch_count), partition_by=["batch_id"])
+        batched = assign_batches(numbered, DOCUMENT_ID, self._chunk_size, self._batch_count)
+        draft.write(batched, partition_by=["batch_id"])
         draft.notes["last_id"] = last_id + received.count()
 
     def _deliver(self, increment: Version) -> None:

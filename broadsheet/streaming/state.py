@@ -17,9 +17,9 @@ from broadsheet.plans.wide import CLIENT
 from broadsheet.sources.increments import UpsertLog, consume
 
 
-def _keep_current(aggregate: DataFrame, keys: Sequence[str], location: str) -> UpsertLog:
+def _keep_current(aggregate: DataFrame, keys: Sequence[str], location: str, every: str | None) -> UpsertLog:
     table = UpsertLog(aggregate.sparkSession, location, keys)
-    consume(aggregate, table, table.upsert, output_mode="update")
+    consume(aggregate, table, table.upsert, output_mode="update", every=every)
     return table
 
 
@@ -27,17 +27,19 @@ def _valid_once(feed: DataFrame) -> DataFrame:
     return feed.where(IS_VALID).dropDuplicates(["change_id"])
 
 
-def track_positions(feed: DataFrame, location: str) -> UpsertLog:
+def track_positions(feed: DataFrame, location: str, every: str | None = None) -> UpsertLog:
     """Keep each changed position's latest state and its number of ``changes``.
 
     An older change that arrives late is counted, but never overwrites a newer one or reopens a position.
     """
     latest = _valid_once(feed).groupBy(*POSITION).agg(F.expr(f"{LAST_CHANGE} AS last"), F.expr("count(*) AS changes"))
-    state = latest.selectExpr(*POSITION, "last.is_open", "last.quantity", "last.change_id", "last.changed_at", "changes")
-    return _keep_current(state, POSITION, location)
+    state = latest.selectExpr(
+        *POSITION, "last.is_open", "last.quantity", "last.change_id", "last.changed_at", "changes"
+    )
+    return _keep_current(state, POSITION, location, every)
 
 
-def track_nightly_activity(feed: DataFrame, location: str) -> UpsertLog:
+def track_nightly_activity(feed: DataFrame, location: str, every: str | None = None) -> UpsertLog:
     """Keep each stock's counts of changes in the period that ends with the run at ``run_at``.
 
     ``late`` counts those that were sent too late for that run; they correct the period they happened in.
@@ -53,10 +55,10 @@ def track_nightly_activity(feed: DataFrame, location: str) -> UpsertLog:
             F.expr("count_if(sent_at >= run_at) AS late"),
         )
     )
-    return _keep_current(counts, ["run_at", "stock_code"], location)
+    return _keep_current(counts, ["run_at", "stock_code"], location, every)
 
 
-def track_teams(service_rel: DataFrame, staff: DataFrame, location: str) -> UpsertLog:
+def track_teams(service_rel: DataFrame, staff: DataFrame, location: str, every: str | None = None) -> UpsertLog:
     """Keep the team lists current from a stream of service links. The state is no larger than the lists."""
     lists = delimited_lists(team_links(service_rel, staff), CLIENT, TEAM_LISTS, TEAM_ORDER)
-    return _keep_current(lists, CLIENT, location)
+    return _keep_current(lists, CLIENT, location, every)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from broadsheet.operators.skew import SMALL_INPUT_SETTING
+from broadsheet.operators.sizing import SMALL_INPUT_SETTING
 from broadsheet.session import build_session, session_settings
 from tests.datasets import write_skewed_tables
 from tests.support import data_dir

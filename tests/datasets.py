@@ -12,6 +12,16 @@ import pyarrow.parquet as pq
 from broadsheet.sources.schemas import SCHEMAS
 from tests.support import arrow_table
 
+NEVER_NULL = {
+    "counter_client": ["client_id"],
+    "client_account": ["fund_account"],
+    "client_info": ["client_id"],
+    "org_unit": ["organization_id"],
+    "staff": ["user_id"],
+    "client_status": ["client_id"],
+    "holding_feed": ["change_id", "changed_at", "sent_at"],
+}
+
 OPENED = datetime(2020, 1, 2, 3, 4, 5)
 
 # Clients 1 to 3 are exported. Clients 4 to 11 are each lost by one of the eight joins, in order, and 12 is
@@ -25,11 +35,18 @@ EDGE_CASES = {
         *((client * 100 + 1, client, 10, OPENED) for client in (2, 3, 5, 7, 8, 9, 10, 11, 12)),
     ],
     "client_info": [
-        (client, f"n{client}", "555", None if client == 2 else "c@example.com") for client in range(1, 13) if client != 5
+        (client, f"n{client}", "555", None if client == 2 else "c@example.com")
+        for client in range(1, 13)
+        if client != 5
     ],
     "org_unit": [(10, "North"), (20, "South", 10)],
     "client_advisor": [(2, 9), (3, 8), (8, None), *((client, 7) for client in (1, 4, 5, 6, 9, 10, 11, 12))],
-    "staff": [(7, "u7", "Zed", "1", "1"), (8, "u8", "Bo", "2", "0"), (9, None, "张三", "3", "1"), (12, "u12", "Al", "4", "1")],
+    "staff": [
+        (7, "u7", "Zed", "1", "1"),
+        (8, "u8", "Bo", "2", "0"),
+        (9, None, "张三", "3", "1"),
+        (12, "u12", "Al", "4", "1"),
+    ],
     "client_status": [(client, "0" if client == 2 else "1") for client in range(1, 13) if client != 9],
     "holding": [
         (1, "002"),
@@ -80,9 +97,8 @@ def write_skewed_tables(source: str, folder: Path) -> str:
         "client_fact": {"client_id": holders[3]},
         "holding_feed": {"client_id": lot["client_id"], "stock_code": lot["stock_code"]},
     }
-    keyless = ("client_advisor", "holding", "stock", "service_rel", "client_fact")
     for name, rows in tables.items():
-        optional = [column for column in SCHEMAS[name].names[name not in keyless :] if column not in ("changed_at", "sent_at")]
+        optional = [column for column in SCHEMAS[name].names if column not in NEVER_NULL.get(name, ())]
         for row in rows:
             if chance.random() < 1 / 3:
                 row.update(crowded.get(name, {}))

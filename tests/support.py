@@ -34,7 +34,9 @@ def assert_same_as_sql(result: DataFrame, folder: str, sql: str) -> None:
     database.register("spark_result", result.toArrow())
     database.execute("CREATE TABLE actual AS SELECT * FROM spark_result")
     database.execute(f"CREATE TABLE expected AS {sql}")
-    actual, expected = ([row[:2] for row in database.execute(f"DESCRIBE {t}").fetchall()] for t in ("actual", "expected"))
+    actual, expected = (
+        [row[:2] for row in database.execute(f"DESCRIBE {table}").fetchall()] for table in ("actual", "expected")
+    )
     assert actual == expected, (actual, expected)
     surplus = database.execute("SELECT * FROM (FROM actual EXCEPT ALL FROM expected) LIMIT 5").fetchall()
     missing = database.execute("SELECT * FROM (FROM expected EXCEPT ALL FROM actual) LIMIT 5").fetchall()

@@ -35,7 +35,11 @@ def test_a_later_feed_cannot_reopen_a_position_with_an_older_change(spark, tmp_p
     positions = SnapshotTable(spark, str(tmp_path))
     positions.publish(opening_state(holding))
     closing = feed_of(spark, [(5, 1, "A", "3", None, june(3), june(3))])
-    late = [(9, 1, "A", "2", 7, june(2), june(5)), (6, 2, "A", "2", 0, june(2), june(2)), (7, 1, "B", "9", 1, june(2), june(2))]
+    late = [
+        (9, 1, "A", "2", 7, june(2), june(5)),
+        (6, 2, "A", "2", 0, june(2), june(2)),
+        (7, 1, "B", "9", 1, june(2), june(2)),
+    ]
     for feed in (closing, feed_of(spark, late * 2), closing):
         merge_feed(positions, feed)
     assert [row.change_id for row in positions.read(QUARANTINE).collect()] == [7]

@@ -35,7 +35,8 @@ def test_an_update_reads_the_row_as_it_was_and_keeps_types(spark):
 
 def test_amounts_are_held_to_two_decimals_halves_away_from_zero(spark):
     amounts = frame(spark, [("1.005",), ("-1.005",), (None,)], "v string")
-    assert bag(conform_schema(amounts, [Field("v", "decimal(19,2)")])) == bag([(Decimal("1.01"),), (Decimal("-1.01"),), (None,)])
+    conformed = conform_schema(amounts, [Field("v", "decimal(19,2)")])
+    assert bag(conformed) == bag([(Decimal("1.01"),), (Decimal("-1.01"),), (None,)])
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -103,6 +104,7 @@ def test_reconciling_pairs_rows_one_to_one(spark):
     ddl = "k int, a string, b string"
     fresh = frame(spark, [(1, "x", None), (1, "x", None), (2, None, None), (3, "x", None), (4, "", "")], ddl)
     stored = frame(spark, [(1, "x", None), (2, None, None), (3, None, "x"), (4, "", None), (5, "y", "y")], ddl)
-    assert bag(reconcile(fresh, stored, ["k"])) == bag([(1, 2, 1, 1, 0), (3, 1, 1, 1, 1), (4, 1, 1, 1, 1), (5, 0, 1, 0, 1)])
+    expected = [(1, 2, 1, 1, 0), (3, 1, 1, 1, 1), (4, 1, 1, 1, 1), (5, 0, 1, 0, 1)]
+    assert bag(reconcile(fresh, stored, ["k"])) == bag(expected)
     with pytest.raises(SchemaError, match="b is missing"):
         reconcile(fresh, stored.drop("b"), ["k"])

@@ -47,7 +47,8 @@ def test_hot_keys_are_within_their_error(spark, folder):
     assert len(found) == 4
     for name, estimates in found.items():
         table, column = name.split(".")
-        counts = dict(fetch(folder, f"SELECT {column}::VARCHAR, count(*) FROM {table} WHERE {column} NOTNULL GROUP BY 1"))
+        counts = dict(fetch(folder, f"SELECT {column}::VARCHAR, count(*) FROM {table} GROUP BY 1"))
+        counts.pop(None, None)
         total = sum(counts.values())
         assert {value for value, rows in counts.items() if rows >= total / 100} <= estimates.keys()
         assert all(counts[value] >= total / 200 >= abs(rows - counts[value]) for value, rows in estimates.items())
@@ -57,7 +58,8 @@ def test_range_bounds_are_within_their_error(spark, folder):
     ids = [row[0] for row in fetch(folder, "SELECT client_id FROM holding WHERE client_id NOTNULL ORDER BY 1")]
     bounds, slack = sorted(approx_range_bounds(spark, folder).collect()), 0.002 * len(ids) + 1
     assert len(bounds) == 63
-    assert all(bisect_left(ids, at) - slack <= cut * len(ids) / 64 <= bisect_right(ids, at) + slack for cut, at in bounds)
+    for cut, bound in bounds:
+        assert bisect_left(ids, bound) - slack <= cut * len(ids) / 64 <= bisect_right(ids, bound) + slack
 
 
 def test_holder_estimates_are_within_their_error(spark, folder):
@@ -199,4 +201,5 @@ def test_suggestions_are_new_to_the_client_and_beat_popularity(spark, folder, tm
 def test_suggestions_run_out_with_the_candidates(spark, tmp_path):
     sources = Sources.in_folder(spark, write_edge_cases(tmp_path / "sources"))
     suggested = learn_recommendations(sources, SnapshotTable(spark, f"{tmp_path}/out")).read()
-    assert bag(suggested.drop("score")) == bag([(3, 1, "001"), *((client, 1, "002") for client in (2, 4, 5, 6, 7, 8, 9, 12))])
+    expected = [(3, 1, "001"), *((client, 1, "002") for client in (2, 4, 5, 6, 7, 8, 9, 12))]
+    assert bag(suggested.drop("score")) == bag(expected)

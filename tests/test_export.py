@@ -117,7 +117,8 @@ def test_a_fault_in_an_exported_client_publishes_nothing(spark, tmp_path, target
 
 def test_a_list_of_exactly_the_width_fits_and_one_more_link_does_not(spark):
     links = [(1, 7, None, None)] * 498 + [(1, 12, None, None)] + [(2, 7, None, None)] * 500 + [(3, 7, "a", "b")] * 3000
-    checked = checked_team_lists(frame(spark, links, "client_id bigint, user_id bigint, login_id string, user_name string"))
+    ddl = "client_id bigint, user_id bigint, login_id string, user_name string"
+    checked = checked_team_lists(frame(spark, links, ddl))
     found = checked.selectExpr("client_id", "length(user_id_str)", "bad_column")
     assert bag(found) == bag([(1, 1000, None), (2, None, "user_id_str"), (3, None, "user_id_str")])
 
@@ -135,7 +136,8 @@ def test_clients_with_lists_too_wide_in_bytes_are_set_aside_uncut(spark, tmp_pat
 def test_a_failed_night_keeps_the_export_and_a_repeated_one_adds_nothing(spark, tmp_path, target, small_export):
     sources = edge_sources(spark, tmp_path)
     target.publish(small_export)
-    failed = run_nightly(sources.replacing(holding=f"{tmp_path}/gone"), target, ExportOptions(datetime(2025, 7, 2, 1, 30)))
+    broken = sources.replacing(holding=f"{tmp_path}/gone")
+    failed = run_nightly(broken, target, ExportOptions(datetime(2025, 7, 2, 1, 30)))
     assert not failed.succeeded and len(failed.note) <= 200 and failed.next_run_at == datetime(2025, 7, 3, 4, 12)
     assert target.current().number == 1
     assert run_nightly(sources, target, SMALL_CHUNKS).succeeded
@@ -193,10 +195,8 @@ def test_documents_are_json_lines_without_nulls(spark, target, small_export):
     folders = sorted(Path(version.path).glob("documents/batch=*"))
     assert [folder.name for folder in folders] == ["batch=1", "batch=2", "batch=3"]
     lines = (line for folder in folders for path in folder.glob("*.json") for line in path.read_bytes().splitlines())
-    expected = (
-        {name: str(value) if isinstance(value, datetime) else value for name, value in row.asDict().items() if value is not None}
-        for row in small_export.collect()
-    )
+    filled = [{name: v for name, v in row.asDict().items() if v is not None} for row in small_export.collect()]
+    expected = json.loads(json.dumps(filled, default=str))
     assert {d[DOCUMENT_ID]: d for d in map(json.loads, lines)} == {d[DOCUMENT_ID]: d for d in expected}
     assert read_documents(target.current()).count() == 7
 
@@ -226,7 +226,8 @@ METRICS = [
 
 
 def test_metrics_are_read_strictly_and_exactly(spark):
-    rows = [(1, "quota", "名" * 30, text) for text, _, _ in METRICS] + [(1, "quota", "n" * 31, "x"), (1, "QUOTA", "n", "1")]
+    rows = [(1, "quota", "名" * 30, text) for text, _, _ in METRICS]
+    rows += [(1, "quota", "n" * 31, "x"), (1, "QUOTA", "n", "1")]
     judged = judge_quotas(frame(spark, rows, SCHEMAS["client_fact"].toDDL()))
     assert bag(judged.select("fact_value", "quota", "verdict")) == bag([*METRICS, ("x", None, "name_too_wide")])
 

@@ -26,12 +26,18 @@ def evaluate(spark, ddl, rows, *columns):
 def test_concatenation_reads_null_as_empty(spark):
     rows = [("a", None, "b|"), (None, "", None), (" ", None, None)]
     columns = concat_null_safe("a", "b", "c"), join_fields("|", "a", "b", "c")
-    assert evaluate(spark, "a string, b string, c string", rows, *columns) == [("ab|", "a||b|"), (None, "||"), (" ", " ||")]
+    found = evaluate(spark, "a string, b string, c string", rows, *columns)
+    assert found == [("ab|", "a||b|"), (None, "||"), (" ", " ||")]
 
 
 def test_the_next_run_is_at_twelve_past_four_on_the_next_day(at_scale):
     # In the session's zone, 8 September 2024 has no midnight.
-    times = [datetime(2024, 2, 28, 1), datetime(2024, 12, 31, 23, 59, 59), datetime(2024, 9, 8, 9), datetime(1969, 7, 1, 5)]
+    times = [
+        datetime(2024, 2, 28, 1),
+        datetime(2024, 12, 31, 23, 59, 59),
+        datetime(2024, 9, 8, 9),
+        datetime(1969, 7, 1, 5),
+    ]
     found = evaluate(at_scale, "t timestamp_ntz", [*times, None], day_start("t"), day_offset("t", 1.175))
     assert found == [
         (datetime(2024, 2, 28), datetime(2024, 2, 29, 4, 12)),
@@ -100,7 +106,7 @@ def test_placeholder_contacts_have_no_key(spark):
 
 def test_names_lose_remarks_and_spacing(spark):
     # Made-up names.
-    names = ['Ana Bell, "senior"', "A　na BELL\nc/o desk\\2", " 张 三|\t2"]
+    names = ['Ana Bell, "senior"', "A\u3000na BELL\nc/o desk\\2", " 张 三|\t2"]
     assert evaluate(spark, "n string", names, name_letters("n")) == ["anabell", "anabell", "张三"]
 
 

@@ -108,7 +108,7 @@ def test_similar_sets_are_exact_and_nearly_complete(at_scale):
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if min(len(one), len(other)) >= 8 and 5 * len(one & other) >= 4 * len(one | other)
     }
-    owned = frame(at_scale, [(owner, list(items)) for owner, items in enumerate(sets)], "owner bigint, items array<int>")
+    owned = frame(at_scale, enumerate(map(list, sets)), "owner bigint, items array<int>")
     found = bag(similar_sets(owned, 8, Fraction(4, 5)))
     assert set(found.values()) == {1} and found.keys() <= expected
     assert len(expected - found.keys()) <= 3 and all(pair[3] < 1 for pair in expected - found.keys())
@@ -128,8 +128,9 @@ def test_sets_with_a_common_core_are_not_all_paired(spark):
 
 def test_frequent_values_are_found_among_many_rare_ones(spark):
     value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 IN (1, 2, 4) THEN -2 WHEN id % 300 = 5 THEN -3 ELSE id END"
-    rows = spark.range(300_000, numPartitions=6).selectExpr(f"{value} AS v").union(spark.range(90_000).selectExpr("NULL"))
-    found = dict(frequent_values(rows, "v", 0.01).collect())
+    rows = spark.range(300_000, numPartitions=6).selectExpr(f"{value} AS v")
+    nulls = spark.range(90_000).selectExpr("NULL")
+    found = dict(frequent_values(rows.union(nulls), "v", 0.01).collect())
     assert found.keys() == {-1, -2}
     assert abs(found[-1] - 100_000) <= 750 and abs(found[-2] - 3000) <= 750
 

@@ -11,7 +11,8 @@ from broadsheet.errors import SchemaError
 from broadsheet.operators.joins import CELL, JoinGrid, enrich, fanout_join, spread_join
 from broadsheet.operators.limits import limit_per_key
 from broadsheet.operators.lookups import lookup_first, lookup_scalar
-from broadsheet.operators.skew import MARK, find_hot_keys, fits_broadcast, with_mark
+from broadsheet.operators.sizing import fits_broadcast
+from broadsheet.operators.skew import MARK, find_hot_keys, with_mark
 from broadsheet.session import session_settings
 from broadsheet.sources.scratch import materialize
 from tests.support import bag, frame, physical_plan
@@ -24,7 +25,7 @@ def skewed(spark, column, hot_keys, seed):
 
 
 def test_only_frequent_keys_are_hot(at_scale):
-    rows = at_scale.range(30_000).selectExpr("CASE id % 6 WHEN 0 THEN -1 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END AS k")
+    rows = at_scale.range(30_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 6 = 1 THEN NULL ELSE id END AS k")
     pieces = find_hot_keys(rows, ["k"]).pieces_sql(["k"])
     found = dict(rows.selectExpr("k", f"{pieces} AS pieces").where("pieces > 1").distinct().collect())
     assert found.keys() == {-1, None} and found[-1] > found[None]
@@ -88,7 +89,8 @@ def test_enrich_keeps_the_column_order_and_may_use_a_column_twice(spark):
 
 def refreshed(spark, lookup_rows):
     target = frame(spark, [("old", 1), ("old", 1), ("old", 3), ("old", None)], "v string, k int")
-    return lookup_scalar(target, ["k"], frame(spark, lookup_rows, "k int, v string"), frame(spark, [(3, 8)], "k int, w int"))
+    lookups = frame(spark, lookup_rows, "k int, v string"), frame(spark, [(3, 8)], "k int, w int")
+    return lookup_scalar(target, ["k"], *lookups)
 
 
 def test_a_scalar_lookup_clears_misses_and_ignores_unused_repeats(spark):

@@ -31,7 +31,8 @@ def test_sliced_windows_equal_plain_windows(at_scale):
         df, total=RunningSum("coalesce(v, 0)"), before=Previous("v"), after=Following("v")
     )
     window = "OVER (PARTITION BY k ORDER BY n)"
-    assert bag(sliced) == bag(df.selectExpr("*", f"sum(coalesce(v, 0)) {window}", f"lag(v) {window}", f"lead(v) {window}"))
+    plain = df.selectExpr("*", f"sum(coalesce(v, 0)) {window}", f"lag(v) {window}", f"lead(v) {window}")
+    assert bag(sliced) == bag(plain)
 
 
 def test_a_misleading_profile_does_not_change_the_result(at_scale):
@@ -43,18 +44,19 @@ def test_a_misleading_profile_does_not_change_the_result(at_scale):
 
 def test_sequential_ids_follow_the_order_for_all_kinds_of_values(spark):
     chance = random.Random(2)
-    texts = [None, "", " ", "a", "B", "￿", "\U00020bb7"]
+    texts = [None, "", " ", "a", "B", "\uffff", "\U00020bb7"]
     times = [None, datetime(1960, 1, 1), datetime(2025, 1, 1, 0, 0, 0, 1)]
     amounts = [None, Decimal("-0.01"), Decimal("99999999999999999.99")]
     rows = [(chance.choice(texts), chance.choice(times), chance.choice(amounts)) for _ in range(600)]
-    numbered = sequential_id(frame(spark, rows, "s string, t timestamp_ntz, d decimal(19,2)").repartition(5), ["s", "t"])
+    scattered = frame(spark, rows, "s string, t timestamp_ntz, d decimal(19,2)").repartition(5)
+    numbered = sequential_id(scattered, ["s", "t"])
     ordered = sorted(rows, key=lambda row: [(value is not None, value) for value in row])
     assert bag(numbered) == bag((*row, number) for number, row in enumerate(ordered, 1))
 
 
 def test_identical_rows_are_numbered_by_many_tasks(at_scale):
     numbered = sequential_id(at_scale.range(20_000).selectExpr("'same' AS v"), ["v"])
-    assert tuple(numbered.selectExpr("min(row_id)", "max(row_id)", "count(DISTINCT row_id)").first()) == (1, 20_000, 20_000)
+    assert bag(numbered) == bag(("same", number) for number in range(1, 20_001))
     assert largest_task_share(numbered, "row_id") < 0.45
 
 

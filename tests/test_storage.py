@@ -38,7 +38,8 @@ def test_a_source_must_have_its_declared_columns(spark, tmp_path, ddl, fault):
 
 def test_a_source_may_lie_in_any_database_with_any_case_and_extra_columns(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS crm")
-    frame(spark, [("x", "1", 5)], "note string, VALID_CLIENT string, Client_Id bigint").write.saveAsTable("crm.client_status")
+    stored = frame(spark, [("x", "1", 5)], "note string, VALID_CLIENT string, Client_Id bigint")
+    stored.write.saveAsTable("crm.client_status")
     status = Sources.in_database(spark, "crm")["client_status"]
     assert status.columns == ["client_id", "valid_client"] and bag(status) == bag([(5, "1")])
 
@@ -84,6 +85,13 @@ def test_publishing_replaces_the_rows_without_disturbing_readers(spark, tmp_path
     assert table.superseded() == [first.path]
 
 
+def test_a_view_follows_the_current_version(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), view="default.current_rows")
+    for size in (2, 5):
+        table.publish(spark.range(size))
+        assert spark.sql("SELECT count(*) FROM current_rows").first()[0] == size
+
+
 def test_a_failed_or_killed_write_leaves_the_last_version(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.publish(spark.range(2))
@@ -150,7 +158,7 @@ def deliver(tmp_path, name, text):
 
 def test_any_text_survives_an_extract(spark, tmp_path):
     # Made-up text of the characters that trouble parsers.
-    chance, pieces = random.Random(5), [*'",\\ \t\n\r#\'a张\0﻿ ', "\r\n", '""', "\U00020bb7", "null"]
+    chance, pieces = random.Random(5), [*'",\\ \t\n\r#\'a张\0\ufeff\u2028', "\r\n", '""', "\U00020bb7", "null"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(3000)] + ["x" * 50_000, None, None]
     rows = [(n, *texts[3 * n : 3 * n + 3]) for n in range(1001)]
     write_extract(frame(spark, rows, SCHEMAS["client_info"].toDDL()), f"{tmp_path}/inbox")
@@ -162,7 +170,8 @@ def test_any_text_survives_an_extract(spark, tmp_path):
 def test_damaged_records_are_set_aside_and_files_load_once(spark, tmp_path):
     # Made-up records, most of them deliberately damaged.
     header = "client_id,client_name,phonecode,email\n"
-    deliver(tmp_path, "a.csv", header + "007,Ann,,\n8x,Bo,1,b\n 9,Cy,,\n,Di,,\n10,Ed\n11,a,b,c,d\n" + "9" * 20 + ",Fay,,\n")
+    records = ["007,Ann,,", "8x,Bo,1,b", " 9,Cy,,", ",Di,,", "10,Ed", "11,a,b,c,d", "9" * 20 + ",Fay,,"]
+    deliver(tmp_path, "a.csv", header + "\n".join(records))
     load(spark, tmp_path)
     deliver(tmp_path, "b.csv", header + "-12,Gus,,\n")
     load(spark, tmp_path)
@@ -178,9 +187,9 @@ def test_damaged_records_are_set_aside_and_files_load_once(spark, tmp_path):
     }
 
 
-@pytest.mark.parametrize("header", ["client_id,client_name,email,phonecode", "client_id,client_name,phonecode,email,fax"])
-def test_a_wrong_header_fails_the_load(spark, tmp_path, header):
-    deliver(tmp_path, "a.csv", f"{header}\n1,a,b,c\n")
+@pytest.mark.parametrize("ending", ["email,phonecode", "phonecode,email,fax"])
+def test_a_wrong_header_fails_the_load(spark, tmp_path, ending):
+    deliver(tmp_path, "a.csv", f"client_id,client_name,{ending}\n1,a,b,c\n")
     with pytest.raises(Exception, match="(?i)header"):
         load(spark, tmp_path)
     with pytest.raises(NotPublishedError):

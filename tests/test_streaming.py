@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from broadsheet.changes.feed import IS_VALID
 from broadsheet.plain_sql import plain_sql
 from broadsheet.plans.layout import DOCUMENT_ID
 from broadsheet.sources import files
@@ -14,7 +18,7 @@ from broadsheet.sources.increments import UpsertLog
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.snapshots import QUARANTINE, Draft
 from broadsheet.streaming.inbox import read_inbox
-from broadsheet.streaming.messages import NumberedMessages, forward_changes
+from broadsheet.streaming.messages import NumberedMessages, account_messages, forward_changes
 from broadsheet.streaming.state import track_nightly_activity, track_positions, track_teams
 from tests.support import assert_same_as_sql, bag, frame
 
@@ -31,24 +35,30 @@ class Deliveries:
         self.stream = read_inbox(spark, table, str(inbox), files_per_increment=1)
 
     def arrive(self):
-        pq.write_table(self._waiting.pop(), self._inbox / f"{len(self._waiting)}.parquet")
+        hidden = self._inbox / "_arriving"
+        pq.write_table(self._waiting.pop(), hidden)
+        hidden.rename(self._inbox / f"{len(self._waiting)}.parquet")
         return self.stream
 
 
-def run_with_crash(monkeypatch, deliveries, job, stored):
-    """Run ``job`` after each delivery. The second run dies just before or just after its increment is ``stored``."""
-    job(deliveries.arrive())
-    complete = Draft.complete
+@pytest.fixture
+def run_with_crash(monkeypatch, tmp_path):
+    """Runs a job after each delivery. The second run dies just before or just after its increment is ``stored``."""
+    complete, location = Draft.complete, f"{tmp_path}/out"
+
+    def run(job, deliveries, *tables, stored):
+        def crash(draft):
+            if stored:
+                complete(draft)
+            raise OSError("power cut")
 
-    def crash(draft):
-        if stored:
-            complete(draft)
-        raise OSError("power cut")
+        job(deliveries.arrive(), *tables, location)
+        with monkeypatch.context() as patched, pytest.raises(Exception, match="power cut"):
+            patched.setattr(Draft, "complete", crash)
+            job(deliveries.arrive(), *tables, location)
+        return job(deliveries.arrive(), *tables, location)
 
-    with monkeypatch.context() as patched, pytest.raises(Exception, match="power cut"):
-        patched.setattr(Draft, "complete", crash)
-        job(deliveries.arrive())
-    return job(deliveries.arrive())
+    return run
 
 
 @pytest.fixture
@@ -56,30 +66,51 @@ def feed(spark, skewed_dir, tmp_path):
     return Deliveries(spark, skewed_dir, "holding_feed", tmp_path / "inbox")
 
 
-def test_position_states(feed, skewed_dir, tmp_path, monkeypatch):
-    table = run_with_crash(monkeypatch, feed, lambda stream: track_positions(stream, f"{tmp_path}/out"), stored=True)
+def test_position_states(run_with_crash, feed, skewed_dir):
+    table = run_with_crash(track_positions, feed, stored=True)
     assert_same_as_sql(table.read(), skewed_dir, plain_sql("position_states"))
+    assert "RocksDBStateStoreProvider" in Path(table.location, "progress", "offsets", "0").read_text()
 
 
-def test_nightly_activity(at_scale, feed, skewed_dir, tmp_path, monkeypatch):
-    table = run_with_crash(monkeypatch, feed, lambda stream: track_nightly_activity(stream, f"{tmp_path}/out"), stored=False)
+def test_nightly_activity(at_scale, run_with_crash, feed, skewed_dir):
+    table = run_with_crash(track_nightly_activity, feed, stored=False)
     assert_same_as_sql(table.read(), skewed_dir, plain_sql("nightly_activity"))
 
 
-def test_team_lists(spark, skewed_dir, tmp_path, monkeypatch):
+def test_team_lists(spark, run_with_crash, skewed_dir, tmp_path):
     links = Deliveries(spark, skewed_dir, "service_rel", tmp_path / "inbox")
-    staff = Sources.in_folder(spark, skewed_dir)["staff"]
-    table = run_with_crash(monkeypatch, links, lambda stream: track_teams(stream, staff, f"{tmp_path}/out"), stored=True)
+    table = run_with_crash(track_teams, links, Sources.in_folder(spark, skewed_dir)["staff"], stored=True)
     assert_same_as_sql(table.read(), skewed_dir, plain_sql("service_team"))
 
 
-def test_account_messages_and_their_quarantine(at_scale, feed, skewed_dir, tmp_path, monkeypatch):
-    sources = Sources.in_folder(at_scale, skewed_dir)
-    log = run_with_crash(monkeypatch, feed, lambda stream: forward_changes(stream, sources, f"{tmp_path}/out"), stored=False)
+def test_account_messages_and_their_quarantine(spark, run_with_crash, feed, skewed_dir):
+    log = run_with_crash(forward_changes, feed, Sources.in_folder(spark, skewed_dir), stored=False)
     assert_same_as_sql(log.read(), skewed_dir, plain_sql("account_messages"))
     assert_same_as_sql(log.read(QUARANTINE), skewed_dir, f"FROM holding_feed EXCEPT ({plain_sql('valid_changes')})")
 
 
+def test_account_messages_with_hot_clients_on_both_sides(at_scale, skewed_dir):
+    sources = Sources.in_folder(at_scale, skewed_dir)
+    messages = account_messages(sources["holding_feed"].where(IS_VALID).distinct(), sources)
+    assert_same_as_sql(messages, skewed_dir, plain_sql("account_messages"))
+
+
+def test_a_job_given_an_interval_keeps_running_until_it_is_stopped(spark, feed, skewed_dir, tmp_path):
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(track_positions, feed.arrive(), f"{tmp_path}/out", every="1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            feed.arrive()
+            feed.arrive()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_as_sql(running.result().read(), skewed_dir, plain_sql("position_states"))
+
+
 def test_numbers_continue_across_a_crash_in_the_middle_of_a_delivery(spark, feed, skewed_dir, tmp_path, monkeypatch):
     messages = NumberedMessages(spark, f"{tmp_path}/out", chunk_size=50, batch_count=3)
     messages.catch_up(feed.arrive())
@@ -99,7 +130,8 @@ def test_numbers_continue_across_a_crash_in_the_middle_of_a_delivery(spark, feed
     rows = messages.read().collect()
     assert not seen - bag(rows)
     assert sorted(row[DOCUMENT_ID] for row in rows) == list(range(1, len(rows) + 1))
-    assert all(row.batch_sub_id == -(-row[DOCUMENT_ID] // 50) and row.batch_id == row.batch_sub_id % 3 + 1 for row in rows)
+    assert all(row.batch_sub_id == -(-row[DOCUMENT_ID] // 50) for row in rows)
+    assert all(row.batch_id == row.batch_sub_id % 3 + 1 for row in rows)
     distinct = "SELECT DISTINCT change_id, client_id, stock_code, operate_type FROM holding_feed"
     assert_same_as_sql(messages.read().drop(DOCUMENT_ID, "batch_sub_id", "batch_id"), skewed_dir, distinct)
 

@@ -13,7 +13,7 @@ from broadsheet.operators.skew import find_hot_keys
 from broadsheet.sources.scratch import materialize
 
 _MAX_SIGNATURE_ITEMS = 6
-# A bucket with more sets than this is divided further before its sets are paired.
+# If a bucket has more sets than this, the buckets are divided further before their sets are paired.
 _CROWDED_BUCKET = 64
 
 
@@ -41,8 +41,8 @@ def _rarest_items(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def candidate_buckets(sets: DataFrame, min_size: int, threshold: Fraction, miss_rate: float) -> DataFrame:
     """Rows of ``signature``, ``set_id`` and ``size``, such that similar sets very likely share a signature.
 
-    Sets that have only a common core crowd the same buckets. Those buckets are divided by the sets' rarest
-    items, which parts such sets and loses no similar pair.
+    Sets that have only a common core crowd the same buckets. Where that happens, buckets are divided by the
+    sets' rarest items, which parts such sets and loses no similar pair.
     """
     k, count = signature_plan(min_size, threshold, miss_rate)
     signed = sets.selectExpr("set_id", "items", f"explode(sequence(1, {count})) AS draw").selectExpr(
@@ -53,12 +53,11 @@ def candidate_buckets(sets: DataFrame, min_size: int, threshold: Fraction, miss_
     signatures = materialize(signed, "signatures")
     sizes = signatures.groupBy("signature").count().where("count > 1")
     shared = materialize(spread_join(signatures, sizes, ["signature"]), "buckets")
-    roomy, crowded = (shared.where(f"count {side} {_CROWDED_BUCKET}").drop("count") for side in ("<=", ">"))
-    if crowded.isEmpty():
-        return roomy
-    rarest = _rarest_items(sets.join(crowded, "set_id", "semi"), threshold)
-    divided = crowded.join(rarest, "set_id").selectExpr("xxhash64(signature, item)", "set_id", "size")
-    return materialize(roomy.union(divided), "buckets")
+    if shared.where(f"count > {_CROWDED_BUCKET}").isEmpty():
+        return shared.drop("count")
+    rarest = _rarest_items(sets.join(shared, "set_id", "semi"), threshold)
+    divided = shared.join(rarest, "set_id").selectExpr("xxhash64(signature, item) AS signature", "set_id", "size")
+    return materialize(divided, "buckets")
 
 
 def _similar_distinct_sets(sets: DataFrame, min_size: int, threshold: Fraction, miss_rate: float) -> DataFrame:

@@ -38,7 +38,8 @@ def checked_team_lists(links: DataFrame, unit: WidthUnit = "chars") -> DataFrame
     """The ``team_lists`` that fit the export. A client whose lists don't has ``bad_column`` instead of them.
 
     Each link adds a digit and a delimiter to ``user_id_str`` at least. So a few hundred links prove that it
-    is too wide, and the millions of a pooled client need never be gathered to find that out.
+    is too wide, and the millions of a pooled client need never be gathered to find that out. No list is ever
+    cut short by this: a client with that many links gets none.
     """
     enough_to_overflow = TEAM_LIST_WIDTH // 2 + 1
     deciding = limit_per_key(links.where("client_id IS NOT NULL"), CLIENT, TEAM_ORDER, enough_to_overflow)

@@ -67,6 +67,11 @@ class UpsertLog(IncrementLog):
         draft.notes["whole"] = len(earlier) >= self.compact_after
         draft.write(self._newest(rows.union(self._read(earlier, ROWS))) if draft.notes["whole"] else rows)
 
+    def superseded(self) -> list[str]:
+        """The folders of the increments that a compaction has made unnecessary."""
+        needed = {version.path for version in self._needed()}
+        return [version.path for version in self.increments.versions() if version.path < min(needed)]
+
     def _needed(self) -> list[Version]:
         versions = self.increments.versions()
         start = next((index for index in reversed(range(len(versions))) if versions[index].notes["whole"]), 0)
@@ -92,7 +97,9 @@ def consume(
 
     def store_once(increment: DataFrame, number: int) -> None:
         version = log.increments.latest()
-        if version and version.number >= number:
+        if version and version.number > number:
+            raise RuntimeError(f"{log.location} is ahead of its stream; was its progress folder lost?")
+        if version and version.number == number:
             # The rows are stored, but the stream's own state is saved only by computing them again.
             increment.write.format("noop").mode("append").save()
         else:

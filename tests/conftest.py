@@ -9,21 +9,25 @@ from broadsheet.session import build_session, session_settings
 from tests.datasets import write_skewed_tables
 from tests.support import data_dir
 
+# The tests are many tiny jobs, whose time goes into compiling code and creating files.
+TINY_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[4]",
-        {
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.leafNodeDefaultParallelism": "2",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.ui.explainMode": "simple",
-            "spark.driver.memory": "4g",
-            # Tests are many small jobs, which the JVM's optimizing compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        },
-    )
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = build_session("local[4]", {**TINY_JOBS, "spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -32,6 +36,7 @@ def spark(tmp_path_factory):
 def at_scale(spark):
     """Plan as for large tables, where nothing is broadcast and hot keys are looked for, in an awkward time zone."""
     settings = {
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "America/Santiago",

@@ -9,6 +9,7 @@ from itertools import islice
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from broadsheet.plain_sql import plain_sql
 from broadsheet.plans import queries
@@ -81,6 +82,8 @@ def test_the_export_of_skewed_tables(at_scale, skewed_dir):
     export = queries.client_position(at_scale, skewed_dir)
     assert_same_as_sql(export.select(*WIDE_COLUMNS, *TEAM_LISTS), skewed_dir, plain_sql("positions_with_teams"))
     assert_numbered(export, export.count())
+    gaps = F.expr(f"max({DOCUMENT_ID}) - min({DOCUMENT_ID}) + 1 - count(*)")
+    assert [row[1] for row in export.groupBy("_metadata.file_name").agg(gaps).collect()] == [0] * 4
 
 
 def test_slots_can_be_filled_on_every_row(spark):

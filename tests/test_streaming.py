@@ -143,3 +143,4 @@ def test_compaction_bounds_what_readers_open(spark, tmp_path):
             table.upsert(frame(spark, [(None, number), (number, number)], "k int, v int").coalesce(1), draft)
     assert bag(table.read()) == bag([(None, 4), *((number, number) for number in range(5))])
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 2
+    assert len(table.superseded()) == 4

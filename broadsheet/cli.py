@@ -25,7 +25,7 @@ from broadsheet.session import build_session
 from broadsheet.sources.extracts import load_extracts
 from broadsheet.sources.increments import IncrementLog
 from broadsheet.sources.reader import Sources
-from broadsheet.sources.schemas import SCHEMAS
+from broadsheet.sources.schemas import RECORD_KEYS, SCHEMAS
 from broadsheet.sources.snapshots import SnapshotTable
 from broadsheet.streaming.inbox import read_inbox
 from broadsheet.streaming.messages import NumberedMessages, forward_changes
@@ -107,8 +107,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Load the new text extracts of a source table."""
-    schema = SCHEMAS[args.name]
-    load_extracts(args.inbox, schema, IncrementLog(spark, args.target), key=schema.names[0])
+    load_extracts(args.inbox, SCHEMAS[args.name], IncrementLog(spark, args.target), RECORD_KEYS.get(args.name))
     return {"loaded": args.target}
 
 

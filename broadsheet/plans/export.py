@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.fragments import quoted
 from broadsheet.functions.numbers import BATCH_COUNT, CHUNK_SIZE
 from broadsheet.functions.text import WidthUnit
 from broadsheet.operators.columns import audit_stamp, conform_schema
@@ -114,16 +115,20 @@ def publish_with_quarantine(sources: Sources, target: SnapshotTable, options: Ex
 
 
 def update_team_lists(export: SnapshotTable, sources: Sources, unit: WidthUnit = "chars") -> Version:
-    """Overwrite the three team lists on every row of a stored export, keeping all other columns.
+    """Overwrite the three team lists on every row of a stored export, keeping all other columns and parts.
 
     The lists are built once per client and stored as the part ``TEAMS``. Their stored size decides
     whether they are sent to the export's rows or the rows are shuffled to them. A client without a
     team gets nulls; a list that is too wide for a stored row fails the update and changes nothing.
     """
-    rows = export.read()
+    stored = export.current()
+    rows = stored.read()
     sources.open("service_rel", "staff")
+    teams = checked_team_lists(team_links(sources["service_rel"], sources["staff"]), unit)
+    carried_over = {part: stored.read(part) for part in stored.parts if part not in (ROWS, TEAMS)}
     with export.draft() as draft:
-        draft.write(checked_team_lists(team_links(sources["service_rel"], sources["staff"]), unit), TEAMS)
+        draft.write_all({TEAMS: teams, **carried_over})
         updated = spread_join(rows.drop(*TEAM_LISTS), draft.read(TEAMS), CLIENT, "left")
-        draft.write(require_fitting_lists(updated).select(*dict.fromkeys([*rows.columns, *TEAM_LISTS])))
+        columns = dict.fromkeys([*rows.columns, *TEAM_LISTS])
+        draft.write(require_fitting_lists(updated).selectExpr(*map(quoted, columns)))
     return draft

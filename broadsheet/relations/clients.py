@@ -56,6 +56,20 @@ def households(client_info: DataFrame) -> DataFrame:
     )
 
 
+def combined_positions(holding: DataFrame, groups: DataFrame, group_id: str) -> DataFrame:
+    """The positions of households or persons as a whole: per ``group_id`` and stock, its ``holders`` and totals.
+
+    ``groups`` has each grouped ``client_id`` once.
+    """
+    lots = spread_join(holding.where("stock_code IS NOT NULL"), groups.select("client_id", group_id), ["client_id"])
+    return lots.groupBy(group_id, "stock_code").agg(
+        F.expr("count(DISTINCT client_id) AS holders"),
+        F.expr("count(*) AS lots"),
+        F.expr("sum(quantity) AS quantity"),
+        F.expr("sum(market_value) AS market_value"),
+    )
+
+
 def _name_variants(named: DataFrame) -> DataFrame:
     """One row per ``variant`` of each row's name: a hash of its letters in any order, whole or short of one."""
     may_differ = f"kind != 'account' AND letters > {_LETTERS_FOR_EXTRA}"

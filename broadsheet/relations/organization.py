@@ -1,13 +1,18 @@
-"""Rolling up the branch hierarchy, and following hand-overs between staff."""
+"""Rolling up the branch hierarchy, and following and proposing hand-overs between staff."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.operators.graphs import DEAD_END, ancestor_pairs, follow_chains
+from broadsheet.operators.graphs import DEAD_END, FOUND, ancestor_pairs, follow_chains
 from broadsheet.operators.joins import spread_join
-from broadsheet.plans.teams import IS_ACTIVE
+from broadsheet.operators.lookups import lookup_first
+from broadsheet.operators.numbering import sequential_id
+from broadsheet.plans.teams import IS_ACTIVE, IS_TEAM_LINK
+from broadsheet.plans.wide import CLIENT
+from broadsheet.sources.reader import Sources
+from broadsheet.sources.scratch import materialize
 
 
 def _clients_by_branch_set(accounts: DataFrame, holding: DataFrame) -> DataFrame:
@@ -68,3 +73,28 @@ def serving_advisors(client_advisor: DataFrame, staff: DataFrame) -> DataFrame:
         "end AS serving_user_id",
         "CAST(hops AS INT) AS hops",
     )
+
+
+def proposed_advisors(sources: Sources) -> DataFrame:
+    """A new advisor ``user_id`` for each registered client whom no active person serves, even by hand-over.
+
+    The ``basis`` is ``team`` if the client has a service team, whose longest-serving member takes over. The
+    other clients go by ``rota``: in order of id, they are dealt to the active staff in turn, starting with
+    whoever serves the fewest clients. Without any active staff, ``user_id`` is null.
+    """
+    sources.open("counter_client", "client_advisor", "staff", "service_rel")
+    found = serving_advisors(sources["client_advisor"], sources["staff"]).where(f"outcome = '{FOUND}'")
+    served = materialize(found.selectExpr("client_id", "serving_user_id AS user_id").dropna().distinct(), "served")
+
+    active = sources["staff"].where(IS_ACTIVE).select("user_id")
+    links = sources["service_rel"].where(IS_TEAM_LINK).join(active, "user_id", "semi")
+    unserved = sources["counter_client"].join(served, CLIENT, "anti")
+    seniority = ["begin_date NULLS LAST", "user_id"]
+    by_team = materialize(lookup_first(unserved, CLIENT, links, ["user_id"], seniority), "unserved")
+
+    loads = active.join(served.groupBy("user_id").count(), "user_id", "left")
+    turns = sequential_id(loads, ["count", "user_id"], "turn").select("turn", "user_id")
+    waiting = sequential_id(by_team.where("user_id IS NULL").select(CLIENT), CLIENT, "place")
+    dealt = waiting.selectExpr("client_id", f"(place - 1) % {max(active.count(), 1)} + 1 AS turn")
+    by_rota = dealt.join(turns, "turn", "left").selectExpr("client_id", "user_id", "'rota' AS basis")
+    return by_rota.union(by_team.where("user_id IS NOT NULL").selectExpr("client_id", "user_id", "'team'"))

@@ -6,8 +6,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from broadsheet.relations.clients import households, look_alike_portfolios, repeated_registrations
-from broadsheet.relations.organization import serving_advisors, subtree_totals
+from broadsheet.relations.clients import combined_positions, households, look_alike_portfolios, repeated_registrations
+from broadsheet.relations.organization import proposed_advisors, serving_advisors, subtree_totals
 from broadsheet.sources.reader import Sources
 
 
@@ -23,11 +23,23 @@ def advisor_succession(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving_advisors(sources["client_advisor"], sources["staff"])
 
 
+def advisor_reassignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed advisor for every registered client who is left without an active one."""
+    return proposed_advisors(Sources.in_folder(spark, data_dir))
+
+
 def client_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients grouped into households by chains of shared phone numbers and addresses."""
     return households(Sources.in_folder(spark, data_dir)["client_info"])
 
 
+def household_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each household of several clients holds between them, stock by stock."""
+    sources = Sources.in_folder(spark, data_dir).open("client_info", "holding")
+    shared = households(sources["client_info"]).where("members > 1")
+    return combined_positions(sources["holding"], shared, "household_id")
+
+
 def duplicate_client_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons who are registered as several clients, so that their positions can be shown together."""
     sources = Sources.in_folder(spark, data_dir).open("client_info", "client_account")

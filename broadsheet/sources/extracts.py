@@ -40,12 +40,25 @@ def _typed(field: StructField) -> Column:
     return F.when(is_plain_integer(text), value) if isinstance(field.dataType, IntegralType) else value
 
 
-def load_extracts(inbox: str, schema: StructType, table: IncrementLog, key: str, line_end: str = "\n") -> None:
+def _damage(schema: StructType, key: str | None) -> Column:
+    """What is wrong with a record that was read as text, or null."""
+    damage = F.when(F.col(RAW_RECORD).isNotNull(), "wrong number of fields")
+    if key:
+        damage = damage.when(F.col(quoted(key)).isNull(), f"no {key}")
+    for field in schema:
+        if not isinstance(field.dataType, StringType):
+            damage = damage.when(F.col(quoted(field.name)).isNotNull() & _typed(field).isNull(), f"bad {field.name}")
+    return damage
+
+
+def load_extracts(
+    inbox: str, schema: StructType, table: IncrementLog, key: str | None = None, line_end: str = "\n"
+) -> None:
     """Add the files below ``inbox`` that ``table`` has not had yet; loading again adds nothing.
 
-    Sound records go to the table, typed, with the key's text as ``raw_id``. A record is damaged if it has
-    the wrong number of fields, no ``key``, or a field that is not of its type. It goes to the part
-    ``QUARANTINE`` as text, with the ``damage`` named. A header that differs from ``schema`` fails the load.
+    Sound records go to the table, typed, with the text of their ``key``, if any, as ``raw_id``. A record is
+    damaged if it has the wrong number of fields, an empty key, or a field that is not of its type. It goes to
+    the part ``QUARANTINE`` as text, with the ``damage`` named. A header that differs from ``schema`` fails the load.
     """
     as_text = StructType([StructField(name, StringType()) for name in [*schema.names, RAW_RECORD]])
     records = table.spark.readStream.options(
@@ -57,15 +70,13 @@ def load_extracts(inbox: str, schema: StructType, table: IncrementLog, key: str,
         columnNameOfCorruptRecord=RAW_RECORD,
     ).csv(inbox, schema=as_text)
 
-    damage = F.when(F.col(RAW_RECORD).isNotNull(), "wrong number of fields").when(F.col(key).isNull(), f"no {key}")
-    for field in schema:
-        if not isinstance(field.dataType, StringType):
-            damage = damage.when(F.col(field.name).isNotNull() & _typed(field).isNull(), f"bad {field.name}")
-    typed = [F.col(key).alias("raw_id"), *(_typed(field).alias(field.name) for field in schema)]
+    typed = [_typed(field).alias(field.name) for field in schema]
+    if key:
+        typed.insert(0, F.col(quoted(key)).alias("raw_id"))
 
     def store(increment: DataFrame, draft: Draft) -> None:
         texts = increment.selectExpr(*(f"nullif({quoted(name)}, '') AS {quoted(name)}" for name in as_text.names))
-        judged = texts.withColumn("damage", damage)
+        judged = texts.withColumn("damage", _damage(schema, key))
         sound, damaged = judged.where("damage IS NULL"), judged.where("damage IS NOT NULL")
         draft.write_all({ROWS: sound.select(typed), QUARANTINE: damaged})
 

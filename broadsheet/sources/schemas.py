@@ -38,6 +38,17 @@ SCHEMAS: dict[str, StructType] = {
     "client_fact": _table(client_id=_LONG, fact_kind=_TEXT, fact_name=_TEXT, fact_value=_TEXT, recorded_at=_TIME),
 }
 
+# The column that identifies a record and is never null, in the tables that have one.
+RECORD_KEYS = {
+    "counter_client": "client_id",
+    "client_account": "fund_account",
+    "client_info": "client_id",
+    "org_unit": "organization_id",
+    "staff": "user_id",
+    "client_status": "client_id",
+    "holding_feed": "change_id",
+}
+
 WIDE_TABLES = (
     "counter_client",
     "client_account",

@@ -29,6 +29,16 @@ def test_refresh_reports_its_status_in_the_exit_code(spark, run, tmp_path):
     assert SnapshotTable(spark, target).read().count() == 7
 
 
+def test_merging_twice_supersedes_versions_and_changes_no_row(spark, run, tmp_path):
+    target = f"{tmp_path}/positions"
+    merge = ("merge", "--sources", write_edge_cases(tmp_path), "--target", target, "--view", "merged_positions")
+    _, first = run(*merge)
+    rows = sorted(spark.table("merged_positions").collect())
+    run(*merge)
+    assert sorted(spark.table("merged_positions").collect()) == rows
+    assert first["published"] in run("superseded", "--target", target)[1]["superseded"]
+
+
 def test_a_query_is_published_as_plain_parquet(spark, run, tmp_path):
     code, outcome = run("query", "dropped_clients", write_edge_cases(tmp_path), "--target", f"{tmp_path}/report")
     assert code == 0 and spark.read.parquet(outcome["published"]).count() == 8

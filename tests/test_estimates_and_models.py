@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -126,6 +128,24 @@ def test_a_person_needs_both_a_like_name_and_something_shared(spark):
     )
 
 
+def test_planted_second_registrations_are_found_and_relatives_are_not(spark, folder):
+    # Made-up second registrations and relatives of generated clients, all on the client's own phone.
+    chance, sources = random.Random(3), Sources.in_folder(spark, folder)
+    people = fetch(folder, "SELECT * FROM client_info WHERE regexp_matches(phonecode, '[1-9]') AND client_name NOTNULL")
+    originals = chance.sample([row for row in people if re.fullmatch(r"[A-Za-z]{5,} [A-Za-z]{5,}", row[1])], 200)
+    planted = []
+    for client, name, phone, _ in originals:
+        given, family = name.split()
+        at = chance.randrange(1, 4)
+        slips = [name.upper(), f"{family}, {given}", name[:at] + name[at + 1 :], f"{name[:at]}x{name[at + 1 :]}"]
+        planted += [(-client, chance.choice(slips), f"+{phone}"), (-2 * client, f"Quixby {family}", phone)]
+    everyone = sources["client_info"].union(frame(spark, planted, SCHEMAS["client_info"].toDDL()))
+    matches = repeated_registrations(everyone, sources["client_account"])
+    person = dict(matches.select("client_id", "person_id").collect())
+    assert all(person.get(client, "alone") == person.get(-client) for client, *_ in originals)
+    assert not any(person.get(-2 * client) == person[client] for client, *_ in originals)
+
+
 def auc(scores, labels):
     valid = labels.sum()
     return (pd.Series(scores).rank()[labels == 1].sum() - valid * (valid + 1) / 2) / (valid * (len(labels) - valid))

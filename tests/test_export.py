@@ -134,6 +134,7 @@ def test_clients_with_lists_too_wide_in_bytes_are_set_aside_uncut(spark, tmp_pat
     assert bag(target.read(QUARANTINE).select("client_id", "bad_column", "user_name_str")) == bag(
         [*[(2, "user_name_str", "|" + "张三|" * 151)] * 2, (3, "user_id_str", "|" + "Zed|" * 900)]
     )
+    assert bag(target.read(QUARANTINE)) == bag(update_team_lists(target, sources, "bytes").read(QUARANTINE))
 
 
 def test_a_failed_night_keeps_the_export_and_a_repeated_one_adds_nothing(spark, tmp_path, target, small_export):

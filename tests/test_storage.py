@@ -167,6 +167,19 @@ def test_any_text_survives_an_extract(spark, tmp_path):
     assert sorted(found - expected)[:5] == sorted(expected - found)[:5] == []
 
 
+def test_amounts_and_times_survive_an_extract_of_a_table_without_a_key(at_scale, tmp_path):
+    lots = Sources.in_folder(at_scale, data_dir("sf0.001"))["holding"]
+    table = IncrementLog(at_scale, f"{tmp_path}/table")
+    write_extract(lots, f"{tmp_path}/inbox")
+    load_extracts(f"{tmp_path}/inbox", SCHEMAS["holding"], table)
+    assert bag(table.read()) == bag(lots.replace("", None))
+
+
+def test_an_extract_may_have_windows_line_ends(spark, tmp_path):
+    deliver(tmp_path, "a.csv", 'client_id,client_name,phonecode,email\r\n1,"a\r\nb",,c\r\n')
+    assert bag(load(spark, tmp_path, line_end="\r\n").read()) == bag([("1", 1, "a\r\nb", None, "c")])
+
+
 def test_damaged_records_are_set_aside_and_files_load_once(spark, tmp_path):
     # Made-up records, most of them deliberately damaged.
     header = "client_id,client_name,phonecode,email\n"

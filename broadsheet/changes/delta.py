@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from broadsheet.changes.feed import POSITION, last_changes, opening_positions
 from broadsheet.functions.fragments import time_literal
@@ -22,12 +23,15 @@ from broadsheet.sources.snapshots import SnapshotTable, Version
 DOCUMENT_KEY = ["fund_account", "product_code"]
 
 
-def _per_exported_account(positions: DataFrame, sources: Sources) -> DataFrame:
-    """Each position once for every account under which the export would show it."""
-    shown = positions.join(sources["stock"], "stock_code", "semi").join(served_clients(sources), CLIENT, "semi")
+def _listed(rows: DataFrame, sources: Sources) -> DataFrame:
+    return rows.join(sources["stock"], "stock_code", "semi").withColumnRenamed("stock_code", "product_code")
+
+
+def _per_exported_account(rows: DataFrame, sources: Sources) -> DataFrame:
+    """Each client's ``rows`` once for every account under which the export would show the client."""
+    shown = rows.join(served_clients(sources), CLIENT, "semi")
     accounts = branch_accounts(sources).selectExpr("client_id", "fund_account")
-    grid = JoinGrid(CLIENT, right_hot=find_hot_keys(sources["client_account"], CLIENT))
-    return grid.join(shown, accounts).withColumnRenamed("stock_code", "product_code")
+    return JoinGrid(CLIENT, right_hot=find_hot_keys(sources["client_account"], CLIENT)).join(shown, accounts)
 
 
 def export_delta(sources: Sources) -> DataFrame:
@@ -43,22 +47,29 @@ def export_delta(sources: Sources) -> DataFrame:
                          WHEN was_open AND NOT is_open THEN '{DELETE}'
                          WHEN old_quantity IS DISTINCT FROM new_quantity THEN '{UPDATE}' END"""
     compared = after.join(before, POSITION, "left").selectExpr("*", f"{operation} AS operate_type")
-    changed = _per_exported_account(compared.where("operate_type IS NOT NULL"), sources)
+    changed = _per_exported_account(_listed(compared.where("operate_type IS NOT NULL"), sources), sources)
     return changed.selectExpr(*DOCUMENT_KEY, "client_id", "operate_type", "old_quantity", "new_quantity")
 
 
-def _new_documents(keys: DataFrame, last_id: int, run_time: datetime) -> DataFrame:
-    numbered = sequential_id(keys, DOCUMENT_KEY, "_new_no").selectExpr(
-        *DOCUMENT_KEY, f"_new_no + {last_id} AS {DOCUMENT_ID}"
-    )
+def _new_documents(keys: DataFrame, document_id: str, run_time: datetime) -> DataFrame:
+    numbered = keys.selectExpr(*DOCUMENT_KEY, f"{document_id} AS {DOCUMENT_ID}")
     return audit_stamp(assign_batches(numbered, DOCUMENT_ID), run_time)
 
 
 def first_documents(sources: Sources, run_time: datetime) -> DataFrame:
-    """One document per account and stock of the export, numbered in that order."""
+    """One document per account and stock of the export, numbered in that order.
+
+    Only the accounts are put in order. Each carries its client's codes, which are at most the listed stocks, and
+    takes as many ids.
+    """
     sources.open(*WIDE_TABLES)
-    held = _per_exported_account(sources["holding"].selectExpr(*POSITION).distinct(), sources)
-    return _new_documents(held.selectExpr(*DOCUMENT_KEY), 0, run_time)
+    held = _listed(sources["holding"], sources).groupBy(CLIENT)
+    accounts = _per_exported_account(held.agg(F.expr("sort_array(collect_set(product_code)) AS codes")), sources)
+    ranges = sequential_id(accounts.drop("client_id"), ["fund_account"], "last_id", weight="size(codes)")
+    keys = ranges.selectExpr(
+        "fund_account", "last_id - size(codes) + 1 AS first_id", "posexplode(codes) AS (earlier_codes, product_code)"
+    )
+    return _new_documents(keys, "first_id + earlier_codes", run_time)
 
 
 def upsert_documents(export: SnapshotTable, delta: DataFrame, run_time: datetime) -> Version:
@@ -79,5 +90,6 @@ def upsert_documents(export: SnapshotTable, delta: DataFrame, run_time: datetime
         },
     )
     unknown = operations.where(f"_operation = '{INSERT}'").join(stored, DOCUMENT_KEY, "anti")
-    added = _new_documents(unknown.selectExpr(*DOCUMENT_KEY), last_id, run_time)
+    numbered = sequential_id(unknown.selectExpr(*DOCUMENT_KEY), DOCUMENT_KEY, "new_no")
+    added = _new_documents(numbered, f"new_no + {last_id}", run_time)
     return export.publish(revised.drop("_operation").unionByName(added, allowMissingColumns=True))

@@ -120,40 +120,36 @@ def _shortened(cuts: pa.StructArray) -> pa.StructArray:
     return pa.StructArray.from_arrays(fields, fields=list(cuts.type)[: len(fields)])
 
 
+def _carried_values(
+    sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], measures: Sequence[Measure]
+) -> DataFrame:
+    """One row per group and slice, named by ``_key<i>``, with what each measure carries into it as ``_carried<i>``."""
+    # Without keys, all slices are one group. Spark warns about an empty PARTITION BY even for so few rows.
+    across_slices = f"PARTITION BY {name_list(keys) or f'{SLICE} < 0'} ORDER BY {SLICE}"
+    summaries, columns = [], [f"{quoted(key)} AS _key{i}" for i, key in enumerate([*keys, SLICE])]
+    for i, measure in enumerate(measures):
+        summaries.append(F.expr(f"{measure.summary(_struct(order_by))} AS _summary{i}"))
+        columns.append(f"{measure.carried(f'_summary{i}', across_slices)} AS _carried{i}")
+    return sliced.groupBy(*keys, SLICE).agg(*summaries).selectExpr(*columns)
+
+
 def window_slices(
     sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], measures: dict[str, Measure], is_cut: str = "true"
 ) -> DataFrame:
     """Add ``measures`` to rows whose groups are in the order of the column ``SLICE``, then ``order_by``.
 
-    ``is_cut`` is SQL for the rows of the groups that may have several slices. These must have about
-    ``slice_count`` slices at most between them, which makes their summary safe to broadcast.
+    ``is_cut`` is SQL for the rows of the groups that may have several slices. The number of their slices
+    must follow from the session's settings, not from the data, which makes their summary safe to broadcast.
     """
-    slice_keys = [*keys, SLICE]
-    summaries = [F.expr(f"{m.summary(_struct(order_by))} AS _summary{i}") for i, m in enumerate(measures.values())]
-    # Without keys the bounded summary is one group. Spark warns about an empty PARTITION BY, so name it.
-    across = f"PARTITION BY {name_list(keys) or f'{SLICE} < 0'} ORDER BY {SLICE}"
-    carried = (
-        sliced.where(is_cut)
-        .groupBy(*slice_keys)
-        .agg(*summaries)
-        .selectExpr(
-            *(f"{quoted(key)} AS _key{i}" for i, key in enumerate(slice_keys)),
-            *(f"{m.carried(f'_summary{i}', across)} AS _carried{i}" for i, m in enumerate(measures.values())),
-        )
-    )
-    inside = f"PARTITION BY {name_list(slice_keys)} ORDER BY {', '.join(order_by)}"
-    same_slice = " AND ".join(f"{quoted(key)} <=> _key{i}" for i, key in enumerate(slice_keys))
-    return (
-        sliced.selectExpr("*", *(f"{m.within(inside)} AS _within{i}" for i, m in enumerate(measures.values())))
-        .join(F.broadcast(carried), F.expr(same_slice), "left")
-        .selectExpr(
-            *(quoted(name) for name in sliced.columns if name != SLICE),
-            *(
-                f"{measure.combine(f'_within{i}', f'_carried{i}')} AS {quoted(name)}"
-                for i, (name, measure) in enumerate(measures.items())
-            ),
-        )
-    )
+    within_slice = f"PARTITION BY {name_list([*keys, SLICE])} ORDER BY {', '.join(order_by)}"
+    windowed, results = ["*"], [quoted(name) for name in sliced.columns if name != SLICE]
+    for i, (name, measure) in enumerate(measures.items()):
+        windowed.append(f"{measure.within(within_slice)} AS _within{i}")
+        results.append(f"{measure.combine(f'_within{i}', f'_carried{i}')} AS {quoted(name)}")
+
+    carried = _carried_values(sliced.where(is_cut), keys, order_by, list(measures.values()))
+    same_slice = " AND ".join(f"{quoted(key)} <=> _key{i}" for i, key in enumerate([*keys, SLICE]))
+    return sliced.selectExpr(*windowed).join(F.broadcast(carried), F.expr(same_slice), "left").selectExpr(*results)
 
 
 class OrderedGroups:

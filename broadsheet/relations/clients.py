@@ -14,6 +14,7 @@ from broadsheet.operators.joins import spread_join
 from broadsheet.operators.set_similarity import similar_sets
 from broadsheet.sources.scratch import materialize
 
+_SHORTEST_NAME = 2
 # The fewest letters that two names must share for one of them to have an extra letter.
 _LETTERS_FOR_EXTRA = 3
 # From this many letters a name is unlikely to resemble another by chance.
@@ -75,7 +76,7 @@ def _name_variants(named: DataFrame) -> DataFrame:
     may_differ = f"kind != 'account' AND letters > {_LETTERS_FOR_EXTRA}"
     return (
         named.selectExpr("*", "char_length(name) AS letters")
-        .where(f"kind != 'account' OR letters >= {_LONG_NAME}")
+        .where(f"letters >= IF(kind = 'account', {_LONG_NAME}, {_SHORTEST_NAME})")
         .selectExpr(
             "*",
             "transform(split(name, ''), letter -> shiftright(xxhash64(letter), 24)) AS hashes",
@@ -107,7 +108,7 @@ def repeated_registrations(client_info: DataFrame, client_account: DataFrame) ->
     shared = _with_first_sharer(contacts, ["kind", "contact"]).drop("first_client")
     names = client_info.select("client_id", "client_name")
     named = spread_join(shared, names, ["client_id"], profile=contacts).withColumn("name", name_letters("client_name"))
-    variants = materialize(_name_variants(named.where("name != ''")), "name_variants")
+    variants = materialize(_name_variants(named), "name_variants")
     admits = f"any(is_whole OR letters >= {_LONG_NAME})"
     matched = _with_first_sharer(variants, ["kind", "contact", "variant"], admits)
     links = materialize(matched.select("client_id", "first_client", "kind").distinct(), "same_person")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -106,3 +107,45 @@ def write_skewed_tables(source: str, folder: Path) -> str:
     messages = {row["change_id"]: row for row in tables["holding_feed"]}
     tables["holding_feed"] = [messages[row["change_id"]] for row in tables["holding_feed"]]
     return write_tables(folder, **{name: [tuple(row.values()) for row in rows] for name, rows in tables.items()})
+
+
+def write_boundary_tables(folder: Path) -> str:
+    """Write random tables of extreme ids, awkward made-up text and times right at a nightly run, with many ties."""
+    chance = random.Random(1)
+
+    def table(size: int, *domains: Sequence) -> list[tuple]:
+        return [tuple(None if chance.random() < 0.12 else chance.choice(d) for d in domains) for _ in range(size)]
+
+    def keyed(keys: Sequence[int], *domains: Sequence) -> list[tuple]:
+        return [(key, *row) for key, row in zip(keys, table(len(keys), *domains)) if chance.random() < 0.9]
+
+    clients = [-(2**63), 2**63 - 1, *range(-8, 18)]
+    users, units = [-5, 0, 3, 4, 5, 7, 12, 17, 71, 100, 2**62], range(-1, 9)
+    codes = ["", "A", "a", " A", "A ", "001", "1", "|", "a|b", "\uffff", "\U00020bb7", "张", "q'", "\\"]
+    texts = ["", " ", "a", "a|b", "|", "张三", "\U00020bb7" * 31, "é" * 16, "x\ny", '"q",', "x" * 30, "x" * 31]
+    numbers = ["1", "-1.005", " 2.5 ", "+3", "1e3", "00.10", "99999999999999999.995"]
+    times = [datetime(1500, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999_999), OPENED, datetime(9000, 1, 1)]
+    runs = [datetime(2025, month, day, 4, 12) for month, day in ((5, 20), (6, 1), (6, 2), (6, 15), (7, 1), (7, 2))]
+    instants = [run + timedelta(microseconds=step) for run in runs for step in (-1, 0, 1)]
+    amounts = [Decimal(text) for text in ("0", "-1.01", "5.55", "99999999999999999.99", "-99999999999999999.99")]
+    quantities = [0, -3, 5, 2**40]
+    phones = ["0", "00-0", "1", "(1)", "２", "x9", "09", "", *map(str, range(20, 40))]
+    emails = ["@", " A@b ", "a@B", "É@", "é@", "none", "\ta@b", *(f"{n}@" for n in range(20))]
+    changes = keyed(range(-60, 220), clients[:9], codes[:7], ["1", "2", "3", "3", "9", "1 "], quantities)
+    feed = [(*change, *chance.choices(instants, k=2)) for change in changes]
+    kinds = ["quota", "quota", "extend", "tag", "TAG"]
+    return write_tables(
+        folder,
+        counter_client=keyed(clients),
+        client_account=keyed([*range(-30_000, 30_000, 1000), -1, 1, 10**15 + 1], clients, units, times),
+        client_info=keyed(clients, texts, phones, emails),
+        org_unit=keyed(units, texts, units),
+        client_advisor=table(60, clients, users),
+        staff=keyed(users, texts, texts, texts, ["1", "1", "0", "1 "], users),
+        client_status=keyed(clients, ["1", "0", "", "Y"]),
+        holding=table(420, clients[:-3], codes, quantities, amounts, times),
+        stock=table(22, codes, texts, ["1", "2"]),
+        service_rel=table(110, clients, users, ["2", "2", "2", "1", "2 "], times),
+        holding_feed=feed + chance.choices(feed, k=60),
+        client_fact=table(900, clients[:5], kinds, texts + codes, texts + numbers * 2, times),
+    )

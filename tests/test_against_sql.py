@@ -6,6 +6,7 @@ import pytest
 
 from broadsheet.cli import ready_made_queries
 from broadsheet.plain_sql import plain_sql
+from tests.datasets import write_boundary_tables, write_tables
 from tests.support import assert_same_as_sql, data_dir, physical_plan
 
 QUERIES = ready_made_queries()
@@ -35,6 +36,24 @@ STATEMENT_NAMES = {
     "scan_table": "all_accounts",
     "staged_build_restart": "stage_counts",
 }
+# These depend on the order of text, on signs, or on which side of a nightly run a time falls.
+SENSITIVE_TO_BOUNDARIES = (
+    "assign_batches",
+    "client_households",
+    "day_offset",
+    "feed_audit",
+    "fill_extension_slots",
+    "fill_quota_slots",
+    "holding_history",
+    "limit_per_key",
+    "list_agg_paged",
+    "nightly_backfill",
+    "position_delta",
+    "position_facets",
+    "sequential_id",
+    "split_team_lists",
+    "staff_visible_positions",
+)
 
 
 def check(spark, name, folder):
@@ -49,6 +68,16 @@ def test_on_skewed_and_dirty_tables_planned_as_at_scale(at_scale, skewed_dir, na
     check(at_scale, name, skewed_dir)
 
 
+@pytest.mark.parametrize("name", SENSITIVE_TO_BOUNDARIES)
+def test_on_boundary_values(spark, tmp_path, name):
+    check(spark, name, write_boundary_tables(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["position_wide", "source_key_audit", "export_batches", "position_facets"])
+def test_on_empty_tables(spark, tmp_path, name):
+    check(spark, name, write_tables(tmp_path))
+
+
 @pytest.mark.parametrize("name", ["position_wide", "service_team", "conform_schema", "advisor_succession"])
 def test_on_generated_tables(spark, name):
     check(spark, name, data_dir("sf0.01"))

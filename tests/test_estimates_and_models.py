@@ -47,10 +47,9 @@ def test_hot_keys_are_within_their_error(spark, folder):
     for name, value, rows in approx_hot_keys(spark, folder).collect():
         found[name][value] = rows
     assert len(found) == 4
+    exact = fetch(folder, plain_sql("rows_per_join_key"))
     for name, estimates in found.items():
-        table, column = name.split(".")
-        counts = dict(fetch(folder, f"SELECT {column}::VARCHAR, count(*) FROM {table} GROUP BY 1"))
-        counts.pop(None, None)
+        counts = {value: rows for column, value, rows in exact if column == name}
         total = sum(counts.values())
         assert {value for value, rows in counts.items() if rows >= total / 100} <= estimates.keys()
         assert all(counts[value] >= total / 200 >= abs(rows - counts[value]) for value, rows in estimates.items())
@@ -65,11 +64,8 @@ def test_range_bounds_are_within_their_error(spark, folder):
 
 
 def test_holder_estimates_are_within_their_error(spark, folder):
-    exact = """SELECT stock_code, count(*), count(DISTINCT client_id),
-                      coalesce(list(market_value ORDER BY market_value) FILTER (market_value NOTNULL), [])
-               FROM holding WHERE stock_code NOTNULL GROUP BY 1"""
     estimates = {row.stock_code: row for row in approx_stock_holders(spark, folder).collect()}
-    for code, lots, holders, values in fetch(folder, exact):
+    for code, lots, holders, values in fetch(folder, plain_sql("exact_stock_holders")):
         row = estimates.pop(code)
         assert row.lots == lots and abs(row.holders - holders) <= max(2, 0.05 * holders)
         for rank, value in ((0.5, row.median_value), (0.95, row.p95_value)):
@@ -179,11 +175,7 @@ def test_a_clients_own_label_does_not_reach_their_score(spark):
 def test_segments_are_compact_and_can_be_repeated_from_storage(spark, folder, tmp_path):
     sources, target = Sources.in_folder(spark, folder), SnapshotTable(spark, str(tmp_path))
     tagged = learn_segments(sources, target).read()
-    sizes = """SELECT client_id, (SELECT count(*) FROM client_account a WHERE a.client_id = c.client_id) AS accounts,
-                      count(h.client_id) AS lots, count(DISTINCT stock_code) AS stocks,
-                      coalesce(sum(market_value) FILTER (market_value > 0), 0)::DECIMAL(29, 2) AS market_value
-               FROM counter_client c LEFT JOIN holding h USING (client_id) GROUP BY client_id"""
-    assert_same_as_sql(tagged.drop("segment"), folder, sizes)
+    assert_same_as_sql(tagged.drop("segment"), folder, plain_sql("client_sizes"))
     clients = tagged.toPandas()
     points = np.log1p(clients[list(SIZE_COLUMNS)].to_numpy(float))
     points, own = (points - points.mean(0)) / points.std(0), clients.segment.to_numpy() - 1

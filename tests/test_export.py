@@ -88,9 +88,7 @@ def test_the_export_of_skewed_tables(at_scale, skewed_dir):
 
 def test_slots_can_be_filled_on_every_row(spark):
     folder = data_dir("sf0.001")
-    slots = f"""SELECT * EXCLUDE (unplaced) FROM (SELECT client_id FROM ({plain_sql("position_wide")}))
-                JOIN ({plain_sql("fill_quota_slots")}) USING (client_id)
-                JOIN ({plain_sql("fill_extension_slots")}) USING (client_id)"""
+    slots = plain_sql("slots_per_position")
     columns = [row[0] for row in duckdb_over(folder).execute(f"DESCRIBE {slots}").fetchall()]
     assert len(columns) == 35
     assert_same_as_sql(queries.client_position_filled(spark, folder).select(columns), folder, slots)
@@ -208,11 +206,7 @@ def test_documents_are_json_lines_without_nulls(spark, target, small_export):
 def test_the_documents_of_generated_tables_keep_their_text(spark):
     folder = data_dir("sf0.001")
     documents = queries.search_documents(spark, folder)
-    filled = " + ".join(f"({name} IS NOT NULL)::INT" for name in (*WIDE_COLUMNS, *TEAM_LISTS))
-    expected = f"""SELECT client_id, fund_account, strftime(open_date, '%Y-%m-%d %H:%M:%S') AS open_date, client_name,
-                          product_code, user_name_str, {filled} + 6 AS field_count
-                   FROM ({plain_sql("positions_with_teams")})"""
-    assert_same_as_sql(documents.drop(DOCUMENT_ID, "batch_id"), folder, expected)
+    assert_same_as_sql(documents.drop(DOCUMENT_ID, "batch_id"), folder, plain_sql("document_fields"))
 
 
 METRICS = [

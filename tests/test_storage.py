@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 
 from broadsheet.errors import NotPublishedError, SchemaError
 from broadsheet.operators.columns import Field
+from broadsheet.plain_sql import plain_sql
 from broadsheet.sources import files
 from broadsheet.sources.catalog import CatalogTable
 from broadsheet.sources.clustered import cluster_by_key
@@ -220,11 +221,7 @@ def test_a_sample_has_all_rows_of_its_clients_and_no_others(spark, tmp_path):
 
 def test_a_sample_has_about_the_right_size_and_the_full_counts(spark):
     folder = data_dir("sf0.01")
-    counts = ", ".join(
-        f"(SELECT count(*) FROM {name} t WHERE t.client_id = c.client_id)"
-        for name in ("client_account", "holding", "service_rel")
-    )
-    everyone = duckdb_over(folder).execute(f"SELECT client_id, {counts} FROM counter_client c ORDER BY 1").fetchall()
+    everyone = sorted(duckdb_over(folder).execute(plain_sql("rows_per_client")).fetchall())
     sampled = bag(client_sample(spark, folder))
     assert not sampled - bag(everyone)
     for part in (everyone, everyone[: len(everyone) // 2], everyone[len(everyone) // 2 :]):

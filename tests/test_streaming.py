@@ -86,7 +86,7 @@ def test_team_lists(spark, run_with_crash, skewed_dir, tmp_path):
 def test_account_messages_and_their_quarantine(spark, run_with_crash, feed, skewed_dir):
     log = run_with_crash(forward_changes, feed, Sources.in_folder(spark, skewed_dir), stored=False)
     assert_same_as_sql(log.read(), skewed_dir, plain_sql("account_messages"))
-    assert_same_as_sql(log.read(QUARANTINE), skewed_dir, f"FROM holding_feed EXCEPT ({plain_sql('valid_changes')})")
+    assert_same_as_sql(log.read(QUARANTINE), skewed_dir, plain_sql("invalid_changes"))
 
 
 def test_account_messages_with_hot_clients_on_both_sides(at_scale, skewed_dir):
@@ -132,7 +132,7 @@ def test_numbers_continue_across_a_crash_in_the_middle_of_a_delivery(spark, feed
     assert sorted(row[DOCUMENT_ID] for row in rows) == list(range(1, len(rows) + 1))
     assert all(row.batch_sub_id == -(-row[DOCUMENT_ID] // 50) for row in rows)
     assert all(row.batch_id == row.batch_sub_id % 3 + 1 for row in rows)
-    distinct = "SELECT DISTINCT change_id, client_id, stock_code, operate_type FROM holding_feed"
+    distinct = plain_sql("distinct_messages")
     assert_same_as_sql(messages.read().drop(DOCUMENT_ID, "batch_sub_id", "batch_id"), skewed_dir, distinct)
 
 

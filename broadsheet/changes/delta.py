@@ -29,7 +29,8 @@ def _listed(rows: DataFrame, sources: Sources) -> DataFrame:
 
 def _per_exported_account(rows: DataFrame, sources: Sources) -> DataFrame:
     """Each client's ``rows`` once for every account under which the export would show the client."""
-    shown = rows.join(served_clients(sources), CLIENT, "semi")
+    # Not a semi join: Spark would move that below an aggregate in `rows`, onto the skewed lots themselves.
+    shown = rows.join(served_clients(sources).select(CLIENT), CLIENT)
     accounts = branch_accounts(sources).selectExpr("client_id", "fund_account")
     return JoinGrid(CLIENT, right_hot=find_hot_keys(sources["client_account"], CLIENT)).join(shown, accounts)
 

@@ -48,7 +48,7 @@ def audit_feed(holding: DataFrame, feed: DataFrame) -> DataFrame:
     verdict is ``invalid``, ``already_open`` or ``not_open`` for a change that contradicts the position's
     state, or else ``ok``.
     """
-    opening = opening_positions(holding).join(feed.selectExpr(*POSITION).distinct(), POSITION, "semi")
+    opening = opening_positions(holding).join(feed.selectExpr(*POSITION).distinct(), POSITION)
     verdict = f"""CASE WHEN operate_type = '{INSERT}' THEN IF(was_open, 'already_open', 'ok')
                        ELSE IF(was_open, 'ok', 'not_open') END"""
     kept = ("change_id", "deliveries", "changed_at", "sent_at")

@@ -75,6 +75,10 @@ def _unmarked(df: DataFrame) -> DataFrame:
     return df.drop(MARK) if MARK in df.columns else df
 
 
+def _is_lopsided(large: DataFrame, lookup: DataFrame) -> bool:
+    return estimated_bytes(large) > _LOPSIDED * estimated_bytes(lookup)
+
+
 def spread_join(
     large: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", profile: DataFrame | None = None
 ) -> DataFrame:
@@ -84,9 +88,7 @@ def spread_join(
     Otherwise its hot keys are salted. If ``large`` is costly to compute, pass as ``profile`` a table that
     is cheap to read and has the same hot keys, such as its source.
     """
-    if fits_broadcast(lookup):
-        return large.join(lookup, list(keys), how)
-    if estimated_bytes(large) > _LOPSIDED * estimated_bytes(lookup) and measures_small_enough(lookup):
+    if fits_broadcast(lookup) or (_is_lopsided(large, lookup) and measures_small_enough(lookup)):
         return large.join(F.broadcast(lookup), list(keys), how)
     hot = find_hot_keys(large if profile is None else profile, keys)
     return JoinGrid(keys, left_hot=hot).join(large, lookup, how)

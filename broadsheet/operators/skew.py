@@ -23,9 +23,9 @@ MARK = "_mark"
 _SAMPLE_BYTES_PER_TASK = 32 << 10
 _MIN_SAMPLE_RATE = 0.001
 _MIN_SAMPLE_HITS = 8
-# A key is hot from a quarter of an even task's load, and is cut into sixteenths of that load.
+# A key is hot from a quarter of an even task's load, and is cut so finely that its pieces hash evenly.
 _HOT_KEYS_PER_TASK = 4
-_PIECES_PER_TASK = 16
+_PIECES_PER_TASK = 64
 
 
 def with_mark(df: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def gaps_in_service(sources: Sources) -> DataFrame:
                   WHEN NOT has_advisor THEN 'no_advisor'
                   WHEN NOT has_team THEN 'no_team'
                   WHEN NOT advisor_on_team THEN 'advisor_not_in_team' END"""
-    clients = at_stake.join(sources["counter_client"], CLIENT, "semi").join(cover, CLIENT, "left")
+    clients = at_stake.join(sources["counter_client"], CLIENT).join(cover, CLIENT, "left")
     return clients.selectExpr("client_id", f"{gap} AS gap", "holding_rows", "market_value").where("gap IS NOT NULL")
 
 

@@ -29,9 +29,9 @@ def account_messages(changes: DataFrame, sources: Sources) -> DataFrame:
     """
     concerned = changes.select(CLIENT).distinct()
     names = sources["client_info"].join(concerned, CLIENT, "semi").selectExpr("client_id", "client_name")
-    owned = sources["client_account"].join(concerned, CLIENT, "semi")
     hot_owners = find_hot_keys(sources["client_account"], CLIENT)
-    accounts = JoinGrid(CLIENT, hot_owners).join(owned, names, "left")
+    by_owner = JoinGrid(CLIENT, hot_owners)
+    accounts = by_owner.join(by_owner.join(sources["client_account"], concerned, "semi"), names, "left")
     stocks = sources["stock"].groupBy("stock_code").agg(F.expr("min(stock_name) AS product_name"))
     grid = JoinGrid(CLIENT, find_hot_keys(changes, CLIENT), hot_owners)
     return grid.join(spread_join(changes, stocks, ["stock_code"], "left"), accounts).selectExpr(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ CELL = "_cell"
 _LOPSIDED = 4
 
 
-@dataclass(frozen=True)
 class JoinGrid:
     """A join on ``keys`` whose work on each hot key is divided into cells.
 
@@ -28,14 +26,15 @@ class JoinGrid:
     cell. An ordinary key has a single cell and none of its rows is copied.
     """
 
-    keys: Sequence[str]
-    left_hot: HotKeys = NO_HOT_KEYS
-    right_hot: HotKeys = NO_HOT_KEYS
+    def __init__(self, keys: Sequence[str], left_hot: HotKeys = NO_HOT_KEYS, right_hot: HotKeys = NO_HOT_KEYS):
+        self.keys = list(keys)
+        self.left_hot = left_hot.crossed_with(right_hot)
+        self.right_hot = right_hot.crossed_with(left_hot)
 
     @property
     def cell_keys(self) -> list[str]:
         """The columns to join the results of ``place`` on."""
-        return [*self.keys, CELL] if self.left_hot or self.right_hot else list(self.keys)
+        return [*self.keys, CELL] if self.left_hot or self.right_hot else self.keys
 
     def place(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Both sides with their rows assigned to cells."""

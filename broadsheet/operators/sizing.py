@@ -26,7 +26,7 @@ def is_small(df: DataFrame) -> bool:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark will broadcast ``df`` by itself, under the session's size limit."""
+    """Whether ``df`` is within the session's size limit for broadcasts, by Spark's own estimate."""
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 

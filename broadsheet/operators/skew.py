@@ -56,6 +56,11 @@ class HotKeys:
         hashes = {*self.pieces, *other.pieces}
         return HotKeys({key: max(self.pieces.get(key, 1), other.pieces.get(key, 1)) for key in hashes})
 
+    def crossed_with(self, other: HotKeys) -> HotKeys:
+        """Fewer pieces for the keys that ``other`` cuts too, since in a join the two numbers multiply."""
+        overlap = {key: min(pieces, other.pieces.get(key, 1)) for key, pieces in self.pieces.items()}
+        return HotKeys({key: math.ceil(pieces / math.sqrt(overlap[key])) for key, pieces in self.pieces.items()})
+
     def pieces_sql(self, keys: Sequence[str]) -> str:
         """SQL for the number of pieces of a row's key."""
         if not self:

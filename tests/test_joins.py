@@ -12,7 +12,7 @@ from broadsheet.operators.joins import CELL, JoinGrid, enrich, fanout_join, spre
 from broadsheet.operators.limits import limit_per_key
 from broadsheet.operators.lookups import lookup_first, lookup_scalar
 from broadsheet.operators.sizing import fits_broadcast
-from broadsheet.operators.skew import MARK, find_hot_keys, with_mark
+from broadsheet.operators.skew import MARK, HotKeys, find_hot_keys, with_mark
 from broadsheet.session import session_settings
 from broadsheet.sources.scratch import materialize
 from tests.support import bag, frame, physical_plan
@@ -52,6 +52,11 @@ def test_a_join_with_hot_keys_on_both_sides_equals_the_plain_join(at_scale, how)
     assert bag(fanout_join(left, right, ["k"], how)) == bag(left.join(right, "k", how))
 
 
+def test_a_key_that_is_hot_on_both_sides_gets_no_more_cells_than_it_needs():
+    grid = JoinGrid(["k"], HotKeys({1: 250_000, 2: 900}), HotKeys({1: 250_000, 3: 40}))
+    assert grid.left_hot.pieces == {1: 500, 2: 900} and grid.right_hot.pieces == {1: 500, 3: 40}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_the_plain_join(at_scale, how):
     large, lookup = skewed(at_scale, "a", [1, 900, None], 3), skewed(at_scale, "b", [], 4)

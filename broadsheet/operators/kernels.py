@@ -28,18 +28,23 @@ def _blocks(batches: Iterable[pa.RecordBatch], weigh: Callable[[pa.RecordBatch],
         yield pa.concat_batches(held)
 
 
+def unite(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, from the ``root`` so far and further edges, one per column of ``ends``."""
+    while True:
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return root
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+
+
 def local_components(edges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each ``node`` of a block of edges, the least node ``root`` that the block connects it to."""
     for block in _blocks(edges, len):
         nodes, ends = np.unique(np.stack([block["src"].to_numpy(), block["dst"].to_numpy()]), return_inverse=True)
-        root = np.arange(len(nodes))
-        ends = ends.reshape(2, -1)
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, higher := root[root]):
-                root = higher
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
+        root = unite(np.arange(len(nodes)), ends.reshape(2, -1))
         yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 

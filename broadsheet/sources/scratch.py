@@ -52,7 +52,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.new_folder(_run_folders[shared], label)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     Unlike a checkpoint, the written table can be read by column and has a known size, which lets
@@ -61,7 +61,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(df.sparkSession, label)
     if (folders := _materialized.get()) is not None:
         folders.append(folder)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -1,0 +1,209 @@
+"""Finding credentials in texts, and telling live ones from examples by how many owners have them.
+
+A key that appears under many owners was copied from a manual. One that a single owner has, and that looks random,
+is probably in use. Candidates are hashed where they are found, so no secret is shuffled or stored by the scan.
+Everything here is built-in Spark SQL.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from broadsheet.llm.frames import column, may_broadcast, unused_name
+from broadsheet.operators.joins import spread_join
+from broadsheet.sources.scratch import materialize
+
+# Verdicts: widely copied; random-looking with one owner; random-looking with a few; neither common nor random.
+EXAMPLE, LIVE, SHARED, WEAK = "example", "live", "shared", "weak"
+
+_PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|x{5}"
+_MIN_BITS_PER_CHARACTER = 3.0
+# Random letters and digits change between lower case, upper case and digits far more often than names do.
+_MIN_RUNS_PER_CHARACTER = 0.4
+
+
+@dataclass(frozen=True)
+class Detector:
+    """The leftmost, non-overlapping matches of ``pattern`` whose secret has at least ``min_length`` characters.
+
+    The secret is the match's ``group``, which must end where the match does. What a detector finds that is not
+    ``conclusive`` counts only if it looks generated and few owners have it.
+    """
+
+    kind: str
+    pattern: str
+    min_length: int
+    group: int = 0
+    conclusive: bool = True
+
+
+DETECTORS = (
+    Detector("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 6, 2),
+    Detector("access", r"AKIA[A-Z0-9]+", 20),
+    Detector("hex", r"[0-9a-f]{24,}", 24),
+    Detector("opaque", r"(?<![\w+-])(?=[\w+-]{20})[A-Za-z_+-]*+[0-9][\w+-]*", 20, conclusive=False),
+)
+
+
+@dataclass(frozen=True)
+class ScanOptions:
+    """Where a row comes from, and from how many owners and repositories on a secret is an example.
+
+    Without an ``owner_column``, the owner is the repository's name up to its first ``/``.
+    """
+
+    repository_column: str = "source"
+    owner_column: str | None = None
+    example_owners: int = 5
+    example_repositories: int = 5
+    id_column: str = "doc_id"
+    text_column: str = "text"
+    detectors: tuple[Detector, ...] = DETECTORS
+
+    @property
+    def text(self) -> Column:
+        return column(self.text_column).cast("string")
+
+    @property
+    def repository(self) -> Column:
+        return column(self.repository_column).cast("string")
+
+    @property
+    def owner(self) -> Column:
+        return column(self.owner_column).cast("string") if self.owner_column else F.substring_index(self.repository, "/", 1)
+
+    @property
+    def row_key(self) -> Column:
+        """What tells rows apart, even where ids are null or repeated."""
+        content = F.xxhash64(self.owner, F.lit(0), self.repository, F.lit(1), self.text)
+        return F.struct(column(self.id_column).alias("doc_id"), content.alias("content"))
+
+
+def _matches(text: Column, detector: Detector) -> Column:
+    """Every match with the text before it. Texts without one, which are most, are searched only once."""
+    pattern = F.lit(detector.pattern)
+    parts = F.arrays_zip(
+        F.split(text, pattern).alias("gap"),
+        F.regexp_extract_all(text, pattern, 0).alias("match"),
+        F.regexp_extract_all(text, pattern, detector.group).alias("secret"),
+    )
+    return F.when(text.rlike(detector.pattern), parts)
+
+
+def _looks_random(secret: Column) -> Column:
+    def information(bits: Column, character: Column) -> Column:
+        share = 1 - F.length(F.replace(secret, character)) / F.length(secret)
+        return bits - share * F.log2(share)
+
+    entropy = F.aggregate(F.array_distinct(F.split(secret, "")), F.lit(0.0), information)
+    return (entropy >= _MIN_BITS_PER_CHARACTER) & ~secret.rlike(_PLACEHOLDER)
+
+
+def _looks_generated(secret: Column) -> Column:
+    runs = F.regexp_count(secret, F.lit("[a-z]+|[A-Z]+|[0-9]+"))
+    return secret.rlike("[a-z]") & secret.rlike("[A-Z]") & (runs >= _MIN_RUNS_PER_CHARACTER * F.length(secret))
+
+
+def _candidates(docs: DataFrame, options: ScanOptions) -> DataFrame:
+    """One row per distinct input row and match: its place, the hash of its secret and how that looks."""
+
+    def of_detector(attribute: str) -> Column:
+        return F.lit([getattr(detector, attribute) for detector in options.detectors])[F.col("detector")]
+
+    found = F.array(*(_matches(options.text, detector) for detector in options.detectors))
+    origin = (options.row_key.alias("row"), options.owner.alias("owner"), options.repository.alias("repository"))
+    secret = F.col("part.secret")
+    parts = (
+        docs.select(*origin, found.alias("found"))
+        .select("row", "owner", "repository", F.posexplode("found").alias("detector", "parts"))
+        .select("row", "owner", "repository", "detector", F.posexplode("parts").alias("number", "part"))
+        .where(secret.isNotNull())
+        .withColumns(
+            {
+                "advance": F.length("part.gap") + F.length("part.match"),
+                "length": F.length(secret),
+                "secret_hash": F.sha2(secret, 256),
+                "random": _looks_random(secret),
+                "generated": _looks_generated(secret),
+            }
+        )
+        .drop("part")
+        .distinct()
+    )
+    end = F.sum("advance").over(Window.partitionBy("row", "detector").orderBy("number"))
+    return (
+        parts.withColumns({"end": end, "kind": of_detector("kind"), "conclusive": of_detector("conclusive")})
+        .where((F.col("length") >= of_detector("min_length")) & F.expr("conclusive OR (random AND generated)"))
+        .withColumn("start", F.expr("end - length"))
+        .drop("number", "advance", "length", "generated")
+    )
+
+
+def _findings(docs: DataFrame, options: ScanOptions) -> DataFrame:
+    """The candidates that count, each with the ownership of its secret over the whole corpus and the verdict."""
+    candidates = materialize(_candidates(docs, options), "candidates")
+    ownership = (
+        candidates.groupBy("secret_hash", "owner")
+        .agg(F.expr("count(DISTINCT repository) AS repositories"))
+        .groupBy("secret_hash")
+        .agg(F.expr("count(owner) AS n_owners"), F.expr("sum(repositories) AS n_repositories"))
+    )
+    verdict = f"""CASE
+        WHEN n_owners >= {options.example_owners} AND n_repositories >= {options.example_repositories} THEN '{EXAMPLE}'
+        WHEN NOT random THEN '{WEAK}' WHEN n_owners > 1 THEN '{SHARED}' ELSE '{LIVE}' END"""
+    owned = spread_join(candidates, materialize(ownership, "ownership"), ["secret_hash"])
+    return owned.withColumn("verdict", F.expr(verdict)).where(f"conclusive OR verdict != '{EXAMPLE}'")
+
+
+def _with_spans(docs: DataFrame, spans: DataFrame, name: str, options: ScanOptions) -> DataFrame:
+    """Add the sorted array ``name`` of each row's ``spans``, which have the row's key and fields of bounded width."""
+    key, listed, spans = unused_name(docs, "row_key"), unused_name(docs, "row_spans"), materialize(spans, "spans")
+    gathered = F.sort_array(F.collect_list(F.struct(*spans.drop("row").columns)))
+    by_row = spans.groupBy(F.col("row").alias(key)).agg(gathered.alias(listed))
+    joined = docs.join(F.broadcast(by_row) if may_broadcast(spans) else by_row, options.row_key == F.col(key), "left")
+    return joined.withColumn(name, F.coalesce(listed, F.array())).drop(key, listed)
+
+
+def scan_secrets(docs: DataFrame, options: ScanOptions = ScanOptions()) -> DataFrame:
+    """``docs`` with ``secrets``, an array of findings in order of their start and then of the detectors.
+
+    A finding has ``start``, ``detector``, ``end`` (code points from 0, end exclusive), ``kind``, ``secret_hash``,
+    ``n_owners``, ``n_repositories`` and ``verdict``. Findings of different detectors may overlap.
+
+    Texts of any length are scanned whole; null and empty ones have no findings. A null owner or repository is not
+    counted, so it never makes a secret an example. Neither do repeated rows, which each get the same findings.
+    Ids may be null or repeated. A column named ``secrets`` is replaced, all others are kept, and an empty table
+    stays empty.
+    """
+    fields = ("start", "detector", "end", "kind", "secret_hash", "n_owners", "n_repositories", "verdict")
+    return _with_spans(docs, _findings(docs, options).select("row", *fields), "secrets", options)
+
+
+def redact_secrets(docs: DataFrame, options: ScanOptions = ScanOptions(), mask: str = "<SECRET>") -> DataFrame:
+    """``docs`` with every finding of ``scan_secrets`` but the examples replaced by ``mask``.
+
+    Findings that overlap share one mask. All rows stay, null texts stay null, and no other column changes.
+    """
+    in_order = Window.partitionBy("row").orderBy("start", "detector")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (
+        _findings(docs, options)
+        .where(f"verdict != '{EXAMPLE}'")
+        .withColumn("opens", F.coalesce(F.col("start") >= covered, F.lit(True)))
+        .withColumn("stretch", F.count_if("opens").over(in_order))
+        .groupBy("row", "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+    name = unused_name(docs, "masked")
+    spans, text = F.col(name), options.text
+
+    def text_before(span: Column, index: Column) -> Column:
+        resume = F.coalesce(F.get(spans, index - 1)["end"], F.lit(0))
+        return F.substring(text, resume + 1, span["start"] - resume)
+
+    pieces = F.array_append(F.transform(spans, text_before), F.substr(text, F.element_at(spans, -1)["end"] + 1))
+    redacted = F.when(F.size(spans) > 0, F.array_join(pieces, mask)).otherwise(text)
+    return _with_spans(docs, merged.drop("stretch"), name, options).withColumn(options.text_column, redacted).drop(name)

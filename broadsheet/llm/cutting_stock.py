@@ -31,47 +31,69 @@ def width_classes(lengths: np.ndarray, counts: np.ndarray, most: int) -> tuple[n
 
 
 def best_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each width, the most valuable pattern that includes it, by an unbounded knapsack over the capacity."""
-    value, last_piece = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for piece in np.flatnonzero(prices > _TOLERANCE):
+    """For each width, the most valuable pattern of it and widths that pay less per id, by an unbounded knapsack.
+
+    The most valuable of all patterns is among them, and they differ enough for many to enter the program at once.
+    """
+    value, last_piece = np.zeros(capacity + 1), np.full(capacity + 1, -1, np.int32)
+    choices = np.empty((len(widths), capacity + 1), np.int32)
+    for piece in np.argsort(prices / widths, kind="stable"):
         copies = 1
         while (size := copies * widths[piece]) <= capacity:
             with_piece = value[:-size] + copies * prices[piece]
-            better = np.flatnonzero(with_piece > value[size:] + _TOLERANCE**2)
-            value[better + size], last_piece[better + size] = with_piece[better], piece
+            last_piece[size:][with_piece > value[size:]] = piece
+            np.maximum(value[size:], with_piece, out=value[size:])
             copies *= 2
+        choices[piece] = last_piece
     patterns, room = np.eye(len(widths), dtype=np.int64), capacity - widths
-    while len(open_rows := np.flatnonzero(last_piece[room] >= 0)):
-        pieces = last_piece[room[open_rows]]
-        patterns[open_rows, pieces] += 1
-        room[open_rows] -= widths[pieces]
+    while (pieces := choices[np.arange(len(widths)), room]).max() >= 0:
+        rows = np.flatnonzero(pieces >= 0)
+        patterns[rows, pieces[rows]] += 1
+        room[rows] -= widths[pieces[rows]]
     return patterns
 
 
+class _Simplex:
+    """The revised simplex method on the patterns found so far. Its basis always supplies exactly the demand."""
+
+    def __init__(self, widths: np.ndarray, demand: np.ndarray, capacity: int):
+        self.basis = np.diag(capacity // widths)
+        self._inverse, self._demand = np.diag(1 / np.diag(self.basis)), demand
+
+    @property
+    def times(self) -> np.ndarray:
+        return np.maximum(self._inverse @ self._demand, 0)
+
+    @property
+    def prices(self) -> np.ndarray:
+        return self._inverse.sum(axis=0)
+
+    def improve(self, patterns: np.ndarray) -> None:
+        """Bring in ``patterns`` by the steepest edge while any saves sequences."""
+        tableau = np.hstack([self._inverse @ patterns.T, self._inverse])
+        directions, self._inverse = np.hsplit(tableau, [len(patterns)])
+        for _ in range(_PIVOTS_PER_PRICING):
+            savings = (directions.sum(axis=0) - 1) / np.sqrt(1 + np.einsum("ij,ij->j", directions, directions))
+            if savings.max() <= _TOLERANCE:
+                return
+            direction = directions[:, savings.argmax()].copy()
+            limiting = np.flatnonzero(direction > _TOLERANCE)
+            leaving = limiting[np.argmin(self.times[limiting] / direction[limiting])]
+            pivot_row = tableau[leaving] / direction[leaving]
+            tableau -= np.outer(direction, pivot_row)
+            tableau[leaving], self.basis[leaving] = pivot_row, patterns[savings.argmax()]
+
+
 def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns, one per row, and the fractional times to use each, by the revised simplex method."""
-    basis = np.diag(capacity // widths)
-    inverse = np.diag(1 / np.diag(basis))
-    times, lower_bound = inverse @ demand, widths @ demand / capacity
+    """Patterns, one per row, and the fractional times to use each."""
+    program, lower_bound = _Simplex(widths, demand, capacity), widths @ demand / capacity
     for _ in range(_MAX_PRICINGS):
-        prices = inverse.sum(axis=0)
-        columns = best_patterns(widths, prices, capacity).astype(float)
-        lower_bound = max(lower_bound, times.sum() / (columns @ prices).max(initial=1))
-        if times.sum() <= lower_bound * (1 + _OPTIMALITY_GAP):
+        sequences, patterns = program.times.sum(), best_patterns(widths, program.prices, capacity)
+        lower_bound = max(lower_bound, sequences / (patterns @ program.prices).max())
+        if sequences <= lower_bound * (1 + _OPTIMALITY_GAP):
             break
-        for _ in range(_PIVOTS_PER_PRICING):
-            values = columns @ inverse.sum(axis=0)
-            if values.max() <= 1 + _TOLERANCE:
-                break
-            entering = columns[values.argmax()]
-            direction = inverse @ entering
-            limiting = np.flatnonzero(direction > _TOLERANCE)
-            leaving = limiting[np.argmin(times[limiting] / direction[limiting])]
-            pivot_row = inverse[leaving] / direction[leaving]
-            inverse -= np.outer(direction, pivot_row)
-            inverse[leaving], basis[leaving] = pivot_row, entering
-            times = np.maximum(inverse @ demand, 0)
-    return basis, times
+        program.improve(patterns)
+    return program.basis, program.times
 
 
 def _fullest_pattern(widths: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
@@ -98,6 +120,8 @@ def solve(widths: np.ndarray, demand: np.ndarray, capacity: int) -> Counter[Patt
     The relaxation is rounded down, and then up where the pieces allow it. Fewer sequences' worth than there are
     widths remain, however large the demand, and they are packed one pattern at a time.
     """
+    if not demand.any():
+        return Counter()
     patterns, times = solve_relaxation(widths, demand, capacity)
     plan, left = Counter(), demand.copy()
 

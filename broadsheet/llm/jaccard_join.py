@@ -70,23 +70,25 @@ def jaccard_join(
     profiles = materialize(_profiles(texts, order), "profiles")
     sets = materialize(
         profiles.where("digest IS NOT NULL")
-        .groupBy("digest", "needed", "rare_boilerplate")
-        .agg(F.expr("min(doc_id) AS doc_id"), F.expr("count(DISTINCT doc_id) AS copies")),
+        .groupBy("digest", "n_shingles", "needed", "rare_boilerplate")
+        .agg(F.expr("min(doc_id) AS doc_id"), F.expr("count(DISTINCT doc_id) AS copies"), F.expr("count(*) AS rows")),
         "sets",
     )
-    total_shingles = profiles.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
+    total_shingles, has_repeats = sets.selectExpr("coalesce(sum(n_shingles * rows), 0)", "any(rows > copies)").first()
     neighbours = order.neighbourhoods(identified, sets, total_shingles).join(sets, "doc_id")
     members = _members(identified, neighbours, options.width)
+    members = members.dropDuplicates(["digest"]) if has_repeats else members
     linked = materialize(join_regions(members, space, options.task_shingles), "linked")
 
+    roots = components(linked.select("doc_id", "root"), linked.count()).toDF("doc_id", "component")
     groups = (
         sets.join(linked.groupBy("doc_id").agg(F.expr("sum(links) AS links")), "doc_id", "left")
-        .join(components(linked.select("doc_id", "root")).toDF("doc_id", "component"), "doc_id", "left")
+        .join(roots, "doc_id", "left")
         .selectExpr("digest", "coalesce(component, doc_id) AS component", "coalesce(links, 0) + copies - 1 AS links")
         .where("links > 0")
     )
     documents = profiles.select("doc_id", "n_shingles", "digest")
-    return spread_join(documents, materialize(groups, "groups"), ["digest"], "left").selectExpr(
+    return spread_join(documents, groups, ["digest"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
     )
 
@@ -143,8 +145,6 @@ def _members(texts: DataFrame, neighbours: DataFrame, width: int) -> DataFrame:
     wanted = materialize(neighbours.select("doc_id", "neighbourhood", "copies", "digest"), "neighbours")
     schema = "doc_id bigint, neighbourhood bigint, copies bigint, digest binary, own binary, shingles array<bigint>"
     chosen = texts.join(broadcast_if_few(wanted), "doc_id")
-    # An id may be on several rows, with this set or another.
-    sets = map_blocks(chosen, shingled, schema).where("own = digest").dropDuplicates(["digest"])
-    return sets.selectExpr(
-        "string(neighbourhood) AS region", "0L AS windows", "doc_id", "copies", "size(shingles) AS size", "shingles"
-    )
+    # An id may have other texts besides the one that is wanted.
+    sets = map_blocks(chosen, shingled, schema).where("own = digest")
+    return sets.selectExpr("*", "string(neighbourhood) AS region", "0L AS windows", "size(shingles) AS size")

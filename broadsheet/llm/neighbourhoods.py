@@ -40,10 +40,9 @@ _POSTINGS_PER_BUCKET = 1 << 20
 _EDGES_PER_TASK = 1 << 20
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """``connected_components`` of a stored table of edges, in as many tasks as their number calls for."""
-    tasks = max(1, math.ceil(edges.count() / _EDGES_PER_TASK))
-    return connected_components(edges.toDF("src", "dst").coalesce(tasks))
+def components(edges: DataFrame, most_edges: int) -> DataFrame:
+    """``connected_components`` of no more than ``most_edges``, in as many tasks as that number calls for."""
+    return connected_components(edges.toDF("src", "dst").coalesce(max(1, math.ceil(most_edges / _EDGES_PER_TASK))))
 
 
 @dataclass(frozen=True)
@@ -116,7 +115,7 @@ class RarityOrder:
         rare = materialize(counted.select("doc_id", "holders").union(boilerplate), "rare-shingles")
         hubs = rare.groupBy("holders").agg(F.expr("min(doc_id) AS hub"), F.expr("count(*) AS members"))
         spokes = spread_join(rare, hubs.where("members > 1").drop("members"), ["holders"]).where("doc_id != hub")
-        return components(materialize(spokes.select("doc_id", "hub"), "spokes")).toDF("doc_id", "neighbourhood")
+        return components(spokes.select("doc_id", "hub").distinct(), rare.count()).toDF("doc_id", "neighbourhood")
 
     def _post(self, blocks: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
         """Address every shingle but boilerplate, with its document, to the bucket that counts it."""

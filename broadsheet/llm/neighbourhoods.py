@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.frames import hash_sample
-from broadsheet.llm.ragged import Ragged, locate, run_starts
+from broadsheet.llm.ragged import Ragged, locate
 from broadsheet.llm.shingles import mix, shingle_sets, word_hashes
 from broadsheet.llm.workers import map_blocks
 from broadsheet.operators.graphs import connected_components
@@ -92,7 +92,7 @@ class RarityOrder:
         held = Ragged(held.values[np.lexsort((held.values, held.row_of_values()))], held.offsets)
         overlap = -(-sets.sizes * self.threshold.numerator // self.threshold.denominator)
         # Shingles are counted by a shortened hash, so those of a set that agree in it may count as one.
-        merged = sets.sums(~run_starts(_short_hash(sets.values)))
+        merged = sets.sizes - Ragged(_short_hash(sets.values), sets.offsets).distinct().sizes
         return {
             "needed": pa.array(overlap - held.sizes - merged),
             "rare_boilerplate": held.heads(np.maximum(held.sizes - overlap + 1, 0)).distinct().to_arrow(),

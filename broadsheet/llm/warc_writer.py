@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -131,7 +132,7 @@ def write_archives(pages: DataFrame, folder: str, options: ArchiveOptions) -> in
 
     ship_library(spark)
     files.make_folder(spark, folder)
-    target, level = files.qualified(spark, folder), options.compression_level
+    target, level = quote(files.qualified(spark, folder), safe=":/@"), options.compression_level
     written = records.mapInArrow(lambda batches: _write_task(batches, target, level), "records bigint")
     total = written.selectExpr("coalesce(sum(records), 0)").first()[0]
     files.write_text(spark, f"{folder}/_SUCCESS", "")

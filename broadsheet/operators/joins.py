@@ -36,6 +36,12 @@ class JoinGrid:
         """The columns to join the results of ``place`` on."""
         return [*self.keys, CELL] if self.left_hot or self.right_hot else self.keys
 
+    @property
+    def cells(self) -> HotKeys:
+        """How many cells each hot key has."""
+        left, right = self.left_hot.pieces, self.right_hot.pieces
+        return HotKeys({key: left.get(key, 1) * right.get(key, 1) for key in {*left, *right}})
+
     def place(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Both sides with their rows assigned to cells."""
         if self.left_hot or self.right_hot:

@@ -24,12 +24,12 @@ from broadsheet.sources.scratch import materialize
 def sequential_id(df: DataFrame, order_by: Sequence[str], name: str = "row_id", weight: str = "1") -> DataFrame:
     """Number the rows in ascending order of the SQL terms ``order_by``, nulls first.
 
-    Ties are broken by the other columns. A row with a ``weight`` takes that many numbers and shows
-    the last of them. A derived ``df`` is stored first, since it is scanned several times.
+    Ties are broken repeatably by the other columns, of which only a hash is sampled. A row with a ``weight`` takes
+    that many numbers and shows the last of them. A derived ``df`` is stored first, since it is scanned several times.
     """
     rows = df if is_file_scan(df) else materialize(df, "unnumbered")
     others = [quoted(column) for column, kind in rows.dtypes if column not in order_by and "map<" not in kind]
-    return OrderedGroups(rows, [], [*order_by, *others]).annotate(rows, **{name: RunningSum(weight)})
+    return OrderedGroups(rows, [], order_by, tie_breakers=others).annotate(rows, **{name: RunningSum(weight)})
 
 
 def dense_id(
@@ -43,12 +43,15 @@ def dense_id(
     return window_slices(sliced, [], list(map(quoted, key)), {name: RunningSum(weight)})
 
 
-def numbered_join(grid: JoinGrid, left: DataFrame, right: DataFrame, name: str = "row_id") -> DataFrame:
+def numbered_join(
+    grid: JoinGrid, left: DataFrame, right: DataFrame, name: str = "row_id", keep_cell: bool = False
+) -> DataFrame:
     """The inner join of ``left`` and ``right`` with its rows numbered in an arbitrary but repeatable order.
 
     The joined rows, which may be far more and wider than either input, are never sorted, counted or
     shuffled. A cell of the grid with ``l`` left and ``r`` right rows is given ``l * r`` consecutive
     numbers in advance, and each pair works out its own from the ranks of its two rows in the cell.
+    The rows come out partitioned by the grid's ``cell_keys``, which ``keep_cell`` leaves among their columns.
     """
     left, right = grid.place(left, right)
     cell = grid.cell_keys
@@ -64,7 +67,7 @@ def numbered_join(grid: JoinGrid, left: DataFrame, right: DataFrame, name: str =
     # Slices that coincide with the join's partitions give each task, and so each file, one run of numbers.
     ranges = dense_id(sizes, cell, "_last_id", "_lefts * _rights", slices=shuffle_partitions(sizes.sparkSession))
     pairs = ranked(left, "_left_rank").join(ranges, cell).join(ranked(right, "_right_rank").hint("merge"), cell)
-    columns = [column for column in dict.fromkeys([*left.columns, *right.columns]) if column != CELL]
+    columns = [column for column in dict.fromkeys([*left.columns, *right.columns]) if keep_cell or column != CELL]
     number = "_last_id - (_lefts - _left_rank + 1) * _rights + _right_rank"
     return pairs.selectExpr(*map(quoted, columns), f"{number} AS {quoted(name)}")
 

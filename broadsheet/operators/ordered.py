@@ -156,12 +156,16 @@ class OrderedGroups:
     """Groups by the columns ``keys``, each in ascending order of the SQL terms ``order_by``, nulls first.
 
     Without keys the whole table is one group. ``profile`` is sampled to place the cuts: either the
-    table itself or, if that is costly to compute, a cheaper one with the same large groups.
+    table itself or, if that is costly to compute, a cheaper one with the same large groups. Rows that tie
+    are put in a repeatable order by the terms ``tie_breakers``, which may be wide: only their hash is sampled.
     """
 
-    def __init__(self, profile: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
+    def __init__(
+        self, profile: DataFrame, keys: Sequence[str], order_by: Sequence[str], tie_breakers: Sequence[str] = ()
+    ):
+        order_by = [*order_by, f"xxhash64({', '.join(tie_breakers)})"] if tie_breakers else order_by
         self._keys = list(keys)
-        self._order_by = list(order_by)
+        self._order_by = [*order_by, *tie_breakers]
         self._group = f"xxhash64({name_list(keys)})" if keys else "0L"
         # A row's place is its group and order. The mark comes last, so that even a run of equal rows can be cut.
         self._place = [self._group, *order_by, MARK]

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.functions.fragments import quoted
 
-# Session setting: inputs of at most this many bytes are not searched for hot keys.
-SMALL_INPUT_SETTING = "spark.broadsheet.smallInputBytes"
-_SMALL_INPUT_BYTES = 1 << 20
+# Session setting: inputs of at most this many rows are not searched for hot keys.
+SMALL_INPUT_SETTING = "spark.broadsheet.smallInputRows"
+_SMALL_INPUT_ROWS = 1 << 16
+_MOST_FOOTERS = 16
 
 _MEASURED_BROADCAST_FACTOR = 10
 _BYTES_PER_FIELD = 16
@@ -20,9 +23,27 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _rows_in_file(spark: SparkSession, uri: str) -> int:
+    jvm = spark._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(spark._jsc.hadoopConfiguration(), path)
+    with closing(reader):
+        return reader.getRecordCount()
+
+
 def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` is so small that no key of it could slow a task down."""
-    return estimated_bytes(df) <= int(df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
+    """Whether ``df`` has so few rows that no key of it could slow a task down.
+
+    Size alone cannot tell, since the most skewed rows compress best. So the footers of small files are read too.
+    """
+    spark = df.sparkSession
+    limit = int(spark.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_ROWS)))
+    if estimated_bytes(df) > limit * _BYTES_PER_FIELD:
+        return False
+    uris = df.inputFiles()
+    if len(uris) > _MOST_FOOTERS or not all(uri.endswith(".parquet") for uri in uris):
+        return False
+    return sum(_rows_in_file(spark, uri) for uri in uris) <= limit
 
 
 def fits_broadcast(df: DataFrame) -> bool:

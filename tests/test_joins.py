@@ -11,8 +11,9 @@ from broadsheet.errors import SchemaError
 from broadsheet.operators.joins import CELL, JoinGrid, enrich, fanout_join, spread_join
 from broadsheet.operators.limits import limit_per_key
 from broadsheet.operators.lookups import lookup_first, lookup_scalar
-from broadsheet.operators.sizing import fits_broadcast
+from broadsheet.operators.sizing import estimated_bytes, fits_broadcast, is_small
 from broadsheet.operators.skew import MARK, HotKeys, find_hot_keys, with_mark
+from broadsheet.plans.teams import team_links
 from broadsheet.session import session_settings
 from broadsheet.sources.scratch import materialize
 from tests.support import bag, frame, physical_plan
@@ -126,3 +127,23 @@ def test_a_limit_holds_among_ties_and_is_applied_before_the_shuffle(spark):
 def test_a_large_limit_is_exact_on_a_hot_key(at_scale):
     top = limit_per_key(at_scale.range(200_000).selectExpr("1 AS k", "id"), ["k"], ["id"], 1500)
     assert bag(top) == bag((1, number, number + 1) for number in range(1500))
+
+
+def test_millions_of_equal_rows_are_hot_although_their_file_is_tiny(spark):
+    copies = materialize(spark.range(3_000_000).selectExpr("7L AS k"), "copies")
+    assert estimated_bytes(copies) < 100_000 and find_hot_keys(copies, ["k"])
+    assert is_small(materialize(copies.limit(1000), "few"))
+
+
+def test_adaptive_execution_splits_the_links_of_a_dominant_staff_member(at_scale):
+    user = "IF(id % 3 = 0, 7, id % 5000) AS user_id"
+    links = at_scale.range(60_000, numPartitions=8).selectExpr("id AS client_id", user, "'2' AS user_relatype")
+    staff = at_scale.range(5000).selectExpr("id AS user_id", "'a' AS login_id", "'b' AS user_name", "'1' AS rec_status")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with session_settings(at_scale, scaled_down):
+        joined = team_links(links, staff)
+        assert len(joined.collect()) == 60_000 and "skew=true" in physical_plan(joined)

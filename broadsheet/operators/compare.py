@@ -7,30 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.fragments import name_list, quoted
+from broadsheet.functions.fragments import quoted
 from broadsheet.sources.schemas import require_columns
 
 
-def _fingerprint(columns: Sequence[str]) -> list[str]:
-    """SQL for two 64-bit hashes of a row. Spark's hash skips nulls, so their places are hashed as well."""
-    nulls = ", ".join(f"{quoted(name)} IS NULL" for name in columns)
-    return [f"xxhash64({seed}, {nulls}, {name_list(columns)}) AS _hash{seed}" for seed in (0, 1)]
-
-
 def reconcile(fresh: DataFrame, stored: DataFrame, report_by: Sequence[str]) -> DataFrame:
     """Pair equal rows one to one, and report the groups of ``report_by`` in which some are left over.
 
     Rows are compared on all columns of ``fresh``, with null equal to null. ``missing_rows`` are unpaired in
     ``fresh`` and ``extra_rows`` in ``stored``.
 
-    A wide row travels as a 128-bit fingerprint; among a trillion rows of one group, the chance that any two
-    different ones share it is about 1e-15. Copies are counted before the shuffle, which goes by fingerprint,
-    so no group is a burden to a single task.
+    The comparison is exact. Copies are counted before the shuffle, which goes by the whole row, so no group
+    is a burden to a single task.
     """
     require_columns("the stored table", stored.schema, fresh.schema)
-    columns = [*map(quoted, report_by), *_fingerprint(fresh.columns)]
+    columns = list(map(quoted, fresh.columns))
     both = fresh.selectExpr(*columns, "true AS _is_fresh").union(stored.selectExpr(*columns, "false"))
-    copies = both.groupBy(*report_by, "_hash0", "_hash1").agg(
+    copies = both.groupBy(*columns).agg(
         F.expr("count_if(_is_fresh) AS _fresh"), F.expr("count_if(NOT _is_fresh) AS _stored")
     )
     return (

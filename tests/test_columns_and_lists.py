@@ -108,3 +108,10 @@ def test_reconciling_pairs_rows_one_to_one(spark):
     assert bag(reconcile(fresh, stored, ["k"])) == bag(expected)
     with pytest.raises(SchemaError, match="b is missing"):
         reconcile(fresh, stored.drop("b"), ["k"])
+
+
+def test_texts_with_equal_hashes_do_not_reconcile(spark):
+    # Made up so that their xxhash64 values agree whatever the seed.
+    texts = [f"!!!~~~~!{'x' * 24}!!!!~!~~{'x' * 24}", f"""5#j^"SK"{'x' * 24}!!!!81>g{'x' * 24}"""]
+    fresh, stored = (frame(spark, [(1, text)], "k int, text string") for text in texts)
+    assert bag(reconcile(fresh, stored, ["k"])) == bag([(1, 1, 1, 1, 1)])

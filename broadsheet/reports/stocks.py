@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.operators.cooccurrence import top_partners
@@ -15,8 +15,10 @@ from broadsheet.sources.scratch import materialize
 _HOLDER_SKETCH_BITS = 14
 # A KLL sketch of this size misses a rank by about 0.2%.
 _VALUE_SKETCH_SIZE = 2000
-# The largest value whose cents fit the sketch's 64 bits.
-_SKETCHED_VALUE_LIMIT = "92233720368547758.07"
+# A sketch holds 64-bit integers. The cents of either sign of a decimal(19,2) fit once they are moved by this much.
+_CENTS_SHIFT = 5 * 10**18
+# A sketch can only be asked for constant ranks, so it is read at this many even steps.
+_RANK_STEPS = 400
 
 
 @dataclass(frozen=True)
@@ -64,29 +66,36 @@ def held_together(baskets: Baskets, top: int) -> DataFrame:
 def holder_estimates(holding: DataFrame) -> DataFrame:
     """Per held code: exact ``lots``, estimated distinct ``holders``, and estimated median and 95th percentile value.
 
-    Values are sketched as whole cents, so each estimate is exactly the value of some lot. Should one fall
-    among values too large for the sketch, the code's most extreme value stands in for it.
+    Values are sketched as whole cents, so each estimate is exactly the value of some lot. Negative values and the
+    others have a sketch each, and their exact counts tell in which a quantile lies.
     """
-    limit = _SKETCHED_VALUE_LIMIT
-    within_limit = f"IF(abs(market_value) > {limit}, IF(market_value > 0, {limit}, -{limit}), market_value)"
+
+    def sketch(condition: str, shift: int, name: str) -> Column:
+        cents = f"IF({condition}, bigint(market_value * 100 + {shift}), NULL)"
+        return F.expr(f"kll_sketch_agg_bigint({cents}, {_VALUE_SKETCH_SIZE}) AS {name}")
+
+    def value(name: str, shift: int, rank: str) -> str:
+        ranks = f"array({', '.join(f'{step / _RANK_STEPS}D' for step in range(_RANK_STEPS + 1))})"
+        cents = f"kll_sketch_get_quantile_bigint({name}, {ranks})[int(round({rank} * {_RANK_STEPS}))]"
+        return f"CAST((CAST({cents} AS DECIMAL(20)) - {shift}) * 0.01 AS DECIMAL(19, 2))"
+
+    def quantile(rank: float, name: str) -> str:
+        below = f"{rank}D * valued"
+        return f"""CASE WHEN {below} < negatives THEN {value("negative", _CENTS_SHIFT, f"{below} / negatives")}
+            WHEN valued > 0 THEN {value("other", -_CENTS_SHIFT, f"({below} - negatives) / (valued - negatives)")}
+            END AS {name}"""
+
     sketches = (
         holding.where("stock_code IS NOT NULL")
         .groupBy("stock_code")
         .agg(
             F.expr("count(*) AS lots"),
             F.expr(f"hll_sketch_estimate(hll_sketch_agg(client_id, {_HOLDER_SKETCH_BITS})) AS holders"),
-            F.expr(f"kll_sketch_agg_bigint(bigint({within_limit} * 100), {_VALUE_SKETCH_SIZE}) AS cents"),
-            F.expr("min(market_value) AS lowest"),
-            F.expr("max(market_value) AS highest"),
+            F.expr("count(market_value) AS valued"),
+            F.expr("count_if(market_value < 0) AS negatives"),
+            sketch("market_value < 0", _CENTS_SHIFT, "negative"),
+            sketch("market_value >= 0", -_CENTS_SHIFT, "other"),
         )
     )
-
-    def quantile(rank: float, name: str) -> str:
-        value = f"CAST(kll_sketch_get_quantile_bigint(cents, {rank}D) * 0.01 AS DECIMAL(19, 2))"
-        return f"""CASE WHEN lowest IS NULL THEN NULL
-                        WHEN {value} = {limit} THEN highest
-                        WHEN {value} = -{limit} THEN lowest
-                        ELSE {value} END AS {name}"""
-
     quantiles = quantile(0.5, "median_value"), quantile(0.95, "p95_value")
     return sketches.selectExpr("stock_code", "lots", "holders", *quantiles)

@@ -8,7 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What is not part of a name: a quoted remark, a "care of" line, and anything but letters.
-_NOT_NAME = r'"[^"]*"|\bc/o\b.*|\P{L}'
+_NOT_NAME = r'"[^"]*"|\bc/o\b.*|[^\p{L}\p{M}]'
+# What does not part words: an accent, and a space between Chinese characters.
+_WITHIN_WORD = r"\p{M}|(?<=\p{IsHan}) +(?=\p{IsHan})"
 
 
 def phone_key(phone: Column | str) -> Column:
@@ -23,6 +25,7 @@ def email_key(email: Column | str) -> Column:
     return F.when(F.contains(email, F.lit("@")), folded)
 
 
-def name_letters(name: Column | str) -> Column:
-    """The letters of a name in lower case, without remarks, spacing and punctuation."""
-    return F.regexp_replace(F.lower(name), _NOT_NAME, "")
+def name_words(name: Column | str) -> Column:
+    """A name's words in lower case and alphabetical order, without remarks and punctuation. A Chinese name is one."""
+    spaced = F.regexp_replace(F.regexp_replace(F.lower(name), _NOT_NAME, " "), _WITHIN_WORD, "")
+    return F.array_join(F.sort_array(F.regexp_extract_all(spaced, F.lit("[^ ]+"), 0)), " ")

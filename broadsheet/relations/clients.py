@@ -1,4 +1,4 @@
-"""Clients who belong together: one household, one person, or one portfolio."""
+"""Clients who belong together: one household, or one portfolio."""
 
 from __future__ import annotations
 
@@ -8,20 +8,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.contacts import email_key, name_letters, phone_key
+from broadsheet.functions.contacts import email_key, phone_key
 from broadsheet.operators.graphs import connected_components
 from broadsheet.operators.joins import spread_join
 from broadsheet.operators.set_similarity import similar_sets
 from broadsheet.sources.scratch import materialize
 
-_SHORTEST_NAME = 2
-# The fewest letters that two names must share for one of them to have an extra letter.
-_LETTERS_FOR_EXTRA = 3
-# From this many letters a name is unlikely to resemble another by chance.
-_LONG_NAME = 10
-# The opening day that the source system records when it doesn't know one.
-_UNKNOWN_DAY = "DATE '1970-01-01'"
-
 
 def contact_keys(client_info: DataFrame) -> DataFrame:
     """Each client's usable phone number and address in comparable form, as ``kind`` and ``contact``."""
@@ -30,19 +22,16 @@ def contact_keys(client_info: DataFrame) -> DataFrame:
     return stacked.where("contact IS NOT NULL")
 
 
-def _with_first_sharer(rows: DataFrame, keys: Sequence[str], admits: str = "true") -> DataFrame:
+def _with_first_sharer(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored ``rows`` whose key several clients share, with the least of them as ``first_client``.
 
-    Linking everyone to the first connects a group as well as linking all pairs would. ``admits`` is a SQL
-    aggregate that a group must also satisfy.
+    Linking everyone to the first connects a group as well as linking all pairs would.
     """
-    groups = rows.groupBy(*keys).agg(
-        F.expr("min(client_id) AS first_client"), F.expr(f"max(client_id) > min(client_id) AND {admits} AS is_shared")
-    )
-    return spread_join(rows, groups.where("is_shared").drop("is_shared"), keys)
+    groups = rows.groupBy(*keys).agg(F.expr("min(client_id) AS first_client"), F.expr("max(client_id) AS last_client"))
+    return spread_join(rows, groups.where("first_client < last_client").drop("last_client"), keys)
 
 
-def _groups(links: DataFrame, group_id: str, size: str) -> DataFrame:
+def linked_groups(links: DataFrame, group_id: str, size: str) -> DataFrame:
     """Each linked client with the least id and the size of the group that chains of links connect."""
     edges = links.where("client_id != first_client").selectExpr("client_id AS src", "first_client AS dst")
     members = connected_components(edges).toDF("client_id", group_id)
@@ -52,7 +41,7 @@ def _groups(links: DataFrame, group_id: str, size: str) -> DataFrame:
 def households(client_info: DataFrame) -> DataFrame:
     """Every client with the ``household_id`` and ``members`` of those connected by shared phones or addresses."""
     links = _with_first_sharer(materialize(contact_keys(client_info), "contacts"), ["kind", "contact"])
-    return client_info.join(_groups(links, "household_id", "members"), "client_id", "left").selectExpr(
+    return client_info.join(linked_groups(links, "household_id", "members"), "client_id", "left").selectExpr(
         "client_id", "coalesce(household_id, client_id) AS household_id", "coalesce(members, 1) AS members"
     )
 
@@ -71,56 +60,6 @@ def combined_positions(holding: DataFrame, groups: DataFrame, group_id: str) ->
     )
 
 
-def _name_variants(named: DataFrame) -> DataFrame:
-    """One row per ``variant`` of each row's name: a hash of its letters in any order, whole or short of one."""
-    may_differ = f"kind != 'account' AND letters > {_LETTERS_FOR_EXTRA}"
-    return (
-        named.selectExpr("*", "char_length(name) AS letters")
-        .where(f"letters >= IF(kind = 'account', {_LONG_NAME}, {_SHORTEST_NAME})")
-        .selectExpr(
-            "*",
-            "transform(split(name, ''), letter -> shiftright(xxhash64(letter), 24)) AS hashes",
-            "aggregate(hashes, 0L, (total, hash) -> total + hash) AS whole",
-            f"IF({may_differ}, array_distinct(hashes), array()) || array(0L) AS omissions",
-        )
-        .selectExpr("*", "explode(omissions) AS omitted")
-        .selectExpr("client_id", "kind", "contact", "letters", "omitted = 0 AS is_whole", "whole - omitted AS variant")
-    )
-
-
-def repeated_registrations(client_info: DataFrame, client_account: DataFrame) -> DataFrame:
-    """The clients who seem to be one person with another client.
-
-    Two clients match if they share a phone number or an address and their names are alike. Relatives share
-    contacts and strangers share names, so neither is enough alone. Names are alike if they have the same letters
-    in any order, which covers swapped words and letters; or one more letter; or, if long, one different letter.
-    Opening an account at the same branch on the same day is weaker evidence, and counts only for long names
-    with the very same letters. Matches are found by grouping on hashed name variants, so no pairs are compared,
-    however many clients share a contact.
-
-    The result has ``client_id``, ``client_name``, ``person_id`` (the person's least client id), their number of
-    ``registrations``, and the kinds of ``evidence`` that link this client.
-    """
-    openings = client_account.where(f"branch_no IS NOT NULL AND to_date(open_date) != {_UNKNOWN_DAY}").selectExpr(
-        "client_id", "'account'", "concat(branch_no, ' ', to_date(open_date))"
-    )
-    contacts = materialize(contact_keys(client_info).union(openings.dropna().distinct()), "contacts")
-    shared = _with_first_sharer(contacts, ["kind", "contact"]).drop("first_client")
-    names = client_info.select("client_id", "client_name")
-    named = spread_join(shared, names, ["client_id"], profile=contacts).withColumn("name", name_letters("client_name"))
-    variants = materialize(_name_variants(named), "name_variants")
-    admits = f"any(is_whole OR letters >= {_LONG_NAME})"
-    matched = _with_first_sharer(variants, ["kind", "contact", "variant"], admits)
-    links = materialize(matched.select("client_id", "first_client", "kind").distinct(), "same_person")
-    evidence = links.groupBy("client_id").agg(F.expr("array_join(sort_array(collect_set(kind)), ',') AS evidence"))
-    return (
-        _groups(links, "person_id", "registrations")
-        .join(evidence, "client_id")
-        .join(client_info, "client_id")
-        .selectExpr("client_id", "client_name", "person_id", "registrations", "evidence")
-    )
-
-
 def look_alike_portfolios(holding: DataFrame, min_codes: int, threshold: Fraction) -> DataFrame:
     """The pairs of clients with at least ``min_codes`` stock codes whose sets of codes are nearly the same."""
     held = holding.where("client_id IS NOT NULL AND stock_code IS NOT NULL")

@@ -6,8 +6,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from broadsheet.relations.clients import combined_positions, households, look_alike_portfolios, repeated_registrations
+from broadsheet.relations.clients import combined_positions, households, look_alike_portfolios
 from broadsheet.relations.organization import proposed_advisors, serving_advisors, subtree_totals
+from broadsheet.relations.persons import repeated_registrations
 from broadsheet.sources.reader import Sources
 
 

@@ -1,19 +1,24 @@
 """Stocks for advisors to discuss with each client, learned from what is held together.
 
-Each stock that a client holds votes for the few stocks most often held with it, by the share of its
-holders who hold them too. A small weight for popularity breaks ties and fills the remaining places.
+Each stock that a client holds votes for every other, by the share of its holders who hold that one too.
+A small weight for popularity breaks ties and fills the remaining places.
+
+The votes are a table of stocks by stocks. It is broadcast in parts of bounded size and summed per client where
+the baskets lie, so that only each client's best few stocks ever become rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from broadsheet.changes.feed import POSITION
 from broadsheet.operators.columns import INSERT
-from broadsheet.operators.cooccurrence import top_partners
+from broadsheet.operators.cooccurrence import all_partners
+from broadsheet.operators.kernels import best_unheld
 from broadsheet.operators.limits import limit_per_key
-from broadsheet.operators.numbering import sequential_id
 from broadsheet.reports.stocks import Baskets
 from broadsheet.session import map_concurrently
 from broadsheet.sources.reader import Sources
@@ -22,42 +27,47 @@ from broadsheet.sources.snapshots import SnapshotTable, Version
 STOCKS = "stocks"
 VOTES = "votes"
 
-_NEIGHBOURS = 10
 # Holders added to every stock's count, so that a stock with few holders has a weak voice.
 _SHRINKAGE = 10
 _POPULARITY_WEIGHT = 0.01
 # Weights are whole multiples of this, so that their sums don't depend on the order of adding.
-_WEIGHT_UNIT = 1e-12
+_WEIGHT_UNIT = 1e-9
+# One broadcast part has at most this many votes, of four bytes each.
+_VOTES_PER_PART = 1 << 23
+
+
+def _votes(baskets: Baskets) -> DataFrame:
+    """The ``weights`` with which holding the stock ``item`` speaks for each of its ``partners``."""
+    weights = f"transform(shared, clients -> int(clients / (holders + {_SHRINKAGE}) / {_WEIGHT_UNIT}))"
+    return all_partners(baskets.clients).join(baskets.stocks, "item").selectExpr("item", "partners", f"{weights} AS weights")
 
 
-def _neighbour_votes(baskets: Baskets) -> DataFrame:
-    """The ``weight`` with which holding the stock ``cue`` speaks for ``item``."""
-    neighbours = top_partners(baskets.clients, _NEIGHBOURS).join(baskets.stocks, "item")
-    weight = f"CAST(shared / (holders + {_SHRINKAGE}) / {_WEIGHT_UNIT} AS BIGINT) AS weight"
-    return neighbours.selectExpr("item AS cue", "partner AS item", weight)
+def _vote_matrix(votes: DataFrame, voters: int, candidates: range) -> np.ndarray:
+    wanted = f"vote -> vote.partners BETWEEN {candidates[0]} AND {candidates[-1]}"
+    part = votes.selectExpr("item", f"inline(filter(arrays_zip(partners, weights), {wanted}))").toArrow()
+    item, partner, weight = (values.to_numpy() for values in part.columns)
+    matrix = np.zeros((voters + 1, len(candidates)), np.int32)
+    matrix[item, partner - candidates[0]] = weight
+    return matrix
 
 
 def suggest(clients: DataFrame, stocks: DataFrame, votes: DataFrame | None, top: int) -> DataFrame:
-    """The ``top`` stocks that each of ``clients`` doesn't hold; by popularity alone without ``votes``.
+    """The ``top`` stocks that each of ``clients`` doesn't hold; by popularity alone without ``votes``."""
+    last_item, most_holders = stocks.selectExpr("coalesce(max(item), 1)", "coalesce(max(holders), 1)").first()
+    popularity = f"int(ceil(holders / {most_holders} * {_POPULARITY_WEIGHT / _WEIGHT_UNIT}))"
+    from_everyone = stocks.selectExpr("0 AS item", "array(item) AS partners", f"array({popularity}) AS weights")
+    all_votes = from_everyone if votes is None else from_everyone.union(votes)
 
-    A client's cues are the stocks they hold and, as negative numbers, enough leading popularity ranks to be
-    sure of ``top`` stocks they don't. So the work grows with the holdings, not with clients times stocks.
-    """
-    stock_count, most_holders = stocks.selectExpr("count(*)", "coalesce(max(holders), 1)").first()
-    popularity = f"CAST(holders / {most_holders} * {_POPULARITY_WEIGHT / _WEIGHT_UNIT} AS BIGINT)"
-    by_rank = stocks.selectExpr("CAST(-rank AS INT) AS cue", "item", f"{popularity} AS weight")
-    already_held = stocks.selectExpr("item", "item", "0L")
-    rules = by_rank.union(already_held) if votes is None else by_rank.union(already_held).union(votes)
-    ranks = f"sequence(-1, -least(size(items) + {top}, {stock_count}))"
-    candidates = (
-        clients.repartition("client_id")
-        .selectExpr("client_id", f"explode(items || {ranks}) AS cue")
-        .join(rules, "cue")
-        .groupBy("client_id", "item")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("any(cue = item) AS is_held"))
-        .where("NOT is_held")
-    )
-    best = limit_per_key(candidates, ["client_id"], ["weight DESC", "item"], top).join(stocks, "item")
+    def best_among(candidates: range) -> DataFrame:
+        matrix = clients.sparkSession.sparkContext.broadcast(_vote_matrix(all_votes, last_item, candidates))
+        return clients.mapInArrow(
+            lambda baskets: best_unheld(baskets, matrix.value, candidates[0], top),
+            "client_id bigint, item bigint, weight bigint",
+        )
+
+    items, width = range(1, last_item + 1), max(1, _VOTES_PER_PART // (last_item + 1))
+    leading = reduce(DataFrame.union, (best_among(items[start : start + width]) for start in range(0, last_item, width)))
+    best = limit_per_key(leading, ["client_id"], ["weight DESC", "item"], top).join(stocks, "item")
     return best.selectExpr("client_id", "place", "stock_code", f"weight * {_WEIGHT_UNIT} AS score")
 
 
@@ -69,10 +79,9 @@ def learn_recommendations(sources: Sources, target: SnapshotTable, top: int = 5)
     """
     sources.open("holding", "stock", "holding_feed")
     baskets = Baskets.gather(sources["holding"], sources["stock"])
-    ranked = sequential_id(baskets.stocks, ["-holders", "item"], "rank")
     opened = sources["holding_feed"].where(f"operate_type = '{INSERT}'").selectExpr(*POSITION).distinct()
     with target.draft() as draft:
-        draft.write_all({STOCKS: ranked, VOTES: _neighbour_votes(baskets)})
+        draft.write_all({STOCKS: baskets.stocks, VOTES: _votes(baskets)})
         stocks = draft.read(STOCKS)
         draft.write(suggest(baskets.clients, stocks, draft.read(VOTES), top))
         baseline = suggest(baskets.clients.join(opened, "client_id", "semi"), stocks, None, top)

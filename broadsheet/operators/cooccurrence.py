@@ -9,6 +9,20 @@ from pyspark.sql import DataFrame
 from broadsheet.operators import kernels
 
 
+def _counts_by_item(baskets: DataFrame) -> DataFrame:
+    counts = baskets.select("items").mapInArrow(
+        kernels.partner_counts, "item int, partners array<int>, shared array<int>"
+    )
+    return counts.repartition("item").sortWithinPartitions("item")
+
+
+def all_partners(baskets: DataFrame) -> DataFrame:
+    """For each ``item``, all its ``partners``, itself included, and in how many baskets each is ``shared``."""
+    return _counts_by_item(baskets).mapInArrow(
+        kernels.partner_totals, "item int, partners array<int>, shared array<bigint>"
+    )
+
+
 def top_partners(baskets: DataFrame, keep: int) -> DataFrame:
     """For each ``item``, the ``keep`` other items that are in most baskets with it.
 
@@ -20,10 +34,6 @@ def top_partners(baskets: DataFrame, keep: int) -> DataFrame:
     """
     if keep < 1:
         raise ValueError("keep must be positive")
-    counts = baskets.select("items").mapInArrow(
-        kernels.partner_counts, "item int, partners array<int>, shared array<int>"
-    )
-    by_item = counts.repartition("item").sortWithinPartitions("item")
-    return by_item.mapInArrow(
+    return _counts_by_item(baskets).mapInArrow(
         partial(kernels.best_partners, keep=keep), "item int, place int, partner int, shared bigint"
     )

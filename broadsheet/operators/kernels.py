@@ -81,6 +81,37 @@ def best_partners(counts: Iterable[pa.RecordBatch], keep: int) -> Iterator[pa.Re
     return _blocks(rankings, lambda ranking: 16 * len(ranking))
 
 
+def partner_totals(counts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up rows of ``partner_counts``, sorted by item, to one row per item."""
+    rows = (
+        pa.record_batch({"item": pa.array([item], pa.int32()), "partners": [partners], "shared": [shared]})
+        for item, partners, shared in _totals_by_item(counts)
+    )
+    return _blocks(rows, lambda row: 16 * len(row["partners"].values))
+
+
+def best_unheld(
+    baskets: Iterable[pa.RecordBatch], votes: np.ndarray, first_item: int, keep: int
+) -> Iterator[pa.RecordBatch]:
+    """For each ``client_id``, the ``keep`` items that their own ``items`` give most ``weight``, ties to the lowest.
+
+    ``votes[i, j]`` is what holding item ``i`` gives item ``first_item + j``. Row 0 counts for everyone, and an item
+    without any weight is no candidate.
+    """
+    for batch in baskets:
+        rows, items, weights = [], [], []
+        for row, held in enumerate(batch["items"].to_numpy(zero_copy_only=False)):
+            totals = votes[0] + votes[held].sum(axis=0, dtype=np.int64)
+            totals[held[(held >= first_item) & (held < first_item + len(totals))] - first_item] = -1
+            leading = np.flatnonzero(totals >= max(np.partition(totals, -min(keep, len(totals)))[-keep:].min(), 1))
+            best = leading[np.argsort(-totals[leading], kind="stable")[:keep]]
+            rows += [row] * len(best)
+            items += (best + first_item).tolist()
+            weights += totals[best].tolist()
+        if rows:
+            yield pa.record_batch({"client_id": batch["client_id"].take(rows), "item": items, "weight": weights})
+
+
 def _totals_by_item(counts: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     current = partners = shared = None
     for batch in counts:

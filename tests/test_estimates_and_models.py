@@ -15,6 +15,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from broadsheet.models import recommendations
 from broadsheet.models.features import SIZE_COLUMNS, client_business
 from broadsheet.models.recommendations import learn_recommendations
 from broadsheet.models.segments import learn_segments, tag_clients
@@ -22,14 +23,14 @@ from broadsheet.models.validity import labelled_features, learn_validity, score_
 from broadsheet.period import OPENING_DAY
 from broadsheet.plain_sql import plain_sql
 from broadsheet.quality.queries import approx_hot_keys, approx_range_bounds
-from broadsheet.relations.clients import repeated_registrations
+from broadsheet.relations.persons import repeated_registrations
 from broadsheet.relations.queries import similar_portfolios
 from broadsheet.reports.queries import approx_stock_holders
 from broadsheet.reports.stocks import holder_estimates
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.schemas import SCHEMAS
 from broadsheet.sources.snapshots import SnapshotTable
-from tests.datasets import write_edge_cases
+from tests.datasets import write_edge_cases, write_tables
 from tests.support import assert_same_as_sql, bag, data_dir, duckdb_over, frame
 
 
@@ -81,6 +82,16 @@ def test_estimated_values_are_exact_to_the_cent_at_any_size(spark):
     assert bag(holder_estimates(lots)) == bag((code, 1, 0, value, value) for code, value in values.items())
 
 
+def test_estimated_ranks_hold_across_the_whole_range_of_values(spark):
+    chance, most = random.Random(4), 10**19 - 1
+    spans = {"high": (93 * 10**17, most), "low": (-most, -93 * 10**17), "all": (-most, most), "owing": (-most, 10**18)}
+    values = {code: sorted(Decimal(chance.randint(*span)) / 100 for _ in range(9000)) for code, span in spans.items()}
+    lots = frame(spark, [(1, code, 1, value) for code in values for value in values[code]], SCHEMAS["holding"].toDDL())
+    for row in holder_estimates(lots).collect():
+        for rank, value in ((0.5, row.median_value), (0.95, row.p95_value)):
+            assert abs(values[row.stock_code].index(value) / 9000 - rank) <= 0.01
+
+
 def test_nearly_all_similar_portfolios_are_found(spark, folder):
     expected, found = bag(fetch(folder, plain_sql("all_similar_portfolios"))), bag(similar_portfolios(spark, folder))
     assert expected and not found - expected
@@ -100,7 +111,11 @@ def test_a_person_needs_both_a_like_name_and_something_shared(spark):
         (8, " 樾栩澈𠮷", "22", None),
         (9, "樾澈岚", "22", None),
         *((client, "Joanna Doering", "0000", "none") for client in (10, 11, 12)),
-        *((client, "Jo Doe", None, None) for client in (15, 16)),
+        *((client, "王小明", None, None) for client in (15, 16)),
+        *((client, name, "44", None) for client, name in enumerate(["王小明", "王晓明", "Robert Miller", "R. Miller"], 20)),
+        *((client, name, "55", None) for client, name in enumerate(["Mario Rossi", "Maria Rossi", "M. Rossi"], 30)),
+        *((client, name, "66", "d@x.test") for client, name in enumerate(["Daniel Smith", "Daniela Smith"], 40)),
+        *((client, name, "77", None) for client, name in enumerate(["Amy Chen", "May Chen", "Tim Chen", "Tom Chen"], 50)),
         (13, None, "33", None),
         (14, "", "33", None),
     ]
@@ -110,7 +125,7 @@ def test_a_person_needs_both_a_like_name_and_something_shared(spark):
     found = repeated_registrations(
         frame(spark, people, SCHEMAS["client_info"].toDDL()), frame(spark, accounts, SCHEMAS["client_account"].toDDL())
     )
-    assert bag(found.drop("client_name")) == bag(
+    assert bag(found.drop("client_name", "score")) == bag(
         [
             (1, 1, 4, "phone"),
             (2, 1, 4, "email,phone"),
@@ -120,26 +135,46 @@ def test_a_person_needs_both_a_like_name_and_something_shared(spark):
             (8, 7, 2, "phone"),
             (10, 10, 2, "account"),
             (11, 10, 2, "account"),
+            *((client, 15, 2, "account") for client in (15, 16)),
+            *((client, client // 2 * 2, 2, "phone") for client in range(20, 24)),
         ]
     )
+    score = dict(found.select("client_id", "score").collect())
+    assert 0.5 < score[4] < score[3] < score[2] < 1
+
+
+def latin_variants(chance, name):
+    """A second registration under ``name``, and a relative's name that is nearly the same."""
+    (given, family), at = name.split(), chance.randrange(1, 4)
+    slips = [name.upper(), f"{family}, {given}", name[:at] + name[at + 1 :], f"{name[:at]}x{name[at + 1 :]}"]
+    return chance.choice(slips), f"{chance.choice([given + 'a', given[:-1] + 'q', 'Q' + given[1:]])} {family}"
+
 
+def chinese_variants(chance, name):
+    slips = [" ".join(name), name[0] + name[2] + name[1], f"{name[0]}晓{name[2]}", name]
+    return chance.choice(slips), chance.choice([f"{name[:2]}红", f"{name[0]}大伟", f"李{name[1:]}"])
 
-def test_planted_second_registrations_are_found_and_relatives_are_not(spark, folder):
+
+@pytest.mark.parametrize(
+    ("shape", "variants"), [("[A-Za-z]{5,} [A-Za-z]{5,}", latin_variants), ("[\u4e00-\u9fff]{3}", chinese_variants)]
+)
+def test_precision_and_recall_on_planted_registrations_and_relatives(spark, folder, shape, variants):
     # Made-up second registrations and relatives of generated clients, all on the client's own phone.
     chance, sources = random.Random(3), Sources.in_folder(spark, folder)
     people = fetch(folder, "SELECT * FROM client_info WHERE regexp_matches(phonecode, '[1-9]') AND client_name NOTNULL")
-    originals = chance.sample([row for row in people if re.fullmatch(r"[A-Za-z]{5,} [A-Za-z]{5,}", row[1])], 200)
-    planted = []
+    originals, planted = chance.sample([row for row in people if re.fullmatch(shape, row[1])], 200), []
     for client, name, phone, _ in originals:
-        given, family = name.split()
-        at = chance.randrange(1, 4)
-        slips = [name.upper(), f"{family}, {given}", name[:at] + name[at + 1 :], f"{name[:at]}x{name[at + 1 :]}"]
-        planted += [(-client, chance.choice(slips), f"+{phone}"), (-2 * client, f"Quixby {family}", phone)]
+        again, relative = variants(chance, name)
+        planted += [(-2 * client, again, f"+{phone}"), (-2 * client - 1, relative, phone)]
     everyone = sources["client_info"].union(frame(spark, planted, SCHEMAS["client_info"].toDDL()))
     matches = repeated_registrations(everyone, sources["client_account"])
     person = dict(matches.select("client_id", "person_id").collect())
-    assert all(person.get(client, "alone") == person.get(-client) for client, *_ in originals)
-    assert not any(person.get(-2 * client) == person[client] for client, *_ in originals)
+    right, wrong = (
+        sum(person.get(client, "alone") == person.get(-2 * client - is_relative) for client, *_ in originals)
+        for is_relative in (0, 1)
+    )
+    recall, precision = right / len(originals), right / (right + wrong)
+    assert (recall, precision) == (1, 1)
 
 
 def auc(scores, labels):
@@ -215,3 +250,21 @@ def test_suggestions_run_out_with_the_candidates(spark, tmp_path):
     suggested = learn_recommendations(sources, SnapshotTable(spark, f"{tmp_path}/out")).read()
     expected = [(3, 1, "001"), *((client, 1, "002") for client in (2, 4, 5, 6, 7, 8, 9, 12))]
     assert bag(suggested.drop("score")) == bag(expected)
+
+
+def test_every_vote_counts_however_the_votes_are_divided_for_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recommendations, "_VOTES_PER_PART", 400)
+    chance, codes = random.Random(5), [f"{number:02d}" for number in range(30)]
+    held = {client: set(chance.sample(codes[:-1], chance.randint(1, 20))) for client in range(40)}
+    holding = [(client, code) for client, own in held.items() for code in own]
+    sources = Sources.in_folder(spark, write_tables(tmp_path / "sources", holding=holding, stock=list(zip(codes))))
+    holders = {code: {client for client in held if code in held[client]} for code in codes[:-1]}
+
+    def score(client, code):
+        votes = sum(len(holders[own] & holders[code]) / (len(holders[own]) + 10) for own in held[client])
+        return votes + 0.01 * len(holders[code]) / max(map(len, holders.values()))
+
+    suggested = sorted(learn_recommendations(sources, SnapshotTable(spark, f"{tmp_path}/out")).read().collect())
+    best = [sorted((score(client, code) for code in holders.keys() - held[client]), reverse=True)[:5] for client in held]
+    assert [row.score for row in suggested] == pytest.approx(sum(best, []), abs=1e-6)
+    assert all(row.score == pytest.approx(score(row.client_id, row.stock_code), abs=1e-6) for row in suggested)

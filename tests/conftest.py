@@ -18,6 +18,7 @@ TINY_JOBS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.maxMetadataStringLength": "500",
     "spark.sql.shuffle.partitions": "2",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

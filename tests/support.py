@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,3 +64,44 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark starts ``df`` with."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the plan of every DataFrame that is written inside the block."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, df: DataFrame) -> None:
+        plans.append(physical_plan(df))
+        start_writing(writer, df)
+
+    with patch.object(DataFrameWriter, "__init__", recording):
+        yield plans
+
+
+def with_sound_plans(job: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``job``, after checking that nothing it writes or returns has a cross join or a row-wise UDF."""
+    with written_plans() as plans:
+        result = job()
+    for plan in [*plans, physical_plan(result)]:
+        assert not any(slow in plan for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")), plan
+    return result
+
+
+def operators_above(plan: str, marker: str) -> list[str]:
+    """The lines of a printed plan that lead from its root to the only line containing ``marker``."""
+    lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
+    (found,) = (index for index, (_, line) in enumerate(lines) if marker in line)
+    above, depth = [], lines[found][0]
+    for indent, line in reversed(lines[:found]):
+        if indent < depth:
+            above, depth = [line[indent:], *above], indent
+    return above
+
+
+def assert_joined_in_place(plans: Sequence[str], folder: str) -> None:
+    """Among ``plans``, the stored rows in ``folder`` are read once, by bucket, joined once and never shuffled."""
+    (plan,) = (plan for plan in plans if folder in plan)
+    above = operators_above(plan, folder)
+    assert "Bucketed: true" in plan and sum("Join" in line for line in above) == 1, plan
+    assert not any(line.startswith(("Exchange", "Sort")) for line in above), plan

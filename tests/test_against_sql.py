@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from broadsheet.cli import ready_made_queries
 from broadsheet.plain_sql import plain_sql
+from broadsheet.sources.scratch import materialize
 from tests.datasets import write_boundary_tables, write_tables
-from tests.support import assert_same_as_sql, data_dir, physical_plan
+from tests.support import assert_same_as_sql, data_dir, with_sound_plans
 
 QUERIES = ready_made_queries()
 
@@ -57,9 +59,7 @@ SENSITIVE_TO_BOUNDARIES = (
 
 
 def check(spark, name, folder):
-    result = QUERIES[name](spark, folder)
-    plan = physical_plan(result)
-    assert not any(slow in plan for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+    result = with_sound_plans(lambda: QUERIES[name](spark, folder))
     assert_same_as_sql(result, folder, plain_sql(STATEMENT_NAMES.get(name, name)))
 
 
@@ -81,3 +81,9 @@ def test_on_empty_tables(spark, tmp_path, name):
 @pytest.mark.parametrize("name", ["position_wide", "service_team", "conform_schema", "advisor_succession"])
 def test_on_generated_tables(spark, name):
     check(spark, name, data_dir("sf0.01"))
+
+
+@pytest.mark.parametrize("spoil", [lambda df: df.select(F.udf(str)("id").alias("id")), lambda df: df.crossJoin(df.toDF("b"))])
+def test_a_slow_plan_is_noticed_even_if_only_its_stored_result_is_returned(spark, spoil):
+    with pytest.raises(AssertionError):
+        with_sound_plans(lambda: materialize(spoil(spark.range(3)), "spoilt"))

@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 
 from broadsheet.changes.feed import POSITION, last_changes, opening_positions
 from broadsheet.functions.fragments import time_literal
-from broadsheet.operators.columns import DELETE, INSERT, UPDATE, audit_stamp, update_columns
+from broadsheet.operators.columns import DELETE, INSERT, UPDATE, audit_stamp, conform_schema, fields_of, update_columns
 from broadsheet.operators.joins import JoinGrid
 from broadsheet.operators.numbering import assign_batches, sequential_id
 from broadsheet.operators.skew import find_hot_keys
 from broadsheet.plans.factors import branch_accounts, served_clients
 from broadsheet.plans.layout import DOCUMENT_ID
 from broadsheet.plans.wide import CLIENT
+from broadsheet.sources.buckets import Buckets, bucket_count
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.schemas import WIDE_TABLES
+from broadsheet.sources.scratch import scratch_scope
 from broadsheet.sources.snapshots import SnapshotTable, Version
 
 DOCUMENT_KEY = ["fund_account", "product_code"]
 
+# The part that lists the documents which a version added.
+_ADDED = "added"
+
 
 def _listed(rows: DataFrame, sources: Sources) -> DataFrame:
     return rows.join(sources["stock"], "stock_code", "semi").withColumnRenamed("stock_code", "product_code")
@@ -73,24 +78,39 @@ def first_documents(sources: Sources, run_time: datetime) -> DataFrame:
     return _new_documents(keys, "first_id + earlier_codes", run_time)
 
 
+def publish_first_documents(export: SnapshotTable, sources: Sources, run_time: datetime) -> Version:
+    """Start ``export`` with the ``first_documents``, in the buckets that later upserts join them in."""
+    buckets = Buckets(DOCUMENT_KEY, bucket_count(sources["holding"]))
+    with scratch_scope(export.spark), export.draft() as draft:
+        draft.write_in_buckets(buckets.arrange(first_documents(sources, run_time)), buckets)
+        draft.notes["last_id"] = draft.read().count()
+    return draft
+
+
 def upsert_documents(export: SnapshotTable, delta: DataFrame, run_time: datetime) -> Version:
     """Apply a delta, which has one row per document, to the stored documents.
 
     A stored document keeps its id and creation time and takes the delta's operation; a deleted one
     stays, marked as such. Inserts of unknown documents continue the numbering. Applying a delta a
     second time finds all its documents stored, and so adds nothing.
+
+    The stored documents are read once, in their buckets, and are not shuffled. Each version notes its last id.
     """
-    stored = export.read()
-    last_id = stored.selectExpr(f"coalesce(max({DOCUMENT_ID}), 0)").first()[0]
-    operations = delta.selectExpr(*DOCUMENT_KEY, "operate_type AS _operation")
+    stored = export.current()
+    buckets, documents = stored.in_buckets(DOCUMENT_KEY, unique=True)
+    last_id = stored.notes.get("last_id") or stored.read().selectExpr(f"coalesce(max({DOCUMENT_ID}), 0)").first()[0]
+    joined = buckets.join(documents, delta.selectExpr(*DOCUMENT_KEY, "operate_type AS _operation"), "full")
     revised = update_columns(
-        stored.join(operations, DOCUMENT_KEY, "left"),
+        joined.where(f"{DOCUMENT_ID} IS NOT NULL OR _operation = '{INSERT}'"),
         {
             "operate_type": "coalesce(_operation, operate_type)",
             "update_time": f"IF(_operation IS NULL, update_time, {time_literal(run_time.replace(microsecond=0))})",
         },
     )
-    unknown = operations.where(f"_operation = '{INSERT}'").join(stored, DOCUMENT_KEY, "anti")
-    numbered = sequential_id(unknown.selectExpr(*DOCUMENT_KEY), DOCUMENT_KEY, "new_no")
-    added = _new_documents(numbered, f"new_no + {last_id}", run_time)
-    return export.publish(revised.drop("_operation").unionByName(added, allowMissingColumns=True))
+    with scratch_scope(export.spark), export.draft() as draft:
+        draft.write_split(revised.drop("_operation"), f"{DOCUMENT_ID} IS NULL", _ADDED, buckets=buckets)
+        unknown = draft.read(_ADDED).selectExpr(*DOCUMENT_KEY)
+        added = _new_documents(sequential_id(unknown, DOCUMENT_KEY, "new_no"), f"new_no + {last_id}", run_time)
+        draft.write_in_buckets(buckets.arrange(conform_schema(added, fields_of(draft.schema()), fill_missing=True)), buckets)
+        draft.notes["last_id"] = last_id + unknown.count()
+    return draft

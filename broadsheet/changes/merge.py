@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from broadsheet.changes.feed import IS_VALID, POSITION, last_changes, opening_positions
-from broadsheet.sources.snapshots import QUARANTINE, ROWS, SnapshotTable, Version
+from broadsheet.sources.buckets import Buckets, bucket_count
+from broadsheet.sources.snapshots import QUARANTINE, SnapshotTable, Version
 
 _STATE = "struct(changed_at, change_id, is_open, quantity)"
 
@@ -21,26 +22,31 @@ def opening_state(holding: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(state: DataFrame, feed: DataFrame) -> DataFrame:
-    """``state`` after the valid changes of ``feed``; whichever change happened last decides.
-
-    A closed position stays as a row that is not open, so that an older change delivered in a later feed
-    cannot bring it back. Feeds may therefore be applied in any order and any number of times.
-    """
-    stored = state.selectExpr(*POSITION, f"{_STATE} AS stored")
-    arrived = last_changes(feed).selectExpr(*POSITION, f"{_STATE} AS arrived")
-    merged = stored.join(arrived, POSITION, "full").selectExpr(*POSITION, "greatest(stored, arrived) AS latest")
-    return merged.selectExpr(*POSITION, "latest.*")
+def publish_opening_state(positions: SnapshotTable, holding: DataFrame) -> Version:
+    """Start ``positions`` from the snapshot, in buckets by position. Totalling the lots already arranges them so."""
+    with positions.draft() as draft:
+        draft.write_in_buckets(opening_state(holding), Buckets(POSITION, bucket_count(holding)))
+    return draft
 
 
 def merge_feed(positions: SnapshotTable, feed: DataFrame) -> Version:
-    """Publish the stored positions with ``feed`` applied, adding its invalid changes to the part ``QUARANTINE``."""
+    """Publish the stored positions with ``feed`` applied, adding its invalid changes to the part ``QUARANTINE``.
+
+    Whichever change happened last decides. A closed position stays as a row that is not open, so that an older
+    change delivered in a later feed cannot bring it back. Feeds may therefore be applied in any order and any
+    number of times. The changes go to the buckets of the stored positions, which are not shuffled.
+    """
     stored = positions.current()
+    buckets, state = stored.in_buckets(POSITION, unique=True)
+    arrived = last_changes(feed).selectExpr(*POSITION, f"{_STATE} AS arrived")
+    joined = buckets.join(state.selectExpr(*POSITION, f"{_STATE} AS stored"), arrived, "full")
+    merged = joined.selectExpr(*POSITION, "greatest(stored, arrived) AS latest")
     invalid = feed.where(f"NOT {IS_VALID}")
     if QUARANTINE in stored.parts:
         invalid = invalid.unionByName(stored.read(QUARANTINE))
     with positions.draft() as draft:
-        draft.write_all({ROWS: apply_changes(stored.read(), feed), QUARANTINE: invalid.distinct()})
+        draft.write_in_buckets(merged.selectExpr(*POSITION, "latest.*"), buckets)
+        draft.write(invalid.distinct(), QUARANTINE)
     return draft
 
 

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.changes.backfill import backfill
-from broadsheet.changes.delta import export_delta, first_documents, upsert_documents
+from broadsheet.changes.delta import export_delta, publish_first_documents, upsert_documents
 from broadsheet.changes.history import audit_feed, position_history
-from broadsheet.changes.merge import merge_feed, open_positions, opening_state
+from broadsheet.changes.merge import merge_feed, open_positions, publish_opening_state
 from broadsheet.period import CLOSING_DAY, CLOSING_RUN, OPENING_DAY, OPENING_RUN
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.snapshots import SnapshotTable
@@ -24,7 +24,7 @@ def merge_holding_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the opening positions, merge the feed into them, and give the positions that remain."""
     holding, feed = _holding_and_feed(spark, data_dir)
     positions = SnapshotTable.scratch(spark, "positions")
-    positions.publish(opening_state(holding))
+    publish_opening_state(positions, holding)
     return open_positions(merge_feed(positions, feed).read())
 
 
@@ -38,7 +38,7 @@ def position_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the opening night's documents, then bring them to the closing night without changing any id."""
     sources = Sources.in_folder(spark, data_dir)
     documents = SnapshotTable.scratch(spark, "documents")
-    documents.publish(first_documents(sources, OPENING_RUN))
+    publish_first_documents(documents, sources, OPENING_RUN)
     delta = SnapshotTable.scratch(spark, "position_delta").publish(export_delta(sources)).read()
     return upsert_documents(documents, delta, CLOSING_RUN).read()
 

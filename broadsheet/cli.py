@@ -10,18 +10,23 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.changes.backfill import backfill
-from broadsheet.changes.merge import merge_feed, opening_state
+from broadsheet.changes.merge import merge_feed, publish_opening_state
 from broadsheet.functions.numbers import BATCH_COUNT, CHUNK_SIZE
 from broadsheet.functions.text import WIDTH_FUNCTIONS
-from broadsheet.plans.delivery import BatchDelivery, publish_documents
-from broadsheet.plans.export import ExportOptions, build_export, publish_with_quarantine, update_team_lists
-from broadsheet.plans.nightly import SUCCESS, run_nightly
+from broadsheet.plans.delivery import deliver_export, publish_documents
+from broadsheet.plans.export import ExportOptions, build_export, publish_with_quarantine
+from broadsheet.plans.gate import MAX_LOST_SHARE, publish_through_gate
+from broadsheet.plans.nightly import FAILURE, SUCCESS, run_nightly
 from broadsheet.plans.staged import build_stages
+from broadsheet.plans.updates import refresh_contacts, update_team_lists
+from broadsheet.plans.wide import wide_rows
 from broadsheet.session import build_session
+from broadsheet.sources.catalog import CatalogTable
 from broadsheet.sources.extracts import load_extracts
 from broadsheet.sources.increments import IncrementLog
 from broadsheet.sources.reader import Sources
@@ -73,15 +78,28 @@ def _update_teams(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"published": update_team_lists(_target(spark, args), _sources(spark, args), args.width_unit).path}
 
 
+def _refresh_contacts(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Overwrite the email, availability and audit columns of the stored export without rebuilding it."""
+    sources, export = _sources(spark, args), _target(spark, args)
+    return {"published": refresh_contacts(export, sources["client_info"], sources["client_status"], args.run_time).path}
+
+
+def _gate(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Replace the wide rows unless too many clients vanished; the exit code tells whether they were replaced."""
+    rows, stage = wide_rows(_sources(spark, args)), CatalogTable.scratch(spark, "staged_positions")
+    report = publish_through_gate(rows, stage, _target(spark, args), args.max_lost_share)
+    return {**asdict(report), "code": SUCCESS if report.accepted else FAILURE}
+
+
 def _build_in_stages(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Build the wide rows one stored join at a time, resuming a stopped build."""
-    return {"stages": list(map(asdict, build_stages(_sources(spark, args), SnapshotTable(spark, args.target))))}
+    """Build the wide rows one stored join at a time. The same --run-time resumes a stopped build."""
+    stages = build_stages(_sources(spark, args), SnapshotTable(spark, args.target), args.run_time)
+    return {"stages": list(map(asdict, stages))}
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Write the export in batches with a manifest, resuming a stopped delivery."""
-    delivery = BatchDelivery(spark, args.target)
-    delivery.deliver(lambda: build_export(_sources(spark, args), _options(args)))
+    """Write the export in batches with a manifest. The same --run-time resumes a stopped delivery."""
+    delivery = deliver_export(_sources(spark, args), args.target, _options(args))
     return {"batches": delivery.batches_folder, "manifest": delivery.manifest.current().folder()}
 
 
@@ -95,7 +113,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Merge the feed into the stored positions, which start from the holdings."""
     sources, positions = _sources(spark, args), _target(spark, args)
     if positions.latest() is None:
-        positions.publish(opening_state(sources["holding"]))
+        publish_opening_state(positions, sources["holding"])
     return {"published": merge_feed(positions, sources["holding_feed"]).path}
 
 
@@ -140,13 +158,13 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def _parser() -> argparse.ArgumentParser:
-    target, view, sources, widths, export = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    target, view, sources, widths, timed, export = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     target.add_argument("--target", required=True, help="the folder of the result")
     view.add_argument("--view", help="a catalog view to point at the result")
     sources.add_argument("--sources", required=True, help="a folder of <table>.parquet, or a catalog database")
     sources.add_argument("--table", action="append", default=[], metavar="NAME=LOCATION", help="a table elsewhere")
     widths.add_argument("--width-unit", choices=WIDTH_FUNCTIONS, default="chars", help="how the target counts widths")
-    export.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+    timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     export.add_argument("--chunk-size", type=int, default=CHUNK_SIZE)
     export.add_argument("--batch-count", type=int, default=BATCH_COUNT)
     export.add_argument("--fill-slots", action="store_true", help="fill the slots from client_fact")
@@ -159,12 +177,15 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("refresh", _refresh, sources, widths, export, view)
-    command("refresh-leniently", _refresh_leniently, sources, widths, export, view)
+    command("refresh", _refresh, sources, widths, timed, export, view)
+    command("refresh-leniently", _refresh_leniently, sources, widths, timed, export, view)
     command("update-teams", _update_teams, sources, widths, view)
-    command("build-in-stages", _build_in_stages, sources)
-    command("deliver", _deliver, sources, widths, export)
-    command("documents", _documents, sources, widths, export)
+    command("refresh-contacts", _refresh_contacts, sources, timed, view)
+    gate = command("gate", _gate, sources, view)
+    gate.add_argument("--max-lost-share", type=Fraction, default=MAX_LOST_SHARE, help="default: 0.1")
+    command("build-in-stages", _build_in_stages, sources, timed)
+    command("deliver", _deliver, sources, widths, timed, export)
+    command("documents", _documents, sources, widths, timed, export)
     command("merge", _merge, sources, view)
     command("superseded", _superseded)
     dates = command("backfill", _backfill, sources, view)

@@ -11,3 +11,7 @@ class SchemaError(ValueError):
 
 class NotPublishedError(LookupError):
     """A table was read before any version of it was complete."""
+
+
+class AnotherRunError(RuntimeError):
+    """A folder holds the stopped or finished work of a run with another time, other options or other sources."""

@@ -6,7 +6,7 @@ survive. A lookup table names its columns as the target does; those that the tar
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,11 +17,32 @@ from broadsheet.operators.joins import spread_join
 from broadsheet.operators.limits import limit_per_key
 
 
-def _overwrite(df: DataFrame, keys: Sequence[str], unique: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """Join ``unique``, which has one row per key, and set columns from SQL; existing ones keep their place."""
-    outputs = {name.lower(): quoted(name) for name in df.columns}
-    outputs.update({name.lower(): f"{value} AS {quoted(name)}" for name, value in values.items()})
-    return spread_join(df.drop(*values), unique, keys, "left").selectExpr(*outputs.values())
+def _in_place(df: DataFrame, updated: DataFrame) -> DataFrame:
+    """``updated`` with the columns of ``df`` where they were, and new ones after them."""
+    names = {name.lower(): name for name in [*df.columns, *updated.columns]}
+    return updated.selectExpr(*map(quoted, names.values()))
+
+
+def _overwrite(df: DataFrame, keys: Sequence[str], unique: DataFrame) -> DataFrame:
+    """Replace or add the non-key columns of ``unique``, which has one row per key."""
+    return spread_join(df.drop(*unique.drop(*keys).columns), unique, keys, "left")
+
+
+def scalar_values(keys: Sequence[str], *lookups: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The lookups side by side in one row per key, and a check for the rows that these have been joined to.
+
+    The check makes computing a value fail if its key has several rows in its lookup, even equal ones.
+    """
+    counted, values = {}, {}
+    for index, lookup in enumerate(lookups):
+        matches, columns = f"_matches{index}", [name for name in lookup.columns if name not in keys]
+        picked = (F.expr(f"first({quoted(name)}) AS {quoted(name)}") for name in columns)
+        counted[matches] = lookup.groupBy(*keys).agg(F.expr(f"count(*) AS {matches}"), *picked)
+        complaint = text_literal(f"several rows supply {', '.join(columns)} for key ")
+        failure = f"raise_error(concat({complaint}, CAST(struct({name_list(keys)}) AS STRING)))"
+        values.update({name: F.expr(f"IF({matches} > 1, {failure}, {quoted(name)})") for name in columns})
+    side_by_side = reduce(lambda one, other: one.join(other, list(keys), "full"), counted.values())
+    return side_by_side, lambda joined: joined.withColumns(values).drop(*counted)
 
 
 def lookup_scalar(df: DataFrame, keys: Sequence[str], *lookups: DataFrame) -> DataFrame:
@@ -31,15 +52,8 @@ def lookup_scalar(df: DataFrame, keys: Sequence[str], *lookups: DataFrame) -> Da
     that ``df`` doesn't use are harmless. The lookups are independent of each other, but are put side by
     side first, so that ``df`` is joined only once.
     """
-    counted, values = [], {}
-    for index, lookup in enumerate(lookups):
-        columns = [name for name in lookup.columns if name not in keys]
-        picked = (F.expr(f"first({quoted(name)}) AS {quoted(name)}") for name in columns)
-        counted.append(lookup.groupBy(*keys).agg(F.expr(f"count(*) AS _matches{index}"), *picked))
-        complaint = text_literal(f"several rows supply {', '.join(columns)} for key ")
-        failure = f"raise_error(concat({complaint}, CAST(struct({name_list(keys)}) AS STRING)))"
-        values.update({name: f"IF(_matches{index} > 1, {failure}, {quoted(name)})" for name in columns})
-    return _overwrite(df, keys, reduce(lambda one, other: one.join(other, list(keys), "full"), counted), values)
+    values, checked = scalar_values(keys, *lookups)
+    return _in_place(df, checked(_overwrite(df, keys, values)))
 
 
 def lookup_first(
@@ -47,4 +61,4 @@ def lookup_first(
 ) -> DataFrame:
     """Set ``columns``, all from the one matching lookup row that comes first by the SQL terms ``order_by``."""
     first = limit_per_key(lookup, keys, order_by, place="_place").selectExpr(*map(quoted, [*keys, *columns]))
-    return _overwrite(df, keys, first, {name: quoted(name) for name in columns})
+    return _in_place(df, _overwrite(df, keys, first))

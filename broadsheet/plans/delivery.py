@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.plans.export import ExportOptions, build_export
 from broadsheet.plans.layout import DOCUMENT_ID
+from broadsheet.plans.runs import Run, note_run, require_same_run
 from broadsheet.session import session_settings
 from broadsheet.sources import files
+from broadsheet.sources.reader import Sources
 from broadsheet.sources.scratch import scratch_scope
 from broadsheet.sources.snapshots import SnapshotTable, Version
 
@@ -37,15 +41,18 @@ class BatchDelivery:
         self.manifest = SnapshotTable(spark, f"{folder}/manifest")
         self._staged = SnapshotTable(spark, f"{folder}/staged")
 
-    def deliver(self, build: Callable[[], DataFrame], only: Collection[int] | None = None) -> bool:
+    def deliver(self, run: Run, build: Callable[[], DataFrame], only: Collection[int] | None = None) -> bool:
         """Deliver the outstanding batches, or ``only`` some of them, and tell whether all are there now.
 
-        ``build`` gives the export. It is not called if an earlier attempt has staged the rows.
+        ``build`` gives the export. It is not called if an earlier attempt of the same ``run`` has staged the rows.
+        A folder that another run has used is refused.
         """
         staged = self._staged.latest()
         if staged is None:
-            with scratch_scope(self.spark), session_settings(self.spark, _FILE_PER_BATCH):
-                staged = self._staged.publish(build(), partition_by=["batch_id"])
+            with scratch_scope(self.spark), session_settings(self.spark, _FILE_PER_BATCH), self._staged.draft() as staged:
+                note_run(staged, run)
+                staged.write(build(), partition_by=["batch_id"])
+        require_same_run(staged, run)
         outstanding = files.find(self.spark, staged.folder(), "batch_id=*")
         due = [batch for batch in outstanding if only is None or int(batch.split("=")[1]) in only]
         files.make_folder(self.spark, self.batches_folder)
@@ -73,6 +80,15 @@ class BatchDelivery:
         return rows.where(F.col(DOCUMENT_ID).between(entry.first_id, entry.last_id)).selectExpr(*schema.names)
 
 
+def deliver_export(
+    sources: Sources, folder: str, options: ExportOptions, only: Collection[int] | None = None
+) -> BatchDelivery:
+    """Deliver a fresh export into ``folder``, or go on with one that has the same options and sources."""
+    delivery = BatchDelivery(sources.spark, folder)
+    delivery.deliver({**asdict(options), **sources.locations()}, lambda: build_export(sources, options), only)
+    return delivery
+
+
 def _describe_chunks(delivered: DataFrame) -> DataFrame:
     """Count each chunk from the files. Distinct ids are counted in bitmaps, so no id is shuffled by itself."""
     bitmaps = delivered.groupBy("batch_sub_id", "batch_id", F.expr(f"{DOCUMENT_ID} DIV 64")).agg(

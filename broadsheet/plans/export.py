@@ -1,4 +1,4 @@
-"""The 60-column client position export: building it, publishing it and updating its team lists."""
+"""The 60-column client position export: building it, and publishing it in buckets by client."""
 
 from __future__ import annotations
 
@@ -8,22 +8,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.fragments import quoted
 from broadsheet.functions.numbers import BATCH_COUNT, CHUNK_SIZE
 from broadsheet.functions.text import WidthUnit
-from broadsheet.operators.columns import audit_stamp, conform_schema
-from broadsheet.operators.joins import spread_join
+from broadsheet.operators.columns import Field, audit_stamp, conform_schema
+from broadsheet.operators.joins import CELL, spread_join
 from broadsheet.operators.numbering import assign_batches, numbered_join
 from broadsheet.plans.layout import DOCUMENT_ID, EXPORT_FIELDS, TEAM_LISTS, WIDE_COLUMNS
 from broadsheet.plans.slots import extension_slots, quota_slots
 from broadsheet.plans.teams import checked_team_lists, require_fitting_lists, team_links, team_lists
 from broadsheet.plans.wide import CLIENT, WideHalves
+from broadsheet.sources.buckets import Buckets, bucket_count
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.schemas import EXPORT_TABLES
 from broadsheet.sources.scratch import materialize, scratch_scope
-from broadsheet.sources.snapshots import QUARANTINE, ROWS, SnapshotTable, Version
-
-TEAMS = "teams"
+from broadsheet.sources.snapshots import QUARANTINE, Draft, SnapshotTable, Version
 
 
 @dataclass(frozen=True)
@@ -67,12 +65,19 @@ def _gather(sources: Sources, options: ExportOptions) -> WideHalves:
 
 def _multiply(halves: WideHalves, options: ExportOptions) -> DataFrame:
     """Join, number and stamp the rows. The checks sit on these final rows, so only exported clients can fail."""
-    rows = numbered_join(halves.grid, halves.accounts, halves.lots, DOCUMENT_ID)
+    rows = numbered_join(halves.grid, halves.accounts, halves.lots, DOCUMENT_ID, keep_cell=True)
     rows = audit_stamp(assign_batches(rows, DOCUMENT_ID, options.chunk_size, options.batch_count), options.run_time)
     failure = "raise_error(concat('client ', client_id, ' has several rows in ', repeated_in))"
     rows = rows.withColumn("is_available", F.expr(f"IF(repeated_in IS NULL, is_available, {failure})"))
     rows = require_fitting_lists(rows.drop("batch_id") if options.stale_batch_id else rows)
-    return conform_schema(rows, EXPORT_FIELDS, options.width_unit, fill_missing=True)
+    hidden = [Field(CELL, "int")] if halves.grid.cells else []
+    return conform_schema(rows, [*EXPORT_FIELDS, *hidden], options.width_unit, fill_missing=True)
+
+
+def _store(draft: Draft, sources: Sources, halves: WideHalves, options: ExportOptions) -> None:
+    """The join leaves the rows partitioned by client and cell. Stored just so, they are in buckets for free."""
+    buckets = Buckets(CLIENT, bucket_count(sources["holding"]), halves.grid.cells)
+    draft.write_in_buckets(_multiply(halves, options), buckets)
 
 
 def build_export(sources: Sources, options: ExportOptions) -> DataFrame:
@@ -81,13 +86,14 @@ def build_export(sources: Sources, options: ExportOptions) -> DataFrame:
     Computing it fails if an exported client has a team list that is too wide, or several rows in
     ``client_info`` or ``client_status``.
     """
-    return _multiply(_gather(sources, options), options)
+    return _multiply(_gather(sources, options), options).drop(CELL)
 
 
-def publish_export(sources: Sources, target: SnapshotTable, options: ExportOptions) -> Version:
+def publish_export(sources: Sources, target: SnapshotTable, options: ExportOptions) -> Draft:
     """Replace ``target`` by a fresh export, leaving no staging table. A failed run leaves the earlier export."""
-    with scratch_scope(sources.spark):
-        return target.publish(build_export(sources, options))
+    with scratch_scope(sources.spark), target.draft() as draft:
+        _store(draft, sources, _gather(sources, options), options)
+    return draft
 
 
 def _set_aside(sources: Sources, halves: WideHalves) -> DataFrame:
@@ -110,25 +116,6 @@ def publish_with_quarantine(sources: Sources, target: SnapshotTable, options: Ex
     with scratch_scope(sources.spark), target.draft() as draft:
         halves = _gather(sources, options)
         fitting = replace(halves, accounts=halves.accounts.where("bad_column IS NULL"))
-        draft.write_all({ROWS: _multiply(fitting, options), QUARANTINE: _set_aside(sources, halves)})
-    return draft
-
-
-def update_team_lists(export: SnapshotTable, sources: Sources, unit: WidthUnit = "chars") -> Version:
-    """Overwrite the three team lists on every row of a stored export, keeping all other columns and parts.
-
-    The lists are built once per client and stored as the part ``TEAMS``. Their stored size decides
-    whether they are sent to the export's rows or the rows are shuffled to them. A client without a
-    team gets nulls; a list that is too wide for a stored row fails the update and changes nothing.
-    """
-    stored = export.current()
-    rows = stored.read()
-    sources.open("service_rel", "staff")
-    teams = checked_team_lists(team_links(sources["service_rel"], sources["staff"]), unit)
-    carried_over = {part: stored.read(part) for part in stored.parts if part not in (ROWS, TEAMS)}
-    with export.draft() as draft:
-        draft.write_all({TEAMS: teams, **carried_over})
-        updated = spread_join(rows.drop(*TEAM_LISTS), draft.read(TEAMS), CLIENT, "left")
-        columns = dict.fromkeys([*rows.columns, *TEAM_LISTS])
-        draft.write(require_fitting_lists(updated).selectExpr(*map(quoted, columns)))
+        _store(draft, sources, fitting, options)
+        draft.write(_set_aside(sources, halves), QUARANTINE)
     return draft

@@ -36,10 +36,11 @@ def run_nightly(sources: Sources, target: SnapshotTable, options: ExportOptions)
     """Rebuild and replace the export, reporting a failure instead of raising it.
 
     The earlier export stays whole until the new one is complete, so a failed or repeated night does
-    no harm.
+    no harm. A failure code always means that readers still get the earlier export.
     """
     try:
-        code, note = SUCCESS, f"published version {publish_export(sources, target, options).number}"
+        published = publish_export(sources, target, options)
+        code, note = SUCCESS, ", but ".join(filter(None, [f"published version {published.number}", published.warning]))
     except Exception as error:
         _log.exception("the export of %s failed", options.run_time)
         code, note = FAILURE, " ".join(f"{type(error).__name__}: {error}".split())

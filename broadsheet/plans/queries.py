@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.period import CLOSING_RUN
 from broadsheet.plans import slots
-from broadsheet.plans.delivery import BatchDelivery, publish_documents, read_documents
+from broadsheet.plans.delivery import deliver_export, publish_documents, read_documents
 from broadsheet.plans.export import ExportOptions, build_export, publish_export, publish_with_quarantine
 from broadsheet.plans.layout import DOCUMENT_ID, TEAM_LISTS
 from broadsheet.plans.nested import nested_clients
@@ -77,14 +77,14 @@ def split_team_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_list_entries(service_team(spark, data_dir))
 
 
-def staged_build_restart(spark: SparkSession, data_dir: str, first_stages: int = 5) -> DataFrame:
+def staged_build_restart(
+    spark: SparkSession, data_dir: str, run_time: datetime = CLOSING_RUN, first_stages: int = 5
+) -> DataFrame:
     """Build the wide rows in two sittings that share only a folder, and report each stage and its ``attempt``."""
-    folder = scratch_folder(spark, "stages")
-    reports = [
-        {**asdict(report), "attempt": attempt}
-        for attempt, stages in enumerate((first_stages, None), 1)
-        for report in islice(build_stages(Sources.in_folder(spark, data_dir), SnapshotTable(spark, folder)), stages)
-    ]
+    folder, reports = scratch_folder(spark, "stages"), []
+    for attempt, stages in enumerate((first_stages, None), 1):
+        building = build_stages(Sources.in_folder(spark, data_dir), SnapshotTable(spark, folder), run_time)
+        reports += [{**asdict(report), "attempt": attempt} for report in islice(building, stages)]
     schema = "stage_no int, joined_table string, row_count bigint, client_count bigint, attempt int"
     return spark.createDataFrame(pa.Table.from_pylist(reports), schema)
 
@@ -95,8 +95,7 @@ def export_batches(
     """Deliver the export in two sittings that share only a folder, and give the manifest of its chunks."""
     folder = scratch_folder(spark, "delivery")
     for only in (first_batches, None):
-        delivery = BatchDelivery(spark, folder)
-        delivery.deliver(lambda: build_export(Sources.in_folder(spark, data_dir), ExportOptions(run_time)), only)
+        delivery = deliver_export(Sources.in_folder(spark, data_dir), folder, ExportOptions(run_time), only)
     return delivery.manifest.read().drop("files")
 
 

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from broadsheet.operators.joins import enrich, fanout_join, pick_columns
+from broadsheet.plans.runs import note_run, require_same_run
 from broadsheet.plans.wide import CLIENT, CONTRIBUTIONS, REPEATING_TABLES
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.snapshots import SnapshotTable
@@ -33,14 +35,16 @@ def _join_next(rows: DataFrame, sources: Sources, table: str) -> DataFrame:
     return enrich(rows, sources[table], on, columns)
 
 
-def build_stages(sources: Sources, stages: SnapshotTable) -> Iterator[StageReport]:
+def build_stages(sources: Sources, stages: SnapshotTable, run_time: datetime) -> Iterator[StageReport]:
     """Store the stages that ``stages`` still lacks, reporting each; stop iterating to stop the build.
 
     Stage ``n`` is version ``n`` of the table, so storage alone tells where to resume and a half-written
     stage is never taken for finished. A stage is dropped once its successor is complete. At the end
-    ``stages.read()`` gives the wide rows.
+    ``stages.read()`` gives the wide rows. Only a run with the same ``run_time`` and sources may go on there.
     """
-    finished = stages.versions()
+    run, finished = {"run_time": run_time, **sources.locations()}, stages.versions()
+    if finished:
+        require_same_run(finished[-1], run)
     done = finished[-1].number if finished else 0
     remaining = list(CONTRIBUTIONS)[done:]
     sources.open(*remaining)
@@ -49,6 +53,7 @@ def build_stages(sources: Sources, stages: SnapshotTable) -> Iterator[StageRepor
     previous = finished[-1] if finished else None
     for stage_no, table in enumerate(remaining, start=done + 1):
         with stages.draft(stage_no) as stage:
+            note_run(stage, run)
             stage.write(_join_next(previous.read() if previous else sources["counter_client"], sources, table))
         if previous:
             stages.drop(previous)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import WIDTH_FUNCTIONS, WidthUnit
-from broadsheet.operators.limits import limit_per_key
 from broadsheet.operators.lists import delimited_lists, split_list
 from broadsheet.plans.layout import TEAM_LIST_WIDTH, TEAM_LISTS
 from broadsheet.plans.wide import CLIENT
@@ -18,10 +17,14 @@ IS_ACTIVE = "rec_status = '1'"
 TEAM_ORDER = ["user_id"]
 
 
+def team_members(staff: DataFrame) -> DataFrame:
+    """The id, login and name of everyone who can be on a team."""
+    return staff.where(IS_ACTIVE).selectExpr(*TEAM_LISTS.values())
+
+
 def team_links(service_rel: DataFrame, staff: DataFrame) -> DataFrame:
     """The links to active team members, repeats included, with the member's login and name."""
-    members = staff.where(IS_ACTIVE).selectExpr(*TEAM_LISTS.values())
-    return service_rel.where(IS_TEAM_LINK).selectExpr("client_id", "user_id").join(members, "user_id")
+    return service_rel.where(IS_TEAM_LINK).selectExpr("client_id", "user_id").join(team_members(staff), "user_id")
 
 
 def team_lists(links: DataFrame) -> DataFrame:
@@ -30,26 +33,28 @@ def team_lists(links: DataFrame) -> DataFrame:
     A repeated link repeats its entries, but is gathered only once. Each list skips its own missing values,
     so their lengths may differ.
     """
-    counted = links.groupBy(*links.columns).agg(F.expr("count(*) AS repeats"))
+    return counted_team_lists(links.groupBy(*links.columns).agg(F.expr("count(*) AS repeats")))
+
+
+def counted_team_lists(counted: DataFrame) -> DataFrame:
+    """The ``team_lists`` of distinct links that come with their number of ``repeats``."""
     return delimited_lists(counted, CLIENT, TEAM_LISTS, TEAM_ORDER, "repeats")
 
 
 def checked_team_lists(links: DataFrame, unit: WidthUnit = "chars") -> DataFrame:
     """The ``team_lists`` that fit the export. A client whose lists don't has ``bad_column`` instead of them.
 
-    Each link adds a digit and a delimiter to ``user_id_str`` at least. So a few hundred links prove that it
-    is too wide, and the millions of a pooled client need never be gathered to find that out. No list is ever
-    cut short by this: a client with that many links gets none.
+    The widths are summed over all links first, so the millions of a pooled client are never gathered.
     """
-    enough_to_overflow = TEAM_LIST_WIDTH // 2 + 1
-    deciding = limit_per_key(links.where("client_id IS NOT NULL"), CLIENT, TEAM_ORDER, enough_to_overflow)
-    width = WIDTH_FUNCTIONS[unit]
-    first_bad = " ".join(f"WHEN {width}({name}) > {TEAM_LIST_WIDTH} THEN '{name}'" for name in TEAM_LISTS)
-    return delimited_lists(deciding, CLIENT, TEAM_LISTS, TEAM_ORDER).selectExpr(
-        "client_id",
-        f"CASE {first_bad} END AS bad_column",
-        *(f"IF(bad_column IS NULL, {name}, NULL) AS {name}" for name in TEAM_LISTS),
-    )
+
+    def width(column: str) -> str:
+        return f"1 + sum({WIDTH_FUNCTIONS[unit]}(nullif(CAST({column} AS STRING), '')) + 1)"
+
+    links = links.where("client_id IS NOT NULL")
+    first_bad = " ".join(f"WHEN {width(column)} > {TEAM_LIST_WIDTH} THEN '{name}'" for name, column in TEAM_LISTS.items())
+    oversized = links.groupBy(CLIENT).agg(F.expr(f"CASE {first_bad} END AS bad_column")).where("bad_column IS NOT NULL")
+    fitting = delimited_lists(links.join(oversized, CLIENT, "anti"), CLIENT, TEAM_LISTS, TEAM_ORDER)
+    return oversized.unionByName(fitting, allowMissingColumns=True)
 
 
 def require_fitting_lists(rows: DataFrame) -> DataFrame:

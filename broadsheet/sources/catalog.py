@@ -15,12 +15,16 @@ from broadsheet.sources.scratch import scratch_folder
 
 
 class CatalogTable:
-    """The Parquet table called ``name``, or ``database.name``, with its files in ``folder``."""
+    """The Parquet table called ``name``, or ``database.name``, with its files in ``folder``.
 
-    def __init__(self, spark: SparkSession, name: str, folder: str):
+    Without a folder it is a managed table: the catalog places its files, and removes them when it is dropped.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, folder: str | None = None):
         self.spark = spark
         self.name = name
         self.folder = folder
+        self._created = False
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> CatalogTable:
@@ -34,8 +38,15 @@ class CatalogTable:
 
     def create(self, writer: DataFrameWriter) -> None:
         """Let a prepared writer make the table. Fails if the name or the folder is in use."""
-        path = files.qualified(self.spark, self.folder)
-        writer.saveAsTable(self.name, format="parquet", mode="errorifexists", path=path)
+        place = {"path": files.qualified(self.spark, self.folder)} if self.folder else {}
+        was_free = self.folder and not files.exists(self.spark, self.folder)
+        try:
+            writer.saveAsTable(self.name, format="parquet", mode="errorifexists", **place)
+        except Exception:
+            if was_free:
+                files.discard(self.spark, self.folder)
+            raise
+        self._created = True
 
     def create_as(self, df: DataFrame) -> DataFrame:
         """Store ``df`` as a new table, never over an existing one, and return the stored rows."""
@@ -57,6 +68,17 @@ class CatalogTable:
         conform_schema(df, fields, fill_missing=True).write.insertInto(self.name)
 
     def drop(self) -> None:
-        """Drop the table if it exists. Its files go too only if they are this process's own scratch."""
+        """Drop the table if it exists. That frees a managed or scratch table's place; a named folder keeps its files.
+
+        Dropping a managed table deletes data, so it is refused unless this object created the table.
+        """
+        if not self._created and self._is_managed():
+            raise PermissionError(f"{self.name} is a managed table that this run did not create")
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": self.name})
-        files.discard(self.spark, self.folder)
+        self._created = False
+        if self.folder:
+            files.discard(self.spark, self.folder)
+
+    def _is_managed(self) -> bool:
+        catalog = self.spark.catalog
+        return catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "MANAGED"

@@ -41,8 +41,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
     system, located = _locate(spark, f"{literal}/{pattern}")
     depth = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in system.globStatus(located) or ())
-    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+    if not (statuses := system.globStatus(located)):
+        return []
+    # The paths cross from the JVM as one text, since every call there costs far more than listing a file.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    found = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+    return sorted("/".join(path.split("/")[-depth:]) for path in found.split("\0"))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -96,10 +100,9 @@ def new_folder(parent: str, label: str) -> str:
 
 
 def discard(spark: SparkSession, folder: str) -> bool:
-    """Delete ``folder`` if this process made it, and tell whether it did."""
+    """Delete ``folder`` if this process made it, and tell whether it did. The place may then be used again."""
     if folder not in _own_folders:
         return False
     system, located = _locate(spark, folder)
     system.delete(located, True)
-    _own_folders.discard(folder)
     return True

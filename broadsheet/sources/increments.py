@@ -2,18 +2,23 @@
 
 Structured Streaming repeats the increment that it was working on when it stopped. Each increment is a
 version of its own, marked complete last, so a repeat is either skipped or replaces nothing visible.
+
+Increments are numbered from 0 without gaps, and each lies in a folder named by its number. A stream finds
+those that it needs by number, so its work on one increment does not grow with how many came before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.errors import NotPublishedError
 from broadsheet.operators.limits import limit_per_key
 from broadsheet.session import session_settings
-from broadsheet.sources.snapshots import ROWS, Draft, SnapshotTable, Version
+from broadsheet.sources import files
+from broadsheet.sources.snapshots import ROWS, Draft, SnapshotTable, Version, complete_versions
 
 _INCREMENT = "_increment"
 
@@ -32,53 +37,98 @@ class IncrementLog:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self.increments = SnapshotTable(spark, f"{location}/increments")
+        self._increments = f"{location}/increments"
+
+    def _table(self, number: int) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self._increments}/{number:010d}")
+
+    def increment(self, number: int) -> Version | None:
+        """The increment of this number, if it is complete."""
+        return self._table(number).latest()
+
+    def draft(self, number: int) -> AbstractContextManager[Draft]:
+        """The increment of this number, which is complete when the block ends."""
+        return self._table(number).draft(number)
+
+    def numbers(self) -> list[int]:
+        """The numbers of all increments that were begun, in order."""
+        return list(map(int, files.find(self.spark, self._increments, "[0-9]*")))
 
-    def read(self, part: str = ROWS) -> DataFrame:
-        """The rows of ``part`` in all complete increments."""
-        return self._read(self.increments.versions(), part)
+    def newest(self) -> Version:
+        """The last complete increment; fails if nothing has arrived."""
+        if version := next(filter(None, map(self.increment, reversed(self.numbers()))), None):
+            return version
+        raise NotPublishedError(f"nothing has arrived at {self.location}")
 
-    def _read(self, versions: Sequence[Version], part: str) -> DataFrame:
-        if not versions:
-            raise NotPublishedError(f"nothing has arrived at {self.location}")
-        return self.spark.read.schema(versions[-1].schema(part)).parquet(*(v.folder(part) for v in versions))
+    def read(self, part: str = ROWS, since: int = 0) -> DataFrame:
+        """The rows of ``part`` in all complete increments, or only in those from the number ``since`` on."""
+        newest = self.newest()
+        versions = complete_versions(self.spark, self._increments, "[0-9]*/")
+        return self._read(newest, [version for version in versions if since <= version.number <= newest.number], part)
+
+    def _read(self, newest: Version, versions: Sequence[Version], part: str) -> DataFrame:
+        return self.spark.read.schema(newest.schema(part)).parquet(*(version.folder(part) for version in versions))
 
 
 class UpsertLog(IncrementLog):
-    """A table with one row per ``keys``, in which later increments override earlier ones.
+    """Tables with one row per key, in which later increments override earlier ones. ``keys`` has each part's key.
 
     An increment stores only the rows that it changed, so its cost doesn't grow with the table. After
-    ``compact_after`` of them one stores the whole table, which bounds the work of readers.
+    ``compact_after`` of them one stores the whole table, which bounds the work of readers. Every increment
+    notes the last that did.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], compact_after: int = 16):
+    def __init__(self, spark: SparkSession, location: str, keys: Mapping[str, Sequence[str]], compact_after: int = 16):
         super().__init__(spark, location)
-        self.keys = list(keys)
+        self.keys = keys
         self.compact_after = compact_after
 
-    def read(self, part: str = ROWS) -> DataFrame:
-        """The current row of every key."""
-        return self._newest(self._read(self._needed(), part)).drop(_INCREMENT)
+    def read(self, part: str = ROWS, since: int = 0) -> DataFrame:
+        """The current row of every key, or only of those that changed from the increment ``since`` on."""
+        return self.current(self.history(self.newest(), part).where(f"{_INCREMENT} >= {since}"), part)
+
+    def history(self, newest: Version, part: str = ROWS) -> DataFrame:
+        """The rows of ``part`` from the last compaction up to ``newest``, overridden ones included."""
+        earlier = map(self.increment, range(newest.notes["compacted"], newest.number))
+        return self._read(newest, [*earlier, newest], part)
+
+    def changed(self, increment: Version, part: str = ROWS) -> DataFrame:
+        """The rows of ``part`` that one increment changed."""
+        return increment.read(part).where(f"{_INCREMENT} = {increment.number}").drop(_INCREMENT)
 
-    def upsert(self, changed: DataFrame, draft: Draft) -> None:
-        """Store ``changed``, which has one row per key, as the increment ``draft``."""
-        rows = changed.selectExpr("*", f"{draft.number}L AS {_INCREMENT}")
-        earlier = self._needed()
-        draft.notes["whole"] = len(earlier) >= self.compact_after
-        draft.write(self._newest(rows.union(self._read(earlier, ROWS))) if draft.notes["whole"] else rows)
+    def current(self, history: DataFrame, part: str = ROWS) -> DataFrame:
+        """The last row of each key in ``history``."""
+        return self._last_rows(history, part).drop(_INCREMENT)
+
+    def upsert(self, changed: DataFrame, draft: Draft, part: str = ROWS) -> None:
+        """Store ``changed``, which has one row per key, as ``part`` of the increment ``draft``."""
+        rows, previous = changed.selectExpr("*", f"{draft.number}L AS {_INCREMENT}"), self.increment(draft.number - 1)
+        draft.notes["compacted"] = previous.notes["compacted"] if previous else draft.number
+        if draft.number - draft.notes["compacted"] >= self.compact_after:
+            rows, draft.notes["compacted"] = self._last_rows(rows.union(self.history(previous, part)), part), draft.number
+        draft.write(rows, part)
 
     def superseded(self) -> list[str]:
         """The folders of the increments that a compaction has made unnecessary."""
-        needed = {version.path for version in self._needed()}
-        return [version.path for version in self.increments.versions() if version.path < min(needed)]
+        compacted = self.newest().notes["compacted"]
+        return [self._table(number).location for number in self.numbers() if number < compacted]
+
+    def _last_rows(self, rows: DataFrame, part: str) -> DataFrame:
+        return limit_per_key(rows, self.keys[part], [f"{_INCREMENT} DESC"], place="_age").drop("_age")
 
-    def _needed(self) -> list[Version]:
-        versions = self.increments.versions()
-        start = next((index for index in reversed(range(len(versions))) if versions[index].notes["whole"]), 0)
-        return versions[start:]
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return limit_per_key(rows, self.keys, [f"{_INCREMENT} DESC"], place="_age").drop("_age")
+def store_once(log: IncrementLog, store: Callable[[DataFrame, Draft], None], rows: DataFrame, number: int) -> Version:
+    """Let ``store`` write ``rows`` as the increment ``number``, unless an earlier attempt has completed that."""
+    # Retention may have removed the first increments, so a stream that starts anew looks for any.
+    if log.increment(number + 1) or (number == 0 and any(log.numbers())):
+        raise RuntimeError(f"{log.location} is ahead of its stream; was its progress folder lost?")
+    if stored := log.increment(number):
+        # The rows are stored, but the stream's own state is saved only by computing them again.
+        rows.write.format("noop").mode("append").save()
+        return stored
+    with log.draft(number) as draft:
+        store(rows, draft)
+    return draft
 
 
 def consume(
@@ -95,20 +145,12 @@ def consume(
     ``after`` is given each increment once it is complete, and again if the stream stops before it returns.
     """
 
-    def store_once(increment: DataFrame, number: int) -> None:
-        version = log.increments.latest()
-        if version and version.number > number:
-            raise RuntimeError(f"{log.location} is ahead of its stream; was its progress folder lost?")
-        if version and version.number == number:
-            # The rows are stored, but the stream's own state is saved only by computing them again.
-            increment.write.format("noop").mode("append").save()
-        else:
-            with log.increments.draft(number) as version:
-                store(increment, version)
+    def handle(increment: DataFrame, number: int) -> None:
+        version = store_once(log, store, increment, number)
         if after:
             after(version)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_once)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     unset = {key: value for key, value in _STATE_SETTINGS.items() if log.spark.conf.get(key, None) is None}
     with session_settings(log.spark, unset):

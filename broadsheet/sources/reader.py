@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +44,16 @@ class Sources:
 
     def replacing(self, **locations: str | DataFrame) -> Sources:
         """These sources with some tables taken from elsewhere."""
-        return Sources(self.spark, {**self._locations, **self._opened, **locations})
+        replaced = Sources(self.spark, {**self._locations, **locations})
+        replaced._opened = {name: table for name, table in self._opened.items() if name not in locations}
+        return replaced
+
+    def locations(self) -> dict[str, str]:
+        """Where each table is. A DataFrame is known by a digest of the names of its files."""
+        return {
+            name: place if isinstance(place, str) else sha256(str(sorted(place.inputFiles())).encode()).hexdigest()
+            for name, place in self._locations.items()
+        }
 
     def open(self, *names: str) -> Sources:
         """List and check several tables at once, so that a bad one fails before any work is done."""

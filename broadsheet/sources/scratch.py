@@ -75,4 +75,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _materialized.reset(outer)
         for folder in folders:
-            files.discard(spark, folder)
+            _clean_up(spark, folder)

@@ -15,18 +15,24 @@ from __future__ import annotations
 
 import json
 import logging
+import posixpath
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from broadsheet.errors import NotPublishedError
 from broadsheet.functions.fragments import name_list, quoted, text_literal
+from broadsheet.operators.joins import CELL
+from broadsheet.operators.skew import NO_HOT_KEYS, find_hot_keys
 from broadsheet.session import map_concurrently
 from broadsheet.sources import files
+from broadsheet.sources.buckets import Buckets, bucket_count
 from broadsheet.sources.scratch import scratch_folder
 
 ROWS = "rows"
@@ -73,6 +79,19 @@ class Version:
         rows = self.spark.read.schema(schema).parquet(self.folder(part))
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
+    def in_buckets(self, keys: Sequence[str], unique: bool = False) -> tuple[Buckets, DataFrame]:
+        """The rows arranged for an update by ``keys``. They are shuffled only if they were not stored that way."""
+        if self._record.get("buckets", {}).get("keys") != list(keys):
+            return _arranged(self.read(), keys, None if unique else self.read())
+        buckets = Buckets.from_json(self._record["buckets"])
+        return buckets, buckets.read(self.spark, self.schema(), self.folder())
+
+
+def _arranged(df: DataFrame, keys: Sequence[str], profile: DataFrame | None) -> tuple[Buckets, DataFrame]:
+    hot = NO_HOT_KEYS if profile is None else find_hot_keys(profile, keys)
+    buckets = Buckets(keys, bucket_count(df if profile is None else profile), hot)
+    return buckets, buckets.arrange(df)
+
 
 class Draft(Version):
     """A version that is being written and that readers don't see yet."""
@@ -80,33 +99,60 @@ class Draft(Version):
     def __init__(self, spark: SparkSession, number: int, path: str):
         super().__init__(spark, number, path)
         self._record = {"notes": {}, "schemas": {}}
+        self.warning: str | None = None
 
     def write(self, df: DataFrame, part: str = ROWS, partition_by: Sequence[str] = ()) -> None:
         """Store ``df`` as ``part``."""
         df.write.parquet(self.folder(part), partitionBy=list(partition_by) or None)
         self._record["schemas"][part] = df.schema.jsonValue()
 
+    def write_in_buckets(self, arranged: DataFrame, buckets: Buckets) -> None:
+        """Store rows that are ``arranged`` in ``buckets``, or add them to those that were stored so."""
+        buckets.append(arranged, self.folder())
+        self._record["schemas"][ROWS] = arranged.drop(CELL).schema.jsonValue()
+        self._record["buckets"] = buckets.to_json()
+
     def write_all(self, parts: Mapping[str, DataFrame]) -> None:
         """Store several parts at the same time."""
         map_concurrently(self.spark, lambda part: self.write(parts[part], part), parts)
 
-    def write_split(self, df: DataFrame, condition: str, part: str, rest: str = ROWS) -> None:
-        """In one pass, store the rows that meet the SQL ``condition`` as ``part`` and the others as ``rest``."""
-        parted = self.folder("split")
-        df.selectExpr("*", f"IF({condition}, '{part}', '{rest}') AS _part").write.parquet(parted, partitionBy="_part")
+    def write_split(
+        self, df: DataFrame, condition: str, part: str, rest: str = ROWS, buckets: Buckets | None = None
+    ) -> None:
+        """In one pass, store the rows that meet the SQL ``condition`` as ``part`` and the others as ``rest``.
+
+        Rows that are arranged in ``buckets`` stay in them.
+        """
+        parted, classed = self.folder("split"), df.selectExpr("*", f"IF({condition}, '{part}', '{rest}') AS _part")
+        if buckets:
+            buckets.append(classed, parted, partition_by="_part")
+            self._record["buckets"] = buckets.to_json()
+        else:
+            classed.write.parquet(parted, partitionBy="_part")
         written = files.find(self.spark, parted, "_part=*")
         for name in (part, rest):
             if f"_part={name}" in written:
                 files.move(self.spark, f"{parted}/_part={name}", self.folder(name))
             else:
                 files.make_folder(self.spark, self.folder(name))
-            self._record["schemas"][name] = df.schema.jsonValue()
+            self._record["schemas"][name] = df.drop(CELL).schema.jsonValue()
 
     def complete(self) -> None:
         """Show the version to readers."""
         files.write_text(self.spark, self.folder(_COMPLETE), json.dumps(self._record))
 
 
+def complete_versions(spark: SparkSession, location: str, subfolders: str = "") -> list[Version]:
+    """The complete versions in ``location``, or in the ``subfolders`` that a glob pattern matches, oldest first."""
+    marks = [path.rsplit("/", 1) for path in files.find(spark, location, f"{subfolders}v[0-9]*/_*")]
+    dropped = {folder for folder, mark in marks if mark == _DROPPED}
+    return [
+        Version(spark, int(posixpath.basename(folder)[1:].split("-")[0]), f"{location}/{folder}")
+        for folder, mark in marks
+        if mark == _COMPLETE and folder not in dropped
+    ]
+
+
 class SnapshotTable:
     """A table at ``location`` whose content is its latest complete version.
 
@@ -125,13 +171,7 @@ class SnapshotTable:
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        marks = [path.split("/") for path in files.find(self.spark, self.location, "v[0-9]*/_*")]
-        dropped = {name for name, mark in marks if mark == _DROPPED}
-        return [
-            Version(self.spark, int(name[1:].split("-")[0]), f"{self.location}/{name}")
-            for name, mark in marks
-            if mark == _COMPLETE and name not in dropped
-        ]
+        return complete_versions(self.spark, self.location)
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is any."""
@@ -151,9 +191,15 @@ class SnapshotTable:
 
     @contextmanager
     def draft(self, number: int | None = None) -> Iterator[Draft]:
-        """A new version, published when the block ends and discarded if the block fails."""
+        """A new version, published when the block ends and discarded if the block fails.
+
+        An error always means that readers still get the earlier version. A view that cannot be made fails the
+        draft before anything is written; should it fail only afterwards, the draft gets a ``warning`` instead.
+        """
+        latest = self.latest()
+        if self.view:
+            self._point_view(latest)
         if number is None:
-            latest = self.latest()
             number = latest.number + 1 if latest else 1
         draft = Draft(self.spark, number, files.new_folder(self.location, f"v{number:08d}"))
         try:
@@ -162,10 +208,21 @@ class SnapshotTable:
             files.discard(self.spark, draft.path)
             raise
         draft.complete()
-        if self.view:
-            folder = quoted(files.qualified(self.spark, draft.folder()))
-            rows = f"SELECT {name_list(draft.schema().names)} FROM parquet.{folder}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({text_literal(self.view)}) AS {rows}")
+        try:
+            if self.view:
+                self._point_view(draft)
+        except (PySparkException, Py4JError):
+            draft.warning = f"the view {self.view} was not moved to it"
+            _log.exception("published %s, but %s", draft.path, draft.warning)
+
+    def _point_view(self, version: Version | None) -> None:
+        """Let the view show the rows of ``version``. Without one, reading the view fails as ``read`` does."""
+        if version is None:
+            rows = f"SELECT string(raise_error({text_literal(f'nothing is published at {self.location}')})) AS error"
+        else:
+            folder = quoted(files.qualified(self.spark, version.folder()))
+            rows = f"SELECT {name_list(version.schema().names)} FROM parquet.{folder}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({text_literal(self.view)}) AS {rows}")
 
     def publish(self, df: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Replace the table's rows by ``df``, which may itself read the table."""
@@ -173,6 +230,16 @@ class SnapshotTable:
             draft.write(df, partition_by=partition_by)
         return draft
 
+    def publish_by(self, df: DataFrame, keys: Sequence[str], profile: DataFrame | None = None) -> Version:
+        """Like ``publish``, in buckets by ``keys``.
+
+        Unless the keys are unique, pass as ``profile`` a table that is cheap to read and has the same hot keys.
+        """
+        buckets, rows = _arranged(df, keys, profile)
+        with self.draft() as draft:
+            draft.write_in_buckets(rows, buckets)
+        return draft
+
     def drop(self, version: Version) -> None:
         """Take a version out of the table. Its files are deleted only if this process wrote them."""
         files.write_text(self.spark, version.folder(_DROPPED), "")

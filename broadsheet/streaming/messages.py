@@ -84,11 +84,11 @@ class NumberedMessages:
 
     def read(self) -> DataFrame:
         """All delivered messages."""
-        schema = self._log.increments.current().schema()
+        schema = self._log.newest().schema()
         return self.spark.read.schema(schema).parquet(self.batches_folder).selectExpr(*schema.names)
 
     def _number(self, increment: DataFrame, draft: Draft) -> None:
-        previous = self._log.increments.latest()
+        previous = self._log.increment(draft.number - 1)
         last_id = previous.notes["last_id"] if previous else 0
         draft.write(increment, RECEIVED)
         received = draft.read(RECEIVED)

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from broadsheet.changes.feed import IS_VALID, LAST_CHANGE, POSITION
 from broadsheet.functions.dates import first_run_after
 from broadsheet.operators.columns import DELETE, INSERT, UPDATE
-from broadsheet.operators.lists import delimited_lists
-from broadsheet.plans.layout import TEAM_LISTS
-from broadsheet.plans.teams import TEAM_ORDER, team_links
+from broadsheet.operators.joins import spread_join
+from broadsheet.plans.teams import IS_TEAM_LINK, counted_team_lists, team_members
 from broadsheet.plans.wide import CLIENT
 from broadsheet.sources.increments import UpsertLog, consume
+from broadsheet.sources.snapshots import ROWS, Draft
+
+LINKS = "links"
+_LINK = ["client_id", "user_id"]
 
 
 def _keep_current(aggregate: DataFrame, keys: Sequence[str], location: str, every: str | None) -> UpsertLog:
-    table = UpsertLog(aggregate.sparkSession, location, keys)
+    table = UpsertLog(aggregate.sparkSession, location, {ROWS: keys})
     consume(aggregate, table, table.upsert, output_mode="update", every=every)
     return table
 
@@ -59,6 +62,20 @@ def track_nightly_activity(feed: DataFrame, location: str, every: str | None = N
 
 
 def track_teams(service_rel: DataFrame, staff: DataFrame, location: str, every: str | None = None) -> UpsertLog:
-    """Keep the team lists current from a stream of service links. The state is no larger than the lists."""
-    lists = delimited_lists(team_links(service_rel, staff), CLIENT, TEAM_LISTS, TEAM_ORDER)
-    return _keep_current(lists, CLIENT, location, every)
+    """Keep the team lists current from a stream of service links.
+
+    The stream's state is one count per client and staff member, however often a link is repeated. The counts are
+    stored as the part ``LINKS``, and each increment builds the lists of just the clients that it touched.
+    """
+    table = UpsertLog(staff.sparkSession, location, {ROWS: CLIENT, LINKS: _LINK})
+
+    def store(counts: DataFrame, draft: Draft) -> None:
+        table.upsert(counts, draft, LINKS)
+        touched = table.changed(draft, LINKS).selectExpr("client_id AS touched").distinct()
+        links = table.current(table.history(draft, LINKS).join(touched, F.expr("client_id <=> touched"), "semi"), LINKS)
+        named = spread_join(links, team_members(staff), ["user_id"], profile=draft.read(LINKS))
+        table.upsert(counted_team_lists(named), draft)
+
+    counts = service_rel.where(IS_TEAM_LINK).groupBy(_LINK).agg(F.expr("count(*) AS repeats"))
+    consume(counts, table, store, output_mode="update", every=every)
+    return table

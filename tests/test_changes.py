@@ -8,14 +8,14 @@ from pathlib import Path
 import pytest
 
 from broadsheet.changes.backfill import backfill
-from broadsheet.changes.delta import export_delta, first_documents, upsert_documents
+from broadsheet.changes.delta import export_delta, first_documents, publish_first_documents, upsert_documents
 from broadsheet.changes.history import audit_feed, position_history
-from broadsheet.changes.merge import merge_feed, open_positions, opening_state
+from broadsheet.changes.merge import merge_feed, open_positions, opening_state, publish_opening_state
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.schemas import SCHEMAS
 from broadsheet.sources.snapshots import QUARANTINE, SnapshotTable
 from tests.datasets import write_edge_cases
-from tests.support import bag, frame
+from tests.support import assert_joined_in_place, bag, frame, written_plans
 
 
 def june(day, hour=12, minute=0):
@@ -105,3 +105,24 @@ def test_documents_keep_their_ids_and_a_repeated_delta_adds_none(spark, tmp_path
                 (1001, "001", 8, "1", second, second),
             ]
         )
+
+
+def test_stored_positions_and_documents_are_joined_once_where_they_lie(at_scale, skewed_dir, tmp_path):
+    sources = Sources.in_folder(at_scale, skewed_dir)
+    positions, documents, deltas = (SnapshotTable(at_scale, f"{tmp_path}/{name}") for name in "abc")
+    publish_opening_state(positions, sources["holding"])
+    publish_first_documents(documents, sources, june(1))
+    delta = deltas.publish(export_delta(sources)).read()
+    jobs = {
+        positions: lambda: merge_feed(positions, sources["holding_feed"]),
+        documents: lambda: upsert_documents(documents, delta, june(30)),
+    }
+    for table, apply in jobs.items():
+        results = []
+        for _ in range(2):
+            stored = table.current()
+            with written_plans() as plans:
+                results.append(bag(apply().read()))
+            assert_joined_in_place(plans, stored.folder())
+        assert results[0] == results[1]
+    assert documents.current().notes["last_id"] == documents.read().count()

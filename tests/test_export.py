@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import astuple, replace
 from datetime import datetime
 from decimal import Decimal
 from itertools import islice
@@ -11,27 +12,49 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from broadsheet.errors import AnotherRunError
 from broadsheet.plain_sql import plain_sql
 from broadsheet.plans import queries
-from broadsheet.plans.delivery import BatchDelivery, publish_documents, read_documents
-from broadsheet.plans.export import ExportOptions, publish_export, publish_with_quarantine, update_team_lists
-from broadsheet.plans.layout import DOCUMENT_ID, EXPORT_FIELDS, TEAM_LISTS, WIDE_COLUMNS
+from broadsheet.plans.delivery import BatchDelivery, deliver_export, publish_documents, read_documents
+from broadsheet.plans.export import ExportOptions, publish_export, publish_with_quarantine
+from broadsheet.plans.gate import publish_through_gate
+from broadsheet.plans.layout import DOCUMENT_ID, TEAM_LISTS, WIDE_COLUMNS
 from broadsheet.plans.nightly import run_nightly
 from broadsheet.plans.slots import judge_quotas, store_conformed_quotas
 from broadsheet.plans.staged import build_stages
 from broadsheet.plans.teams import checked_team_lists
+from broadsheet.plans.updates import refresh_contacts, update_team_lists
 from broadsheet.quality.losses import REASONS, lost_clients
 from broadsheet.sources import files
+from broadsheet.sources.catalog import CatalogTable
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.schemas import SCHEMAS
 from broadsheet.sources.scratch import scratch_folder
-from broadsheet.sources.snapshots import QUARANTINE, SnapshotTable
-from tests.datasets import write_edge_cases
-from tests.support import assert_same_as_sql, bag, data_dir, duckdb_over, frame
+from broadsheet.sources.snapshots import QUARANTINE, Draft, SnapshotTable
+from tests.datasets import EDGE_CASES, write_edge_cases, write_tables
+from tests.support import assert_joined_in_place, assert_same_as_sql, bag, data_dir, duckdb_over, frame, written_plans
 
 RUN_TIME = datetime(2025, 7, 1, 4, 12)
 SMALL_CHUNKS = ExportOptions(RUN_TIME, chunk_size=2, batch_count=3)
 FIRST_TEAM = ("|7|7|9|12|", "|u7|u7|u12|", "|Zed|Zed|张三|Al|")
+NEXT_NIGHT = datetime(2025, 7, 2, 4, 12)
+
+LOADERS_SCHEMA = """
+    client_id bigint, fund_account bigint, client_org_id bigint, open_date timestamp_ntz, client_name string,
+    client_telephone string, client_email string, client_org_name string, main_serv_org_id bigint,
+    main_serv_org_name string, main_serv_id bigint, main_serv_hrid string, main_serv_name string,
+    main_serv_telephone string, is_available string, product_code string, product_name string,
+    user_id_str string, login_id_str string, user_name_str string,
+    quota_1 decimal(19,2), quota_2 decimal(19,2), quota_3 decimal(19,2), quota_4 decimal(19,2), quota_5 decimal(19,2),
+    quota_6 decimal(19,2), quota_7 decimal(19,2), quota_8 decimal(19,2), quota_9 decimal(19,2), quota_10 decimal(19,2),
+    quota_name_1 string, quota_name_2 string, quota_name_3 string, quota_name_4 string, quota_name_5 string,
+    quota_name_6 string, quota_name_7 string, quota_name_8 string, quota_name_9 string, quota_name_10 string,
+    extend_value_1 string, extend_value_2 string, extend_value_3 string, extend_value_4 string, extend_value_5 string,
+    extend_key_1 string, extend_key_2 string, extend_key_3 string, extend_key_4 string, extend_key_5 string,
+    operate_type string, batch_id bigint, elasticsearch_id bigint, elasticsearch_tag string,
+    elasticsearch_tag_name string, create_time timestamp_ntz, update_time timestamp_ntz, batch_sub_id bigint,
+    extend_value_6 string, extend_key_6 string
+"""
 
 
 def edge_sources(spark, folder, **more_rows):
@@ -58,8 +81,8 @@ def assert_numbered(export, rows, chunk_size=10_000, batch_count=8):
     assert bag(export.select(DOCUMENT_ID, "batch_sub_id", "batch_id")) == bag(expected)
 
 
-def test_the_export_of_the_edge_cases(small_export):
-    assert small_export.dtypes == [(field.name, field.type) for field in EXPORT_FIELDS] and len(EXPORT_FIELDS) == 60
+def test_the_export_of_the_edge_cases(spark, small_export):
+    assert small_export.dtypes == frame(spark, [], LOADERS_SCHEMA).dtypes and len(small_export.columns) == 60
     assert bag(small_export.select("client_id", "fund_account", "product_code", *TEAM_LISTS)) == bag(
         [
             *((1, account, code, *FIRST_TEAM) for account in (101, 102) for code in ("001", "002")),
@@ -163,34 +186,114 @@ def test_a_team_update_overwrites_the_lists_and_nothing_else(spark, tmp_path, ta
     assert bag(target.read()) == bag(once)
 
 
+def test_a_failure_code_always_means_that_the_earlier_export_stands(spark, tmp_path, target, small_export, monkeypatch):
+    sources, viewed = edge_sources(spark, tmp_path), SnapshotTable(spark, target.location, view="nightly.positions")
+    target.publish(small_export)
+    assert not run_nightly(sources, viewed, ExportOptions(NEXT_NIGHT)).succeeded and target.current().number == 1
+
+    spark.sql("CREATE DATABASE nightly")
+    complete = Draft.complete
+    monkeypatch.setattr(Draft, "complete", lambda draft: (complete(draft), spark.sql("DROP DATABASE nightly CASCADE")))
+    status = run_nightly(sources, viewed, ExportOptions(NEXT_NIGHT))
+    assert status.succeeded and "view nightly.positions was not moved" in status.note and target.current().number == 2
+
+
+def test_updates_never_shuffle_the_export_and_keep_its_hot_clients_spread(at_scale, skewed_dir, target):
+    sources = Sources.in_folder(at_scale, skewed_dir)
+    built = publish_export(sources, target, ExportOptions(RUN_TIME)).read()
+    updates = (
+        lambda: update_team_lists(target, sources),
+        lambda: refresh_contacts(target, sources["client_info"], sources["client_status"], RUN_TIME),
+    )
+    for update in updates:
+        stored = target.current()
+        with written_plans() as plans:
+            update()
+        assert_joined_in_place(plans, stored.folder())
+    assert target.read().dtypes == built.dtypes and bag(target.read()) == bag(built)
+    hottest, rows = built.groupBy("client_id").count().orderBy(F.desc("count")).first()
+    per_file = target.read().where(f"client_id = {hottest}").groupBy("_metadata.file_name").count().collect()
+    assert max(row["count"] for row in per_file) < 0.6 * rows
+
+
+def test_a_contact_refresh_clears_misses_and_keeps_ids(spark, target, small_export):
+    target.publish(small_export.withColumn("operate_type", F.lit("2")))
+    info = frame(spark, [(1, "new@example.com"), (3, ""), (99, "a"), (99, "b")], "client_id bigint, email string")
+    status = frame(spark, [(2, "1"), (3, None)], "client_id bigint, valid_client string")
+    assigned = ("client_email", "is_available", "operate_type", "create_time", "update_time")
+    for _ in range(2):
+        refreshed = refresh_contacts(target, info, status, NEXT_NIGHT).read()
+        assert refreshed.dtypes == small_export.dtypes
+        assert bag(refreshed.drop(*assigned)) == bag(small_export.drop(*assigned))
+        assert bag(refreshed.select("client_id", *assigned)).keys() == {
+            (*values, "1", NEXT_NIGHT, NEXT_NIGHT) for values in ((1, "new@example.com", None), (2, None, "1"), (3, "", None))
+        }
+    with pytest.raises(Exception, match="several rows supply is_available"):
+        refresh_contacts(target, info, status.union(status), RUN_TIME)
+    assert bag(target.read()) == bag(refreshed)
+
+
+def test_the_gate_passes_a_loss_of_exactly_the_share_and_frees_its_stage_every_night(spark, target):
+    stage, clients = CatalogTable.scratch(spark, "stage"), spark.range(30, numPartitions=1).toDF("client_id")
+    nights = [
+        ("client_id < 20", (20, 0, 0, 20, True), range(20)),
+        ("client_id >= 3", (27, 20, 3, 10, False), range(20)),
+        ("IF(client_id = 9, raise_error('stopped'), true)", None, range(20)),
+        ("client_id >= 2", (28, 20, 2, 10, True), range(2, 30)),
+    ]
+    for condition, report, published in nights:
+        if report:
+            assert astuple(publish_through_gate(clients.where(condition), stage, target)) == report
+        else:
+            with pytest.raises(Exception, match="stopped"):
+                publish_through_gate(clients.where(condition), stage, target)
+        assert bag(target.read()) == bag(zip(published))
+        assert not spark.catalog.tableExists(stage.name) and not files.exists(spark, stage.folder)
+
+
 def test_a_staged_build_resumes_in_a_new_process_past_a_half_written_stage(spark, tmp_path, target, monkeypatch):
     folder = write_edge_cases(tmp_path / "sources")
-    first = list(islice(build_stages(Sources.in_folder(spark, folder), target), 5))
+    first = list(islice(build_stages(Sources.in_folder(spark, folder), target, RUN_TIME), 5))
     assert len(list(Path(target.location).iterdir())) == 1
     spark.range(1).write.parquet(f"{target.location}/v00000006-killed/rows")
 
     monkeypatch.setattr(files, "_own_folders", set())
-    already_joined = {report.joined_table: f"{tmp_path}/gone" for report in first}
-    second = list(build_stages(Sources.in_folder(spark, folder).replacing(**already_joined), target))
+    # The tables that are already joined are emptied, so building any stage again would lose every row.
+    write_tables(tmp_path / "sources", **{name: EDGE_CASES[name] for name in ("client_status", "holding", "stock")})
+    sources = Sources.in_folder(spark, folder)
+    with pytest.raises(AnotherRunError, match="run_time was 2025-07-01"):
+        next(build_stages(sources, target, NEXT_NIGHT))
+    second = list(build_stages(sources, target, RUN_TIME))
+    with pytest.raises(AnotherRunError, match="holding was"):
+        next(build_stages(sources.replacing(holding=f"{tmp_path}/newer"), target, RUN_TIME))
     assert [(report.stage_no, report.client_count) for report in first + second] == [(n, 11 - n) for n in range(1, 9)]
     assert [version.number for version in target.versions()] == [8] and len(target.superseded()) == 2
-    assert_same_as_sql(target.read(), folder, plain_sql("position_wide"))
+    assert_same_as_sql(target.read(), write_edge_cases(tmp_path / "whole"), plain_sql("position_wide"))
 
 
 def test_a_stopped_delivery_is_finished_without_building_again(spark, tmp_path, small_export):
     stopped = BatchDelivery(spark, str(tmp_path))
-    assert not stopped.deliver(lambda: small_export, only=[1])
+    assert not stopped.deliver({"night": 1}, lambda: small_export, only=[1])
     assert stopped.manifest.latest() is None and {row.batch_id for row in stopped.rows().collect()} == {1}
     finished_files = set(stopped.rows().inputFiles())
 
     resumed = BatchDelivery(spark, str(tmp_path))
-    assert resumed.deliver(lambda: pytest.fail("built again")) and resumed.deliver(lambda: pytest.fail("built again"))
+    assert all(resumed.deliver({"night": 1}, lambda: pytest.fail("built again")) for _ in range(2))
     assert bag(resumed.rows()) == bag(small_export) and finished_files < set(resumed.rows().inputFiles())
     manifest = [(1, 2, 1, 2, 2, 2), (2, 3, 3, 4, 2, 2), (3, 1, 5, 6, 2, 2), (4, 2, 7, 7, 1, 1)]
     assert bag(resumed.manifest.read().drop("files")) == bag(manifest)
     assert bag(resumed.chunk(4)) == bag(small_export.where("batch_sub_id = 4"))
 
 
+def test_another_night_is_refused_in_a_used_delivery_folder(spark, tmp_path):
+    sources, folder = edge_sources(spark, tmp_path), f"{tmp_path}/delivery"
+    delivered = bag(deliver_export(sources, folder, SMALL_CHUNKS).rows())
+    for other in ({"run_time": NEXT_NIGHT}, {"batch_count": 2}):
+        with pytest.raises(AnotherRunError, match=f"{next(iter(other))} was"):
+            deliver_export(sources, folder, replace(SMALL_CHUNKS, **other))
+    assert bag(deliver_export(sources, folder, SMALL_CHUNKS).rows()) == delivered
+
+
 def test_documents_are_json_lines_without_nulls(spark, target, small_export):
     publish_documents(small_export, target)
     version = publish_documents(small_export, target)

@@ -18,7 +18,7 @@ from broadsheet.sources.catalog import CatalogTable
 from broadsheet.sources.clustered import cluster_by_key
 from broadsheet.sources.extracts import load_extracts, write_extract
 from broadsheet.sources.increments import IncrementLog
-from broadsheet.sources.queries import client_sample
+from broadsheet.sources.queries import client_sample, drop_stage
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.sample import sample_clients
 from broadsheet.sources.schemas import EXPORT_TABLES, SCHEMAS
@@ -75,6 +75,25 @@ def test_a_folder_that_came_from_elsewhere_is_never_deleted(spark, tmp_path):
     assert not spark.catalog.tableExists(table.name) and spark.read.parquet(table.folder).count() == 3
 
 
+def test_a_managed_table_frees_its_place_but_only_for_the_run_that_made_it(spark):
+    table = CatalogTable(spark, "managed_stage")
+    for size in (2, 3):
+        written = table.create_as(spark.range(size)).inputFiles()
+        with pytest.raises(PermissionError):
+            CatalogTable(spark, table.name).drop()
+        assert table.read().count() == size
+        table.drop()
+        assert written and not any(files.exists(spark, path) for path in written)
+
+
+def test_a_dropped_stage_leaves_neither_its_name_nor_its_files(spark, monkeypatch):
+    made, scratch = [], CatalogTable.scratch
+    monkeypatch.setattr(CatalogTable, "scratch", lambda *arguments: made.append(scratch(*arguments)) or made[-1])
+    drop_stage(spark, data_dir("sf0.001"))
+    left = [(spark.catalog.tableExists(table.name), files.exists(spark, table.folder)) for table in made]
+    assert left == [(False, False), (True, True)]
+
+
 def test_publishing_replaces_the_rows_without_disturbing_readers(spark, tmp_path):
     table = SnapshotTable(spark, f"{tmp_path}/a table")
     with pytest.raises(NotPublishedError):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -14,12 +15,13 @@ from broadsheet.changes.feed import IS_VALID
 from broadsheet.plain_sql import plain_sql
 from broadsheet.plans.layout import DOCUMENT_ID
 from broadsheet.sources import files
-from broadsheet.sources.increments import UpsertLog
+from broadsheet.sources.increments import UpsertLog, store_once
 from broadsheet.sources.reader import Sources
-from broadsheet.sources.snapshots import QUARANTINE, Draft
+from broadsheet.sources.schemas import SCHEMAS
+from broadsheet.sources.snapshots import QUARANTINE, ROWS, Draft
 from broadsheet.streaming.inbox import read_inbox
 from broadsheet.streaming.messages import NumberedMessages, account_messages, forward_changes
-from broadsheet.streaming.state import track_nightly_activity, track_positions, track_teams
+from broadsheet.streaming.state import LINKS, track_nightly_activity, track_positions, track_teams
 from tests.support import assert_same_as_sql, bag, frame
 
 
@@ -137,10 +139,40 @@ def test_numbers_continue_across_a_crash_in_the_middle_of_a_delivery(spark, feed
 
 
 def test_compaction_bounds_what_readers_open(spark, tmp_path):
-    table = UpsertLog(spark, str(tmp_path), ["k"], compact_after=2)
+    table = UpsertLog(spark, str(tmp_path), {ROWS: ["k"]}, compact_after=2)
     for number in range(5):
-        with table.increments.draft(number) as draft:
+        with table.draft(number) as draft:
             table.upsert(frame(spark, [(None, number), (number, number)], "k int, v int").coalesce(1), draft)
     assert bag(table.read()) == bag([(None, 4), *((number, number) for number in range(5))])
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 2
     assert len(table.superseded()) == 4
+    assert bag(table.read(since=3)) == bag([(None, 4), (3, 3), (4, 4)])
+
+
+def test_an_increment_lists_no_more_paths_after_thousands_than_after_ten(spark, tmp_path, monkeypatch):
+    row, find, listed = frame(spark, [(1, 1)], "k int, v int"), files.find, {}
+    for earlier in (10, 3000):
+        table = UpsertLog(spark, f"{tmp_path}/{earlier}", {ROWS: ["k"]}, compact_after=1)
+        with table.draft(earlier - 1) as last:
+            table.upsert(row, last)
+        for number in range(earlier - 1):
+            Path(table.location, "increments", f"{number:010d}", f"v{number:08d}-old").mkdir(parents=True)
+            Path(table.location, "increments", f"{number:010d}", f"v{number:08d}-old", "_COMPLETE").touch()
+        paths = listed[earlier] = []
+        with monkeypatch.context() as patched:
+            patched.setattr(files, "find", lambda *arguments: paths.extend(found := find(*arguments)) or found)
+            store_once(table, table.upsert, row, earlier)
+        assert table.newest().number == earlier and bag(table.read()) == bag(row)
+    assert 0 < len(listed[3000]) == len(listed[10])
+
+
+def test_a_repeated_link_is_one_row_of_state_and_lost_progress_is_refused(spark, tmp_path):
+    staff = frame(spark, [(7, "u7", "Zed", None, "1")], SCHEMAS["staff"].toDDL())
+    for copies in (50_000, 1):
+        frame(spark, [(1, 7, "2")] * copies, SCHEMAS["service_rel"].toDDL()).write.parquet(f"{tmp_path}/inbox/{copies}")
+        table = track_teams(read_inbox(spark, "service_rel", f"{tmp_path}/inbox"), staff, f"{tmp_path}/out")
+    assert spark.read.format("statestore").load(f"{tmp_path}/out/progress").count() == 1
+    assert bag(table.read(LINKS)) == bag([(1, 7, 50_001)]) and table.read().first().user_id_str == "|" + "7|" * 50_001
+    shutil.copytree(tmp_path / "out" / "increments", tmp_path / "restored" / "increments")
+    with pytest.raises(Exception, match="ahead of its stream"):
+        track_teams(read_inbox(spark, "service_rel", f"{tmp_path}/inbox"), staff, f"{tmp_path}/restored")

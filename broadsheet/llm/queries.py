@@ -12,7 +12,7 @@ from broadsheet.llm.jaccard_join import jaccard_join
 from broadsheet.llm.language import fit_language_model, identify_languages
 from broadsheet.llm.packing import pack_documents
 from broadsheet.llm.quality import fit_quality_model, score_quality
-from broadsheet.llm.secrets import DETECTORS, EXAMPLE, LIVE, scan_secrets
+from broadsheet.llm.secret_scan import DETECTORS, EXAMPLE, LIVE, scan_secrets
 from broadsheet.llm.sharding import ShardTable, assign_shards
 from broadsheet.llm.token_counts import count_tokens
 from broadsheet.llm.warc import assemble_captures, field_value, read_records

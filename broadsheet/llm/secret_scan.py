@@ -73,7 +73,9 @@ class ScanOptions:
 
     @property
     def owner(self) -> Column:
-        return column(self.owner_column).cast("string") if self.owner_column else F.substring_index(self.repository, "/", 1)
+        if self.owner_column:
+            return column(self.owner_column).cast("string")
+        return F.substring_index(self.repository, "/", 1)
 
     @property
     def row_key(self) -> Column:
@@ -163,7 +165,8 @@ def _with_spans(docs: DataFrame, spans: DataFrame, name: str, options: ScanOptio
     key, listed, spans = unused_name(docs, "row_key"), unused_name(docs, "row_spans"), materialize(spans, "spans")
     gathered = F.sort_array(F.collect_list(F.struct(*spans.drop("row").columns)))
     by_row = spans.groupBy(F.col("row").alias(key)).agg(gathered.alias(listed))
-    joined = docs.join(F.broadcast(by_row) if may_broadcast(spans) else by_row, options.row_key == F.col(key), "left")
+    lookup = F.broadcast(by_row) if may_broadcast(spans) else by_row.hint("shuffle_hash")
+    joined = docs.withColumn(key, options.row_key).join(lookup, key, "left")
     return joined.withColumn(name, F.coalesce(listed, F.array())).drop(key, listed)
 
 

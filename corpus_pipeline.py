@@ -7,6 +7,8 @@ table, nulls in any column, texts of any length, repeated rows and further colum
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from broadsheet.llm.jaccard_join import drop_near_duplicates
 from broadsheet.llm.language import fit_language_model, keep_languages
 from broadsheet.llm.packing import pack_documents
 from broadsheet.llm.queries import TOKENIZER, corpus_table
-from broadsheet.llm.secrets import redact_secrets
+from broadsheet.llm.secret_scan import redact_secrets
+from broadsheet.session import build_session
 from broadsheet.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store its pieces."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()

@@ -133,7 +133,7 @@ def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
         records.where(_COMPANION)
         .join(_capture_of_companions(records), "record_id", "left")
         .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
-        .agg(F.expr("array_distinct(sort_array(collect_list(companion))) AS companions"))
+        .agg(F.expr("sort_array(collect_set(companion)) AS companions"))
     )
 
     def of_type(record_type: str) -> Column:

@@ -7,6 +7,7 @@ of its own on a bounded sample, and the broadcast model labels the corpus withou
 
 from __future__ import annotations
 
+import math
 import string
 import zlib
 from collections.abc import Mapping, Sequence
@@ -25,6 +26,8 @@ from broadsheet.llm.shingles import SPACE, byte_windows, translated
 from broadsheet.llm.workers import block_slices, per_text, ship_library
 
 UNDETERMINED = "und"
+# A machine has 32 KiB of weights, so this bounds the broadcast model at 64 MiB.
+MAX_MACHINES = 2048
 
 # ISO 639-1 codes by family. A language that is not listed is a family of its own.
 FAMILIES = {
@@ -151,14 +154,17 @@ def _train_machines(
     ]
     weights = np.zeros((len(duels), _FEATURES), np.float32)
     if quotas:
+        ship_library(labelled.sparkSession)
         examples = (
-            labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(pa.Table.from_pylist(quotas))), "lang")
-            .where(hash_sample(F.col("text"), F.expr("1.5 * quota / rows")))
+            labelled.withColumn("draw", F.xxhash64("text"))
+            .join(F.broadcast(labelled.sparkSession.createDataFrame(pa.Table.from_pylist(quotas))), "lang")
+            .where(hash_sample(F.col("draw"), F.expr("1.5 * quota / rows")))
             .distinct()
-            .withColumn("draw", F.expr("row_number() OVER (PARTITION BY machine, lang ORDER BY xxhash64(text))"))
-            .where("draw <= quota")
+            .withColumn("place", F.expr("row_number() OVER (PARTITION BY machine, lang ORDER BY draw)"))
+            .where("place <= quota")
+            .groupBy("machine")
         )
-        trained = examples.groupBy("machine").applyInArrow(_train_machine, "machine bigint, weights array<float>").toArrow()
+        trained = examples.applyInArrow(_train_machine, "machine bigint, weights array<float>").toArrow()
         weights[trained["machine"].to_numpy()] = Ragged.from_arrow(trained["weights"]).values.reshape(-1, _FEATURES)
     return weights
 
@@ -176,13 +182,15 @@ def fit_language_model(
     """
     labelled = docs.select(column(label_column).cast("string"), column(text_column).cast("string")).toDF("lang", "text")
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
+    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_MACHINES + 1))
     family_of = {lang: family for family, members in families.items() for lang in members}
     groups: dict[str, list[str]] = {}
     for lang in sorted(counts):
         groups.setdefault(family_of.get(lang, lang), []).append(lang)
 
     contests = [groups, *({lang: [lang] for lang in members} for members in groups.values())]
+    if sum(math.comb(len(contest), 2) for contest in contests) > MAX_MACHINES:
+        raise ValueError(f"these languages need over {MAX_MACHINES} machines; group more of them into families")
     duels = [list(combinations(contest.values(), 2)) for contest in contests]
     weights = _train_machines(labelled, counts, sum(duels, []), examples_per_side)
     per_contest = np.split(weights, np.cumsum(list(map(len, duels)))[:-1])

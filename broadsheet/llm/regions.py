@@ -2,6 +2,10 @@
 
 Members are rows of ``region``, ``doc_id``, ``copies``, ``size``, ``shingles`` and ``windows``, the bits that
 ``voronoi`` describes.
+
+A dense cloud of near copies lies in the window of every pivot, so it cannot be split. Its core, the members within
+half a radius of the pivot, all link with each other and are counted without being compared. The pairs that involve
+any other member are compared in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ _LOAD = "size + 64"
 
 def join_regions(members: DataFrame, space: JaccardSpace, task_shingles: int) -> DataFrame:
     """Per region in which a member has links: its ``doc_id``, its ``links`` and the least ``root`` they reach there."""
-    leaves = []
+    leaves, cores = [], []
     for level in count():
         members = materialize(members.select("region", "windows", *_CARRIED), "regions")
         crowded = materialize(_crowded(members, task_shingles), "crowded")
@@ -37,8 +41,12 @@ def join_regions(members: DataFrame, space: JaccardSpace, task_shingles: int) ->
         leaves.append(spread_join(members, crowded, ["region"], "anti"))
         chunk = F.expr(f"pmod(xxhash64(doc_id, {level}), chunks)")
         chunked = spread_join(members, crowded, ["region"]).withColumn("chunk", chunk)
-        placed = _with_verdict(materialize(_placed(chunked, space, level), "placed"), level)
-        leaves.append(_tiles(placed.where("NOT splits"), level))
+        placed = materialize(_placed(chunked, space, level), "placed")
+        placed = spread_join(placed, materialize(_summaries(placed, level), "summaries"), ["region"])
+        dense = placed.where("NOT splits").withColumn("in_core", F.expr("in_core AND home = core.pivot"))
+        in_cores = dense.where("in_core AND core.copies > copies")
+        cores.append(in_cores.selectExpr("doc_id", "core.root", "core.copies - copies"))
+        leaves.append(_tiles(dense, level))
         members = _subregions(placed.where("splits"), level)
 
     def join_leaf(region: pa.Table) -> pa.Table:
@@ -49,7 +57,7 @@ def join_regions(members: DataFrame, space: JaccardSpace, task_shingles: int) ->
         return pa.table({"doc_id": ids[linked], "root": ids[root[linked]], "links": links[linked]})
 
     regions = reduce(DataFrame.unionByName, leaves).groupBy("region")
-    return regions.applyInArrow(join_leaf, "doc_id bigint, root bigint, links bigint")
+    return reduce(DataFrame.union, cores, regions.applyInArrow(join_leaf, "doc_id bigint, root bigint, links bigint"))
 
 
 def _crowded(members: DataFrame, task_shingles: int) -> DataFrame:
@@ -60,34 +68,43 @@ def _crowded(members: DataFrame, task_shingles: int) -> DataFrame:
 
 
 def _placed(chunked: DataFrame, space: JaccardSpace, level: int) -> DataFrame:
-    """Add each member's ``home`` among its region's pivots, and the ``targets`` that it goes or is copied to."""
-    pivots = (
+    """Add each member's ``home`` among its region's pivots, whether it is ``in_core`` there, and its ``targets``."""
+    candidates = (
         chunked.groupBy("region", "chunks", F.expr(f"pmod(xxhash64({level}, doc_id), {space.pivots}) AS slot"))
         .agg(F.expr(f"min_by(shingles, xxhash64(shingles, {level})) AS pivot"))
         .selectExpr("region AS pivot_region", "explode(sequence(0L, chunks - 1)) AS pivot_chunk", "slot", "pivot")
     )
 
-    def place(chunk: pa.Table, candidates: pa.Table) -> pa.Table:
-        sets, candidates = Ragged.from_arrow(chunk["shingles"]), Ragged.from_arrow(candidates.sort_by("slot")["pivot"])
-        home, present = space.place(space.pivot_distances(sets, candidates))
-        targets = Ragged.of_sizes(np.nonzero(present)[1], present.sum(axis=1))
-        return chunk.append_column("home", pa.array(home)).append_column("targets", targets.to_arrow())
-
-    paired = chunked.groupBy("region", "chunk").cogroup(materialize(pivots, "pivots").groupBy("pivot_region", "pivot_chunk"))
-    columns = ", ".join(f"{name} {kind}" for name, kind in chunked.dtypes)
-    return paired.applyInArrow(place, f"{columns}, home bigint, targets array<bigint>")
-
-
-def _with_verdict(placed: DataFrame, level: int) -> DataFrame:
-    """Add whether the member's region ``splits`` well enough around its pivots."""
-    shares = (
-        placed.withColumn("target", F.explode("targets"))
-        .groupBy("region", "target")
-        .agg(F.expr(f"sum({_LOAD}) / max(load) AS share"))
+    def place(chunk: pa.Table, pivots: pa.Table) -> pa.Table:
+        sets = Ragged.from_arrow(chunk["shingles"])
+        distances = space.pivot_distances(sets, Ragged.from_arrow(pivots.sort_by("slot")["pivot"]))
+        home, present = space.place(distances)
+        in_core = space.in_core(distances.min(axis=1)) & (chunk["windows"].to_numpy() == 0)
+        targets = Ragged.of_sizes(np.nonzero(present)[1], present.sum(axis=1)).to_arrow()
+        return pa.table([*chunk.columns, home, in_core, targets], [*chunk.column_names, "home", "in_core", "targets"])
+
+    by_chunk = materialize(candidates, "pivots").groupBy("pivot_region", "pivot_chunk")
+    schema = f"{chunked.schema.toNullable().toDDL()}, home bigint, in_core boolean, targets array<bigint>"
+    return chunked.groupBy("region", "chunk").cogroup(by_chunk).applyInArrow(place, schema)
+
+
+def _summaries(placed: DataFrame, level: int) -> DataFrame:
+    """Per region: whether it ``splits`` well enough around its pivots, and its largest ``core``."""
+    per_pivot = (
+        placed.withColumn("pivot", F.explode("targets"))
+        .withColumn("in_core", F.expr("in_core AND pivot = home"))
+        .groupBy("region", "load", "pivot")
+        .agg(
+            F.expr(f"sum({_LOAD}) / load AS share"),
+            F.expr(f"sum(IF(in_core, {_LOAD}, 0)) / load AS core_share"),
+            F.expr("sum(copies) FILTER (WHERE in_core) AS copies"),
+            F.expr("min(doc_id) FILTER (WHERE in_core) AS root"),
+        )
     )
     splits = f"max(share) <= {MAX_REGION_SHARE} AND sum(share) <= {MAX_REPLICATION} AND {level} < {_MAX_LEVELS}"
-    verdicts = materialize(shares.groupBy("region").agg(F.expr(f"{splits} AS splits")), "verdicts")
-    return spread_join(placed, verdicts, ["region"])
+    return per_pivot.groupBy("region").agg(
+        F.expr(f"{splits} AS splits"), F.expr("max(struct(core_share AS share, pivot, copies, root)) AS core")
+    )
 
 
 def _subregions(placed: DataFrame, level: int) -> DataFrame:
@@ -96,11 +113,18 @@ def _subregions(placed: DataFrame, level: int) -> DataFrame:
     )
 
 
-def _tiles(placed: DataFrame, level: int) -> DataFrame:
-    """Cut a region that no pivots divide into one tile per two chunks, where only pairs across the two count."""
+def _tiles(dense: DataFrame, level: int) -> DataFrame:
+    """One tile per two chunks, unless both are of the core, which has the negative ones. Only pairs across count."""
+    draw = f"xxhash64(doc_id, {level})"
     side = f"CASE WHEN chunk < other THEN {1 << level}L WHEN chunk > other THEN {2 << level}L ELSE 0L END"
-    return placed.withColumn("other", F.expr("explode(sequence(0L, chunks - 1))")).selectExpr(
-        "concat(region, '/', least(chunk, other), 'x', greatest(chunk, other)) AS region",
-        f"windows | {side} AS windows",
-        *_CARRIED,
+    return (
+        dense.selectExpr("*", "ceil(chunks * core.share) AS inner", "ceil(chunks * (1 - core.share)) AS outer")
+        .withColumn("chunk", F.expr(f"IF(in_core, -1 - pmod({draw}, inner), pmod({draw}, outer))"))
+        .where("outer > 0")
+        .withColumn("other", F.expr("explode(sequence(IF(in_core, 0L, -inner), outer - 1))"))
+        .selectExpr(
+            "concat(region, '/', least(chunk, other), 'x', greatest(chunk, other)) AS region",
+            f"windows | {side} AS windows",
+            *_CARRIED,
+        )
     )

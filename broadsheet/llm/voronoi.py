@@ -52,6 +52,12 @@ def distances_to(sets: Ragged, pivot: np.ndarray) -> np.ndarray:
     return 1 - common / (sets.sizes + len(pivot) - common)
 
 
+def centre(sets: Ragged) -> np.ndarray:
+    """The values that half of the sets have, or else the most frequent."""
+    values, counts = np.unique(sets.values, return_counts=True)
+    return values[counts >= min(len(sets) / 2, counts.max())]
+
+
 @dataclass(frozen=True)
 class JaccardSpace:
     """Sets link from similarity ``threshold``. A region of over ``leaf_size`` sets is split by up to ``pivots``."""
@@ -65,14 +71,19 @@ class JaccardSpace:
         return float(1 - self.threshold) + _SLACK
 
     def pivot_distances(self, sets: Ragged, candidates: Ragged) -> np.ndarray:
-        """One column of distances per pivot. A candidate within an earlier pivot's window is passed over."""
-        columns, open_candidates = [], np.ones(len(candidates), bool)
+        """One column of distances per pivot. Candidates that lie within one window give one pivot, at their centre."""
+        columns, unused = [], np.ones(len(candidates), bool)
         for index, candidate in enumerate(candidates):
-            if open_candidates[index]:
-                open_candidates &= distances_to(candidates, candidate) > 2 * self.radius
-                columns.append(distances_to(sets, candidate))
+            if unused[index]:
+                near = unused & (distances_to(candidates, candidate) <= 2 * self.radius)
+                columns.append(distances_to(sets, centre(candidates.take(np.flatnonzero(near)))))
+                unused &= ~near
         return np.column_stack(columns)
 
+    def in_core(self, distance: np.ndarray) -> np.ndarray:
+        """Whether sets are so near to a pivot that, by the triangle inequality, any two of them link."""
+        return 2 * distance <= self.radius - 2 * _SLACK
+
     def place(self, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each set's home, and for each set and region whether the set is there, at home or as a copy."""
         home = distances.argmin(axis=1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -55,11 +56,10 @@ def test_windows_lose_no_link_and_count_none_twice(intervals, tenths):
 
 
 def test_regions_spare_most_comparisons_along_a_chain(monkeypatch):
-    compared, overlaps = [], voronoi.overlaps
-    monkeypatch.setattr(voronoi, "overlaps", lambda a, b, shared: compared.append(len(a) * len(b)) or overlaps(a, b, shared))
+    monkeypatch.setattr(voronoi, "overlaps", overlaps := Mock(wraps=voronoi.overlaps))
     sets = [set(range(start, start + 100)) for start in range(0, 2400, 4)]
     assert joined_in_one_task(sets, Fraction(3, 4), 16) == all_pairs(dict(enumerate(sets)))
-    assert sum(compared) < len(sets) ** 2 / 4
+    assert sum(len(call.args[0]) * len(call.args[1]) for call in overlaps.mock_calls) < len(sets) ** 2 / 4
 
 
 def test_rings_of_one_dense_cloud_lose_no_link(monkeypatch):
@@ -80,11 +80,19 @@ def crowded_corpus():
 
 
 def test_crowded_regions_are_split_across_tasks(at_scale, monkeypatch):
-    levels, subregions = [], regions._subregions
-    monkeypatch.setattr(regions, "_subregions", lambda placed, level: levels.append(placed) or subregions(placed, level))
+    monkeypatch.setattr(regions, "_subregions", subregions := Mock(wraps=regions._subregions))
     rows = crowded_corpus()
     assert bag(jaccard_join(documents(at_scale, rows), JoinOptions(task_shingles=8000))) == expected_rows(rows)
-    assert levels[0].where("size(targets) > 1").count() > 0
+    assert subregions.mock_calls[0].args[0].where("size(targets) > 1").count() > 0
+
+
+def test_the_core_of_a_crowd_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    monkeypatch.setattr(regions, "_tiles", tiles := Mock(wraps=regions._tiles))
+    chance = random.Random(2)
+    base = words(chance, 200)
+    rows = [(doc_id, " ".join(edited(chance, base, 5 if doc_id % 100 == 0 else 1))) for doc_id in range(600)]
+    assert bag(jaccard_join(documents(spark, rows), JoinOptions(task_shingles=8000))) == expected_rows(rows)
+    assert 600 < tiles(*tiles.mock_calls[0].args).count() < 900
 
 
 def test_the_result_is_the_same_if_the_sample_finds_no_boilerplate(spark, monkeypatch):

@@ -111,6 +111,7 @@ def upsert_documents(export: SnapshotTable, delta: DataFrame, run_time: datetime
         draft.write_split(revised.drop("_operation"), f"{DOCUMENT_ID} IS NULL", _ADDED, buckets=buckets)
         unknown = draft.read(_ADDED).selectExpr(*DOCUMENT_KEY)
         added = _new_documents(sequential_id(unknown, DOCUMENT_KEY, "new_no"), f"new_no + {last_id}", run_time)
-        draft.write_in_buckets(buckets.arrange(conform_schema(added, fields_of(draft.schema()), fill_missing=True)), buckets)
+        added = conform_schema(added, fields_of(draft.schema()), fill_missing=True)
+        draft.write_in_buckets(buckets.arrange(added), buckets)
         draft.notes["last_id"] = last_id + unknown.count()
     return draft

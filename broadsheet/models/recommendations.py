@@ -39,7 +39,8 @@ _VOTES_PER_PART = 1 << 23
 def _votes(baskets: Baskets) -> DataFrame:
     """The ``weights`` with which holding the stock ``item`` speaks for each of its ``partners``."""
     weights = f"transform(shared, clients -> int(clients / (holders + {_SHRINKAGE}) / {_WEIGHT_UNIT}))"
-    return all_partners(baskets.clients).join(baskets.stocks, "item").selectExpr("item", "partners", f"{weights} AS weights")
+    partners = all_partners(baskets.clients).join(baskets.stocks, "item")
+    return partners.selectExpr("item", "partners", f"{weights} AS weights")
 
 
 def _vote_matrix(votes: DataFrame, voters: int, candidates: range) -> np.ndarray:
@@ -66,7 +67,8 @@ def suggest(clients: DataFrame, stocks: DataFrame, votes: DataFrame | None, top:
         )
 
     items, width = range(1, last_item + 1), max(1, _VOTES_PER_PART // (last_item + 1))
-    leading = reduce(DataFrame.union, (best_among(items[start : start + width]) for start in range(0, last_item, width)))
+    parts = (items[start : start + width] for start in range(0, last_item, width))
+    leading = reduce(DataFrame.union, map(best_among, parts))
     best = limit_per_key(leading, ["client_id"], ["weight DESC", "item"], top).join(stocks, "item")
     return best.selectExpr("client_id", "place", "stock_code", f"weight * {_WEIGHT_UNIT} AS score")
 

@@ -47,11 +47,7 @@ class BatchDelivery:
         ``build`` gives the export. It is not called if an earlier attempt of the same ``run`` has staged the rows.
         A folder that another run has used is refused.
         """
-        staged = self._staged.latest()
-        if staged is None:
-            with scratch_scope(self.spark), session_settings(self.spark, _FILE_PER_BATCH), self._staged.draft() as staged:
-                note_run(staged, run)
-                staged.write(build(), partition_by=["batch_id"])
+        staged = self._staged.latest() or self._stage(run, build)
         require_same_run(staged, run)
         outstanding = files.find(self.spark, staged.folder(), "batch_id=*")
         due = [batch for batch in outstanding if only is None or int(batch.split("=")[1]) in only]
@@ -64,6 +60,12 @@ class BatchDelivery:
             self.manifest.publish(_describe_chunks(self.rows()))
         return True
 
+    def _stage(self, run: Run, build: Callable[[], DataFrame]) -> Version:
+        with scratch_scope(self.spark), session_settings(self.spark, _FILE_PER_BATCH), self._staged.draft() as draft:
+            note_run(draft, run)
+            draft.write(build(), partition_by=["batch_id"])
+        return draft
+
     def rows(self) -> DataFrame:
         """The rows delivered so far. A filter on ``batch_id`` reads that batch's folder alone."""
         schema = self._staged.current().schema()

@@ -25,6 +25,7 @@ def note_run(draft: Draft, run: Run) -> None:
 def require_same_run(stored: Version, run: Run) -> None:
     """Fail unless ``run`` is the one that wrote ``stored``. Going on would pass off old rows as new ones."""
     earlier, now = stored.notes.get(_NOTE, {}), _as_text(run)
-    changed = [f"{name} was {earlier.get(name)}" for name in sorted({*earlier, *now}) if earlier.get(name) != now.get(name)]
-    if changed:
-        raise AnotherRunError(f"{stored.path} belongs to another run ({'; '.join(changed)}); give this one a new folder")
+    if earlier != now:
+        changed = (name for name in sorted({*earlier, *now}) if earlier.get(name) != now.get(name))
+        details = ", ".join(f"{name} was {earlier.get(name)}" for name in changed)
+        raise AnotherRunError(f"{stored.path} belongs to another run ({details}); give this one a new folder")

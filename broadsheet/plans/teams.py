@@ -47,11 +47,11 @@ def checked_team_lists(links: DataFrame, unit: WidthUnit = "chars") -> DataFrame
     The widths are summed over all links first, so the millions of a pooled client are never gathered.
     """
 
-    def width(column: str) -> str:
-        return f"1 + sum({WIDTH_FUNCTIONS[unit]}(nullif(CAST({column} AS STRING), '')) + 1)"
+    def too_wide(column: str) -> str:
+        return f"1 + sum({WIDTH_FUNCTIONS[unit]}(nullif(CAST({column} AS STRING), '')) + 1) > {TEAM_LIST_WIDTH}"
 
     links = links.where("client_id IS NOT NULL")
-    first_bad = " ".join(f"WHEN {width(column)} > {TEAM_LIST_WIDTH} THEN '{name}'" for name, column in TEAM_LISTS.items())
+    first_bad = " ".join(f"WHEN {too_wide(column)} THEN '{name}'" for name, column in TEAM_LISTS.items())
     oversized = links.groupBy(CLIENT).agg(F.expr(f"CASE {first_bad} END AS bad_column")).where("bad_column IS NOT NULL")
     fitting = delimited_lists(links.join(oversized, CLIENT, "anti"), CLIENT, TEAM_LISTS, TEAM_ORDER)
     return oversized.unionByName(fitting, allowMissingColumns=True)

@@ -33,7 +33,7 @@ _EVIDENCE = ["kind", "contact"]
 
 
 def _named_evidence(client_info: DataFrame, client_account: DataFrame) -> DataFrame:
-    """A row per named client and piece of evidence that others share, with its ``bits`` for clients of that ``name``."""
+    """A row per named client and piece of evidence that others share, with its ``bits`` for that ``name``."""
     openings = client_account.where(f"branch_no IS NOT NULL AND to_date(open_date) != {_UNKNOWN_DAY}").selectExpr(
         "client_id", "'account'", "concat(branch_no, ' ', to_date(open_date))"
     )
@@ -51,7 +51,7 @@ def _named_evidence(client_info: DataFrame, client_account: DataFrame) -> DataFr
 
 
 def _variants(spellings: DataFrame) -> DataFrame:
-    """A row per ``variant`` of each name: a hash of its letters in any order, whole, short of one, or with an initial."""
+    """A row per ``variant`` of a name: a hash of its letters in any order, whole, less one, or with an initial."""
 
     def letters_hash(text: str) -> str:
         return f"aggregate(regexp_extract_all({text}, '[^ ]', 0), 0L, (sum, c) -> sum + shiftright(xxhash64(c), 24))"
@@ -108,7 +108,8 @@ def _candidates(named: DataFrame) -> DataFrame:
     compared = _with_difference(alike).selectExpr(
         "client_id", "other", "kind", "least(bits, other_bits)", f"IF({ambiguous}, {_RELATIVE_BITS}, difference)"
     )
-    return namesakes.where("client_id != other").selectExpr("client_id", "other", "kind", "bits", "0D AS against").union(compared)
+    equal = namesakes.where("client_id != other").selectExpr("client_id", "other", "kind", "bits", "0D AS against")
+    return equal.union(compared)
 
 
 def repeated_registrations(client_info: DataFrame, client_account: DataFrame) -> DataFrame:

@@ -79,17 +79,18 @@ class Buckets:
 
     def append(self, arranged: DataFrame, folder: str, partition_by: str | None = None) -> None:
         """Add the ``arranged`` rows to the files in ``folder``. A column to ``partition_by`` must be the last."""
-        spark = arranged.sparkSession
-        with self._table(spark, arranged.schema, folder, partition_by) as name, session_settings(spark, _UNSORTED_WRITE):
+        spark, schema = arranged.sparkSession, arranged.schema
+        with self._table(spark, schema, folder, partition_by) as name, session_settings(spark, _UNSORTED_WRITE):
             arranged.write.insertInto(name)
 
     def read(self, spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
         """The arranged rows in ``folder``, with the hidden column after those of ``schema``."""
-        with self._table(spark, StructType([*schema]).add(CELL, "integer") if self.hot else schema, folder) as name:
+        stored = StructType([*schema]).add(CELL, "integer") if self.hot else schema
+        with self._table(spark, stored, folder, partition_by=None) as name:
             return spark.table(name)
 
     @contextmanager
-    def _table(self, spark: SparkSession, schema: StructType, folder: str, partition_by: str | None = None) -> Iterator[str]:
+    def _table(self, spark: SparkSession, schema: StructType, folder: str, partition_by: str | None) -> Iterator[str]:
         """Spark knows buckets only through its catalog, so declare an external table while a plan is made."""
         name = f"broadsheet_buckets_{uuid.uuid4().hex}"
         partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""

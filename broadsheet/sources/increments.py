@@ -105,7 +105,8 @@ class UpsertLog(IncrementLog):
         rows, previous = changed.selectExpr("*", f"{draft.number}L AS {_INCREMENT}"), self.increment(draft.number - 1)
         draft.notes["compacted"] = previous.notes["compacted"] if previous else draft.number
         if draft.number - draft.notes["compacted"] >= self.compact_after:
-            rows, draft.notes["compacted"] = self._last_rows(rows.union(self.history(previous, part)), part), draft.number
+            draft.notes["compacted"] = draft.number
+            rows = self._last_rows(rows.union(self.history(previous, part)), part)
         draft.write(rows, part)
 
     def superseded(self) -> list[str]:

@@ -219,6 +219,9 @@ class SnapshotTable:
         """Let the view show the rows of ``version``. Without one, reading the view fails as ``read`` does."""
         if version is None:
             rows = f"SELECT string(raise_error({text_literal(f'nothing is published at {self.location}')})) AS error"
+        elif not version.read().inputFiles():
+            nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in version.read().dtypes)
+            rows = f"SELECT {', '.join(nulls)} LIMIT 0"
         else:
             folder = quoted(files.qualified(self.spark, version.folder()))
             rows = f"SELECT {name_list(version.schema().names)} FROM parquet.{folder}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -84,7 +85,7 @@ def with_sound_plans(job: Callable[[], DataFrame]) -> DataFrame:
     with written_plans() as plans:
         result = job()
     for plan in [*plans, physical_plan(result)]:
-        assert not any(slow in plan for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")), plan
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
     return result
 
 

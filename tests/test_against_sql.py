@@ -73,7 +73,10 @@ def test_on_boundary_values(spark, tmp_path, name):
     check(spark, name, write_boundary_tables(tmp_path))
 
 
-@pytest.mark.parametrize("name", ["position_wide", "source_key_audit", "export_batches", "position_facets"])
+@pytest.mark.parametrize(
+    "name",
+    ["position_wide", "source_key_audit", "export_batches", "position_facets", "merge_holding_feed", "position_upsert"],
+)
 def test_on_empty_tables(spark, tmp_path, name):
     check(spark, name, write_tables(tmp_path))
 
@@ -83,7 +86,9 @@ def test_on_generated_tables(spark, name):
     check(spark, name, data_dir("sf0.01"))
 
 
-@pytest.mark.parametrize("spoil", [lambda df: df.select(F.udf(str)("id").alias("id")), lambda df: df.crossJoin(df.toDF("b"))])
+@pytest.mark.parametrize(
+    "spoil", [lambda df: df.select(F.udf(str)("id").alias("id")), lambda df: df.crossJoin(df.toDF("b"))]
+)
 def test_a_slow_plan_is_noticed_even_if_only_its_stored_result_is_returned(spark, spoil):
     with pytest.raises(AssertionError):
         with_sound_plans(lambda: materialize(spoil(spark.range(3)), "spoilt"))

@@ -9,6 +9,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
+from heapq import nlargest
 
 import numpy as np
 import pandas as pd
@@ -115,7 +116,7 @@ def test_a_person_needs_both_a_like_name_and_something_shared(spark):
         *((client, name, "44", None) for client, name in enumerate(["王小明", "王晓明", "Robert Miller", "R. Miller"], 20)),
         *((client, name, "55", None) for client, name in enumerate(["Mario Rossi", "Maria Rossi", "M. Rossi"], 30)),
         *((client, name, "66", "d@x.test") for client, name in enumerate(["Daniel Smith", "Daniela Smith"], 40)),
-        *((client, name, "77", None) for client, name in enumerate(["Amy Chen", "May Chen", "Tim Chen", "Tom Chen"], 50)),
+        *((client, f"{given} Chen", "77", None) for client, given in enumerate(["Amy", "May", "Tim", "Tom"], 50)),
         (13, None, "33", None),
         (14, "", "33", None),
     ]
@@ -265,6 +266,6 @@ def test_every_vote_counts_however_the_votes_are_divided_for_broadcast(spark, tm
         return votes + 0.01 * len(holders[code]) / max(map(len, holders.values()))
 
     suggested = sorted(learn_recommendations(sources, SnapshotTable(spark, f"{tmp_path}/out")).read().collect())
-    best = [sorted((score(client, code) for code in holders.keys() - held[client]), reverse=True)[:5] for client in held]
+    best = [nlargest(5, (score(client, code) for code in holders.keys() - held[client])) for client in held]
     assert [row.score for row in suggested] == pytest.approx(sum(best, []), abs=1e-6)
     assert all(row.score == pytest.approx(score(row.client_id, row.stock_code), abs=1e-6) for row in suggested)

@@ -226,7 +226,9 @@ def test_a_contact_refresh_clears_misses_and_keeps_ids(spark, target, small_expo
         assert refreshed.dtypes == small_export.dtypes
         assert bag(refreshed.drop(*assigned)) == bag(small_export.drop(*assigned))
         assert bag(refreshed.select("client_id", *assigned)).keys() == {
-            (*values, "1", NEXT_NIGHT, NEXT_NIGHT) for values in ((1, "new@example.com", None), (2, None, "1"), (3, "", None))
+            (1, "new@example.com", None, "1", NEXT_NIGHT, NEXT_NIGHT),
+            (2, None, "1", "1", NEXT_NIGHT, NEXT_NIGHT),
+            (3, "", None, "1", NEXT_NIGHT, NEXT_NIGHT),
         }
     with pytest.raises(Exception, match="several rows supply is_available"):
         refresh_contacts(target, info, status.union(status), RUN_TIME)

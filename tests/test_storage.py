@@ -110,6 +110,9 @@ def test_a_view_follows_the_current_version(spark, tmp_path):
     for size in (2, 5):
         table.publish(spark.range(size))
         assert spark.sql("SELECT count(*) FROM current_rows").first()[0] == size
+    for size in (0, 3):
+        table.publish_by(spark.range(size), ["id"])
+        assert bag(spark.table("current_rows")) == bag(table.read()) == bag(zip(range(size)))
 
 
 def test_a_failed_or_killed_write_leaves_the_last_version(spark, tmp_path):

@@ -148,7 +148,8 @@ def _index_parts(benchmark: DataFrame, options: ContainmentOptions) -> Iterator[
         return
     numbered = materialize(dense_id(items, ["item_id", "shingles"], "last", weight="size(shingles)"), "benchmark")
     for start in range(0, total, options.index_shingles):
-        yield _ItemIndex(numbered.where(f"last > {start} AND last <= {start + options.index_shingles}").toArrow(), options)
+        part = numbered.where(f"last > {start} AND last <= {start + options.index_shingles}")
+        yield _ItemIndex(part.toArrow(), options)
 
 
 def find_contamination(

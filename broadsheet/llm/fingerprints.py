@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from broadsheet.llm.frames import column
 
 # Tokens: words between white space, with every East Asian character a word by itself; or single characters.
-WORDS = r"[^\s⺀-퟿]+|\S"
+WORDS = r"[^\s\u2E80-\uD7FF]+|\S"
 CHARACTERS = r"(?s)."
 
 _DIGITS_PER_TUPLE = 8
@@ -78,9 +78,9 @@ class OrderMinHash:
 
     def likeness(self, left: Column, right: Column) -> Column:
         """The share of tuples, from 0 to 1, in which two fingerprints agree."""
-        starts = range(1, self.tuples * _DIGITS_PER_TUPLE, _DIGITS_PER_TUPLE)
-        agreements = [left.substr(start, _DIGITS_PER_TUPLE) == right.substr(start, _DIGITS_PER_TUPLE) for start in starts]
-        return F.size(F.filter(F.array(*agreements), lambda agrees: agrees)) / self.tuples
+        tuples = (F.regexp_extract_all(side, F.lit(f".{{{_DIGITS_PER_TUPLE}}}"), 0) for side in (left, right))
+        agreements = F.zip_with(*tuples, lambda one, other: F.when(one == other, True))
+        return F.size(F.array_compact(agreements)) / self.tuples
 
     def _kmer(self, tokens: Column, position: Column) -> list[Column]:
         return [F.get(tokens, position + shift if shift else position) for shift in range(self.k)]

@@ -19,7 +19,7 @@ def column(name: str) -> Column:
 
 def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Only the integer id and the text, as ``doc_id`` and ``text``, so that no other column can clash."""
-    return docs.select(column(id_column).cast("bigint").alias("doc_id"), column(text_column).cast("string").alias("text"))
+    return docs.select(column(id_column).cast("bigint"), column(text_column).cast("string")).toDF("doc_id", "text")
 
 
 def unused_name(df: DataFrame, name: str) -> str:

@@ -140,7 +140,8 @@ def _members(texts: DataFrame, neighbours: DataFrame, width: int) -> DataFrame:
     def shingled(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
             sets = shingle_sets(word_hashes(block["text"]), width)
-            yield block.drop_columns("text").append_column("own", _digests(sets)).append_column("shingles", sets.to_arrow())
+            described = block.drop_columns("text").append_column("own", _digests(sets))
+            yield described.append_column("shingles", sets.to_arrow())
 
     wanted = materialize(neighbours.select("doc_id", "neighbourhood", "copies", "digest"), "neighbours")
     schema = "doc_id bigint, neighbourhood bigint, copies bigint, digest binary, own binary, shingles array<bigint>"

@@ -154,7 +154,8 @@ def _parcels(shingles: np.ndarray, ids: np.ndarray, buckets: int) -> pa.RecordBa
 def _shared_postings(parcels: pa.Table) -> pa.Table:
     """A row per document and shingle that several hold: how many ``docs`` do, and a hash of these ``holders``."""
     keys = np.frombuffer(b"".join(parcels["keys"].to_pylist()), np.int32)
-    ids = np.concatenate([np.frombuffer(zlib.decompress(gaps), np.int64).cumsum() for gaps in parcels["ids"].to_pylist()])
+    gaps = map(zlib.decompress, parcels["ids"].to_pylist())
+    ids = np.concatenate([np.frombuffer(parcel, np.int64).cumsum() for parcel in gaps])
     ordered = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
     holders = Ragged.of_runs(ordered >> 32, ids[ordered & 0xFFFFFFFF])
     holders = holders.take(np.flatnonzero(holders.sizes > 1))

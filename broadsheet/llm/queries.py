@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +13,7 @@ from broadsheet.llm.quality import fit_quality_model, score_quality
 from broadsheet.llm.secret_scan import DETECTORS, EXAMPLE, LIVE, scan_secrets
 from broadsheet.llm.sharding import ShardTable, assign_shards
 from broadsheet.llm.token_counts import count_tokens
-from broadsheet.llm.warc import assemble_captures, field_value, read_records
-from broadsheet.llm.warc_writer import ArchiveOptions, write_archives
-from broadsheet.operators.joins import spread_join
 from broadsheet.operators.sizing import on_all_cores
-from broadsheet.sources.scratch import materialize, scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -41,7 +35,7 @@ def _held_out() -> Column:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its secrets as ``kind:start:end``, a digest of the conclusive ones, and counts by kind and verdict."""
+    """Per document: its secrets as ``kind:start:end``, a digest of the conclusive ones, and their counts."""
 
     def listed(secrets: Column | str) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -70,26 +64,6 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(corpus_table(spark, data_dir, "documents"), ShardTable.numbered(SHARDS))
 
 
-def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the pages, and tell from the archives alone what they hold for each page and which page it revisits."""
-    folder = scratch_folder(spark, "archives")
-    write_archives(corpus_table(spark, data_dir, "pages"), folder, ArchiveOptions(datetime.now(timezone.utc)))
-    captures = assemble_captures(read_records(spark, folder), payloads=False).select(
-        field_value(F.expr("string(metadata[0].body)"), "page-id").cast("bigint").alias("page_id"),
-        *("capture_id", "response.payload_bytes", "response.payload_digest", "response.record_type"),
-        F.expr("coalesce(response.refers_to, capture_id) AS original_id"),
-    )
-    pages = materialize(captures, "captures")
-    originals = pages.selectExpr("capture_id AS original_id", "page_id AS original_page")
-    return spread_join(pages, originals, ["original_id"], "left").selectExpr(
-        "page_id",
-        "payload_bytes",
-        "payload_digest",
-        "record_type",
-        "IF(record_type = 'revisit', original_page, NULL) AS refers_to",
-    )
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     return pack_documents(corpus_table(spark, data_dir, "documents"), TOKENIZER).selectExpr(

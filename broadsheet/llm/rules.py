@@ -65,7 +65,8 @@ class RuleEnsemble:
     weights: Mapping[Rule, float]
 
     def __str__(self) -> str:
-        return "\n".join([f"{self.intercept:+.3f}", *(f"{weight:+.3f} if {rule}" for rule, weight in self.weights.items())])
+        rules = (f"{weight:+.3f} if {rule}" for rule, weight in self.weights.items())
+        return "\n".join([f"{self.intercept:+.3f}", *rules])
 
     def probability(self, features: Column) -> Column:
         """The probability of label 1 for a struct of features, as a built-in expression."""

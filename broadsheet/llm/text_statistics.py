@@ -9,7 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from broadsheet.llm.ragged import Ragged, run_starts
-from broadsheet.llm.shingles import SPACE, SPLIT_AT_SPACES, hash_spans, marked_spans, shingle_sets, terminated, translated
+from broadsheet.llm.shingles import (
+    SPACE,
+    SPLIT_AT_SPACES,
+    hash_spans,
+    marked_spans,
+    shingle_sets,
+    terminated,
+    translated,
+)
 from broadsheet.llm.workers import per_text
 
 STATISTICS = (
@@ -58,6 +66,7 @@ def measure(texts: pa.Array) -> pa.StructArray:
     lines = Ragged(hash_spans(lowered, line_starts, line_sizes.values), line_sizes.offsets)
     visible = words.sums(word_sizes.values)
     last_bytes = text.values[line_starts + line_sizes.values - 1]
+    stuttered = ~(run_starts(words.values) | run_starts(words.row_of_values()))
     ratios = {
         "words": (words.sizes, 1),
         "bytes_per_word": (visible, words.sizes),
@@ -65,7 +74,7 @@ def measure(texts: pa.Array) -> pa.StructArray:
         **{name: (text.sums(translated(text.values, marks)), visible) for name, marks in _BYTE_CLASSES.items()},
         "short_word_share": (words.sums(word_sizes.values <= _SHORT_WORD_BYTES), words.sizes),
         "distinct_word_share": (words.distinct().sizes, words.sizes),
-        "stuttered_word_share": (words.sums(~run_starts(words.values) & ~run_starts(words.row_of_values())), words.sizes),
+        "stuttered_word_share": (words.sums(stuttered), words.sizes),
         "distinct_trigram_share": (shingle_sets(words, 3).sizes, words.sizes - 2),
         "distinct_line_share": (lines.distinct().sizes, lines.sizes),
         "finished_line_share": (lines.sums(translated(last_bytes, _ENDS_SENTENCE)), lines.sizes),

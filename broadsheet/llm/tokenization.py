@@ -11,8 +11,9 @@ import hashlib
 import json
 import os
 import string
+from collections.abc import Container
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -26,9 +27,6 @@ from broadsheet.llm.shingles import hash_spans, translated
 _CACHE_SLOTS = 1 << 21
 _CACHE_IDS = 1 << 24
 _PLAIN_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-
-# A cut is certain between a byte with one of these bits as what it ends and one with the same as what it begins.
-_BEFORE_SPACE, _BEFORE_PUNCTUATION = 1, 2
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 
 
@@ -63,6 +61,11 @@ class PreTokens:
         return pa.LargeStringArray.from_buffers(len(chosen), *buffers).to_numpy(zero_copy_only=False).tolist()
 
 
+def _cut_bits(at_spaces: Container[int], at_punctuation: Container[int]) -> bytes:
+    """A byte translation with one bit per kind of cut. A cut is certain where the bytes on both sides have its bit."""
+    return bytes((byte in at_spaces) | (byte in at_punctuation) << 1 for byte in range(256))
+
+
 class Encoder:
     """Ids without added special tokens, truncation or padding. A special token's string in a text is that token."""
 
@@ -76,7 +79,8 @@ class Encoder:
             tokenizer = tokenizers.Tokenizer.from_buffer(file.content)
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            self._encode = lambda texts: [row.ids for row in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+            self._encode = lambda texts: [encoding.ids for encoding in encode(texts)]
 
     def ids(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
@@ -89,8 +93,8 @@ class CachingEncoder(Encoder):
     def __init__(self, file: TokenizerFile, special_tokens: list[str], largest_id: int):
         super().__init__(file)
         punctuation = set(string.punctuation.encode()) - set("".join(special_tokens).encode())
-        self._ends = bytes(_BEFORE_SPACE * (b > 0x20) | _BEFORE_PUNCTUATION * (b in _ALPHANUMERIC) for b in range(256))
-        self._begins = bytes(_BEFORE_SPACE * (b in b" \n") | _BEFORE_PUNCTUATION * (b in punctuation) for b in range(256))
+        self._ends = _cut_bits(range(0x21, 0x100), _ALPHANUMERIC)
+        self._begins = _cut_bits(b" \n", punctuation)
         self._slots = np.zeros(_CACHE_SLOTS, [("hash", np.int64), ("start", np.int32), ("size", np.int32)])
         self._pool, self._used = np.empty(_CACHE_IDS, np.min_scalar_type(largest_id)), 0
 

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from broadsheet.llm.warc_records import parse_records, split_message
 from broadsheet.llm.workers import ship_library
 from broadsheet.operators.joins import spread_join
+from broadsheet.operators.limits import limit_per_key
 from broadsheet.sources.scratch import materialize
 
 _BATCH_BYTES = 8 << 20
@@ -37,6 +38,7 @@ _PARSED = pa.schema(
 )
 _CAPTURED = "record_type IN ('response', 'revisit', 'resource')"
 _COMPANION = "record_type IN ('request', 'metadata')"
+_REVISIT = "record_type = 'revisit'"
 _PAYLOAD = ("payload", "payload_bytes", "payload_digest")
 
 
@@ -103,6 +105,19 @@ def _capture_of_companions(records: DataFrame) -> DataFrame:
     return direct.union(through.groupBy("record_id").agg(F.min("capture_id")))
 
 
+def _with_revisited_payloads(captured: DataFrame) -> DataFrame:
+    """``capture_id`` and ``response`` of each distinct record. One original may be revisited any number of times."""
+    captured = captured.selectExpr("*", "record_id AS capture_id", "response.refers_to AS original_id")
+    distinct = limit_per_key(captured, ["capture_id"], ["archive", "position"])
+    stored, revisits = distinct.where(f"NOT {_REVISIT}"), distinct.where(_REVISIT)
+    originals = stored.selectExpr("capture_id AS original_id", "response AS original")
+    joined = spread_join(revisits, originals, ["original_id"], "left", profile=captured.where(_REVISIT))
+    resolved = F.col("response")
+    for name in _PAYLOAD:
+        resolved = resolved.withField(name, F.col(f"original.{name}"))
+    return stored.select("capture_id", "response").union(joined.select("capture_id", resolved))
+
+
 def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
     """One row per capture of ``read_records``: ``capture_id``, ``response``, ``requests`` and ``metadata``.
 
@@ -136,23 +151,9 @@ def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
         .agg(F.expr("sort_array(collect_set(companion)) AS companions"))
     )
 
-    def of_type(record_type: str) -> Column:
+    def of_type(record_type: str, name: str) -> Column:
         chosen = F.filter(F.coalesce("companions", F.array()), lambda record: record["record_type"] == record_type)
-        return F.transform(chosen, lambda record: record.dropFields("record_type"))
+        return F.transform(chosen, lambda record: record.dropFields("record_type")).alias(name)
 
     captures = _with_revisited_payloads(records.where(_CAPTURED)).join(companions, "capture_id", "full")
-    return captures.select("capture_id", "response", of_type("request").alias("requests"), of_type("metadata").alias("metadata"))
-
-
-def _with_revisited_payloads(captured: DataFrame) -> DataFrame:
-    """``capture_id`` and ``response`` of each distinct record. One original may be revisited any number of times."""
-    first = "row_number() OVER (PARTITION BY record_id ORDER BY archive, position) = 1"
-    distinct = captured.withColumn("first", F.expr(first)).where("first").selectExpr("record_id AS capture_id", "response")
-    stored, revisits = distinct.where("response.record_type != 'revisit'"), distinct.where("response.record_type = 'revisit'")
-    originals = stored.selectExpr("capture_id AS original_id", "response AS original")
-    resolved = F.col("response")
-    for name in _PAYLOAD:
-        resolved = resolved.withField(name, F.col(f"original.{name}"))
-    targets = captured.selectExpr("response.refers_to AS original_id").where("original_id IS NOT NULL")
-    joined = spread_join(revisits.withColumn("original_id", F.col("response.refers_to")), originals, ["original_id"], "left", targets)
-    return stored.union(joined.select("capture_id", resolved))
+    return captures.select("capture_id", "response", of_type("request", "requests"), of_type("metadata", "metadata"))

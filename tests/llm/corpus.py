@@ -34,7 +34,8 @@ def words(chance: random.Random, count: int, lang: str = "en") -> list[str]:
 
 def prose(chance: random.Random, count: int, lang: str = "en") -> str:
     """``count`` words in sentences and lines."""
-    return "".join(word + chance.choice([" "] * 12 + [", ", ". ", ".\n"]) for word in words(chance, count, lang)).strip()
+    separators = [" "] * 12 + [", ", ". ", ".\n"]
+    return "".join(word + chance.choice(separators) for word in words(chance, count, lang)).strip()
 
 
 def edited(chance: random.Random, original: Sequence[str], edits: int) -> list[str]:

@@ -46,7 +46,8 @@ def test_whole_and_edited_items_in_documents_of_all_sizes(spark, index_shingles)
 
 def test_the_generated_documents(spark):
     folder = data_dir("sf0.01")
-    docs, items = ([row[:2] for row in corpus_table(spark, folder, name).collect()] for name in ("documents", "benchmark"))
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text").collect()
+    items = corpus_table(spark, folder, "benchmark").collect()
     assert all_pairs(docs, items) and bag(benchmark_contamination(spark, folder)) == all_pairs(docs, items)
 
 

@@ -55,9 +55,10 @@ def test_likeness_estimates_what_independent_orders_give(spark, change):
 
 def test_texts_without_spaces_are_compared_by_character(spark):
     chance = random.Random(5)
-    han, bases = ("".join(chance.choices(letters, k=400)) for letters in (list(map(chr, range(0x4E00, 0x4F00))), "ACGT"))
+    han = "".join(map(chr, chance.choices(range(0x4E00, 0x4F00), k=400)))
+    bases, by_character = "".join(chance.choices("ACGT", k=400)), OrderMinHash(8, 2, 64, CHARACTERS)
     assert 0.6 < likenesses(spark, [(han, han[:380])])[0] < 1
-    assert 0.6 < likenesses(spark, [(bases, bases[:380])], OrderMinHash(k=8, tuples=64, token_pattern=CHARACTERS))[0] < 1
+    assert 0.6 < likenesses(spark, [(bases, bases[:380])], by_character)[0] < 1
 
 
 def test_odd_rows(spark):

@@ -60,7 +60,8 @@ def test_an_empty_table_teaches_no_language(spark, model):
 
 def test_held_out_documents_are_identified_and_their_labels_never_read(spark, tmp_path):
     docs = corpus_table(spark, data_dir("sf0.01"), "documents")
-    truth, found = dict(docs.select("doc_id", "lang").collect()), document_languages(spark, data_dir("sf0.01")).collect()
+    truth = dict(docs.select("doc_id", "lang").collect())
+    found = document_languages(spark, data_dir("sf0.01")).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in found)
     right = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]
     assert len(found) == len(truth) and sum(right) >= 0.99 * len(right)

@@ -66,7 +66,8 @@ def checked_fill(pieces, rows, capacity):
 def test_the_generated_documents_are_cut_only_where_they_are_too_long(spark):
     folder = data_dir("sf0.01")
     pieces = packed_pieces(spark, folder).collect()
-    assert checked_fill(pieces, corpus_table(spark, folder, "documents").select("doc_id", "text").collect(), 2048) > 0.99
+    rows = corpus_table(spark, folder, "documents").select("doc_id", "text").collect()
+    assert checked_fill(pieces, rows, 2048) > 0.99
     assert sum(piece.start % 2048 > 0 for piece in pieces) <= 3
 
 

@@ -46,7 +46,8 @@ def test_a_planted_conjunction_is_learned_and_compiled(spark):
     seen, unseen = ({name: draws.random(3000) for name in "abc"} for _ in range(2))
     model = fit_rule_ensemble(seen, ((seen["a"] > 0.5) & (seen["b"] <= 0.4)).astype(float))
     assert len(model.weights) <= 20 and " AND " in str(model)
-    expected = 1 / (1 + np.exp(-model.intercept - sum(weight * rule.holds(unseen) for rule, weight in model.weights.items())))
+    log_odds = model.intercept + sum(weight * rule.holds(unseen) for rule, weight in model.weights.items())
+    expected = 1 / (1 + np.exp(-log_odds))
     compiled = spark.createDataFrame(pa.table(unseen)).select(model.probability(F.struct("a", "b", "c")))
     assert "Python" not in physical_plan(compiled) and [row[0] for row in compiled.collect()] == pytest.approx(expected)
     assert np.mean((expected >= 0.5) == ((unseen["a"] > 0.5) & (unseen["b"] <= 0.4))) > 0.99

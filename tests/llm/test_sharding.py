@@ -48,7 +48,7 @@ def test_every_generated_document_is_where_the_table_says(at_scale):
 
 
 def test_odd_rows_are_placed_and_written(spark, tmp_path):
-    docs = with_clashing_columns(documents(spark, [(1, None), (1, None), (None, ""), (None, "x" * 1_000_000), (2, "b")]))
+    docs = with_clashing_columns(documents(spark, [(1, None), (1, None), (None, ""), (None, "x" * 10**6), (2, "b")]))
     table = ShardTable.build(["it's", 'a "b"', "c"], 31)
     placed = assign_shards(docs.withColumn("shard", docs.lang), table)
     assert bag(placed.drop("slot", "shard")) == bag(docs) and placed.select("doc_id", "shard").distinct().count() == 3

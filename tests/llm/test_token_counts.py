@@ -20,9 +20,10 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import bag, data_dir, physical_plan
 
 AWKWARD = [
-    *" \n\t\r\x0b\x1c\x85\xa0 ᠎  　\0\x7f'.,!<|>sta1é²张𠮷",
+    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000\0\x7f'.,!<|>sta1é²张𠮷",
     *("  ", "'ll", "<|endoftext|>", "<|endof"),
 ]
+TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=2), max_size=20).map("".join)
 
 
 @cache
@@ -40,7 +41,7 @@ def caching_encoder():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=2), max_size=20).map("".join), min_size=1, max_size=8))
+@given(st.lists(TEXTS, min_size=1, max_size=8))
 def test_cutting_texts_changes_no_id(texts):
     assert [row.tolist() for row in caching_encoder().ids(pa.array(texts))] == list(map(library_encoder(), texts))
 

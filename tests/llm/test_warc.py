@@ -8,13 +8,12 @@ import uuid
 import zlib
 from datetime import datetime
 
-import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from broadsheet.llm.queries import archived_pages, corpus_table
-from broadsheet.llm.warc import assemble_captures, read_records
+from broadsheet.llm.queries import corpus_table
+from broadsheet.llm.warc import assemble_captures, field_value, read_records
 from broadsheet.llm.warc_writer import ArchiveOptions, write_archives
-from broadsheet.plain_sql import plain_sql
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag, data_dir, frame
 
@@ -23,22 +22,24 @@ OPTIONS = ArchiveOptions(datetime(2025, 7, 1, 4, 12))
 LOOKALIKE = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\n𠮷\0" * 3
 
 
-def test_pages_come_back_with_their_digests_and_originals(at_scale, tmp_path):
+def test_every_payload_comes_back_whole_although_equal_ones_are_stored_once(at_scale, tmp_path):
     htmls = [None, "", "é" * 50, "é" * 50, "x" * 99, "x" * 99, "long " * 2_000_000, *[LOOKALIKE] * 130]
-    made_up = frame(at_scale, [(-1 - number, None, html) for number, html in enumerate(htmls)], PAGES)
-    corpus_table(at_scale, data_dir("sf0.01"), "pages").union(made_up).write.parquet(f"{tmp_path}/pages.parquet")
-    database = duckdb.connect()
-    database.execute(f"CREATE VIEW pages AS FROM '{tmp_path}/pages.parquet/*.parquet'")
-    expected = database.execute(plain_sql("archived_pages")).fetchall()
-    assert sum(row[3] == "revisit" for row in expected) == 130
-    assert bag(archived_pages(at_scale, str(tmp_path))) == bag(expected)
+    htmls += [row.html for row in corpus_table(at_scale, data_dir("sf0.01"), "pages").collect()]
+    pages = frame(at_scale, [(number, None, html) for number, html in enumerate(htmls)], PAGES)
+    write_archives(pages, f"{tmp_path}/archives", OPTIONS)
+    captures = assemble_captures(read_records(at_scale, f"{tmp_path}/archives"))
+    page_id = field_value(F.expr("string(metadata[0].body)"), "page-id").cast("int")
+    found = sorted(captures.select(page_id, "response.record_type", "response.payload").collect())
+    assert [row.payload for row in found] == [(html or "").encode() for html in htmls]
+    assert [row[0] for row in found if row.record_type == "revisit"] == [3, *range(8, 137)]
 
 
 def test_odd_rows_round_trip_as_whole_transactions(spark, tmp_path):
     rows = [(None, "http://a.test/x y?q#top", LOOKALIKE), *[(2, "http://b.test\r\nWARC-Type: x", LOOKALIKE)] * 2, (3,)]
     folder = tmp_path / "a folder"
     assert write_archives(with_clashing_columns(frame(spark, rows, PAGES)), str(folder), OPTIONS) == 12
-    captures = {bytes(row.metadata[0].body): row for row in assemble_captures(read_records(spark, str(folder))).collect()}
+    assembled = assemble_captures(read_records(spark, str(folder)))
+    captures = {bytes(row.metadata[0].body): row for row in assembled.collect()}
     revisit, original, blank = (captures.pop(body) for body in (b"", b"page-id: 2\r\n", b"page-id: 3\r\n"))
     assert not captures and len(original.requests) == len(original.metadata) == 1
     assert (revisit.response.record_type, revisit.response.refers_to) == ("revisit", original.capture_id)
@@ -60,7 +61,8 @@ def record(kind, name, *fields, block=b""):
 
 
 def test_ties_are_followed_both_ways_across_files_and_through_requests(spark, tmp_path):
-    http, tie, binary = "Content-Type: application/http;msgtype=response", "WARC-Concurrent-To: <{}>".format, b"\xff\0\r\n\r\n"
+    http, tie = "Content-Type: application/http;msgtype=response", "WARC-Concurrent-To: <{}>".format
+    binary = b"\xff\0\r\n\r\n"
     first = [
         record("warcinfo", "info"),
         record("response", "r1", http, tie("q1"), tie("m1"), block=b"HTTP/1.1 200 OK\r\n\r\n" + binary),
@@ -71,7 +73,8 @@ def test_ties_are_followed_both_ways_across_files_and_through_requests(spark, tm
         record("revisit", "v", "WARC-Refers-To: <missing>"),
     ]
     # The second file is deliberately damaged: it has a stray line, and its last record is cut short.
-    second = [record("request", "q1"), b"stray\n", record("metadata", "m1"), record("resource", "r2", block=b"abcdef")[:-7]]
+    cut_short = record("resource", "r2", block=b"abcdef")[:-7]
+    second = [record("request", "q1"), b"stray\n", record("metadata", "m1"), cut_short]
     (tmp_path / "first.warc.gz").write_bytes(gzip.compress(b"".join(first)))
     (tmp_path / "second.warc").write_bytes(b"".join(second))
     captures = assemble_captures(with_clashing_columns(read_records(spark, str(tmp_path)))).collect()

@@ -64,7 +64,7 @@ def jaccard_join(
     """
     texts = ids_and_texts(docs, id_column, text_column)
     identified = texts.where("doc_id IS NOT NULL")
-    space = JaccardSpace(Fraction(options.threshold).limit_denominator(), options.pivots, options.leaf_size)
+    space = JaccardSpace(Fraction(options.threshold).limit_denominator(10_000), options.pivots, options.leaf_size)
     order = RarityOrder.of(identified, options.width, space.threshold)
 
     profiles = materialize(_profiles(texts, order), "profiles")
@@ -143,9 +143,9 @@ def _members(texts: DataFrame, neighbours: DataFrame, width: int) -> DataFrame:
             described = block.drop_columns("text").append_column("own", _digests(sets))
             yield described.append_column("shingles", sets.to_arrow())
 
-    wanted = materialize(neighbours.select("doc_id", "neighbourhood", "copies", "digest"), "neighbours")
-    schema = "doc_id bigint, neighbourhood bigint, copies bigint, digest binary, own binary, shingles array<bigint>"
-    chosen = texts.join(broadcast_if_few(wanted), "doc_id")
+    # Two sets that are not anchors cannot link, so they share the first of the bits that exclude a comparison.
+    wanted = neighbours.selectExpr("doc_id", "neighbourhood", "copies", "digest", "bigint(NOT is_anchor) AS windows")
+    chosen = texts.join(broadcast_if_few(materialize(wanted, "neighbours")), "doc_id")
+    sets = map_blocks(chosen, shingled, f"{wanted.schema.toNullable().toDDL()}, own binary, shingles array<bigint>")
     # An id may have other texts besides the one that is wanted.
-    sets = map_blocks(chosen, shingled, schema).where("own = digest")
-    return sets.selectExpr("*", "string(neighbourhood) AS region", "0L AS windows", "size(shingles) AS size")
+    return sets.where("own = digest").selectExpr("*", "string(neighbourhood) AS region", "size(shingles) AS size")

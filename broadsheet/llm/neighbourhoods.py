@@ -5,6 +5,9 @@ says nothing. They are told apart here by a counting argument instead. Order all
 Two sets that share the fraction ``t`` of their shingles have their rarest common one within the first ``1 - t``
 of each, so sets that are not connected by such rare shingles are not similar. No link is lost.
 
+For the smaller of the two, that shingle even lies within the first ``(1 - t) / (1 + t)``. A set that shares one so
+early is an anchor, and every link has an anchor at one end. Pages that fill a common template seldom are.
+
 Shingles held by the same documents are interchangeable, and are handled together as one ``holders`` hash.
 """
 
@@ -99,23 +102,34 @@ class RarityOrder:
         }
 
     def neighbourhoods(self, texts: DataFrame, sets: DataFrame, total_shingles: int) -> DataFrame:
-        """``doc_id`` and ``neighbourhood`` for those of the profiled ``sets`` that are not alone in theirs."""
+        """``doc_id``, ``neighbourhood`` and ``is_anchor`` of the profiled ``sets`` that are not alone in theirs."""
+        rare = materialize(self._rare_shingles(texts, sets, total_shingles), "rare-shingles")
+        hubs = (
+            rare.groupBy("holders")
+            .agg(F.expr("min(doc_id) AS hub"), F.expr("count(*) > 1 AND any(anchors) AS connects"))
+            .where("connects")
+        )
+        spokes = spread_join(rare, hubs, ["holders"]).where("doc_id != hub").select("doc_id", "hub").distinct()
+        anchors = rare.groupBy("doc_id").agg(F.expr("any(anchors) AS is_anchor"))
+        return components(spokes, rare.count()).toDF("doc_id", "neighbourhood").join(anchors, "doc_id")
+
+    def _rare_shingles(self, texts: DataFrame, sets: DataFrame, total_shingles: int) -> DataFrame:
+        """Each set's ``doc_id`` with the ``holders`` of its rare shared shingles, and whether each ``anchors`` it."""
         buckets = max(1, math.ceil(total_shingles / _POSTINGS_PER_BUCKET))
         parcels = map_blocks(texts, lambda blocks: self._post(blocks, buckets), "bucket int, keys binary, ids binary")
         shared = parcels.groupBy("bucket").applyInArrow(_shared_postings, "doc_id bigint, docs bigint, holders bigint")
+        further = 2 * self.threshold / (1 + self.threshold) - self.threshold
+        sets = sets.selectExpr("*", f"needed + n_shingles * {further.numerator} DIV {further.denominator} AS anchoring")
         from_frequent = "PARTITION BY doc_id ORDER BY docs DESC, holders DESC ROWS UNBOUNDED PRECEDING"
         counted = (
             shared.groupBy("doc_id", "docs", "holders")
             .count()
-            .selectExpr("doc_id", "holders", f"sum(count) OVER ({from_frequent}) AS reachable")
-            .join(sets.select("doc_id", "needed"), "doc_id")
-            .where("reachable >= needed")
+            .withColumn("reachable", F.expr(f"sum(count) OVER ({from_frequent})"))
+            .join(sets, "doc_id")
+            .where("reachable >= needed AND docs > copies")
+            .selectExpr("doc_id", "holders", "reachable >= anchoring AS anchors")
         )
-        boilerplate = sets.select("doc_id", F.explode("rare_boilerplate"))
-        rare = materialize(counted.select("doc_id", "holders").union(boilerplate), "rare-shingles")
-        hubs = rare.groupBy("holders").agg(F.expr("min(doc_id) AS hub"), F.expr("count(*) AS members"))
-        spokes = spread_join(rare, hubs.where("members > 1").drop("members"), ["holders"]).where("doc_id != hub")
-        return components(spokes.select("doc_id", "hub").distinct(), rare.count()).toDF("doc_id", "neighbourhood")
+        return counted.union(sets.selectExpr("doc_id", "explode(rare_boilerplate)", "anchoring <= 0"))
 
     def _post(self, blocks: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
         """Address every shingle but boilerplate, with its document, to the bucket that counts it."""

@@ -4,8 +4,8 @@ Members are rows of ``region``, ``doc_id``, ``copies``, ``size``, ``shingles`` a
 ``voronoi`` describes.
 
 A dense cloud of near copies lies in the window of every pivot, so it cannot be split. Its core, the members within
-half a radius of the pivot, all link with each other and are counted without being compared. The pairs that involve
-any other member are compared in tiles of bounded size.
+half a radius of the pivot, all link with each other and are counted without being compared. Its fringe, the members
+that are not anchors, cannot link with each other. All other pairs are compared in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -27,12 +27,13 @@ _CARRIED = ("doc_id", "copies", "size", "shingles")
 _MAX_LEVELS = 16
 # A member weighs this much more than its shingles, which bounds the number of pairs in a task too.
 _LOAD = "size + 64"
+_IN_FRINGE = "windows & 1 = 1"
 
 
 def join_regions(members: DataFrame, space: JaccardSpace, task_shingles: int) -> DataFrame:
     """Per region in which a member has links: its ``doc_id``, its ``links`` and the least ``root`` they reach there."""
     leaves, cores = [], []
-    for level in count():
+    for level in count(1):
         members = materialize(members.select("region", "windows", *_CARRIED), "regions")
         crowded = materialize(_crowded(members, task_shingles), "crowded")
         if crowded.isEmpty():
@@ -89,21 +90,24 @@ def _placed(chunked: DataFrame, space: JaccardSpace, level: int) -> DataFrame:
 
 
 def _summaries(placed: DataFrame, level: int) -> DataFrame:
-    """Per region: whether it ``splits`` well enough around its pivots, and its largest ``core``."""
+    """Per region: whether it ``splits`` well around its pivots, its largest ``core`` and its ``fringe_load``."""
     per_pivot = (
         placed.withColumn("pivot", F.explode("targets"))
         .withColumn("in_core", F.expr("in_core AND pivot = home"))
         .groupBy("region", "load", "pivot")
         .agg(
             F.expr(f"sum({_LOAD}) / load AS share"),
-            F.expr(f"sum(IF(in_core, {_LOAD}, 0)) / load AS core_share"),
+            F.expr(f"sum(IF(in_core, {_LOAD}, 0)) AS core_load"),
+            F.expr(f"sum(IF({_IN_FRINGE} AND pivot = home, {_LOAD}, 0)) AS fringe_load"),
             F.expr("sum(copies) FILTER (WHERE in_core) AS copies"),
             F.expr("min(doc_id) FILTER (WHERE in_core) AS root"),
         )
     )
     splits = f"max(share) <= {MAX_REGION_SHARE} AND sum(share) <= {MAX_REPLICATION} AND {level} < {_MAX_LEVELS}"
     return per_pivot.groupBy("region").agg(
-        F.expr(f"{splits} AS splits"), F.expr("max(struct(core_share AS share, pivot, copies, root)) AS core")
+        F.expr(f"{splits} AS splits"),
+        F.expr("max(struct(core_load AS load, pivot, copies, root)) AS core"),
+        F.expr("sum(fringe_load) AS fringe_load"),
     )
 
 
@@ -114,14 +118,25 @@ def _subregions(placed: DataFrame, level: int) -> DataFrame:
 
 
 def _tiles(dense: DataFrame, level: int) -> DataFrame:
-    """One tile per two chunks, unless both are of the core, which has the negative ones. Only pairs across count."""
+    """One tile per two chunks, unless both are of the core or both of the fringe. Only pairs across them count.
+
+    The chunks from 0 are the core's, those from ``middle`` the other members', and those from ``fringe`` the fringe's.
+    """
     draw = f"xxhash64(doc_id, {level})"
+    chunk = f"""CASE WHEN in_core THEN pmod({draw}, middle)
+        WHEN {_IN_FRINGE} THEN fringe + pmod({draw}, total - fringe) ELSE middle + pmod({draw}, fringe - middle) END"""
     side = f"CASE WHEN chunk < other THEN {1 << level}L WHEN chunk > other THEN {2 << level}L ELSE 0L END"
     return (
-        dense.selectExpr("*", "ceil(chunks * core.share) AS inner", "ceil(chunks * (1 - core.share)) AS outer")
-        .withColumn("chunk", F.expr(f"IF(in_core, -1 - pmod({draw}, inner), pmod({draw}, outer))"))
-        .where("outer > 0")
-        .withColumn("other", F.expr("explode(sequence(IF(in_core, 0L, -inner), outer - 1))"))
+        dense.selectExpr(
+            "*",
+            "ceil(core.load / load * chunks) AS middle",
+            "middle + ceil((load - core.load - fringe_load) / load * chunks) AS fringe",
+            "fringe + ceil(fringe_load / load * chunks) AS total",
+            "IF(in_core, middle, 0) AS first_other",
+            f"IF({_IN_FRINGE}, fringe, total) - 1 AS last_other",
+        )
+        .where("first_other <= last_other")
+        .withColumns({"chunk": F.expr(chunk), "other": F.expr("explode(sequence(first_other, last_other))")})
         .selectExpr(
             "concat(region, '/', least(chunk, other), 'x', greatest(chunk, other)) AS region",
             f"windows | {side} AS windows",

@@ -86,11 +86,18 @@ def test_crowded_regions_are_split_across_tasks(at_scale, monkeypatch):
     assert subregions.mock_calls[0].args[0].where("size(targets) > 1").count() > 0
 
 
-def test_the_core_of_a_crowd_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+CROWDS = {
+    "near_copies": lambda chance, base, rare: edited(chance, base, 5 if rare else 1),
+    "filled_templates": lambda chance, base, rare: base + words(chance, chance.randint(1, 9) if rare else 50, "fr"),
+}
+
+
+@pytest.mark.parametrize("crowd", CROWDS)
+def test_a_crowd_that_is_nearly_all_core_or_all_fringe_is_hardly_copied(spark, monkeypatch, crowd):
     monkeypatch.setattr(regions, "_tiles", tiles := Mock(wraps=regions._tiles))
     chance = random.Random(2)
     base = words(chance, 200)
-    rows = [(doc_id, " ".join(edited(chance, base, 5 if doc_id % 100 == 0 else 1))) for doc_id in range(600)]
+    rows = [(doc_id, " ".join(CROWDS[crowd](chance, base, doc_id % 100 == 7))) for doc_id in range(600)]
     assert bag(jaccard_join(documents(spark, rows), JoinOptions(task_shingles=8000))) == expected_rows(rows)
     assert 600 < tiles(*tiles.mock_calls[0].args).count() < 900
 

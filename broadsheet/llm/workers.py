@@ -1,4 +1,7 @@
-"""Running NumPy code on the executors, over blocks of texts that are small enough to stay in a CPU's cache."""
+"""Running NumPy code on the executors, over blocks of texts that are small enough to stay in a CPU's cache.
+
+Spark lets a text hold bytes that are not UTF-8. They reach Python as replacement characters.
+"""
 
 from __future__ import annotations
 
@@ -60,7 +63,7 @@ def map_blocks(
     def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batch[rows] for batch in batches for rows in block_slices(batch["text"]))
 
-    return texts.mapInArrow(in_blocks, schema)
+    return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(in_blocks, schema)
 
 
 def per_text(text: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -70,4 +73,4 @@ def per_text(text: Column, function: Callable[[pa.Array], pa.Array], result_type
     def in_blocks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in block_slices(texts)])
 
-    return F.arrow_udf(in_blocks, result_type)(text.cast("string"))
+    return F.arrow_udf(in_blocks, result_type)(F.make_valid_utf8(text.cast("string")))

@@ -75,6 +75,11 @@ def test_the_generated_documents(spark):
     assert bag(queries.token_counts(spark, folder)) == bag(expected)
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    counted = count_tokens(spark.sql("SELECT string(X'61FF62') AS text"), queries.TOKENIZER)
+    assert counted.select("n_tokens").first()[0] == len(library_encoder()("a\ufffdb"))
+
+
 def test_an_empty_table_and_an_unknown_kind_of_file(spark):
     assert count_tokens(documents(spark, []), queries.TOKENIZER).collect() == []
     with pytest.raises(ValueError, match="neither"):

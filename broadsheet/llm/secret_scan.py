@@ -185,10 +185,13 @@ def scan_secrets(docs: DataFrame, options: ScanOptions = ScanOptions()) -> DataF
     return _with_spans(docs, _findings(docs, options).select("row", *fields), "secrets", options)
 
 
-def redact_secrets(docs: DataFrame, options: ScanOptions = ScanOptions(), mask: str = "<SECRET>") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, options: ScanOptions = ScanOptions(), mask: str = "<SECRET>", length_column: str | None = None
+) -> DataFrame:
     """``docs`` with every finding of ``scan_secrets`` but the examples replaced by ``mask``.
 
-    Findings that overlap share one mask. All rows stay, null texts stay null, and no other column changes.
+    Findings that overlap share one mask. All rows stay, repeats included, and null texts stay null. The only other
+    column that changes is the ``length_column``, if there is one, which gets the length of each changed text.
     """
     in_order = Window.partitionBy("row").orderBy("start", "detector")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -208,5 +211,7 @@ def redact_secrets(docs: DataFrame, options: ScanOptions = ScanOptions(), mask:
         return F.substring(text, resume + 1, span["start"] - resume)
 
     pieces = F.array_append(F.transform(spans, text_before), F.substr(text, F.element_at(spans, -1)["end"] + 1))
-    redacted = F.when(F.size(spans) > 0, F.array_join(pieces, mask)).otherwise(text)
-    return _with_spans(docs, merged.drop("stretch"), name, options).withColumn(options.text_column, redacted).drop(name)
+    redacted = F.array_join(pieces, mask)
+    changes = {options.text_column: redacted, **({length_column: F.length(redacted)} if length_column else {})}
+    updates = {changed: F.when(F.size(spans) > 0, new).otherwise(column(changed)) for changed, new in changes.items()}
+    return _with_spans(docs, merged.drop("stretch"), name, options).withColumns(updates).drop(name)

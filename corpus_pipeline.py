@@ -10,10 +10,8 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from broadsheet.llm.decontamination import drop_contaminated
-from broadsheet.llm.frames import unused_name
 from broadsheet.llm.jaccard_join import drop_near_duplicates
 from broadsheet.llm.language import fit_language_model, keep_languages
 from broadsheet.llm.packing import pack_documents
@@ -43,10 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask all credentials but widely copied examples, and correct ``n_chars`` where a text changed. No row goes."""
-    original = unused_name(docs, "original_text")
-    redacted = redact_secrets(docs.withColumn(original, F.col("text")))
-    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
-    return redacted.withColumn("n_chars", n_chars).drop(original)
+    return redact_secrets(docs, length_column="n_chars")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

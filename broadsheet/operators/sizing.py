@@ -13,7 +13,10 @@ SMALL_INPUT_SETTING = "spark.broadsheet.smallInputRows"
 _SMALL_INPUT_ROWS = 1 << 16
 _MOST_FOOTERS = 16
 
+# Session setting: how many times the session's broadcast limit a lookup may take in memory, once that is measured.
+MEASURED_BROADCAST_SETTING = "spark.broadsheet.measuredBroadcastFactor"
 _MEASURED_BROADCAST_FACTOR = 10
+
 _BYTES_PER_FIELD = 16
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -55,9 +58,10 @@ def measures_small_enough(df: DataFrame) -> bool:
     """Whether a stored table that is over the broadcast limit can be shown safe to broadcast all the same.
 
     Spark's limit applies to compressed files and so has to be cautious. Here the rows are measured as they
-    would lie in memory, and may take ten times that limit. Only flat tables read from files are measured.
+    would lie in memory, and may by default take ten times that limit. Only flat tables in files are measured.
     """
-    limit = _MEASURED_BROADCAST_FACTOR * df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    factor = int(df.sparkSession.conf.get(MEASURED_BROADCAST_SETTING, str(_MEASURED_BROADCAST_FACTOR)))
+    limit = factor * df.sparkSession._jconf.autoBroadcastJoinThreshold()
     if estimated_bytes(df) > limit or any("<" in kind for _, kind in df.dtypes) or not is_file_scan(df):
         return False
     texts = (f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in df.dtypes if kind in ("string", "binary"))

@@ -1,4 +1,7 @@
-"""Storing tables by a join key, which does for repeated joins what an index does in a database."""
+"""Storing tables by a join key, which does for repeated joins what an index does in a database.
+
+This is for joining two large tables with each other. For updating one table by a key, see ``buckets``.
+"""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from datetime import datetime
 
 import pytest
 
-from broadsheet.functions.contacts import email_key, name_letters, phone_key
+from broadsheet.functions.contacts import email_key, name_words, phone_key
 from broadsheet.functions.dates import day_offset, day_start, first_run_after, next_run_time
 from broadsheet.functions.fragments import quoted, text_literal, time_literal
 from broadsheet.functions.numbers import batch_of, chunk_of
@@ -106,8 +106,8 @@ def test_placeholder_contacts_have_no_key(spark):
 
 def test_names_lose_remarks_and_spacing(spark):
     # Made-up names.
-    names = ['Ana Bell, "senior"', "A\u3000na BELL\nc/o desk\\2", " 张 三|\t2"]
-    assert evaluate(spark, "n string", names, name_letters("n")) == ["anabell", "anabell", "张三"]
+    names = ['Ana Bell, "senior"', "A\u3000na BELL\nc/o desk\\2", " 张 三|\t2", "Bell, Ana"]
+    assert evaluate(spark, "n string", names, name_words("n")) == ["ana bell", "ana bell", "张三", "ana bell"]
 
 
 def test_fragments_survive_any_text(spark):

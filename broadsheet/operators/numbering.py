@@ -24,12 +24,15 @@ from broadsheet.sources.scratch import materialize
 def sequential_id(df: DataFrame, order_by: Sequence[str], name: str = "row_id", weight: str = "1") -> DataFrame:
     """Number the rows in ascending order of the SQL terms ``order_by``, nulls first.
 
-    Ties are broken repeatably by the other columns, of which only a hash is sampled. A row with a ``weight`` takes
-    that many numbers and shows the last of them. A derived ``df`` is stored first, since it is scanned several times.
+    Ties are broken by the other columns: in order by those of fixed width, and then by a hash of the wide ones,
+    which are never sampled. A row with a ``weight`` takes that many numbers and shows the last of them. A derived
+    ``df`` is stored first, since it is scanned several times.
     """
     rows = df if is_file_scan(df) else materialize(df, "unnumbered")
-    others = [quoted(column) for column, kind in rows.dtypes if column not in order_by and "map<" not in kind]
-    return OrderedGroups(rows, [], order_by, tie_breakers=others).annotate(rows, **{name: RunningSum(weight)})
+    others = {quoted(column): kind for column, kind in rows.dtypes if column not in order_by and "map<" not in kind}
+    wide = [column for column, kind in others.items() if kind.startswith(("string", "binary", "array", "struct"))]
+    narrow = [column for column in others if column not in wide]
+    return OrderedGroups(rows, [], [*order_by, *narrow], wide).annotate(rows, **{name: RunningSum(weight)})
 
 
 def dense_id(

@@ -87,7 +87,7 @@ def test_on_generated_tables(spark, name):
 
 
 @pytest.mark.parametrize(
-    "spoil", [lambda df: df.select(F.udf(str)("id").alias("id")), lambda df: df.crossJoin(df.toDF("b"))]
+    "spoil", [lambda df: df.select(F.udf(lambda n: n, "bigint")("id")), lambda df: df.crossJoin(df.toDF("b"))]
 )
 def test_a_slow_plan_is_noticed_even_if_only_its_stored_result_is_returned(spark, spoil):
     with pytest.raises(AssertionError):

@@ -118,9 +118,10 @@ def _candidates(docs: DataFrame, options: ScanOptions) -> DataFrame:
     found = F.array(*(_matches(options.text, detector) for detector in options.detectors))
     origin = (options.row_key.alias("row"), options.owner.alias("owner"), options.repository.alias("repository"))
     secret = F.col("part.secret")
+    # Before an inner explode, Spark would search every text a second time to see whether the array is empty.
     parts = (
         docs.select(*origin, found.alias("found"))
-        .select("row", "owner", "repository", F.posexplode("found").alias("detector", "parts"))
+        .select("row", "owner", "repository", F.posexplode_outer("found").alias("detector", "parts"))
         .select("row", "owner", "repository", "detector", F.posexplode("parts").alias("number", "part"))
         .where(secret.isNotNull())
         .withColumns(

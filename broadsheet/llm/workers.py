@@ -24,9 +24,14 @@ from broadsheet.sources.scratch import scratch_folder
 _BLOCK_BYTES = 1 << 19
 _BLOCK_ROWS = 256
 
+# Spark's own limit lets batches of texts grow so large that their buffers, outside the heap, crowd an executor.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, which need not have it installed."""
+    """Make this library importable on the executors, and keep Arrow batches small unless the session says otherwise."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     _add_archive(spark.sparkContext)
 
 
@@ -54,6 +59,12 @@ def block_slices(texts: pa.Array) -> Iterator[slice]:
         start = end
 
 
+def _release_memory() -> None:
+    """Hand a finished task's freed memory back to the system, since its worker lives on beside the executor."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_blocks(
     texts: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
@@ -62,6 +73,7 @@ def map_blocks(
 
     def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batch[rows] for batch in batches for rows in block_slices(batch["text"]))
+        _release_memory()
 
     return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(in_blocks, schema)
 
@@ -70,7 +82,9 @@ def per_text(text: Column, function: Callable[[pa.Array], pa.Array], result_type
     """A column with the value that ``function`` gives for each text of a block."""
     ship_library(SparkSession.active())
 
-    def in_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in block_slices(texts)])
+    def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([function(texts[rows]) for rows in block_slices(texts)])
+        _release_memory()
 
     return F.arrow_udf(in_blocks, result_type)(F.make_valid_utf8(text.cast("string")))

@@ -19,6 +19,7 @@ from broadsheet.operators.joins import JoinGrid, pick_columns
 from broadsheet.operators.skew import find_hot_keys, with_mark
 from broadsheet.plans.layout import WIDE_COLUMNS
 from broadsheet.session import map_concurrently
+from broadsheet.sources.buckets import Buckets, bucket_count
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.schemas import WIDE_TABLES
 
@@ -115,6 +116,14 @@ def wide_rows(sources: Sources) -> DataFrame:
     return WideHalves.gather(sources).joined().selectExpr(*WIDE_COLUMNS)
 
 
+def wide_rows_in_buckets(sources: Sources) -> tuple[Buckets, DataFrame]:
+    """The ``wide_rows`` arranged for storing by client. Their join leaves them so, without a further shuffle."""
+    halves = WideHalves.gather(sources)
+    accounts, lots = halves.grid.place(halves.accounts, halves.lots.hint("merge"))
+    rows = accounts.join(lots, halves.grid.cell_keys).select(*dict.fromkeys([*WIDE_COLUMNS, *halves.grid.cell_keys]))
+    return Buckets(CLIENT, bucket_count(sources["holding"]), halves.grid.cells), rows
+
+
 def wide_rows_outer(sources: Sources) -> DataFrame:
     """The wide rows of every registered client, with nulls for missing partners.
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What is not part of a name: a quoted remark, a "care of" line, and anything but letters.
-_NOT_NAME = r'"[^"]*"|\bc/o\b.*|[^\p{L}\p{M}　]'
+_NOT_NAME = r'"[^"]*"|\bc/o\b.*|[^\p{L}\p{M}\u3000]'
 # What does not part words: an accent, ideographic padding, and any space between Chinese characters.
-_WITHIN_WORD = r"[\p{M}　]|(?<=\p{IsHan}) +(?=\p{IsHan})"
+_WITHIN_WORD = r"[\p{M}\u3000]|(?<=\p{IsHan}) +(?=\p{IsHan})"
 
 
 def phone_key(phone: Column | str) -> Column:

@@ -50,13 +50,20 @@ class JoinOptions:
 
 
 def jaccard_join(
-    docs: DataFrame, options: JoinOptions = JoinOptions(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    options: JoinOptions = JoinOptions(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach) and ``n_links``.
 
     Words are what lies between ASCII white space, with A to Z lower-cased. Texts of any length are used whole,
     and their shingles are compared as 64-bit hashes. A similarity of exactly the threshold links.
 
+    Without ``count_links`` there is no ``n_links``. The components are the same, and cost far less where a text has
+    very many loose copies, since those that are known to be connected are not compared.
+
     A text with fewer words than a shingle is one shingle. A null or blank text has none, links with nothing and
     is its own component. A row without an id links with nothing and has a null component. Repeated rows are one
     document, reported once per row, and an id with several texts is reported for each. Other columns are ignored,
@@ -78,7 +85,7 @@ def jaccard_join(
     neighbours = order.neighbourhoods(identified, sets, total_shingles).join(sets, "doc_id")
     members = _members(identified, neighbours, options.width)
     members = members.dropDuplicates(["digest"]) if has_repeats else members
-    linked = materialize(join_regions(members, space, options.task_shingles), "linked")
+    linked = materialize(join_regions(members, space, options.task_shingles, count_links), "linked")
 
     roots = components(linked.select("doc_id", "root"), linked.count()).toDF("doc_id", "component")
     groups = (
@@ -88,9 +95,10 @@ def jaccard_join(
         .where("links > 0")
     )
     documents = profiles.select("doc_id", "n_shingles", "digest")
-    return spread_join(documents, groups, ["digest"], "left").selectExpr(
+    joined = spread_join(documents, groups, ["digest"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -102,7 +110,7 @@ def drop_near_duplicates(
     in id and text one stays, and an id with several texts goes only if each of them has an earlier near copy.
     """
     verdicts = materialize(
-        jaccard_join(docs, options, id_column, text_column)
+        jaccard_join(docs, options, id_column, text_column, count_links=False)
         .where("doc_id IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.expr("any(component_id = doc_id) AS stays"), F.expr("count(*) AS row_count"))

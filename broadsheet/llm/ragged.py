@@ -91,6 +91,9 @@ class Ragged:
         sums[filled] = np.add.reduceat(weights, self.offsets[:-1][filled], dtype=np.int64)
         return sums
 
+    def followed_by(self, other: Ragged) -> Ragged:
+        return Ragged.of_sizes(np.append(self.values, other.values), np.append(self.sizes, other.sizes))
+
     def take(self, rows: np.ndarray) -> Ragged:
         return Ragged.of_sizes(self.values[ranges(self.offsets[rows], self.sizes[rows])], self.sizes[rows])
 

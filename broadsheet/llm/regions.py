@@ -6,6 +6,9 @@ Members are rows of ``region``, ``doc_id``, ``copies``, ``size``, ``shingles`` a
 A dense cloud of near copies lies in the window of every pivot, so it cannot be split. Its core, the members within
 half a radius of the pivot, all link with each other and are counted without being compared. Its fringe, the members
 that are not anchors, cannot link with each other. All other pairs are compared in tiles of bounded size.
+
+Where links are not counted, members that are known to be connected need not be compared either. The core is then
+all that a chunk's own links connect to the cloud's most central member, which takes in loose clouds too.
 """
 
 from __future__ import annotations
@@ -30,8 +33,11 @@ _LOAD = "size + 64"
 _IN_FRINGE = "windows & 1 = 1"
 
 
-def join_regions(members: DataFrame, space: JaccardSpace, task_shingles: int) -> DataFrame:
-    """Per region in which a member has links: its ``doc_id``, its ``links`` and the least ``root`` they reach there."""
+def join_regions(members: DataFrame, space: JaccardSpace, task_shingles: int, count_links: bool) -> DataFrame:
+    """Per region in which a member has links: its ``doc_id``, its ``links`` and the least ``root`` they reach there.
+
+    Without ``count_links`` the roots connect the same members, but ``links`` is just some positive number.
+    """
     leaves, cores = [], []
     for level in count(1):
         members = materialize(members.select("region", "windows", *_CARRIED), "regions")
@@ -42,9 +48,10 @@ def join_regions(members: DataFrame, space: JaccardSpace, task_shingles: int) ->
         leaves.append(spread_join(members, crowded, ["region"], "anti"))
         chunk = F.expr(f"pmod(xxhash64(doc_id, {level}), chunks)")
         chunked = spread_join(members, crowded, ["region"]).withColumn("chunk", chunk)
-        placed = materialize(_placed(chunked, space, level), "placed")
-        placed = spread_join(placed, materialize(_summaries(placed, level), "summaries"), ["region"])
-        dense = placed.where("NOT splits").withColumn("in_core", F.expr("in_core AND home = core.pivot"))
+        placed = _summarized(_placed(chunked, space, level), level)
+        dense = placed.where("NOT splits")
+        dense = dense if count_links else _summarized(_around_hubs(dense, space), level)
+        dense = dense.withColumn("in_core", F.expr("in_core AND home = core.pivot"))
         in_cores = dense.where("in_core AND core.copies > copies")
         cores.append(in_cores.selectExpr("doc_id", "core.root", "core.copies - copies"))
         leaves.append(_tiles(dense, level))
@@ -69,7 +76,7 @@ def _crowded(members: DataFrame, task_shingles: int) -> DataFrame:
 
 
 def _placed(chunked: DataFrame, space: JaccardSpace, level: int) -> DataFrame:
-    """Add each member's ``home`` among its region's pivots, whether it is ``in_core`` there, and its ``targets``."""
+    """Add each member's ``home`` pivot, its ``distance`` from it, whether it is ``in_core``, and its ``targets``."""
     candidates = (
         chunked.groupBy("region", "chunks", F.expr(f"pmod(xxhash64({level}, doc_id), {space.pivots}) AS slot"))
         .agg(F.expr(f"min_by(shingles, xxhash64(shingles, {level})) AS pivot"))
@@ -80,17 +87,48 @@ def _placed(chunked: DataFrame, space: JaccardSpace, level: int) -> DataFrame:
         sets = Ragged.from_arrow(chunk["shingles"])
         distances = space.pivot_distances(sets, Ragged.from_arrow(pivots.sort_by("slot")["pivot"]))
         home, present = space.place(distances)
-        in_core = space.in_core(distances.min(axis=1)) & (chunk["windows"].to_numpy() == 0)
+        distance = distances.min(axis=1)
+        in_core = space.in_core(distance) & (chunk["windows"].to_numpy() == 0)
         targets = Ragged.of_sizes(np.nonzero(present)[1], present.sum(axis=1)).to_arrow()
-        return pa.table([*chunk.columns, home, in_core, targets], [*chunk.column_names, "home", "in_core", "targets"])
+        added = {"home": home, "distance": distance, "in_core": in_core, "targets": targets}
+        return pa.table([*chunk.columns, *added.values()], [*chunk.column_names, *added])
 
     by_chunk = materialize(candidates, "pivots").groupBy("pivot_region", "pivot_chunk")
-    schema = f"{chunked.schema.toNullable().toDDL()}, home bigint, in_core boolean, targets array<bigint>"
+    placement = "home bigint, distance double, in_core boolean, targets array<bigint>"
+    schema = f"{chunked.schema.toNullable().toDDL()}, {placement}"
     return chunked.groupBy("region", "chunk").cogroup(by_chunk).applyInArrow(place, schema)
 
 
-def _summaries(placed: DataFrame, level: int) -> DataFrame:
-    """Per region: whether it ``splits`` well around its pivots, its largest ``core`` and its ``fringe_load``."""
+def _around_hubs(dense: DataFrame, space: JaccardSpace) -> DataFrame:
+    """Place each region anew around one hub, the member nearest to the pivot that is home to most.
+
+    A member is ``in_core`` if links within its chunk lead to the hub, so each is compared with one chunk only.
+    """
+    hubs = (
+        dense.groupBy("region", "chunks", "home")
+        .agg(F.expr("count(*) AS members"), F.expr("min_by(shingles, struct(distance, doc_id)) AS hub"))
+        .groupBy("region", "chunks")
+        .agg(F.expr("max_by(hub, struct(members, home)) AS hub"))
+        .selectExpr("region AS hub_region", "explode(sequence(0L, chunks - 1)) AS hub_chunk", "hub")
+    )
+
+    def connect(chunk: pa.Table, hub: pa.Table) -> pa.Table:
+        sets = Ragged.from_arrow(hub["hub"]).followed_by(Ragged.from_arrow(chunk["shingles"]))
+        root, _ = space.join(sets, np.append(0, chunk["windows"].to_numpy()), np.ones(len(sets), np.int64))
+        return chunk.append_column("in_core", pa.array(root[1:] == 0))
+
+    members = dense.select("region", "load", "chunks", "chunk", "windows", *_CARRIED)
+    by_chunk = materialize(hubs, "hubs").groupBy("hub_region", "hub_chunk")
+    schema = f"{members.schema.toNullable().toDDL()}, in_core boolean"
+    connected = members.groupBy("region", "chunk").cogroup(by_chunk).applyInArrow(connect, schema)
+    # A member that enters the core leaves the fringe. Clearing its bits can only add comparisons.
+    placement = {"home": "0L", "targets": "array(0L)", "windows": "IF(in_core, 0L, windows)"}
+    return connected.withColumns({name: F.expr(value) for name, value in placement.items()})
+
+
+def _summarized(placed: DataFrame, level: int) -> DataFrame:
+    """Store the members, and add whether their region ``splits`` well, its largest ``core`` and its ``fringe_load``."""
+    placed = materialize(placed, "placed")
     per_pivot = (
         placed.withColumn("pivot", F.explode("targets"))
         .withColumn("in_core", F.expr("in_core AND pivot = home"))
@@ -104,11 +142,12 @@ def _summaries(placed: DataFrame, level: int) -> DataFrame:
         )
     )
     splits = f"max(share) <= {MAX_REGION_SHARE} AND sum(share) <= {MAX_REPLICATION} AND {level} < {_MAX_LEVELS}"
-    return per_pivot.groupBy("region").agg(
+    summaries = per_pivot.groupBy("region").agg(
         F.expr(f"{splits} AS splits"),
         F.expr("max(struct(core_load AS load, pivot, copies, root)) AS core"),
         F.expr("sum(fringe_load) AS fringe_load"),
     )
+    return spread_join(placed, materialize(summaries, "summaries"), ["region"])
 
 
 def _subregions(placed: DataFrame, level: int) -> DataFrame:
@@ -121,19 +160,22 @@ def _tiles(dense: DataFrame, level: int) -> DataFrame:
     """One tile per two chunks, unless both are of the core or both of the fringe. Only pairs across them count.
 
     The chunks from 0 are the core's, those from ``middle`` the other members', and those from ``fringe`` the fringe's.
+    A fringe that does not fill a chunk shares those of the other members, since every chunk costs a copy of the core.
     """
     draw = f"xxhash64(doc_id, {level})"
     chunk = f"""CASE WHEN in_core THEN pmod({draw}, middle)
-        WHEN {_IN_FRINGE} THEN fringe + pmod({draw}, total - fringe) ELSE middle + pmod({draw}, fringe - middle) END"""
+        WHEN in_fringe THEN fringe + pmod({draw}, total - fringe) ELSE middle + pmod({draw}, fringe - middle) END"""
     side = f"CASE WHEN chunk < other THEN {1 << level}L WHEN chunk > other THEN {2 << level}L ELSE 0L END"
     return (
-        dense.selectExpr(
+        dense.withColumn("fringe_load", F.expr("IF(fringe_load / load * chunks < 1, 0, fringe_load)"))
+        .selectExpr(
             "*",
+            f"{_IN_FRINGE} AND fringe_load > 0 AS in_fringe",
             "ceil(core.load / load * chunks) AS middle",
             "middle + ceil((load - core.load - fringe_load) / load * chunks) AS fringe",
             "fringe + ceil(fringe_load / load * chunks) AS total",
             "IF(in_core, middle, 0) AS first_other",
-            f"IF({_IN_FRINGE}, fringe, total) - 1 AS last_other",
+            "IF(in_fringe, fringe, total) - 1 AS last_other",
         )
         .where("first_other <= last_other")
         .withColumns({"chunk": F.expr(chunk), "other": F.expr("explode(sequence(first_other, last_other))")})

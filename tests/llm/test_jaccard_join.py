@@ -102,6 +102,37 @@ def test_a_crowd_that_is_nearly_all_core_or_all_fringe_is_hardly_copied(spark, m
     assert 600 < tiles(*tiles.mock_calls[0].args).count() < 900
 
 
+def expected_components(rows):
+    return bag(row[:3] for row in expected_rows(rows))
+
+
+def test_components_are_the_same_where_links_are_not_counted(at_scale):
+    rows = crowded_corpus()
+    found = jaccard_join(documents(at_scale, rows), JoinOptions(task_shingles=8000), count_links=False)
+    assert bag(found) == expected_components(rows)
+
+
+LOOSE_CLOUDS = {
+    "held_by_the_original": lambda chance, base, number: edited(chance, base, 5 if number else 0),
+    "without_the_original": lambda chance, base, number: edited(chance, base, chance.randint(3, 4)),
+    "with_appended_text": lambda chance, base, number: base + words(chance, 50 if number % 2 else 9, "fr"),
+}
+
+
+@pytest.mark.parametrize("cloud", LOOSE_CLOUDS)
+def test_a_loose_cloud_is_hardly_copied_where_links_are_not_counted(spark, monkeypatch, cloud):
+    monkeypatch.setattr(regions, "_tiles", tiles := Mock(wraps=regions._tiles))
+    chance = random.Random(3)
+    base = words(chance, 200)
+    texts = [LOOSE_CLOUDS[cloud](chance, base, number) for number in range(600)]
+    # Copies of copies hang on one member, mostly of another chunk, and the last few link with nothing.
+    texts += [edited(chance, text, 5) for text in texts[1:9]] + [edited(chance, base, 12) for _ in range(4)]
+    rows = list(zip(chance.sample(range(1000), len(texts)), map(" ".join, texts)))
+    found = jaccard_join(documents(spark, rows), JoinOptions(task_shingles=30_000), count_links=False)
+    assert bag(found) == expected_components(rows)
+    assert len(rows) < tiles(*tiles.mock_calls[0].args).count() < 2 * len(rows)
+
+
 def test_the_result_is_the_same_if_the_sample_finds_no_boilerplate(spark, monkeypatch):
     monkeypatch.setattr(neighbourhoods, "_MIN_BOILERPLATE_HITS", 10**6)
     monkeypatch.setattr(neighbourhoods, "_POSTINGS_PER_BUCKET", 3000)

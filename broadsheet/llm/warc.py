@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from broadsheet.llm.warc_records import parse_records, split_message
 from broadsheet.llm.workers import ship_library
-from broadsheet.operators.joins import spread_join
+from broadsheet.operators.joins import JoinGrid, spread_join
 from broadsheet.operators.limits import limit_per_key
+from broadsheet.operators.skew import find_hot_keys
 from broadsheet.sources.scratch import materialize
 
 _BATCH_BYTES = 8 << 20
@@ -94,15 +95,22 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _capture_of_companions(records: DataFrame) -> DataFrame:
-    """``record_id`` and ``capture_id`` of each record that is tied to a capture, directly or through one other."""
-    named = records.select("record_id", F.explode("concurrent_to").alias("other"))
-    ties = named.select(F.expr("stack(2, record_id, other, other, record_id)").alias("record_id", "other"))
-    captures = records.where(_CAPTURED).selectExpr("record_id AS other")
-    direct = ties.join(captures, "other", "semi").groupBy("record_id").agg(F.min("other").alias("capture_id"))
-    untied = ties.join(records.where(_COMPANION), "record_id", "semi").join(direct, "record_id", "anti")
-    through = untied.join(direct.toDF("other", "capture_id"), "other")
-    return direct.union(through.groupBy("record_id").agg(F.min("capture_id")))
+def _companions_with_captures(records: DataFrame) -> DataFrame:
+    """Request and metadata records with the ``capture_id`` that they are tied to, directly or through one other.
+
+    An id that very many records have or name is spread over tasks. ``place`` tells the ties of repeats apart for that.
+    """
+    ids = records.selectExpr("explode(array_append(concurrent_to, record_id)) AS record_id")
+    hot = find_hot_keys(ids, ["record_id"])
+    by_record, by_other = JoinGrid(["record_id"], hot), JoinGrid(["other"], hot)
+    named = records.selectExpr("record_id", "explode(concurrent_to) AS other", "xxhash64(archive, position) AS place")
+    ties = named.selectExpr("stack(2, record_id, other, other, record_id) AS (record_id, other)", "place")
+    captures, companions = records.where(_CAPTURED).selectExpr("record_id AS other"), records.where(_COMPANION)
+    to_captures = by_other.join(ties, captures.distinct(), "semi")
+    direct = to_captures.groupBy("record_id").agg(F.min("other").alias("capture_id"))
+    of_companions = by_record.join(ties, companions.select("record_id").distinct(), "semi")
+    through = by_other.join(by_record.join(of_companions, direct, "anti"), direct.toDF("other", "capture_id"))
+    return by_record.join(companions, direct.union(through.groupBy("record_id").agg(F.min("capture_id"))), "left")
 
 
 def _with_revisited_payloads(captured: DataFrame) -> DataFrame:
@@ -145,8 +153,7 @@ def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
         "records",
     )
     companions = (
-        records.where(_COMPANION)
-        .join(_capture_of_companions(records), "record_id", "left")
+        _companions_with_captures(records)
         .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
         .agg(F.expr("sort_array(collect_set(companion)) AS companions"))
     )

@@ -7,10 +7,12 @@ import hashlib
 import uuid
 import zlib
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from broadsheet.llm import warc
 from broadsheet.llm.queries import corpus_table
 from broadsheet.llm.warc import assemble_captures, field_value, read_records
 from broadsheet.llm.warc_writer import ArchiveOptions, write_archives
@@ -90,6 +92,20 @@ def test_ties_are_followed_both_ways_across_files_and_through_requests(spark, tm
     assert responses["unanswered"] is None and responses["v"].payload is None
 
 
+def test_a_record_that_is_repeated_very_often_is_spread_over_tasks(at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_companions_with_captures", tied := Mock(wraps=warc._companions_with_captures))
+    tie = "WARC-Concurrent-To: <{}>".format
+    records = [record("response", f"r{n}") + record("request", f"q{n}", tie(f"r{n}"), tie("none")) for n in range(100)]
+    records += [record("response", "r0") + record("metadata", "m", tie("q0"))] * 1000
+    (tmp_path / "repeats.warc").write_bytes(b"".join(records))
+    captures = assemble_captures(read_records(at_scale, str(tmp_path))).collect()
+    parts = bag((row.capture_id, *(part.record_id for part in row.requests + row.metadata)) for row in captures)
+    assert parts == bag([("r0", "q0", "m"), *((f"r{n}", f"q{n}") for n in range(1, 100))])
+    joined = tied(*tied.mock_calls[0].args).select(F.spark_partition_id(), "capture_id")
+    per_task = bag(row[:1] for row in joined.collect())
+    assert per_task.total() == 1100 and max(per_task.values()) < 550
+
+
 def test_an_empty_table(spark, tmp_path):
     assert write_archives(frame(spark, [], PAGES), f"{tmp_path}/none", OPTIONS) == 0
     assert assemble_captures(read_records(spark, f"{tmp_path}/none")).collect() == []

@@ -22,6 +22,12 @@ def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFram
     return docs.select(column(id_column).cast("bigint"), column(text_column).cast("string")).toDF("doc_id", "text")
 
 
+def with_numbered_columns(docs: DataFrame, **added: Column) -> DataFrame:
+    """The columns of ``docs`` as ``c0``, ``c1``, ..., which no working column can clash with, and the ``added``."""
+    numbered = (f"c{index}" for index in range(len(docs.columns)))
+    return docs.select("*", *added.values()).toDF(*numbered, *added)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name like ``name`` for a working column that ``df`` does not have in any letter case."""
     taken = {existing.lower() for existing in df.columns}

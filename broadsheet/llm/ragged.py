@@ -68,6 +68,10 @@ class Ragged:
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
+    def to_texts(self) -> pa.LargeStringArray:
+        """Rows of UTF-8 bytes as texts."""
+        return pa.LargeStringArray.from_buffers(len(self), pa.py_buffer(self.offsets), pa.py_buffer(self.values))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -86,14 +86,19 @@ def folded_word_hashes(texts: pa.Array) -> Ragged:
     return word_hashes(pa.array(folded, pa.large_string()), SPLIT_AT_SYMBOLS)
 
 
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` consecutive ``hashes`` from each place that has so many."""
+    runs = np.zeros(max(len(hashes) - width + 1, 0), np.int64)
+    for shift in range(width):
+        runs *= _ODD_FACTOR
+        runs += hashes[shift : shift + len(runs)]
+    return mix(runs)
+
+
 def shingle_sets(words: Ragged, width: int) -> Ragged:
     """Each text's distinct runs of ``width`` words, sorted. Fewer words are one shingle, and no words none."""
     padded_starts = words.offsets[:-1] + np.arange(len(words)) * (width - 1)
     padded = np.zeros(len(words.values) + (len(words) + 1) * (width - 1), np.int64)
     padded[ranges(padded_starts, words.sizes)] = words.values
-    runs = np.zeros(len(padded) - width + 1, np.int64)
-    for shift in range(width):
-        runs *= _ODD_FACTOR
-        runs += padded[shift : shift + len(runs)]
     counts = np.maximum(words.sizes - width + 1, words.sizes > 0)
-    return Ragged.of_sizes(mix(runs[ranges(padded_starts, counts)]), counts).distinct()
+    return Ragged.of_sizes(run_hashes(padded, width)[ranges(padded_starts, counts)], counts).distinct()

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
 
@@ -88,3 +88,16 @@ def per_text(text: Column, function: Callable[[pa.Array], pa.Array], result_type
         _release_memory()
 
     return F.arrow_udf(in_blocks, result_type)(F.make_valid_utf8(text.cast("string")))
+
+
+def per_row(text: Column, others: Sequence[Column], function: Callable[..., pa.Array], result_type: str) -> Column:
+    """Like ``per_text``, for a ``function`` that takes the block's values of the ``others`` after its texts."""
+    ship_library(SparkSession.active())
+
+    def in_blocks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            blocks = ([values[rows] for values in columns] for rows in block_slices(columns[0]))
+            yield pa.concat_arrays([function(*block) for block in blocks])
+        _release_memory()
+
+    return F.arrow_udf(in_blocks, result_type)(F.make_valid_utf8(text.cast("string")), *others)

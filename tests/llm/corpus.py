@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from broadsheet.plain_sql import plain_sql
+from tests.support import bag, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -24,6 +28,7 @@ SYLLABLES = {
 WORKING_NAMES = (
     *("row", "start", "end", "rank", "tail", "digest", "region", "statistics", "listed_id", "row_key", "row_spans"),
     *("masked", "table_slot", "TABLE_SHARD", "original_text", "owner", "label", "_mark", "_cell", "a.b"),
+    *("shard", "c0", "parts", "phrase", "redacted"),
 )
 
 
@@ -54,3 +59,16 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """``docs`` with further columns that are named like the operators' own."""
     return docs.select("*", *(F.lit("kept").alias(name) for name in WORKING_NAMES))
+
+
+def plain_words(text: str | None) -> list[str]:
+    """What lies between ASCII white space."""
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def sql_rows(statement: str, **tables: DataFrame) -> Counter:
+    """The rows that DuckDB gives for the named plain SQL statement over ``tables``."""
+    database = duckdb.connect()
+    for name, table in tables.items():
+        database.register(name, table.toArrow())
+    return bag(database.execute(plain_sql(statement)).fetchall())

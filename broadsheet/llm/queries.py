@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.llm.decontamination import find_contamination
+from broadsheet.llm.fill_in_middle import fill_in_middle, restored_text
 from broadsheet.llm.jaccard_join import jaccard_join
 from broadsheet.llm.language import fit_language_model, identify_languages
 from broadsheet.llm.packing import pack_documents
+from broadsheet.llm.periodic_runs import RunOptions, collapse_runs
 from broadsheet.llm.quality import fit_quality_model, score_quality
 from broadsheet.llm.secret_scan import DETECTORS, EXAMPLE, LIVE, scan_secrets
 from broadsheet.llm.sharding import ShardTable, assign_shards
+from broadsheet.llm.substring_dedup import DedupOptions, remove_repeated_passages
 from broadsheet.llm.token_counts import count_tokens
 from broadsheet.operators.sizing import on_all_cores
 
@@ -99,3 +102,37 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         f"n_tokens > {TOKEN_LIMIT} AS over_limit",
     )
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in repeated passages of 35 or more, and a digest of the others."""
+    cleaned = remove_repeated_passages(corpus_table(spark, data_dir, "documents"), DedupOptions(keep_spacing=False))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(coalesce(text, ''), 256) AS kept_sha256")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the one that repeats most, and digests of all and of what stays.
+
+    Of runs that repeat equally often, the one with the least start and then the least period is shown.
+    """
+    repeats_more = "run.length * best.period > best.length * run.period"
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return (
+        collapse_runs(docs.select("doc_id", "text"), RunOptions(keep_spacing=False))
+        .withColumn("best", F.expr(f"aggregate(runs, get(runs, 0), (best, run) -> IF({repeats_more}, run, best))"))
+        .selectExpr(
+            *("doc_id", "bigint(size(runs)) AS n_runs", "best.start", "best.length", "best.period"),
+            "1000 * best.length DIV best.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(coalesce(text, ''), 256) AS collapsed_sha256",
+        )
+    )
+
+
+def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where it is cut for fill-in-the-middle training, and digests of the result and of its undoing."""
+    return fill_in_middle(_documents_on_all_cores(spark, data_dir).fillna({"text": ""})).select(
+        *("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -5,26 +5,31 @@ no single signature length suits all pairs. Items and documents are therefore pa
 partitions, the containment threshold gives the least overlap of a match, and from that follows how many minimal
 hashes a document must present for one of them to be shared. Every candidate is then verified on the whole sets.
 
-The index is broadcast in parts of bounded size. Documents are scanned once per part and never shuffled.
+An item of fewer words than a shingle is one narrower shingle. Such items have partitions of their own, which the
+documents probe with shingles of that width.
+
+The index is broadcast in parts of bounded size, one at a time. Documents are scanned once per part.
 """
 
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from broadsheet.llm.frames import column, ids_and_texts
+from broadsheet.llm.frames import column, ids_and_texts, with_numbered_columns
 from broadsheet.llm.ragged import Ragged, locate
-from broadsheet.llm.shingles import folded_word_hashes, shingle_sets
+from broadsheet.llm.shingles import HashKey, folded_word_hashes, secret_key, shingle_sets
 from broadsheet.llm.workers import map_blocks, per_text
+from broadsheet.operators.joins import spread_join
 from broadsheet.operators.numbering import dense_id
 from broadsheet.sources.scratch import materialize
 
@@ -40,17 +45,22 @@ _FILTER_SLOTS_PER_HASH = 16
 class ContainmentOptions:
     """A document contains an item if it has the share ``threshold`` of the item's shingles of ``width`` words.
 
+    A shorter item must occur whole. Items of fewer than ``min_words`` words are not searched for, which keeps
+    answers such as "yes" from condemning half a corpus.
+
     The signatures overlook such a pair with a probability of at most ``miss_rate``. One broadcast part of the
     index holds ``index_shingles`` shingles, and at most one item more.
     """
 
     width: int = 5
     threshold: float = 0.75
+    min_words: int = 1
     miss_rate: float = 1e-9
     index_shingles: int = 4_000_000
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 <= self.miss_rate < 1) or min(self.width, self.index_shingles) < 1:
+        sizes = self.width, self.min_words, self.index_shingles
+        if not (0 < self.threshold <= 1 and 0 <= self.miss_rate < 1) or min(sizes) < 1:
             raise ValueError("the threshold must be in (0, 1], the miss rate in [0, 1), and the sizes positive")
 
     def least_overlap(self, item_sizes: np.ndarray) -> np.ndarray:
@@ -96,26 +106,29 @@ def _size_bounds(sizes: np.ndarray, ratio: float) -> np.ndarray:
 
 
 class _ItemIndex:
-    """One part of the benchmark: its signatures by size, and its whole sets for verification."""
+    """One part of the benchmark: its signatures by width and size, and its whole sets for verification."""
 
-    def __init__(self, items: pa.Table, options: ContainmentOptions):
+    def __init__(self, items: pa.Table, options: ContainmentOptions, key: HashKey):
         self._ids = items["item_id"].combine_chunks()
         self._sets = Ragged.from_arrow(items["shingles"])
-        self._options = options
-        bounds = _size_bounds(self._sets.sizes, _ITEM_SIZE_RATIO)
-        self._partitions = [
-            _ItemPartition.of(self._sets, np.flatnonzero(bounds == bound), options) for bound in np.unique(bounds)
-        ]
+        self._options, self._key = options, key
+        widths, bounds = items["width"].to_numpy(), _size_bounds(self._sets.sizes, _ITEM_SIZE_RATIO)
+        self._partitions: dict[int, list[_ItemPartition]] = {}
+        for width, bound in set(zip(widths.tolist(), bounds.tolist())):
+            rows = np.flatnonzero((widths == width) & (bounds == bound))
+            self._partitions.setdefault(width, []).append(_ItemPartition.of(self._sets, rows, options))
 
     def _verified(self, texts: pa.Array) -> np.ndarray:
         """Three rows with a column per match: the text, the item and the number of shingles that they share."""
-        documents = shingle_sets(folded_word_hashes(texts), self._options.width)
-        bounds = _size_bounds(documents.sizes, _DOCUMENT_SIZE_RATIO)
-        counted = [
-            (row, item, locate(documents[row], self._sets[item])[0].sum())
-            for partition in self._partitions
-            for row, item in partition.candidates(documents, bounds)
-        ]
+        words, counted = folded_word_hashes(texts, self._key), []
+        for width, partitions in self._partitions.items():
+            documents = shingle_sets(words, width)
+            bounds = _size_bounds(documents.sizes, _DOCUMENT_SIZE_RATIO)
+            counted += [
+                (row, item, locate(documents[row], self._sets[item])[0].sum())
+                for partition in partitions
+                for row, item in partition.candidates(documents, bounds)
+            ]
         _, items, shared = candidates = np.array(counted, np.int64).reshape(-1, 3).T
         return candidates[:, shared >= self._options.least_overlap(self._sets.sizes[items])]
 
@@ -134,22 +147,46 @@ class _ItemIndex:
         return pa.array(np.isin(np.arange(len(texts)), self._verified(texts)[0]))
 
 
-def _index_parts(benchmark: DataFrame, options: ContainmentOptions) -> Iterator[_ItemIndex]:
+def _item_sets(benchmark: DataFrame, options: ContainmentOptions, key: HashKey) -> DataFrame:
+    """Each distinct item that is searched for, with the ``width`` of its shingles and their set."""
+
     def shingled(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
-            sets = shingle_sets(folded_word_hashes(block["text"]), options.width)
-            yield pa.record_batch({"item_id": block["doc_id"], "shingles": sets.to_arrow()})
-
-    sets = map_blocks(ids_and_texts(benchmark, "item_id", "text"), shingled, "item_id bigint, shingles array<bigint>")
-    items = materialize(sets.where("size(shingles) > 0").distinct(), "benchmark")
-    total = items.selectExpr("coalesce(sum(size(shingles)), 0)").first()[0]
-    if total <= options.index_shingles:
-        yield _ItemIndex(items.toArrow(), options)
-        return
-    numbered = materialize(dense_id(items, ["item_id", "shingles"], "last", weight="size(shingles)"), "benchmark")
-    for start in range(0, total, options.index_shingles):
-        part = numbered.where(f"last > {start} AND last <= {start + options.index_shingles}")
-        yield _ItemIndex(part.toArrow(), options)
+            words = folded_word_hashes(block["text"], key)
+            widths, wanted = np.minimum(words.sizes, options.width), words.sizes >= options.min_words
+            for width in np.unique(widths[wanted]).tolist():
+                rows = np.flatnonzero(wanted & (widths == width))
+                sets = shingle_sets(words.take(rows), width).to_arrow()
+                yield pa.record_batch({"item_id": block["doc_id"].take(rows), "width": widths[rows], "shingles": sets})
+
+    schema = "item_id bigint, width bigint, shingles array<bigint>"
+    return map_blocks(ids_and_texts(benchmark, "item_id", "text"), shingled, schema).distinct()
+
+
+class _StoredBenchmark:
+    """The sets of all items in shared storage, as ``parts`` that are each small enough to broadcast."""
+
+    def __init__(self, benchmark: DataFrame, options: ContainmentOptions):
+        self._options, self._key, size = options, secret_key(), options.index_shingles
+        items = materialize(_item_sets(benchmark, options, self._key), "benchmark")
+        total = items.selectExpr("coalesce(sum(size(shingles)), 0)").first()[0]
+        self.parts = [items]
+        if total > size:
+            items = materialize(dense_id(items, ["item_id", "shingles"], "last", weight="size(shingles)"), "benchmark")
+            self.parts = [items.where(f"last > {start} AND last <= {start + size}") for start in range(0, total, size)]
+
+    def broadcast(self, part: DataFrame) -> Broadcast:
+        """The index of one of the ``parts``."""
+        return part.sparkSession.sparkContext.broadcast(_ItemIndex(part.toArrow(), self._options, self._key))
+
+    def in_turn(self, search: Callable[[Broadcast], DataFrame]) -> DataFrame:
+        """What ``search`` gives for all parts. Each result is stored, and its index freed, before the next is built."""
+        results = []
+        for part in self.parts:
+            index = self.broadcast(part)
+            results.append(materialize(search(index), "matches"))
+            index.destroy()
+        return reduce(DataFrame.union, results)
 
 
 def find_contamination(
@@ -162,18 +199,19 @@ def find_contamination(
     """A row of ``MATCH_SCHEMA``, with the ``containment``, for each document and each item that it contains.
 
     ``benchmark`` has ``item_id`` and ``text``. Texts of any length are searched whole, regardless of letter case
-    and punctuation. A containment of exactly the threshold counts. An item with fewer words than a shingle
-    matches only a document of just those words, and null or wordless texts match nothing. Null ids are reported
-    as null. A repeated document is reported for each of its rows, and a repeated item once. Other columns are
-    ignored, and if either table is empty so is the result.
+    and punctuation. In scripts without spaces, such as Chinese or Thai, each character counts as a word. An item
+    with fewer words than a shingle is found wherever they occur in a row. A containment of exactly the threshold
+    counts.
+
+    Null or wordless texts match nothing, and null ids are reported as null. A repeated document is reported for each
+    of its rows, and a repeated item once. Other columns are ignored, and if either table is empty so is the result.
     """
-    texts = ids_and_texts(docs, id_column, text_column)
+    texts, stored = ids_and_texts(docs, id_column, text_column), _StoredBenchmark(benchmark, options)
 
-    def searched(part: _ItemIndex) -> DataFrame:
-        index = docs.sparkSession.sparkContext.broadcast(part)
+    def searched(index: Broadcast) -> DataFrame:
         return map_blocks(texts, lambda blocks: map(index.value.search, blocks), MATCH_SCHEMA)
 
-    matches = reduce(DataFrame.union, map(searched, _index_parts(benchmark, options)))
+    matches = searched(stored.broadcast(*stored.parts)) if len(stored.parts) == 1 else stored.in_turn(searched)
     return matches.selectExpr("*", "shared_shingles / item_shingles AS containment")
 
 
@@ -185,12 +223,18 @@ def drop_contaminated(
 ) -> DataFrame:
     """``docs`` without the rows whose text contains a benchmark item, as ``find_contamination`` defines it.
 
-    Each row is judged by its text alone, as it is read, so no other column matters. All other rows stay as they
-    are, repeats and null texts included.
+    Each row is judged by its text alone, of any length, so no other column matters. All other rows stay as they are,
+    repeats and null texts included, and an empty benchmark drops nothing. If the index has one part, rows are judged
+    as they are read. Otherwise the digests of the contaminated texts are gathered part by part, and joined.
     """
+    stored, text = _StoredBenchmark(benchmark, options), column(text_column).cast("string")
 
-    def contaminated(part: _ItemIndex) -> Column:
-        index = docs.sparkSession.sparkContext.broadcast(part)
-        return per_text(column(text_column), lambda texts: index.value.contains_any(texts), "boolean")
+    def contaminated(index: Broadcast) -> Column:
+        return per_text(text, lambda texts: index.value.contains_any(texts), "boolean")
 
-    return docs.where(~reduce(operator.or_, map(contaminated, _index_parts(benchmark, options))))
+    if len(stored.parts) == 1:
+        return docs.where(~contaminated(stored.broadcast(*stored.parts)))
+    digest = F.unhex(F.sha2(text, 256))
+    leaks = stored.in_turn(lambda index: docs.where(contaminated(index)).select(digest.alias("digest")).distinct())
+    kept = spread_join(with_numbered_columns(docs, digest=digest), leaks, ["digest"], "anti")
+    return kept.drop("digest").toDF(*docs.columns)

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from broadsheet.llm.frames import broadcast_if_few, filter_by_ids, ids_and_texts
 from broadsheet.llm.neighbourhoods import RarityOrder, components
 from broadsheet.llm.ragged import Ragged
-from broadsheet.llm.regions import join_regions
-from broadsheet.llm.shingles import shingle_sets, word_hashes
+from broadsheet.llm.regions import TaskSize, join_regions
+from broadsheet.llm.shingles import Shingler
 from broadsheet.llm.voronoi import JaccardSpace
 from broadsheet.llm.workers import map_blocks
 from broadsheet.operators.joins import spread_join
@@ -36,6 +36,7 @@ class JoinOptions:
 
     The other options only divide the work. A region is split around up to ``pivots`` pivots: over the cluster
     if it has more than ``task_shingles`` shingles, and within its task if it has more than ``leaf_size`` sets.
+    One of over ``spread_shingles`` is also split over the cluster if it is more than a task's even share.
     """
 
     width: int = 5
@@ -43,9 +44,11 @@ class JoinOptions:
     pivots: int = 16
     task_shingles: int = 1 << 20
     leaf_size: int = 16
+    spread_shingles: int = 1 << 17
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.width, self.pivots, self.task_shingles, self.leaf_size) < 1:
+        sizes = self.width, self.pivots, self.task_shingles, self.leaf_size, self.spread_shingles
+        if not 0 < self.threshold <= 1 or min(sizes) < 1:
             raise ValueError("the threshold must be above 0 and at most 1, and all other options positive")
 
 
@@ -59,7 +62,8 @@ def jaccard_join(
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach) and ``n_links``.
 
     Words are what lies between ASCII white space, with A to Z lower-cased. Texts of any length are used whole,
-    and their shingles are compared as 64-bit hashes. A similarity of exactly the threshold links.
+    and their shingles are compared as 64-bit hashes under a secret key, so that no text can be made to link with
+    another. A similarity of exactly the threshold links.
 
     Without ``count_links`` there is no ``n_links``. The components are the same, and cost far less where a text has
     very many loose copies, since those that are known to be connected are not compared.
@@ -72,7 +76,7 @@ def jaccard_join(
     texts = ids_and_texts(docs, id_column, text_column)
     identified = texts.where("doc_id IS NOT NULL")
     space = JaccardSpace(Fraction(options.threshold).limit_denominator(10_000), options.pivots, options.leaf_size)
-    order = RarityOrder.of(identified, options.width, space.threshold)
+    order = RarityOrder.of(identified, Shingler(options.width), space.threshold)
 
     profiles = materialize(_profiles(texts, order), "profiles")
     sets = materialize(
@@ -83,9 +87,10 @@ def jaccard_join(
     )
     total_shingles, has_repeats = sets.selectExpr("coalesce(sum(n_shingles * rows), 0)", "any(rows > copies)").first()
     neighbours = order.neighbourhoods(identified, sets, total_shingles).join(sets, "doc_id")
-    members = _members(identified, neighbours, options.width)
+    members = _members(identified, neighbours, order.shingler)
     members = members.dropDuplicates(["digest"]) if has_repeats else members
-    linked = materialize(join_regions(members, space, options.task_shingles, count_links), "linked")
+    task_size = TaskSize(options.spread_shingles, options.task_shingles)
+    linked = materialize(join_regions(members, space, task_size, count_links), "linked")
 
     roots = components(linked.select("doc_id", "root"), linked.count()).toDF("doc_id", "component")
     groups = (
@@ -133,7 +138,7 @@ def _profiles(texts: DataFrame, order: RarityOrder) -> DataFrame:
 
     def profiled(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
-            sets = shingle_sets(word_hashes(block["text"]), order.width)
+            sets = order.shingler.sets(block["text"])
             yield pa.record_batch(
                 {"doc_id": block["doc_id"], "n_shingles": sets.sizes, "digest": _digests(sets), **order.profile(sets)}
             )
@@ -142,12 +147,12 @@ def _profiles(texts: DataFrame, order: RarityOrder) -> DataFrame:
     return profiles.withColumn("digest", F.expr("IF(doc_id IS NULL, NULL, digest)"))
 
 
-def _members(texts: DataFrame, neighbours: DataFrame, width: int) -> DataFrame:
+def _members(texts: DataFrame, neighbours: DataFrame, shingler: Shingler) -> DataFrame:
     """The whole sets of the documents that have neighbours, each in its neighbourhood as the first region."""
 
     def shingled(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
-            sets = shingle_sets(word_hashes(block["text"]), width)
+            sets = shingler.sets(block["text"])
             described = block.drop_columns("text").append_column("own", _digests(sets))
             yield described.append_column("shingles", sets.to_arrow())
 

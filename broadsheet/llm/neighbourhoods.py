@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.frames import hash_sample
 from broadsheet.llm.ragged import Ragged, locate
-from broadsheet.llm.shingles import mix, shingle_sets, word_hashes
+from broadsheet.llm.shingles import Shingler, mix
 from broadsheet.llm.workers import map_blocks
 from broadsheet.operators.graphs import connected_components
 from broadsheet.operators.joins import spread_join
@@ -52,19 +52,19 @@ def components(edges: DataFrame, most_edges: int) -> DataFrame:
 class RarityOrder:
     """An order of all shingles of a corpus: by their number of documents, and boilerplate last."""
 
-    width: int
+    shingler: Shingler
     threshold: Fraction
     boilerplate: Broadcast
 
     PROFILE_SCHEMA = "needed bigint, rare_boilerplate array<bigint>"
 
     @classmethod
-    def of(cls, texts: DataFrame, width: int, threshold: Fraction) -> RarityOrder:
-        """The order for ``doc_id`` and ``text`` rows, whose shingles have ``width`` words."""
+    def of(cls, texts: DataFrame, shingler: Shingler, threshold: Fraction) -> RarityOrder:
+        """The order for ``doc_id`` and ``text`` rows, whose sets the ``shingler`` makes."""
 
         def shingled(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks:
-                sets = shingle_sets(word_hashes(block["text"]), width)
+                sets = shingler.sets(block["text"])
                 yield pa.record_batch({"doc_id": block["doc_id"].take(sets.row_of_values()), "shingle": sets.values})
 
         spark = texts.sparkSession
@@ -81,7 +81,7 @@ class RarityOrder:
         )
         kinds = np.column_stack([frequent["hits"].to_numpy(), frequent["holders"].to_numpy()])
         ranks = np.unique(kinds, axis=0, return_inverse=True)[1].ravel()
-        return cls(width, threshold, spark.sparkContext.broadcast((frequent["shingle"].to_numpy(), ranks)))
+        return cls(shingler, threshold, spark.sparkContext.broadcast((frequent["shingle"].to_numpy(), ranks)))
 
     def profile(self, sets: Ragged) -> dict[str, pa.Array]:
         """What ``neighbourhoods`` must know of each set.
@@ -135,7 +135,7 @@ class RarityOrder:
         """Address every shingle but boilerplate, with its document, to the bucket that counts it."""
         shingles, ids = [], []
         for block in blocks:
-            sets = shingle_sets(word_hashes(block["text"]), self.width)
+            sets = self.shingler.sets(block["text"])
             sets = sets.where(~locate(self.boilerplate.value[0], sets.values)[0])
             shingles.append(sets.values)
             ids.append(np.repeat(block["doc_id"].to_numpy(), sets.sizes))

@@ -58,8 +58,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component, and its number of links, at a Jaccard similarity of 0.75 on five-word shingles."""
-    return jaccard_join(corpus_table(spark, data_dir, "documents"))
+    """Each document's component of near copies, at a Jaccard similarity of 0.75 on five-word shingles."""
+    return jaccard_join(corpus_table(spark, data_dir, "documents"), count_links=False)
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

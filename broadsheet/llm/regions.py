@@ -13,6 +13,7 @@ all that a chunk's own links connect to the cloud's most central member, which t
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from broadsheet.llm.ragged import Ragged
 from broadsheet.llm.voronoi import MAX_REGION_SHARE, MAX_REPLICATION, JaccardSpace
 from broadsheet.operators.joins import spread_join
+from broadsheet.session import shuffle_partitions
 from broadsheet.sources.scratch import materialize
 
 _CARRIED = ("doc_id", "copies", "size", "shingles")
@@ -33,14 +35,26 @@ _LOAD = "size + 64"
 _IN_FRINGE = "windows & 1 = 1"
 
 
-def join_regions(members: DataFrame, space: JaccardSpace, task_shingles: int, count_links: bool) -> DataFrame:
+@dataclass(frozen=True)
+class TaskSize:
+    """A task takes its even share of all members' shingles, but no fewer than ``least`` and never more than ``most``."""
+
+    least: int
+    most: int
+
+    def among(self, members: DataFrame) -> int:
+        total = members.selectExpr(f"coalesce(sum({_LOAD}), 0)").first()[0]
+        return min(max(total // shuffle_partitions(members.sparkSession), self.least), self.most)
+
+
+def join_regions(members: DataFrame, space: JaccardSpace, task_size: TaskSize, count_links: bool) -> DataFrame:
     """Per region in which a member has links: its ``doc_id``, its ``links`` and the least ``root`` they reach there.
 
     Without ``count_links`` the roots connect the same members, but ``links`` is just some positive number.
     """
-    leaves, cores = [], []
+    members = _stored(members)
+    leaves, cores, task_shingles = [], [], task_size.among(members)
     for level in count(1):
-        members = materialize(members.select("region", "windows", *_CARRIED), "regions")
         crowded = materialize(_crowded(members, task_shingles), "crowded")
         if crowded.isEmpty():
             leaves.append(members)
@@ -55,7 +69,7 @@ def join_regions(members: DataFrame, space: JaccardSpace, task_shingles: int, co
         in_cores = dense.where("in_core AND core.copies > copies")
         cores.append(in_cores.selectExpr("doc_id", "core.root", "core.copies - copies"))
         leaves.append(_tiles(dense, level))
-        members = _subregions(placed.where("splits"), level)
+        members = _stored(_subregions(placed.where("splits"), level))
 
     def join_leaf(region: pa.Table) -> pa.Table:
         region = region.sort_by("doc_id")
@@ -68,6 +82,10 @@ def join_regions(members: DataFrame, space: JaccardSpace, task_shingles: int, co
     return reduce(DataFrame.union, cores, regions.applyInArrow(join_leaf, "doc_id bigint, root bigint, links bigint"))
 
 
+def _stored(members: DataFrame) -> DataFrame:
+    return materialize(members.select("region", "windows", *_CARRIED), "regions")
+
+
 def _crowded(members: DataFrame, task_shingles: int) -> DataFrame:
     """The regions that are too large for a task, and into how many ``chunks`` of half a task each falls."""
     sizes = members.groupBy("region").agg(F.expr(f"sum({_LOAD}) AS load"), F.expr("count(*) AS members"))

@@ -1,9 +1,15 @@
-"""Words and runs of words (shingles) as 64-bit hashes, for one block of texts at a time."""
+"""Words and runs of words (shingles) as 64-bit hashes, for one block of texts at a time.
+
+Whoever knows the key of a hash can write words that collide. Where hashes decide a result, the key is therefore drawn
+at random for each job, after the texts were written. Results depend on it only through collisions by chance.
+"""
 
 from __future__ import annotations
 
-import re
+import secrets
 import unicodedata
+from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +24,14 @@ SPACE = 0x20
 SPLIT_AT_SPACES = bytes(SPACE if bytes([byte]).isspace() else byte for byte in range(256)).lower()
 SPLIT_AT_SYMBOLS = bytes(byte if byte > 0x7F or bytes([byte]).isalnum() else SPACE for byte in range(256)).lower()
 
-_NON_ASCII_SYMBOL = re.compile(r"[^\x00-\x7f\w]")
+# The blocks of scripts that put no spaces between words: Thai, Lao, Tibetan and Myanmar; Khmer; kana, ideographs
+# and Yi; compatibility ideographs; and the two planes of rare ideographs.
+UNSPACED_BLOCKS = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xA4CF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
+HashKey = tuple[int, int]
+PUBLIC_KEY: HashKey = (0, 0)
+
+_SEPARATOR, _LETTER, _WORD = range(3)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
 _ODD_FACTOR = 0x2545F4914F6CDD1D
 
@@ -44,15 +57,32 @@ def translated(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), np.uint8)
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A hash of all bytes of each non-empty span of ``data``, which are read eight at a time."""
-    windows = byte_windows(data, "<i8")
-    hashes = mix(windows[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]) + sizes
+def secret_key() -> HashKey:
+    """A new key that no text can have been written for."""
+    return secrets.randbits(63), secrets.randbits(63)
+
+
+def leading_bytes(windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Eight-byte ``windows`` with all but their first ``counts`` bytes cleared."""
+    return windows & _FIRST_BYTES[np.minimum(counts, 8)]
+
+
+def further_windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each eight bytes after the first eight of spans of these ``sizes``: the span, and the offset in it."""
     longer = np.flatnonzero(sizes > 8)
     further = (sizes[longer] - 1) // 8
-    span, step = np.repeat(longer, further), 8 * ranges(1, further)
-    parts = mix(mix(windows[starts[span] + step] & _FIRST_BYTES[np.minimum(sizes[span] - step, 8)]) + step)
-    hashes[longer] += np.add.reduceat(parts, np.cumsum(further) - further)
+    return np.repeat(longer, further), 8 * ranges(1, further)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, key: HashKey = PUBLIC_KEY) -> np.ndarray:
+    """A hash of all bytes of each non-empty span of ``data``, which are read eight at a time."""
+    windows = byte_windows(data, "<i8")
+
+    def scrambled(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return mix(mix(leading_bytes(windows[places], remaining) ^ key[0]) + (remaining ^ key[1]))
+
+    hashes, (span, step) = scrambled(starts, sizes), further_windows(sizes)
+    np.add.at(hashes, span, scrambled(starts[span] + step, sizes[span] - step))
     return hashes
 
 
@@ -69,21 +99,47 @@ def marked_spans(text: Ragged, inside: np.ndarray) -> tuple[np.ndarray, Ragged]:
     return starts, Ragged(edges[1::2] - starts, np.searchsorted(starts, text.offsets))
 
 
-def word_hashes(texts: pa.Array, splitting: bytes = SPLIT_AT_SPACES) -> Ragged:
+def word_hashes(texts: pa.Array, key: HashKey) -> Ragged:
     """The words of each text in order, with A to Z lower-cased."""
     text = terminated(texts)
-    data = translated(text.values, splitting)
+    data = translated(text.values, SPLIT_AT_SPACES)
     starts, sizes = marked_spans(text, data != SPACE)
-    return Ragged(hash_spans(data, starts, sizes.values), sizes.offsets)
+    return Ragged(hash_spans(data, starts, sizes.values, key), sizes.offsets)
+
+
+@cache
+def _role(point: int) -> int:
+    """Whether a character beyond ASCII separates words, is a letter of one, or is a word by itself."""
+    character = chr(point)
+    if unicodedata.category(character)[0] not in "LMN" or "VARIATION SELECTOR" in unicodedata.name(character, ""):
+        return _SEPARATOR
+    return _WORD if any(first <= point <= last for first, last in UNSPACED_BLOCKS) else _LETTER
+
 
+def folded_word_hashes(texts: pa.Array, key: HashKey) -> Ragged:
+    """The runs of letters, marks and digits of each text, alike in any case, normal form and punctuation.
 
-def folded_word_hashes(texts: pa.Array) -> Ragged:
-    """The runs of letters and digits of each text, alike in any case, normal form and punctuation."""
-    folded = [
-        text if text.isascii() else _NON_ASCII_SYMBOL.sub(" ", unicodedata.normalize("NFKC", text).casefold())
-        for text in texts.fill_null("").to_pylist()
-    ]
-    return word_hashes(pa.array(folded, pa.large_string()), SPLIT_AT_SYMBOLS)
+    In the ``UNSPACED_BLOCKS`` every character is a word.
+    """
+    plain = texts.fill_null("").to_pylist()
+    folded = [text if text.isascii() else unicodedata.normalize("NFKC", text).casefold() for text in plain]
+    text = terminated(pa.array(folded, pa.large_string()))
+    data = translated(text.values, SPLIT_AT_SYMBOLS)
+
+    leads = np.flatnonzero(data >= 0xC0)
+    points = np.frombuffer(data[data >= 0x80].tobytes().decode().encode("utf-32-le"), "<u4")
+    distinct, inverse = np.unique(points, return_inverse=True)
+    roles = np.fromiter(map(_role, distinct.tolist()), np.int8)[inverse]
+    widths = 2 + (points >= 0x800) + (points >= 0x10000)
+
+    inside = data != SPACE
+    inside[ranges(leads[roles == _SEPARATOR], widths[roles == _SEPARATOR])] = False
+    cuts = np.diff(inside, prepend=False)
+    cuts[leads[roles == _WORD]] = cuts[(leads + widths)[roles == _WORD]] = True
+    edges = np.flatnonzero(cuts)
+    opening = np.flatnonzero(inside[edges])
+    starts = edges[opening]
+    return Ragged(hash_spans(data, starts, edges[opening + 1] - starts, key), np.searchsorted(starts, text.offsets))
 
 
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -102,3 +158,15 @@ def shingle_sets(words: Ragged, width: int) -> Ragged:
     padded[ranges(padded_starts, words.sizes)] = words.values
     counts = np.maximum(words.sizes - width + 1, words.sizes > 0)
     return Ragged.of_sizes(run_hashes(padded, width)[ranges(padded_starts, counts)], counts).distinct()
+
+
+@dataclass(frozen=True)
+class Shingler:
+    """Makes the sets of one job: of shingles of ``width`` words between ASCII white space, under one secret key."""
+
+    width: int
+    key: HashKey = field(default_factory=secret_key, repr=False)
+
+    def sets(self, texts: pa.Array) -> Ragged:
+        """The ``shingle_sets`` of a block of texts."""
+        return shingle_sets(word_hashes(texts, self.key), self.width)

@@ -6,27 +6,33 @@ import random
 import re
 
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from broadsheet.llm.decontamination import ContainmentOptions, drop_contaminated, find_contamination
 from broadsheet.llm.queries import benchmark_contamination, corpus_table
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns, words
-from tests.llm.test_shingles import plain_shingles
 from tests.support import bag, data_dir, frame, physical_plan
 
 BENCHMARK = "item_id bigint, text string"
 
 
 def all_pairs(docs, items):
-    def sets(rows):
-        return [(key, plain_shingles(re.sub(r"[\W_]", " ", (text or "").casefold()))) for key, text in rows]
+    """Every match, for texts of Latin letters, ideographs and kana."""
 
-    item_sets = sets(items)
-    return bag(
-        (doc_id, item_id, len(doc & item), len(item), len(doc & item) / len(item))
-        for doc_id, doc in sets(docs)
-        for item_id, item in item_sets
-        if item and 4 * len(doc & item) >= 3 * len(item)
-    )
+    def split(text):
+        return re.findall(r"[ぁ-ヺ一-鿿]|[^\W_ぁ-ヺ一-鿿]+", (text or "").casefold())
+
+    def runs(tokens, width):
+        return {tuple(tokens[at : at + width]) for at in range(len(tokens) - width + 1)}
+
+    widths = [min(len(split(text)), 5) for _, text in items]
+    sets = [(item_id, width, runs(split(text), width)) for (item_id, text), width in zip(items, widths) if width]
+    matches = []
+    for doc_id, text in docs:
+        doc = {width: runs(split(text), width) for width in set(widths)}
+        shared = ((item_id, len(doc[width] & item), len(item)) for item_id, width, item in sets)
+        matches += [(doc_id, key, common, size, common / size) for key, common, size in shared if 4 * common >= 3 * size]
+    return bag(matches)
 
 
 @pytest.mark.parametrize("index_shingles", [10**6, 700])
@@ -44,19 +50,54 @@ def test_whole_and_edited_items_in_documents_of_all_sizes(spark, index_shingles)
     assert 60 < len(all_pairs(docs, items)) < 140 and bag(found) == all_pairs(docs, items)
 
 
+def test_items_of_few_words_are_found_inside_long_texts(spark):
+    chance = random.Random(3)
+    items = [[f"{word}{size}" for word in words(chance, size, "fr")] for size in range(1, 7) for _ in range(4)]
+    planted = [*items, *(item[1:] for item in items), *(item[::-1] for item in items), *([*item[:1], "x"] for item in items)]
+    docs = list(enumerate(f"{prose(chance, 600)} {' '.join(text).title()}? {prose(chance, 99)}" for text in planted))
+    items = list(enumerate(map(" ".join, items)))
+    found = bag(find_contamination(documents(spark, docs), frame(spark, items, BENCHMARK)))
+    assert found == all_pairs(docs, items) and {row[:2] for row in found} >= {(key, key) for key, _ in items}
+    longer = find_contamination(documents(spark, docs), frame(spark, items, BENCHMARK), ContainmentOptions(min_words=3))
+    assert bag(longer) == all_pairs(docs, items[8:])
+
+
+def test_items_without_spaces_are_found_inside_texts_without_spaces(spark):
+    chance, characters = random.Random(4), [*map(chr, range(0x4E00, 0x5000)), *"のはカ，。"]
+    items = ["堂吉诃德是谁写的？", "一石二鳥", "2025年GDPは", *("".join(chance.choices(characters, k=40)) for _ in range(9))]
+    planted = [*items, *(f"{item[:20]}错{item[21:]}" for item in items), *(item[:2] + item[15:] for item in items)]
+    around = ["".join(chance.choices(characters, k=3000)) for _ in planted]
+    docs = list(enumerate(text[:999] + item + text[999:] for item, text in zip(planted, around)))
+    found = bag(find_contamination(documents(spark, docs), frame(spark, enumerate(items), BENCHMARK)))
+    assert found == all_pairs(docs, list(enumerate(items))) and {row[0] for row in found} == set(range(24))
+
+
+def test_only_one_part_of_a_large_index_is_alive_at_a_time(at_scale, monkeypatch):
+    events, broadcast, destroy = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: events.append("made") or broadcast(*given))
+    monkeypatch.setattr(Broadcast, "destroy", lambda index: events.append("freed") or destroy(index))
+    items = [(number, prose(random.Random(number), 24, "fr")) for number in range(6)]
+    clean = [(None, None), (1, "clean"), (1, "clean")]
+    docs = with_clashing_columns(documents(at_scale, [*items, *[items[5]] * 50, *clean]))
+    kept = drop_contaminated(docs, frame(at_scale, items, BENCHMARK), ContainmentOptions(index_shingles=40))
+    assert events == ["made", "freed"] * 3
+    assert kept.columns == docs.columns and bag(kept) == bag(with_clashing_columns(documents(at_scale, clean)))
+
+
 def test_the_generated_documents(spark):
     folder = data_dir("sf0.01")
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text").collect()
     items = corpus_table(spark, folder, "benchmark").collect()
-    assert all_pairs(docs, items) and bag(benchmark_contamination(spark, folder)) == all_pairs(docs, items)
+    assert (expected := all_pairs(docs, items)) and bag(benchmark_contamination(spark, folder)) == expected
 
 
 def test_odd_rows(spark):
     items = [(1, "a b c d e f g h"), (None, "two words"), (3, None), (4, "?!")]
-    leaking = [(1, "x a b c d e f g"), (1, "x a b c d e f g"), (None, "Two, words.")]
-    clean = [(1, "x a b c d e f"), (4, "just two words here"), (5, None), (5, None), (6, ""), (None, "?!")]
+    leaking = [(1, "x a b c d e f g"), (1, "x a b c d e f g"), (None, "Two, words."), (4, "just two words here")]
+    clean = [(1, "x a b c d e f"), (4, "words two, two swords"), (5, None), (5, None), (6, ""), (None, "?!")]
     docs, benchmark = with_clashing_columns(documents(spark, leaking + clean)), frame(spark, items * 2, BENCHMARK)
-    assert bag(find_contamination(docs, benchmark)) == bag([(1, 1, 3, 4, 0.75)] * 2 + [(None, None, 1, 1, 1.0)])
+    matches = [*[(1, 1, 3, 4, 0.75)] * 2, (None, None, 1, 1, 1.0), (4, None, 1, 1, 1.0)]
+    assert bag(find_contamination(docs, benchmark)) == bag(matches)
     assert bag(drop_contaminated(docs, benchmark)) == bag(with_clashing_columns(documents(spark, clean)))
 
 

@@ -17,7 +17,7 @@ from broadsheet.llm.jaccard_join import JoinOptions, drop_near_duplicates, jacca
 from broadsheet.llm.queries import corpus_table, near_duplicate_components
 from broadsheet.llm.ragged import Ragged
 from tests.llm.corpus import documents, edited, with_clashing_columns, words
-from tests.llm.test_shingles import plain_shingles
+from tests.llm.test_shingles import colliding_word, plain_shingles
 from tests.support import bag, data_dir
 
 
@@ -133,6 +133,20 @@ def test_a_loose_cloud_is_hardly_copied_where_links_are_not_counted(spark, monke
     assert len(rows) < tiles(*tiles.mock_calls[0].args).count() < 2 * len(rows)
 
 
+def test_a_cloud_above_an_even_share_is_spread_and_twice_the_cloud_moves_twice_the_rows(at_scale, monkeypatch):
+    monkeypatch.setattr(regions, "_tiles", tiles := Mock(wraps=regions._tiles))
+    chance, moved = random.Random(4), []
+    base = words(chance, 200)
+    for size in (1500, 3000):
+        rows = [(number, " ".join(edited(chance, base, 5 if number else 0))) for number in range(size)]
+        found = jaccard_join(documents(at_scale, rows), count_links=False)
+        assert bag(found.select("doc_id", "component_id")) == bag((number, 0) for number in range(size))
+        dense, level = tiles.call_args.args
+        assert dense.select("chunk").distinct().count() > 4
+        moved.append(dense.count() + tiles(dense, level).count())
+    assert moved[1] <= 2.1 * moved[0]
+
+
 def test_the_result_is_the_same_if_the_sample_finds_no_boilerplate(spark, monkeypatch):
     monkeypatch.setattr(neighbourhoods, "_MIN_BOILERPLATE_HITS", 10**6)
     monkeypatch.setattr(neighbourhoods, "_POSTINGS_PER_BUCKET", 3000)
@@ -144,7 +158,15 @@ def test_the_result_is_the_same_if_the_sample_finds_no_boilerplate(spark, monkey
 def test_the_generated_documents(spark):
     folder = data_dir("sf0.01")
     rows = corpus_table(spark, folder, "documents").select("doc_id", "text").collect()
-    assert bag(near_duplicate_components(spark, folder)) == expected_rows(rows)
+    expected = expected_rows(rows)
+    assert bag(jaccard_join(corpus_table(spark, folder, "documents"))) == expected
+    assert bag(near_duplicate_components(spark, folder)) == bag(row[:3] for row in expected)
+
+
+def test_words_that_are_made_to_collide_do_not_link(spark):
+    # The second and the third word are made up, each to have the hash of the first if no secret key were used.
+    rows = list(enumerate(["hello", "&qg8nu&z-+cn+i@y", colliding_word("hello")]))
+    assert bag(jaccard_join(documents(spark, rows))) == bag((doc_id, 1, doc_id, 0) for doc_id in range(3))
 
 
 LONG = [f"w{number}" for number in range(200_000)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import string
 from itertools import combinations
@@ -10,7 +11,8 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from broadsheet.llm.shingles import folded_word_hashes, shingle_sets, word_hashes
+from broadsheet.llm.ragged import Ragged
+from broadsheet.llm.shingles import PUBLIC_KEY, Shingler, folded_word_hashes, hash_spans, secret_key, word_hashes
 from broadsheet.llm.workers import block_slices
 
 PIECES = ["a", "A", "é", "É", "\0", " ", "\t", "\x0b", "\x1c", "\xa0", "abcdefgh", "𠮷"]
@@ -23,9 +25,25 @@ def plain_shingles(text, width=5):
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
+def colliding_word(word):
+    """A word of 16 printable characters, made up to have the hash of ``word`` under the public key."""
+    modulus, chance = 1 << 64, random.Random(0)
+
+    def unmixed(value):
+        for shift, factor in ((31, 0x94D049BB133111EB), (27, 0xBF58476D1CE4E5B9), (30, 1)):
+            value = (value ^ value >> shift ^ value >> 2 * shift) * pow(factor, -1, modulus) % modulus
+        return (value - 0x9E3779B97F4A7C15) % modulus
+
+    tails = ["".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(400_000)]
+    spans = Ragged.from_texts(pa.array([word, *tails]))
+    target, *hashes = hash_spans(spans.values, spans.offsets[:-1], spans.sizes).tolist()
+    heads = (unmixed((unmixed((target - part) % modulus) - 16) % modulus).to_bytes(8, "little") for part in hashes)
+    return next(head.decode() + tail for head, tail in zip(heads, tails) if re.fullmatch(rb"[!-@[-~]+", head))
+
+
 @given(TEXTS, st.integers(1, 4))
 def test_sets_have_the_sizes_and_overlaps_of_plain_ones(texts, width):
-    hashed = [set(row) for row in shingle_sets(word_hashes(pa.array(["skipped", *texts], pa.string())[1:]), width)]
+    hashed = [set(row) for row in Shingler(width).sets(pa.array(["skipped", *texts], pa.string())[1:])]
     plain = [plain_shingles(text, width) for text in texts]
     assert list(map(len, hashed)) == list(map(len, plain))
     assert [len(a & b) for a, b in combinations(hashed, 2)] == [len(a & b) for a, b in combinations(plain, 2)]
@@ -34,11 +52,22 @@ def test_sets_have_the_sizes_and_overlaps_of_plain_ones(texts, width):
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
     word = "a" * 8 + "b" * 8 + "c" * 8
     others = [word[:at] + "x" + word[at + 1 :] for at in range(24)] + [word + "\0", "a" * 8 + "c" * 8 + "b" * 8]
-    assert len(set(word_hashes(pa.array([" ".join([word, *others])])).values)) == 27
+    assert len(set(word_hashes(pa.array([" ".join([word, *others])]), secret_key()).values)) == 27
+
+
+def test_words_that_are_made_to_collide_differ_under_a_secret_key():
+    pair = pa.array(["hello", colliding_word("hello")])
+    assert len(set(word_hashes(pair, PUBLIC_KEY).values)) == 1 and len(set(word_hashes(pair, secret_key()).values)) == 2
+
+
+def test_unspaced_scripts_are_split_by_character_and_marks_stay_in_their_words():
+    texts = ["谁写了abc的𠮷。ไทย", "谁 写 了 ABC 的 𠮷 ไ ท ย", "हिन्दी 한국어 \u2764\ufe0fok", "हिन्दी, 한국어 OK"]
+    unspaced, spaced, decorated, bare = (row.tolist() for row in folded_word_hashes(pa.array(texts), secret_key()))
+    assert unspaced == spaced and len(spaced) == 9 and decorated == bare and len(bare) == 3
 
 
 def test_folding_ignores_case_punctuation_and_normal_form():
-    plain, styled = folded_word_hashes(pa.array(["straße café 12 x", "“STRASSE”—CAFÉ, (12)_x!!"]))
+    plain, styled = folded_word_hashes(pa.array(["straße café 12 x", "“STRASSE”—CAFÉ, (12)_x!!"]), secret_key())
     assert plain.tolist() == styled.tolist() and len(plain) == 4
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.frames import column
+from broadsheet.llm.frames import column, let
 
 # Tokens: words between white space, with every East Asian character a word by itself; or single characters.
 WORDS = r"[^\s\u2E80-\uD7FF]+|\S"
@@ -25,11 +25,6 @@ CHARACTERS = r"(?s)."
 _DIGITS_PER_TUPLE = 8
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often and in whatever loop ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _entry(hash_value: Column, position: Column) -> Column:
     """A 32-bit hash and a position in one number, so that arrays of them sort by hash and then by position."""
     return F.shiftleft(hash_value.cast("bigint"), 32).bitwiseOR(position.cast("bigint"))
@@ -71,10 +66,10 @@ class OrderMinHash:
         def of_tokens(tokens: Column) -> Column:
             bits = F.sequence(F.floor(F.log2(F.size(tokens) + 1)).cast("int"), F.lit(0), F.lit(-1))
             strides = F.transform(bits, lambda bit: F.call_function("shiftleft", F.lit(1), bit))
-            return _let(strides, lambda steps: self._signature(tokens, steps))
+            return let(strides, lambda steps: self._signature(tokens, steps))
 
         whole = F.coalesce(text.cast("string"), F.lit(""))
-        return _let(F.regexp_extract_all(whole, F.lit(self.token_pattern), 0), of_tokens)
+        return let(F.regexp_extract_all(whole, F.lit(self.token_pattern), 0), of_tokens)
 
     def likeness(self, left: Column, right: Column) -> Column:
         """The share of tuples, from 0 to 1, in which two fingerprints agree."""
@@ -98,7 +93,7 @@ class OrderMinHash:
 
         positions = F.sequence(F.lit(0), F.greatest(F.size(tokens) - self.k, F.lit(0)))
         entries = F.transform(positions, lambda position: _entry(F.hash(*self._kmer(tokens, position)), position))
-        return _let(F.sort_array(entries), numbered)
+        return let(F.sort_array(entries), numbered)
 
     def _signature(self, tokens: Column, strides: Column) -> Column:
         def tuple_hash(circle: Column, first: Column) -> Column:
@@ -112,7 +107,7 @@ class OrderMinHash:
             firsts = F.transform(origins, lambda origin: _count_below(circle, strides, origin))
             return F.array_join(F.transform(firsts, lambda first: tuple_hash(circle, first)), "")
 
-        return _let(self._circle(tokens, strides), of_circle)
+        return let(self._circle(tokens, strides), of_circle)
 
 
 def add_fingerprints(docs: DataFrame, scheme: OrderMinHash = OrderMinHash(), text_column: str = "text") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often and in whatever loop ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Only the integer id and the text, as ``doc_id`` and ``text``, so that no other column can clash."""
     return docs.select(column(id_column).cast("bigint"), column(text_column).cast("string")).toDF("doc_id", "text")

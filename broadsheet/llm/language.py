@@ -1,8 +1,11 @@
 """Language identification in two steps: first the family, then the language among its close relatives.
 
-Both steps are contests of one-versus-one linear support vector machines over hashed byte n-grams. A machine for
-two relatives sees only their texts, so its weights go to what tells them apart. Each machine is trained in a task
-of its own on a bounded sample, and the broadcast model labels the corpus without a shuffle.
+Both steps are linear support vector machines over hashed byte n-grams. Each family has one machine against all other
+languages. Within a family there is one for every two members, which sees only their texts, so that its weights go to
+what tells close relatives apart. Families are of bounded size, so the model grows in proportion to the languages.
+
+Each machine is trained in a task of its own on a bounded sample, and the broadcast model labels the corpus without
+a shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import math
 import string
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -21,25 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.frames import column, hash_sample
+from broadsheet.llm.language_families import FAMILIES, Family, group_languages
 from broadsheet.llm.ragged import Ragged
 from broadsheet.llm.shingles import SPACE, byte_windows, translated
 from broadsheet.llm.workers import block_slices, per_text, ship_library
+from broadsheet.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
-# A machine has 32 KiB of weights, so this bounds the broadcast model at 64 MiB.
-MAX_MACHINES = 2048
-
-# ISO 639-1 codes by family. A language that is not listed is a family of its own.
-FAMILIES = {
-    "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
-    "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
-    "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
-    "baltic": ("lt", "lv"),
-    "finnic": ("et", "fi"),
-    "indo-aryan": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
-    "malayic": ("id", "ms"),
-    "turkic": ("az", "kk", "tr", "uz"),
-}
 
 _FEATURE_BITS = 13
 _FEATURES = 1 << _FEATURE_BITS
@@ -48,6 +39,7 @@ _NGRAM_FACTORS = {2: 0x9E3779B1, 3: 0x85EBCA6B, 4: 0xC2B2AE35}
 _LETTERS_ONLY = bytes(b if b > 0x7F or chr(b) in string.ascii_lowercase else SPACE for b in range(256))
 _LETTER = r"\p{L}"
 
+_PROFILED_TEXTS = 50
 _SVM_COST = 4.0
 _SVM_EPOCHS = 8
 _LONGEST_FRAGMENT_WORDS = 12
@@ -88,6 +80,26 @@ def fit_svm(texts: pa.Array, signs: np.ndarray) -> np.ndarray:
     return weights.astype(np.float32)
 
 
+def _confidence(margins: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-_CONFIDENCE_SLOPE * margins.astype(np.float64)))
+
+
+@dataclass(frozen=True)
+class Race:
+    """One machine for each of the ``labels`` against all the others, as the rows of ``weights``."""
+
+    labels: tuple[str, ...]
+    weights: np.ndarray
+
+    def decide(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per row, the label with the widest margin, and the confidence of its lead. Ties go to the first."""
+        if len(self.labels) == 1:
+            return np.zeros(len(features), np.int64), np.ones(len(features))
+        margins = np.einsum("mf,rf->mr", self.weights, features)
+        second, first = np.sort(margins, axis=0)[-2:]
+        return margins.argmax(axis=0), _confidence((first - second) / 2)
+
+
 @dataclass(frozen=True)
 class Contest:
     """One machine for every two ``labels``, as the rows of ``weights`` in the order of their combinations."""
@@ -103,14 +115,14 @@ class Contest:
         duels = np.einsum("mf,rf->mr", self.weights, features)
         for (first, second), margins in zip(combinations(range(len(self.labels)), 2), duels):
             hardest[first], hardest[second] = np.minimum(hardest[first], margins), np.minimum(hardest[second], -margins)
-        return hardest.argmax(axis=0), 1 / (1 + np.exp(-_CONFIDENCE_SLOPE * hardest.max(axis=0)))
+        return hardest.argmax(axis=0), _confidence(hardest.max(axis=0))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The contest between the ``families``, and for each of them the one between its ``members``."""
+    """The race between the ``families``, and for each of them the contest between its ``members``."""
 
-    families: Contest
+    families: Race
     members: tuple[Contest, ...]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -135,38 +147,71 @@ def _fragment(text: str) -> str:
     return " ".join(words[start : start + 1 + draw % _LONGEST_FRAGMENT_WORDS])
 
 
-def _train_machine(examples: pa.Table) -> pa.Table:
+def _trained(examples: pa.Table) -> np.ndarray:
     examples = examples.sort_by([("sign", "ascending"), ("text", "ascending")])
     texts = examples["text"].to_pylist()
-    weights = fit_svm(pa.array([*texts, *map(_fragment, texts)]), np.tile(examples["sign"].to_numpy(), 2))
-    return pa.table({"machine": examples["machine"][:1], "weights": pa.array([weights], pa.list_(pa.float32()))})
+    return fit_svm(pa.array([*texts, *map(_fragment, texts)]), np.tile(examples["sign"].to_numpy(), 2))
 
 
-def _train_machines(
-    labelled: DataFrame, counts: Mapping[str, int], duels: Sequence[tuple[Sequence[str], Sequence[str]]], per_side: int
-) -> np.ndarray:
-    """A row of weights for each duel between two groups of languages, positive for the first."""
+def _profile(examples: pa.Table) -> np.ndarray:
+    texts = examples.sort_by("text")["text"].combine_chunks()
+    return sum(ngram_features(texts[block]).sum(axis=0) for block in block_slices(texts)) / len(texts)
+
+
+def _rows_by_number(examples: DataFrame, count: int, learn: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
+    """A matrix of ``count`` rows, each of which a task learns from the examples with its ``number``."""
+
+    def learned(group: pa.Table) -> pa.Table:
+        return pa.table({"number": group["number"][:1], "row": pa.array([learn(group)], pa.list_(pa.float32()))})
+
+    ship_library(examples.sparkSession)
+    # Few bytes mean much work here, so the tasks must not be merged by size.
+    dealt = examples.repartitionById(min(count, 4 * examples.sparkSession.sparkContext.defaultParallelism), "number")
+    found = dealt.groupBy("number").applyInArrow(learned, "number int, row array<float>").toArrow()
+    matrix = np.zeros((count, _FEATURES), np.float32)
+    matrix[found["number"].to_numpy()] = Ragged.from_arrow(found["row"]).values.reshape(-1, _FEATURES)
+    return matrix
+
+
+def _joined_by_language(rows: DataFrame, facts: Sequence[Mapping]) -> DataFrame:
+    """``rows`` with the ``facts`` of their language, of which there are a few per machine of the model."""
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(facts))), "lang")
+
+
+def _sample(labelled: DataFrame, counts: Mapping[str, int], size: int) -> DataFrame:
+    """Each language's ``size`` distinct texts of least hash, or about that many, with their ``place`` from 1."""
+    rates = [{"lang": lang, "rate": (1.5 * size + _PROFILED_TEXTS) / texts} for lang, texts in counts.items()]
+    drawn = _joined_by_language(labelled, rates).where(hash_sample(F.xxhash64("text"), F.col("rate"))).distinct()
+    place = "row_number() OVER (PARTITION BY lang ORDER BY xxhash64(text)) AS place"
+    return materialize(drawn.selectExpr("lang", "text", place).where(f"place <= {size}"), "examples")
+
+
+def _profiles(sample: DataFrame, languages: Sequence[str]) -> np.ndarray:
+    numbers = [{"lang": lang, "number": np.int32(number)} for number, lang in enumerate(languages)]
+    examples = _joined_by_language(sample.where(f"place <= {_PROFILED_TEXTS}"), numbers)
+    return _rows_by_number(examples, len(languages), _profile)
+
+
+def _machines(sample: DataFrame, families: Sequence[Family], per_side: int) -> np.ndarray:
+    """The weights of each family against the rest, then of every two relatives. Languages share a side evenly."""
+    duels = [pair for family in families for pair in combinations(family.members, 2)]
+    sides = [(number, 1, family.members) for number, family in enumerate(families)]
+    for number, (first, second) in enumerate(duels, len(families)):
+        sides += [(number, 1, [first]), (number, -1, [second])]
     quotas = [
-        {"machine": machine, "sign": sign, "lang": lang, "quota": -(-per_side // len(side)), "rows": counts[lang]}
-        for machine, sides in enumerate(duels)
-        for sign, side in zip((1, -1), sides)
+        {"lang": lang, "number": np.int32(number), "sign": sign, "quota": -(-per_side // len(side))}
+        for number, sign, side in sides
         for lang in side
     ]
-    weights = np.zeros((len(duels), _FEATURES), np.float32)
-    if quotas:
-        ship_library(labelled.sparkSession)
-        examples = (
-            labelled.withColumn("draw", F.xxhash64("text"))
-            .join(F.broadcast(labelled.sparkSession.createDataFrame(pa.Table.from_pylist(quotas))), "lang")
-            .where(hash_sample(F.col("draw"), F.expr("1.5 * quota / rows")))
-            .distinct()
-            .withColumn("place", F.expr("row_number() OVER (PARTITION BY machine, lang ORDER BY draw)"))
-            .where("place <= quota")
-            .groupBy("machine")
-        )
-        trained = examples.applyInArrow(_train_machine, "machine bigint, weights array<float>").toArrow()
-        weights[trained["machine"].to_numpy()] = Ragged.from_arrow(trained["weights"]).values.reshape(-1, _FEATURES)
-    return weights
+    homes = [{"lang": lang, "home": number} for number, family in enumerate(families) for lang in family.members]
+    rest_quotas = [-(-per_side // max(len(homes) - len(family.members), 1)) for family in families]
+    as_rest = (
+        _joined_by_language(sample.where(f"place <= {max(rest_quotas)}"), homes)
+        .select("*", F.lit(-1).alias("sign"), F.posexplode(F.lit(rest_quotas)).alias("number", "quota"))
+        .where("number != home")
+    )
+    examples = _joined_by_language(sample, quotas).unionByName(as_rest.drop("home")).where("place <= quota")
+    return _rows_by_number(examples.select("number", "sign", "text"), len(families) + len(duels), _trained)
 
 
 def fit_language_model(
@@ -175,27 +220,35 @@ def fit_language_model(
     families: Mapping[str, Sequence[str]] = FAMILIES,
     label_column: str = "lang",
     text_column: str = "text",
+    largest_family: int = 12,
+    max_machines: int = 8192,
 ) -> LanguageModel:
     """Learn the languages that label texts with letters. Rows with a null label or text are passed over.
 
-    Each machine sees about ``examples_per_side`` distinct texts per side at most, chosen by their hash.
+    Each machine sees about ``examples_per_side`` distinct texts per side at most, chosen by their hash. Labels that
+    ``families`` does not list are grouped by their n-grams, and no family has more than ``largest_family`` members.
+
+    A machine has 32 KiB of weights, so ``max_machines`` bounds the broadcast model. Families shrink until it fits,
+    down to one machine per language. The default is enough for all languages that have an ISO 639-3 code.
     """
     labelled = docs.select(column(label_column).cast("string"), column(text_column).cast("string")).toDF("lang", "text")
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_MACHINES + 1))
-    family_of = {lang: family for family, members in families.items() for lang in members}
-    groups: dict[str, list[str]] = {}
-    for lang in sorted(counts):
-        groups.setdefault(family_of.get(lang, lang), []).append(lang)
-
-    contests = [groups, *({lang: [lang] for lang in members} for members in groups.values())]
-    if sum(math.comb(len(contest), 2) for contest in contests) > MAX_MACHINES:
-        raise ValueError(f"these languages need over {MAX_MACHINES} machines; group more of them into families")
-    duels = [list(combinations(contest.values(), 2)) for contest in contests]
-    weights = _train_machines(labelled, counts, sum(duels, []), examples_per_side)
-    per_contest = np.split(weights, np.cumsum(list(map(len, duels)))[:-1])
-    between, *within = (Contest(tuple(contest), rows) for contest, rows in zip(contests, per_contest))
-    return LanguageModel(between, tuple(within))
+    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).take(max_machines + 1))
+    if len(counts) > max_machines:
+        raise ValueError(f"{label_column} has more distinct values than the {max_machines} of max_machines")
+    if not counts:
+        return LanguageModel(Race((), np.zeros((0, _FEATURES), np.float32)), ())
+
+    # A family of m members has 1 + m (m - 1) / 2 machines, which is never more than (m + 1) / 2 for each.
+    languages, largest = sorted(counts), min(largest_family, 2 * max_machines // len(counts) - 1)
+    with scratch_scope(docs.sparkSession):
+        sample = _sample(labelled, counts, examples_per_side).withColumn("text", F.make_valid_utf8("text"))
+        groups = group_languages(languages, families, largest, lambda: _profiles(sample, languages))
+        weights = _machines(sample, groups, examples_per_side)
+    sizes = [len(groups), *(math.comb(len(family.members), 2) for family in groups)]
+    between, *within = np.split(weights, np.cumsum(sizes)[:-1])
+    members = tuple(Contest(tuple(family.members), rows) for family, rows in zip(groups, within))
+    return LanguageModel(Race(tuple(family.name for family in groups), between), members)
 
 
 def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
@@ -207,8 +260,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     """``docs`` with ``lang_pred`` and a ``score`` from 0 to 1, both from the whole text and nothing else.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no language was learned.
-    Repeated rows get equal results. Columns of those two names are replaced, all others are kept, and an empty
-    table stays empty.
+    A tie goes to the language that sorts first, or to its family. Repeated rows get equal results. Columns of those
+    two names are replaced, all others are kept, and an empty table stays empty.
     """
     prediction = _prediction(docs, model, text_column)
     return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})

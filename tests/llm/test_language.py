@@ -1,19 +1,77 @@
-"""Language identification, held to its accuracy on texts that it has not seen."""
+"""Language identification, held to plain versions of its parts and to its accuracy on texts that it has not seen."""
 
 from __future__ import annotations
 
+import math
 import random
+import re
+import string
 import zlib
+from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from broadsheet.llm.language import fit_language_model, identify_languages, keep_languages
+import corpus_pipeline
+from broadsheet.llm.language import (
+    Contest,
+    LanguageModel,
+    Race,
+    fit_language_model,
+    fit_svm,
+    identify_languages,
+    keep_languages,
+    ngram_features,
+)
+from broadsheet.llm.language_families import FAMILIES, group_languages
 from broadsheet.llm.queries import corpus_table, document_languages
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
 from tests.support import bag, data_dir
 
+HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+
+
+def plain_features(text):
+    data, counts = re.sub(rb"[^a-z\x80-\xff]", b" ", f"   {text.lower()}   ".encode()), np.zeros(8192)
+    for size, factor in ((2, 0x9E3779B1), (3, 0x85EBCA6B), (4, 0xC2B2AE35)):
+        for ngram, times in Counter(data[at : at + size] for at in range(len(data) - 3)).items():
+            counts[int.from_bytes(ngram, "little") * factor % 2**32 >> 19] += times
+    return np.sqrt(counts / counts.sum())
+
+
+def plain_prediction(model, text):
+    """The family with the widest margin, and in it the language whose hardest duel goes best."""
+    if not any(map(str.isalpha, text)):
+        return "und", 0
+    features = plain_features(text)
+    margins = [weights @ features for weights in model.families.weights]
+    contest, (second, first) = model.members[margins.index(max(margins))], sorted(margins)[-2:]
+    hardest = dict.fromkeys(contest.labels, math.inf)
+    for (one, other), weights in zip(combinations(contest.labels, 2), contest.weights, strict=True):
+        hardest[one], hardest[other] = min(hardest[one], weights @ features), min(hardest[other], -weights @ features)
+    lang = max(hardest, key=hardest.get)
+    return lang, math.prod(1 / (1 + math.exp(-5 * margin)) for margin in ((first - second) / 2, hardest[lang]))
+
+
+def many_languages(families, members, texts):
+    """Documents in made-up languages. Relatives share 24 of their 30 syllables."""
+    chance, rows = random.Random(5), []
+
+    def syllables(count):
+        return ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 3))) for _ in range(count)]
+
+    for family in range(families):
+        common = syllables(24)
+        for member in range(members):
+            own = common + syllables(6)
+            for _ in range(texts):
+                text = " ".join("".join(chance.choices(own, k=chance.randint(1, 3))) for _ in range(50))
+                rows.append((len(rows), text, f"m{member}f{family}"))
+    return rows
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -23,7 +81,7 @@ def model(spark):
     return fit_language_model(with_clashing_columns(documents(spark, rows)), examples_per_side=40)
 
 
-def test_there_is_a_machine_for_every_two_families_and_every_two_relatives(model):
+def test_there_is_a_machine_for_every_family_and_every_two_relatives(model):
     assert model.families.labels == ("germanic", "romance", "ja") and len(model.families.weights) == 3
     assert [(contest.labels, len(contest.weights)) for contest in model.members] == [
         (("de", "en"), 1),
@@ -32,6 +90,72 @@ def test_there_is_a_machine_for_every_two_families_and_every_two_relatives(model
     ]
 
 
+def test_a_machine_reaches_the_optimum_of_plain_gradient_descent():
+    chance = random.Random(6)
+    texts, signs = [prose(chance, 9, lang) for lang in ["en"] * 30 + ["de"] * 10], np.repeat([1, -1], [30, 10])
+    features, costs = np.array(list(map(plain_features, texts))), np.repeat([2 / 0.75, 2 / 0.25], [30, 10])
+    assert ngram_features(pa.array(texts)) == pytest.approx(features, abs=1e-6)
+
+    def shortfalls(weights):
+        return np.maximum(1 - signs * (features @ weights), 0)
+
+    best = np.zeros(8192)
+    for _ in range(2000):
+        best -= (best - 2 * (costs * signs * shortfalls(best)) @ features) / 150
+    fitted, optimum = (w @ w / 2 + costs @ shortfalls(w) ** 2 for w in (fit_svm(pa.array(texts), signs), best))
+    assert optimum <= fitted < 1.03 * optimum
+
+
+def test_ties_go_to_the_first_family_and_its_first_language():
+    undecided = np.zeros((3, 8192), np.float32)
+    members = Contest(("a", "b", "c"), undecided), Contest(("d",), undecided[:0])
+    tied = LanguageModel(Race(("first", "second"), undecided[:2]), members)
+    assert tied.predict(pa.array(["word"])).to_pylist() == [{"lang_pred": "a", "score": 0.25}]
+
+
+def test_tags_are_looked_up_by_their_language_and_unlisted_ones_join_their_relatives():
+    languages = ["EN_gb", "de", "en-US", "eus", "fr", "fra", "nl", "sco"]
+    profiles = np.eye(8, 40, dtype=np.float32)[[0, 0, 0, 3, 4, 4, 0, 0]]
+    families = group_languages(languages, FAMILIES, 5, lambda: profiles)
+    assert [(family.name, family.members) for family in families] == [
+        ("germanic", ["EN_gb", "de", "en-US", "nl", "sco"]),
+        ("eus", ["eus"]),
+        ("romance", ["fr", "fra"]),
+    ]
+    assert max(len(family.members) for family in group_languages(languages, FAMILIES, 2, lambda: profiles)) == 2
+
+
+def test_two_hundred_unlisted_languages_are_learned_in_two_steps(spark, tmp_path, monkeypatch):
+    rows, fitted = many_languages(40, 5, 15), []
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_languages(spark, str(tmp_path)).collect()
+    assert np.mean([row.lang_pred == rows[row.doc_id][2] for row in found if row.held_out]) >= 0.98
+
+    monkeypatch.setattr(corpus_pipeline, "keep_languages", lambda *given: fitted.extend(given) or keep_languages(*given))
+    assert corpus_pipeline.keep_known_languages(spark, documents(spark, rows), str(tmp_path)).count() == len(rows)
+    model = fitted[1]
+    assert {contest.labels for contest in model.members} == {tuple(f"m{m}f{f}" for m in range(5)) for f in range(40)}
+    assert len(model.families.weights) + sum(len(contest.weights) for contest in model.members) == 440
+
+
+def test_families_shrink_until_the_model_fits(spark):
+    docs = documents(spark, many_languages(2, 6, 6))
+    model = fit_language_model(docs, max_machines=18)
+    assert len(model.families.weights) + sum(len(contest.weights) for contest in model.members) <= 18
+    assert identify_languages(docs, model).where("lang_pred != lang").isEmpty()
+    with pytest.raises(ValueError, match="max_machines"):
+        fit_language_model(docs, label_column="doc_id", max_machines=18)
+
+
+def test_the_generated_documents_are_labelled_as_the_plain_version_does_with_the_same_model(spark):
+    docs = corpus_table(spark, data_dir("sf0.001"), "documents")
+    model, texts = fit_language_model(docs.where(f"NOT {HELD_OUT}")), dict(docs.select("doc_id", "text").collect())
+    for row in document_languages(spark, data_dir("sf0.001")).collect():
+        lang, score = plain_prediction(model, texts.pop(row.doc_id))
+        assert (row.lang_pred, row.score) == (lang, pytest.approx(score, abs=1e-4))
+    assert not texts
+
+
 def test_a_prediction_does_not_depend_on_the_other_texts_of_its_block(model):
     texts = [prose(random.Random(seed), 3, lang) for seed, lang in enumerate([*SYLLABLES] * 5)]
     together = model.predict(pa.array(texts)).to_pylist()
@@ -65,6 +189,6 @@ def test_held_out_documents_are_identified_and_their_labels_never_read(spark, tm
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in found)
     right = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]
     assert len(found) == len(truth) and sum(right) >= 0.99 * len(right)
-    misled = docs.withColumn("lang", F.expr("IF(crc32(string(doc_id)) % 3 = 1, 'xx', lang)")).drop("source")
+    misled = docs.withColumn("lang", F.expr(f"IF({HELD_OUT}, 'xx', lang)")).drop("source")
     misled.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(document_languages(spark, str(tmp_path))) == bag(found)

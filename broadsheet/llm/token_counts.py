@@ -2,13 +2,13 @@
 
 The first tier is a compact hash table from frequent pre-tokens to their lengths in tokens, broadcast to all
 executors. What it lacks goes to the second, each worker's own cache, and only what that lacks too is encoded.
-The table is filled from a sample. That decides how often a tier is hit, never a count.
+The table is filled from a sample. That decides how often a tier is hit, never a count, since both tiers compare
+the bytes of a pre-token before they answer for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,60 +16,54 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from broadsheet.llm.frames import column
+from broadsheet.llm.ragged import Ragged
+from broadsheet.llm.span_table import Spans, SpanTable
 from broadsheet.llm.tokenization import CachingEncoder, TokenizerFile, worker_encoder
 from broadsheet.llm.workers import map_blocks, per_text
 
 _SAMPLING_TASKS = 4
-_LONGEST_LISTED = 255
+# Longer pre-tokens are left to the second tier, so the table takes at most 49 bytes per slot.
+_LONGEST_LISTED_BYTES = 32
 
 
-@dataclass(frozen=True)
-class LengthTable:
-    """A hash table of nine bytes per slot. Of the pre-tokens that want a slot, the most frequent has it."""
-
-    hashes: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def build(cls, counted: pa.Table, slots: int) -> LengthTable:
-        """The table for rows of ``hash``, ``length`` and ``count``."""
-        frequent = _totals(counted)
-        hashes = frequent["hash"].to_numpy()
-        taken, winners = np.unique(hashes % slots, return_index=True)
-        table = cls(np.zeros(slots, np.int64), np.zeros(slots, np.uint8))
-        table.hashes[taken], table.lengths[taken] = hashes[winners], frequent["length"].to_numpy()[winners]
-        return table
-
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The length of each pre-token, or 0 if it is not listed."""
-        slots = hashes % len(self.hashes)
-        return np.where(self.hashes[slots] == hashes, self.lengths[slots], 0).astype(np.int64)
+def length_table(counted: pa.Table, slots: int) -> SpanTable:
+    """The lengths in rows of ``piece``, ``length`` and ``count``. The most frequent piece gets a contested slot."""
+    frequent = _totals(counted)
+    pieces = Ragged.from_texts(frequent["piece"].combine_chunks())
+    table = SpanTable(slots, len(pieces.values), np.uint8)
+    table.add(pieces, frequent["length"].to_numpy())
+    return table
 
 
 def _totals(counted: pa.Table) -> pa.Table:
     """One row per pre-token, the most frequent first."""
-    totals = counted.group_by(["hash", "length"], use_threads=False).aggregate([("count", "sum")])
+    totals = counted.group_by(["piece", "length"], use_threads=False).aggregate([("count", "sum")])
     return totals.rename_columns({"count_sum": "count"}).sort_by([("count", "descending")])
 
 
-def _frequent_lengths(texts: DataFrame, tokenizer: Broadcast, sample_documents: int, slots: int) -> LengthTable:
+def _counted_pieces(encoder: CachingEncoder, texts: pa.Array) -> pa.Table:
+    spans = encoder.pre_tokens(texts).spans
+    short = spans.take(np.flatnonzero(spans.sizes <= _LONGEST_LISTED_BYTES))
+    pieces, counts = short.strings().to_texts().value_counts().flatten()
+    lengths = encoder.lengths(Spans.of(Ragged.from_texts(pieces)))
+    return pa.table({"piece": pieces.cast(pa.string()), "length": lengths.astype(np.int8), "count": counts})
+
+
+def _frequent_lengths(texts: DataFrame, tokenizer: Broadcast, sample_documents: int, slots: int) -> SpanTable:
     """Count a sample's pre-tokens in a few tasks, each of which reports no more than fit in the table."""
 
     def counted(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, parts = worker_encoder(tokenizer.value), []
         for block in blocks:
             if isinstance(encoder, CachingEncoder):
-                pre_tokens = encoder.pre_tokens(block["text"])
-                hashes, firsts, counts = np.unique(pre_tokens.hashes.values, return_index=True, return_counts=True)
-                parts.append(pa.table({"hash": hashes, "length": encoder.lengths(pre_tokens, firsts), "count": counts}))
+                parts.append(_counted_pieces(encoder, block["text"]))
             if sum(map(len, parts)) > 2 * slots:
                 parts = [_totals(pa.concat_tables(parts))[:slots]]
         if parts:
             yield from _totals(pa.concat_tables(parts))[: slots // _SAMPLING_TASKS].to_batches()
 
     sample = texts.sample(min(1.0, sample_documents / max(texts.count(), 1)), seed=0).repartition(_SAMPLING_TASKS)
-    frequent = map_blocks(sample, counted, "hash bigint, length int, count bigint")
-    return LengthTable.build(frequent.where(f"length <= {_LONGEST_LISTED}").toArrow(), slots)
+    return length_table(map_blocks(sample, counted, "piece string, length tinyint, count bigint").toArrow(), slots)
 
 
 def count_tokens(
@@ -94,9 +88,9 @@ def count_tokens(
         if not isinstance(encoder, CachingEncoder):
             return pa.array(encoder.ids(block).sizes)
         pre_tokens = encoder.pre_tokens(block)
-        lengths = table.value.lookup(pre_tokens.hashes.values)
+        lengths = table.value.lookup(pre_tokens.spans).astype(np.int64)
         missed = np.flatnonzero(lengths == 0)
-        lengths[missed] = encoder.lengths(pre_tokens, missed)
-        return pa.array(pre_tokens.hashes.sums(lengths))
+        lengths[missed] = encoder.lengths(pre_tokens.spans.take(missed))
+        return pa.array(pre_tokens.sizes.sums(lengths))
 
     return docs.withColumn("n_tokens", per_text(column(text_column), counts, "bigint"))

@@ -18,14 +18,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
-import tokenizers
 
 from broadsheet.llm.ragged import Ragged, ranges
-from broadsheet.llm.shingles import hash_spans, translated
+from broadsheet.llm.shingles import translated
+from broadsheet.llm.span_table import Spans, SpanTable
 
 _CACHE_SLOTS = 1 << 21
-_CACHE_IDS = 1 << 24
+# The cached pre-tokens have this many bytes at most, and so at most this many ids.
+_CACHE_BYTES = 1 << 24
 _PLAIN_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 
@@ -50,15 +50,10 @@ class TokenizerFile:
 
 @dataclass(frozen=True)
 class PreTokens:
-    """The pieces of a block of texts: their ``hashes`` per text, and the bytes of each as a row of ``spans``."""
+    """The pieces of a block of texts: all their ``spans``, and per text their ``sizes`` in bytes."""
 
-    hashes: Ragged
-    spans: Ragged
-
-    def strings(self, pieces: np.ndarray) -> list[str]:
-        chosen = self.spans.take(pieces)
-        buffers = pa.py_buffer(chosen.offsets), pa.py_buffer(chosen.values)
-        return pa.LargeStringArray.from_buffers(len(chosen), *buffers).to_numpy(zero_copy_only=False).tolist()
+    spans: Spans
+    sizes: Ragged
 
 
 def _cut_bits(at_spaces: Container[int], at_punctuation: Container[int]) -> bytes:
@@ -71,9 +66,13 @@ class Encoder:
 
     def __init__(self, file: TokenizerFile):
         if file.suffix == ".model":
+            import sentencepiece
+
             processor = sentencepiece.SentencePieceProcessor(model_proto=file.content)
             self._encode = lambda texts: processor.encode(texts, num_threads=1)
         else:
+            import tokenizers
+
             # Spark already runs one task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = tokenizers.Tokenizer.from_buffer(file.content)
@@ -95,8 +94,8 @@ class CachingEncoder(Encoder):
         punctuation = set(string.punctuation.encode()) - set("".join(special_tokens).encode())
         self._ends = _cut_bits(range(0x21, 0x100), _ALPHANUMERIC)
         self._begins = _cut_bits(b" \n", punctuation)
-        self._slots = np.zeros(_CACHE_SLOTS, [("hash", np.int64), ("start", np.int32), ("size", np.int32)])
-        self._pool, self._used = np.empty(_CACHE_IDS, np.min_scalar_type(largest_id)), 0
+        self._id_type = np.min_scalar_type(largest_id)
+        self._start_cache(_CACHE_BYTES)
 
     def pre_tokens(self, texts: pa.Array) -> PreTokens:
         text = Ragged.from_texts(texts)
@@ -107,39 +106,36 @@ class CachingEncoder(Encoder):
         cuts[2:] &= data[:-1] != 0xC2
         cuts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
         cuts[text.offsets] = True
-        spans = Ragged(data, np.flatnonzero(cuts))
-        hashes = hash_spans(data, spans.offsets[:-1], spans.sizes)
-        return PreTokens(Ragged(hashes, np.searchsorted(spans.offsets, text.offsets)), spans)
+        pieces = Ragged(data, np.flatnonzero(cuts))
+        return PreTokens(Spans.of(pieces), Ragged(pieces.sizes, np.searchsorted(pieces.offsets, text.offsets)))
 
-    def lengths(self, pre_tokens: PreTokens, pieces: np.ndarray) -> np.ndarray:
-        """The number of tokens of each of the given ``pieces``."""
-        return self._entries(pre_tokens, pieces)["size"]
+    def lengths(self, pieces: Spans) -> np.ndarray:
+        """The number of tokens of each of the ``pieces``."""
+        return self._places(pieces)[1]
 
     def ids(self, texts: pa.Array) -> Ragged:
         pre_tokens = self.pre_tokens(texts)
-        entries = self._entries(pre_tokens, np.arange(len(pre_tokens.spans)))
-        ids = self._pool[ranges(entries["start"], entries["size"])]
-        return Ragged.of_sizes(ids.astype(np.uint32), pre_tokens.hashes.sums(entries["size"]))
-
-    def _entries(self, pre_tokens: PreTokens, pieces: np.ndarray) -> np.ndarray:
-        """Where in the pool the ids of each piece are. Those not cached are encoded and added."""
-        self._make_room(len(pre_tokens.spans.values))
-        hashes = pre_tokens.hashes.values[pieces]
-        entries = self._slots.take(hashes & (_CACHE_SLOTS - 1))
-        missed = np.flatnonzero(entries["hash"] != hashes)
-        distinct, firsts, inverse = np.unique(hashes[missed], return_index=True, return_inverse=True)
-        ids = Ragged.of_lists(self._encode(pre_tokens.strings(pieces[missed[firsts]])), self._pool.dtype)
-        added = np.rec.fromarrays([distinct, self._used + ids.offsets[:-1], ids.sizes], self._slots.dtype)
+        starts, lengths = self._places(pre_tokens.spans)
+        return Ragged.of_sizes(self._pool[ranges(starts, lengths)].astype(np.uint32), pre_tokens.sizes.sums(lengths))
+
+    def _places(self, pieces: Spans) -> tuple[np.ndarray, np.ndarray]:
+        """Where in the pool the ids of each piece start, and how many they are. New pieces are encoded and added."""
+        if len(pieces.data) > self._cache.room:
+            self._start_cache(max(_CACHE_BYTES, len(pieces.data)))
+        entries = self._cache.lookup(pieces)
+        missed = np.flatnonzero(entries == 0)
+        distinct = pieces.take(missed).strings().to_texts().dictionary_encode()
+        ids = Ragged.of_lists(self._encode(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()), self._id_type)
+        added = (self._used + ids.offsets[:-1]) << 32 | ids.sizes
         self._pool[self._used : self._used + len(ids.values)] = ids.values
         self._used += len(ids.values)
-        self._slots[distinct & (_CACHE_SLOTS - 1)] = added
-        entries[missed] = added[inverse]
-        return entries
-
-    def _make_room(self, most_ids: int) -> None:
-        if self._used + most_ids > len(self._pool):
-            self._slots[:] = 0
-            self._pool, self._used = np.empty(max(_CACHE_IDS, most_ids), self._pool.dtype), 0
+        self._cache.add(Ragged.from_texts(distinct.dictionary), added)
+        entries[missed] = added[distinct.indices.to_numpy()]
+        return entries >> 32, entries & 0xFFFFFFFF
+
+    def _start_cache(self, key_bytes: int) -> None:
+        self._cache = SpanTable(_CACHE_SLOTS, key_bytes, np.int64)
+        self._pool, self._used = np.empty(key_bytes, self._id_type), 0
 
 
 @lru_cache(maxsize=1)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +17,9 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from broadsheet.llm import queries, tokenization
-from broadsheet.llm.token_counts import LengthTable, count_tokens
+from broadsheet.llm import queries, span_table, tokenization
+from broadsheet.llm.ragged import Ragged
+from broadsheet.llm.token_counts import count_tokens, length_table
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import bag, data_dir, physical_plan
 
@@ -24,6 +28,8 @@ AWKWARD = [
     *("  ", "'ll", "<|endoftext|>", "<|endof"),
 ]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=2), max_size=20).map("".join)
+# The first word is made up to have the hash of " the" under a hash that can be inverted.
+POISONED = ["jliwZCjetOsm5Ygu and more", *["over the hill and the sea"] * 39]
 
 
 @cache
@@ -48,15 +54,43 @@ def test_cutting_texts_changes_no_id(texts):
 
 def test_a_full_cache_starts_again(monkeypatch):
     monkeypatch.setattr(tokenization, "_CACHE_SLOTS", 16)
-    monkeypatch.setattr(tokenization, "_CACHE_IDS", 400)
+    monkeypatch.setattr(tokenization, "_CACHE_BYTES", 400)
     encoder = tokenization.worker_encoder.__wrapped__(tokenization.TokenizerFile.load(queries.TOKENIZER))
     for text in (prose(random.Random(seed), seed % 90) for seed in range(200)):
         assert encoder.ids(pa.array([text])).values.tolist() == library_encoder()(text)
 
 
-def test_the_most_frequent_pre_token_gets_a_contested_slot():
-    counted = pa.table({"hash": [1, 9, 1, -2], "length": [3, 4, 3, 5], "count": [2, 3, 2, 1]})
-    assert LengthTable.build(counted, 8).lookup(np.array([1, 9, -2, 7])).tolist() == [3, 0, 5, 0]
+def looked_up(table, pieces):
+    return table.lookup(span_table.Spans.of(Ragged.from_texts(pa.array(pieces)))).tolist()
+
+
+def test_pre_tokens_that_all_collide_still_get_their_own_ids(monkeypatch):
+    monkeypatch.setattr(span_table, "mix", np.zeros_like)
+    encoder = tokenization.worker_encoder.__wrapped__(tokenization.TokenizerFile.load(queries.TOKENIZER))
+    chance, long = random.Random(2), " internationalisation"
+    alike = [long, *(f"{long[:at]}q{long[at + 1 :]}" for at in range(1, len(long))), long[:8], long[:9], " a", " a\0"]
+    for text in [*POISONED, *chance.choices(alike, k=300), *(prose(chance, 30) for _ in range(50))]:
+        assert encoder.ids(pa.array([text])).values.tolist() == library_encoder()(text)
+
+
+def test_the_most_frequent_pre_token_gets_a_contested_slot_and_answers_for_no_other(monkeypatch):
+    pieces = ["a long pre-token.", "a long pre-token!", "a long pre", "the"]
+    counted = pa.table({"piece": [*pieces, pieces[0]], "length": [3, 4, 5, 6, 3], "count": [2, 3, 1, 1, 2]})
+    assert looked_up(length_table(counted, 1024), [*pieces, "new"]) == [3, 4, 5, 6, 0]
+    monkeypatch.setattr(span_table, "mix", np.zeros_like)
+    assert looked_up(length_table(counted, 1024), [*pieces, "new"]) == [3, 0, 0, 0, 0]
+
+
+@pytest.mark.parametrize("table_slots", [4, 1 << 19])
+def test_a_made_up_collision_changes_no_count(spark, table_slots):
+    counted = count_tokens(documents(spark, enumerate(POISONED)), queries.TOKENIZER, table_slots=table_slots)
+    assert [row.n_tokens for row in counted.collect()] == [len(library_encoder()(text)) for text in POISONED]
+
+
+def test_the_operators_import_without_the_libraries_that_only_some_of_them_need():
+    absent = "import sys; sys.modules.update(sentencepiece=None, tokenizers=None, ahocorasick=None)"
+    command = [sys.executable, "-c", f"{absent}; import broadsheet.llm.queries"]
+    subprocess.run(command, check=True, cwd=Path(queries.__file__).parents[2])
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"])

@@ -4,8 +4,8 @@ A document longer than a sequence fills whole sequences first. What is left of i
 The tails' histogram is solved as a ``cutting_stock`` problem, and the tails, ranked by length, then take the places
 in the resulting patterns in order. Only tails of patterns that stay too empty are laid end to end and cut.
 
-The plan depends on the sequence length, not on the number of documents. It is applied to lengths alone, and the
-ids meet their places in one join.
+The plan depends on the sequence length, not on the number of documents. It is applied to lengths alone. Whole
+sequences are numbered where they lie, and only the tails' ids are shuffled to meet their places.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm import cutting_stock
-from broadsheet.llm.frames import ids_and_texts
+from broadsheet.llm.frames import broadcast_if_few, ids_and_texts
+from broadsheet.llm.ragged import Ragged, ranges
 from broadsheet.llm.tokenization import TokenizerFile, worker_encoder
 from broadsheet.llm.workers import map_blocks
 from broadsheet.operators.ordered import OrderedGroups, RunningSum
@@ -29,6 +30,8 @@ from broadsheet.sources.scratch import materialize
 # Ids are stored as binary values, in this format.
 ID_TYPE = np.dtype("<u4")
 
+_CUT_SCHEMA = """doc_id bigint, doc_tokens bigint, start bigint, length bigint, wholes_so_far bigint,
+    whole_ids binary, tail_ids binary"""
 _RUN_COLUMNS = ("tail", "first_rank", "count", "first_place", "per_sequence", "first_sequence")
 
 
@@ -92,42 +95,68 @@ def plan_runs(lengths: np.ndarray, counts: np.ndarray, options: PackingOptions,
     return pa.table(dict(zip(_RUN_COLUMNS, np.array(placed, np.int64).reshape(-1, len(_RUN_COLUMNS)).T)))
 
 
-def _tokenized(texts: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """The stored ``ids`` of each row, under a ``row`` number that is unique even where ``doc_id`` is not."""
+def _cut(doc_ids: pa.Array, ids: Ragged, options: PackingOptions, wholes_before: int) -> pa.RecordBatch:
+    """One row per whole sequence and per tail of a block of documents."""
+    sizes = ids.sizes + 1
+    counts = -(-sizes // options.capacity)
+    rows, starts = np.repeat(np.arange(len(ids)), counts), ranges(0, counts) * options.capacity
+    lengths = np.minimum(sizes[rows] - starts, options.capacity)
+    ended = np.insert(ids.values, ids.offsets[1:], options.end_id).astype(ID_TYPE, copy=False)
+    offsets = (np.append(0, np.cumsum(lengths)) * ID_TYPE.itemsize).astype(np.int32)
+    is_whole = lengths == options.capacity
+
+    def ids_where(valid: np.ndarray) -> pa.Array:
+        buffers = np.packbits(valid, bitorder="little"), offsets, ended
+        return pa.Array.from_buffers(pa.binary(), len(rows), list(map(pa.py_buffer, buffers)))
+
+    described = {"doc_id": doc_ids.take(rows), "doc_tokens": sizes[rows], "start": starts, "length": lengths}
+    stored = {"whole_ids": ids_where(is_whole), "tail_ids": ids_where(~is_whole)}
+    return pa.record_batch({**described, "wholes_so_far": wholes_before + np.cumsum(is_whole), **stored})
+
+
+def _tokenized(texts: DataFrame, tokenizer_path: str, options: PackingOptions) -> DataFrame:
+    """The stored cuts of all texts, each under a unique ``row`` number and with the ``task`` that counted it.
+
+    Whole sequences and tails have a column of ids each, so that either kind is read without the other.
+    """
     tokenizer = texts.sparkSession.sparkContext.broadcast(TokenizerFile.load(tokenizer_path))
 
     def encoded(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wholes = 0
         for block in blocks:
-            ids = worker_encoder(tokenizer.value).ids(block["text"])
-            ended = np.insert(ids.values, ids.offsets[1:], end_id).astype(ID_TYPE, copy=False)
-            offsets = ((ids.offsets + np.arange(len(ids) + 1)) * ID_TYPE.itemsize).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(ended)])
-            yield pa.record_batch({"doc_id": block["doc_id"], "doc_tokens": ids.sizes + 1, "ids": packed})
+            cuts = _cut(block["doc_id"], worker_encoder(tokenizer.value).ids(block["text"]), options, wholes)
+            wholes = cuts["wholes_so_far"][-1].as_py()
+            yield cuts
 
-    rows = map_blocks(on_all_cores(texts, "doc_id"), encoded, "doc_id bigint, doc_tokens bigint, ids binary")
-    return materialize(rows.withColumn("row", F.monotonically_increasing_id()), "tokens", compression="zstd")
+    cuts = map_blocks(on_all_cores(texts, "doc_id"), encoded, _CUT_SCHEMA)
+    numbered = cuts.withColumns({"row": F.monotonically_increasing_id(), "task": F.spark_partition_id()})
+    return materialize(numbered, "tokens", compression="zstd")
 
 
-def _whole_sequences(sizes: DataFrame, capacity: int) -> DataFrame:
-    """For each row that fills sequences by itself, the ``first_whole`` of their consecutive numbers."""
-    long = sizes.where(f"doc_tokens >= {capacity}")
-    filled = f"doc_tokens DIV {capacity}"
-    numbered = OrderedGroups(long, [], ["doc_id", "row"]).annotate(long, so_far=RunningSum(filled))
-    return numbered.selectExpr("row", f"so_far - {filled} AS first_whole")
+def _whole_pieces(cuts: DataFrame, capacity: int) -> DataFrame:
+    """The pieces that fill a sequence each. A task's own follow those of the tasks before it."""
+    per_task = cuts.groupBy("task").agg(F.expr("max(wholes_so_far) AS wholes"))
+    earlier = per_task.selectExpr("task", "sum(wholes) OVER (PARTITION BY task < 0 ORDER BY task) - wholes AS earlier")
+    return (
+        cuts.where(f"length = {capacity}")
+        .join(broadcast_if_few(materialize(earlier, "wholes")), "task")
+        .withColumn("position", F.expr(f"(earlier + wholes_so_far - 1) * {capacity}"))
+        .selectExpr("doc_id", "start", "length", "whole_ids AS ids", "doc_tokens", "position")
+    )
 
 
-def _tail_positions(sizes: DataFrame, options: PackingOptions) -> DataFrame:
-    """For each row with a tail, the ``position`` of its first id, counted over all padded sequences."""
+def _tail_positions(cuts: DataFrame, options: PackingOptions) -> DataFrame:
+    """For the ``row`` of each tail, the ``position`` of its first id, counted over all padded sequences."""
     capacity = options.capacity
-    tails = sizes.selectExpr("row", "doc_id", f"doc_tokens % {capacity} AS tail", f"doc_tokens DIV {capacity} AS whole")
-    histogram = tails.groupBy("tail").agg(F.count("*"), F.sum("whole")).toArrow().sort_by("tail")
-    lengths, counts, wholes = (values.to_numpy() for values in histogram.columns)
-    runs = plan_runs(lengths[lengths > 0], counts[lengths > 0], options, first_sequence=int(wholes.sum()))
+    histogram = cuts.groupBy("length").count().toArrow().sort_by("length")
+    lengths, counts = (values.to_numpy() for values in histogram.columns)
+    is_tail = lengths < capacity
+    runs = plan_runs(lengths[is_tail], counts[is_tail], options, first_sequence=int(counts[~is_tail].sum()))
 
-    tails = tails.where("tail > 0")
+    tails = cuts.where(f"length < {capacity}").selectExpr("row", "doc_id", "length AS tail")
     ranked = OrderedGroups(tails, ["tail"], ["doc_id", "row"]).annotate(tails, rank=RunningSum())
     matched = (
-        ranked.join(F.broadcast(sizes.sparkSession.createDataFrame(runs)), "tail")
+        ranked.join(F.broadcast(cuts.sparkSession.createDataFrame(runs)), "tail")
         .withColumn("index", F.expr("rank - 1 - first_rank"))
         .where("index >= 0 AND index < count")
     )
@@ -139,6 +168,20 @@ def _tail_positions(sizes: DataFrame, options: PackingOptions) -> DataFrame:
     )
 
 
+def _tail_pieces(cuts: DataFrame, options: PackingOptions) -> DataFrame:
+    """Each tail at its position, in two pieces if it crosses the end of a sequence."""
+    capacity, size = options.capacity, ID_TYPE.itemsize
+    fitting = f"least(length, {capacity} - position % {capacity})"
+    return (
+        cuts.where(f"length < {capacity}")
+        .join(_tail_positions(cuts, options).hint("shuffle_hash"), "row")
+        .selectExpr("*", f"stack(2, 0L, {fitting}, {fitting}, length - {fitting}) AS (skipped, taken)")
+        .where("taken > 0")
+        .withColumn("ids", F.expr(f"substring(tail_ids, skipped * {size} + 1, taken * {size})"))
+        .selectExpr("doc_id", "start + skipped", "taken", "ids", "doc_tokens", "position + skipped")
+    )
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -151,41 +194,22 @@ def pack_documents(
     Every id lies in exactly one piece. Sequences are numbered from 0, and filled from offset 0, without gaps.
 
     Texts of any length are packed whole, and a null or empty one is just the end id. Tails of equal length take
-    their places in order of ``doc_id``. Every row is packed, even if it is repeated or its id is null. Other
-    columns are ignored, and an empty table gives no pieces.
+    their places in order of ``doc_id``, after the whole sequences, which keep the order of the input's partitions.
+    Every row is packed, even if it is repeated or its id is null. Other columns are ignored, and an empty table
+    gives no pieces.
     """
-    capacity, size = options.capacity, ID_TYPE.itemsize
-    tokens = _tokenized(ids_and_texts(docs, id_column, text_column), tokenizer_path, options.end_id)
-    sizes = tokens.select("row", "doc_id", "doc_tokens")
-    places = _whole_sequences(sizes, capacity).join(_tail_positions(sizes, options), "row", "full")
-
-    wholes, tail = f"doc_tokens DIV {capacity}", f"doc_tokens % {capacity}"
-    fitting = f"least({tail}, {capacity} - position % {capacity})"
-    # Pieces before the tail fill a sequence each. The tail has a second piece if it crosses a sequence's end.
-    piece = f"""CASE
-        WHEN piece < {wholes} THEN array(piece * {capacity}, {capacity}, (first_whole + piece) * {capacity})
-        WHEN piece = {wholes} THEN array(piece * {capacity}, {fitting}, position)
-        ELSE array(doc_tokens - {tail} + {fitting}, {tail} - {fitting}, position + {fitting}) END"""
-    return (
-        tokens.join(places.hint("shuffle_hash"), "row")
-        .withColumn("piece", F.expr(f"explode(sequence(0L, {wholes} + 1))"))
-        .withColumn("piece", F.expr(piece))
-        .selectExpr("doc_id", "doc_tokens", "ids", "piece[0] AS start", "piece[1] AS length", "piece[2] AS position")
-        .where("length > 0")
-        .selectExpr(
-            "doc_id",
-            "start",
-            "length",
-            f"substring(ids, start * {size} + 1, length * {size}) AS ids",
-            "doc_tokens",
-            f"position DIV {capacity} AS sequence_id",
-            f"position % {capacity} AS offset",
-        )
-    )
+    cuts = _tokenized(ids_and_texts(docs, id_column, text_column), tokenizer_path, options)
+    pieces = _whole_pieces(cuts, options.capacity).union(_tail_pieces(cuts, options))
+    places = f"position DIV {options.capacity} AS sequence_id", f"position % {options.capacity} AS offset"
+    return pieces.selectExpr("*", *places).drop("position")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = PackingOptions.capacity, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` padded to ``capacity``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per ``sequence_id``: its ``ids`` padded to ``capacity``, and its pieces' ``doc_ids`` and ``lengths``.
+
+    ``pieces`` are those of ``pack_documents``, so no sequence has more than ``capacity`` of them and no two share an
+    offset. A null ``doc_id`` is listed as null. Other columns are ignored, and no pieces give no sequences.
+    """
     padding = np.array([pad_id], ID_TYPE).tobytes().hex()
     joined = "aggregate(pieces.ids, X'', (ids, piece) -> concat(ids, piece))"
     return (

@@ -16,8 +16,8 @@ from broadsheet.llm import cutting_stock
 from broadsheet.llm.packing import ID_TYPE, PackingOptions, assemble_sequences, pack_documents
 from broadsheet.llm.queries import TOKENIZER, corpus_table, packed_pieces
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tests.llm.test_token_counts import library_encoder
-from tests.support import bag, data_dir
+from tests.llm.test_token_counts import POISONED, library_encoder
+from tests.support import bag, data_dir, operators_above, physical_plan
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.integers(1, 9) | st.integers(1, 10**9), min_size=1, max_size=25)
 
@@ -88,5 +88,13 @@ def test_repeated_rows_and_null_ids_are_packed_and_sequences_are_padded(spark):
     assert bag(found) == bag([(a, a, a, 1, 1, 7, None, 4, 1), (a, a, a, 1, 9, 7, 4)])
 
 
+def test_a_made_up_collision_changes_no_id_and_whole_sequences_are_not_shuffled(spark):
+    rows = list(enumerate(POISONED))
+    pieces = pack_documents(documents(spark, rows), TOKENIZER, PackingOptions(capacity=5))
+    assert not any("Exchange" in line for line in operators_above(physical_plan(pieces), "whole_ids:binary"))
+    assert checked_fill(pieces.selectExpr("*", "crc32(ids) AS ids_crc32").collect(), rows, 5) > 0.95
+
+
 def test_an_empty_table(spark):
-    assert pack_documents(documents(spark, []), TOKENIZER).collect() == []
+    pieces = pack_documents(documents(spark, []), TOKENIZER)
+    assert pieces.collect() == assemble_sequences(pieces).collect() == []

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.llm.frames import column, may_broadcast, unused_name
+from broadsheet.llm.frames import column, let, may_broadcast, unused_name
 from broadsheet.operators.joins import spread_join
 from broadsheet.sources.scratch import materialize
 
@@ -65,7 +65,7 @@ class ScanOptions:
 
     @property
     def text(self) -> Column:
-        return column(self.text_column).cast("string")
+        return F.make_valid_utf8(column(self.text_column).cast("string"))
 
     @property
     def repository(self) -> Column:
@@ -127,7 +127,9 @@ def _candidates(docs: DataFrame, options: ScanOptions) -> DataFrame:
         .withColumns(
             {
                 "advance": F.length("part.gap") + F.length("part.match"),
+                "advance_bytes": F.octet_length("part.gap") + F.octet_length("part.match"),
                 "length": F.length(secret),
+                "length_bytes": F.octet_length(secret),
                 "secret_hash": F.sha2(secret, 256),
                 "random": _looks_random(secret),
                 "generated": _looks_generated(secret),
@@ -136,12 +138,13 @@ def _candidates(docs: DataFrame, options: ScanOptions) -> DataFrame:
         .drop("part")
         .distinct()
     )
-    end = F.sum("advance").over(Window.partitionBy("row", "detector").orderBy("number"))
+    so_far = Window.partitionBy("row", "detector").orderBy("number")
+    ends = {"end": F.sum("advance").over(so_far), "end_byte": F.sum("advance_bytes").over(so_far)}
     return (
-        parts.withColumns({"end": end, "kind": of_detector("kind"), "conclusive": of_detector("conclusive")})
+        parts.withColumns({**ends, "kind": of_detector("kind"), "conclusive": of_detector("conclusive")})
         .where((F.col("length") >= of_detector("min_length")) & F.expr("conclusive OR (random AND generated)"))
-        .withColumn("start", F.expr("end - length"))
-        .drop("number", "advance", "length", "generated")
+        .withColumns({"start": F.expr("end - length"), "start_byte": F.expr("end_byte - length_bytes")})
+        .drop("number", "advance", "advance_bytes", "length", "length_bytes", "generated")
     )
 
 
@@ -186,33 +189,49 @@ def scan_secrets(docs: DataFrame, options: ScanOptions = ScanOptions()) -> DataF
     return _with_spans(docs, _findings(docs, options).select("row", *fields), "secrets", options)
 
 
+def _masked(text: Column, spans: Column, mask: str) -> Column:
+    """``text`` with ``mask`` for each of its ordered byte ``spans``.
+
+    To find a character, Spark walks a text from its start. Bytes are cut where they lie, so the text is passed once.
+    """
+
+    def joined(data: Column) -> Column:
+        def bytes_before(span: Column, index: Column) -> Column:
+            resume = F.coalesce(F.get(spans, index - 1)["end"], F.lit(0))
+            return F.substring(data, resume + 1, span["start"] - resume)
+
+        pieces = F.array_append(F.transform(spans, bytes_before), F.substr(data, F.element_at(spans, -1)["end"] + 1))
+        return F.array_join(pieces.cast("array<string>"), mask)
+
+    return let(text.cast("binary"), joined)
+
+
 def redact_secrets(
     docs: DataFrame, options: ScanOptions = ScanOptions(), mask: str = "<SECRET>", length_column: str | None = None
 ) -> DataFrame:
     """``docs`` with every finding of ``scan_secrets`` but the examples replaced by ``mask``.
 
-    Findings that overlap share one mask. All rows stay, repeats included, and null texts stay null. The only other
-    column that changes is the ``length_column``, if there is one, which gets the length of each changed text.
+    Findings that overlap share one mask. A text of any length, with any number of secrets, is masked in one pass.
+    All rows stay, repeats included, null texts stay null, and an empty table stays empty. The only other column that
+    changes is the ``length_column``, if ``docs`` has it, which gets the length of each changed text.
     """
-    in_order = Window.partitionBy("row").orderBy("start", "detector")
-    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    in_order = Window.partitionBy("row").orderBy("start_byte", "detector")
+    covered = F.max("end_byte").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
         _findings(docs, options)
         .where(f"verdict != '{EXAMPLE}'")
-        .withColumn("opens", F.coalesce(F.col("start") >= covered, F.lit(True)))
+        .withColumn("opens", F.coalesce(F.col("start_byte") >= covered, F.lit(True)))
         .withColumn("stretch", F.count_if("opens").over(in_order))
         .groupBy("row", "stretch")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .agg(F.min("start_byte").alias("start"), F.max("end_byte").alias("end"))
+    )
+    spans, redacted = unused_name(docs, "masked"), unused_name(docs, "redacted")
+    changes = {options.text_column: F.col(redacted)}
+    if length_column and length_column.lower() in map(str.lower, docs.columns):
+        changes[length_column] = F.length(redacted)
+    return (
+        _with_spans(docs, merged.drop("stretch"), spans, options)
+        .withColumn(redacted, F.when(F.size(spans) > 0, _masked(options.text, F.col(spans), mask)))
+        .withColumns({changed: F.coalesce(new, column(changed)) for changed, new in changes.items()})
+        .drop(spans, redacted)
     )
-    name = unused_name(docs, "masked")
-    spans, text = F.col(name), options.text
-
-    def text_before(span: Column, index: Column) -> Column:
-        resume = F.coalesce(F.get(spans, index - 1)["end"], F.lit(0))
-        return F.substring(text, resume + 1, span["start"] - resume)
-
-    pieces = F.array_append(F.transform(spans, text_before), F.substr(text, F.element_at(spans, -1)["end"] + 1))
-    redacted = F.array_join(pieces, mask)
-    changes = {options.text_column: redacted, **({length_column: F.length(redacted)} if length_column else {})}
-    updates = {changed: F.when(F.size(spans) > 0, new).otherwise(column(changed)) for changed, new in changes.items()}
-    return _with_spans(docs, merged.drop("stretch"), name, options).withColumns(updates).drop(name)

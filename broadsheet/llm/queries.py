@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.llm.decontamination import find_contamination
 from broadsheet.llm.fill_in_middle import fill_in_middle, restored_text
+from broadsheet.llm.fingerprint_edits import likeness_under_edits
 from broadsheet.llm.jaccard_join import jaccard_join
 from broadsheet.llm.language import fit_language_model, identify_languages
 from broadsheet.llm.packing import pack_documents
@@ -16,7 +19,10 @@ from broadsheet.llm.secret_scan import DETECTORS, EXAMPLE, LIVE, scan_secrets
 from broadsheet.llm.sharding import ShardTable, assign_shards
 from broadsheet.llm.substring_dedup import DedupOptions, remove_repeated_passages
 from broadsheet.llm.token_counts import count_tokens
+from broadsheet.llm.warc import read_records
+from broadsheet.llm.warc_writer import ArchiveOptions, page_inventory, write_archives
 from broadsheet.operators.sizing import on_all_cores
+from broadsheet.sources.scratch import scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -67,6 +73,13 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(corpus_table(spark, data_dir, "documents"), ShardTable.numbered(SHARDS))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, and tell from the archives alone what they hold for each page and which page it revisits."""
+    folder = scratch_folder(spark, "archives")
+    write_archives(corpus_table(spark, data_dir, "pages"), folder, ArchiveOptions(datetime.now(timezone.utc)))
+    return page_inventory(read_records(spark, folder))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     return pack_documents(corpus_table(spark, data_dir, "documents"), TOKENIZER).selectExpr(
@@ -74,6 +87,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How near each text's fingerprint is to that of the text with its last quarter replaced, and to the next's."""
+    return likeness_under_edits(corpus_table(spark, data_dir, "documents")).selectExpr(
+        *("doc_id", "n_chars", "sha2(edited, 256) AS edited_sha256"),
+        *("fingerprint", "edited_fingerprint", "near_edited", "near_next"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and how much of it."""
     return find_contamination(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))

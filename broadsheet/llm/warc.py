@@ -10,14 +10,15 @@ from __future__ import annotations
 import hashlib
 import io
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from broadsheet.llm.warc_records import parse_records, split_message
+from broadsheet.llm.warc_records import VERSION_PREFIX, parse_records, split_message
 from broadsheet.llm.workers import ship_library
 from broadsheet.operators.joins import JoinGrid, spread_join
 from broadsheet.operators.limits import limit_per_key
@@ -43,20 +44,49 @@ _REVISIT = "record_type = 'revisit'"
 _PAYLOAD = ("payload", "payload_bytes", "payload_digest")
 
 
-def _parse_archives(listings: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream the files, so that a task holds one batch of records however large they are."""
-    for uri in (uri for listing in listings for uri in listing["path"].to_pylist()):
-        system, path = FileSystem.from_uri(uri)
+def _fragments(spark: SparkSession, folder: str) -> DataFrame:
+    """The uncompressed content of each ``archive``, in order and in one task, as rows cut at some version prefixes.
+
+    A text reader never divides a gzip file among tasks, and passes bytes on unchecked. It would divide a plain file,
+    in which nothing tells the start of a record from a payload that looks like one.
+    """
+    listing = {"recursiveFileLookup": True}
+    compressed = spark.read.text(folder, lineSep=VERSION_PREFIX.decode(), pathGlobFilter="*.warc.gz", **listing)
+    plain = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc", **listing)
+    streamed = compressed.selectExpr("_metadata.file_path AS archive", "binary(value) AS fragment")
+    return streamed.union(plain.select("_metadata.file_path", "content"))
+
+
+class _Rejoined(io.RawIOBase):
+    """The stream that was cut into ``fragments``."""
+
+    def __init__(self, fragments: Iterable[bytes]):
+        self._parts = (VERSION_PREFIX + fragment if number else fragment for number, fragment in enumerate(fragments))
+        self._unread = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        self._unread = self._unread or memoryview(next(filter(None, self._parts), b""))
+        size = min(len(buffer), len(self._unread))
+        buffer[:size], self._unread = self._unread[:size], self._unread[size:]
+        return size
+
+
+def _parse_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parse ``_fragments`` as they arrive, so that a task holds one batch of records however large the files are."""
+    fragments = (row for batch in batches for row in zip(*(values.to_numpy(False) for values in batch.columns)))
+    for uri, of_archive in groupby(fragments, itemgetter(0)):
         rows, held = [], 0
-        with system.open_input_stream(path) as stream:
-            for position, record in enumerate(parse_records(io.BufferedReader(stream, 1 << 20))):
-                http_head, body = split_message(record)
-                heads = (head if head is None else head.decode(errors="replace") for head in (record.head, http_head))
-                rows.append((uri, position, *heads, body, len(body), hashlib.sha256(body).hexdigest(), record.whole))
-                held += len(record.head) + len(record.block)
-                if held >= _BATCH_BYTES:
-                    yield pa.record_batch(list(zip(*rows)), _PARSED)
-                    rows, held = [], 0
+        for position, record in enumerate(parse_records(io.BufferedReader(_Rejoined(map(itemgetter(1), of_archive))))):
+            http_head, body = split_message(record)
+            heads = (head if head is None else head.decode(errors="replace") for head in (record.head, http_head))
+            rows.append((uri, position, *heads, body, len(body), hashlib.sha256(body).hexdigest(), record.whole))
+            held += len(record.head) + len(record.block)
+            if held >= _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*rows)), _PARSED)
+                rows, held = [], 0
         if rows:
             yield pa.record_batch(list(zip(*rows)), _PARSED)
 
@@ -79,10 +109,12 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     ``payload``, as it was sent; any other block is all payload. ``payload_bytes`` and ``payload_digest`` (SHA-256)
     are measured, not taken from the fields. A record that is cut short is not ``whole``, one without an id is
     named after its place, and a broken gzip stream fails the read.
+
+    The files are opened by Spark's own readers, so they may lie on any file system that it knows. A compressed one
+    is streamed, whatever its size. An uncompressed one is held whole by its task, and so must be under 2 GB.
     """
     ship_library(spark)
-    archives = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    parsed = archives.selectExpr("_metadata.file_path AS path").mapInArrow(_parse_archives, from_arrow_schema(_PARSED))
+    parsed = _fragments(spark, folder).mapInArrow(_parse_archives, from_arrow_schema(_PARSED))
     return parsed.withColumns(
         {
             "record_id": F.coalesce(field_value("head", "WARC-Record-ID"), F.concat_ws("#", "archive", "position")),

@@ -6,6 +6,8 @@ import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
+VERSION_PREFIX = b"WARC/"
+
 _LINE_END = b"\r\n"
 _BLANK_LINE = _LINE_END * 2
 _LONGEST_LINE = 1 << 24
@@ -37,7 +39,7 @@ def _read_at_most(stream: BinaryIO, size: int) -> Iterable[bytes]:
 def parse_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of an uncompressed stream. Whatever lies between a block and the next version line is skipped."""
     while line := stream.readline(_LONGEST_LINE):
-        if not line.startswith(b"WARC/"):
+        if not line.startswith(VERSION_PREFIX):
             continue
         lines, length = [], None
         while (line := stream.readline(_LONGEST_LINE)).strip():

@@ -1,26 +1,32 @@
-"""Archiving web pages as WARC files, in which equal payloads are stored once."""
+"""Archiving web pages as WARC files, in which equal payloads are stored once.
+
+The files are written and committed by Spark's text writer, so they may lie on any file system that Spark knows, and
+a repeated task leaves nothing twice. That writer ends each row with a separator. Here a row is a chunk of gzip members
+without its last byte, which is always zero, and the separator is that byte.
+"""
 
 from __future__ import annotations
 
-import uuid
+import gzip
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import chain
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from broadsheet.llm.warc import assemble_captures, field_value
 from broadsheet.llm.warc_records import compressed_record
 from broadsheet.llm.workers import ship_library
 from broadsheet.operators.joins import spread_join
+from broadsheet.session import map_concurrently
 from broadsheet.sources import files
 from broadsheet.sources.scratch import materialize
 
+_CHUNK_BYTES = 1 << 20
+# A member ends with the highest byte of its length, which is zero below 16 MiB. A longer one is followed by this.
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RESPONSE_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URL_PARTS = r"^(?:\w+://([^/?#]*))?/?([^#]*)"
@@ -28,11 +34,15 @@ _URL_PARTS = r"^(?:\w+://([^/?#]*))?/?([^#]*)"
 
 @dataclass(frozen=True)
 class ArchiveOptions:
-    """Records are dated ``captured_at``, in UTC. Payloads under ``min_revisit_bytes`` are always stored."""
+    """Records are dated ``captured_at``, in UTC. Payloads under ``min_revisit_bytes`` are always stored.
+
+    A file is closed once it has about ``archive_bytes``, and always between two records.
+    """
 
     captured_at: datetime
     min_revisit_bytes: int = 100
     compression_level: int = 1
+    archive_bytes: int = 1 << 28
 
 
 def _record_id(capture: Column, kind: int) -> Column:
@@ -89,21 +99,41 @@ def _records(options: ArchiveOptions) -> Column:
     return F.array(request, response, metadata)
 
 
-def _write_task(batches: Iterable[pa.RecordBatch], folder: str, level: int) -> Iterator[pa.RecordBatch]:
-    """Write one task's records under a hidden name and then rename the file, so that no attempt leaves half of one."""
-    batches = iter(batches)
-    if (first := next(batches, None)) is None:
-        return
-    system, path = FileSystem.from_uri(folder)
-    name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
-    draft, records = f"{path}/_{name}.{uuid.uuid4().hex}", 0
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as archive:
-        for batch in chain([first], batches):
-            records += len(batch)
-            for head, block in zip(*(batch[part].to_numpy(zero_copy_only=False) for part in ("head", "block"))):
-                archive.write(compressed_record(head, block, level))
-    system.move(draft, f"{path}/{name}")
-    yield pa.record_batch({"records": [records]})
+def _chunks(batches: Iterable[pa.RecordBatch], level: int, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Rows of at least ``chunk_bytes`` of compressed records, but for the last, each without its final zero."""
+
+    def row(members: list[bytes]) -> pa.RecordBatch:
+        chunk = b"".join([*members, _EMPTY_MEMBER] if members[-1][-1] else members)
+        return pa.record_batch({"chunk": [chunk[:-1]], "records": [len(members)]})
+
+    members, held = [], 0
+    for batch in batches:
+        for head, block in zip(*(batch[part].to_numpy(zero_copy_only=False) for part in ("head", "block"))):
+            members.append(compressed_record(head, block, level))
+            if (held := held + len(members[-1])) >= chunk_bytes:
+                yield row(members)
+                members, held = [], 0
+    if members:
+        yield row(members)
+
+
+def _store(records: DataFrame, folder: str, options: ArchiveOptions) -> int:
+    """Write ``records`` to a hidden draft, give the finished files their names in ``folder``, and count the records."""
+    spark, written, chunk_bytes = records.sparkSession, Observation(), min(_CHUNK_BYTES, options.archive_bytes)
+    ship_library(spark)
+    level, draft = options.compression_level, files.new_folder(folder, "_draft")
+    chunks = records.mapInArrow(lambda batches: _chunks(batches, level, chunk_bytes), "chunk binary, records bigint")
+    lines = chunks.observe(written, F.expr("coalesce(sum(records), 0) AS records")).selectExpr("string(chunk)")
+    try:
+        lines.write.option("maxRecordsPerFile", options.archive_bytes // chunk_bytes).text(f"{draft}/parts", "none", "\0")
+        parts = spark.read.load(f"{draft}/parts", "binaryFile").where("length > 0").select("_metadata.file_name")
+        names = enumerate(sorted(parts.toArrow()["file_name"].to_pylist()))
+        moves = ((f"{draft}/parts/{name}", f"{folder}/part-{number:06d}.warc.gz") for number, name in names)
+        map_concurrently(spark, lambda move: files.move(spark, *move), moves)
+    finally:
+        files.discard(spark, draft)
+    files.write_text(spark, f"{folder}/_SUCCESS", "")
+    return written.get["records"]
 
 
 def write_archives(pages: DataFrame, folder: str, options: ArchiveOptions) -> int:
@@ -129,11 +159,22 @@ def write_archives(pages: DataFrame, folder: str, options: ArchiveOptions) -> in
     )
     marked = spread_join(pages, materialize(originals, "originals"), ["digest"], "left")
     records = marked.withColumn("original", F.nullif("original", "capture")).select(F.inline(_records(options)))
+    return _store(records, folder, options)
 
-    ship_library(spark)
-    files.make_folder(spark, folder)
-    target, level = quote(files.qualified(spark, folder), safe=":/@"), options.compression_level
-    written = records.mapInArrow(lambda batches: _write_task(batches, target, level), "records bigint")
-    total = written.selectExpr("coalesce(sum(records), 0)").first()[0]
-    files.write_text(spark, f"{folder}/_SUCCESS", "")
-    return total
+
+def page_inventory(records: DataFrame) -> DataFrame:
+    """What the ``records`` of ``write_archives`` hold for each page, told from them alone.
+
+    A row per capture has ``page_id``, ``payload_bytes`` and ``payload_digest`` of the whole payload, ``record_type``,
+    and for a revisit the page that it ``refers_to``. A page that had no id has none here, and a revisit whose
+    original is missing has nulls. Repeated records count once, and no records give no rows.
+    """
+    captures = assemble_captures(records, payloads=False).select(
+        field_value(F.expr("string(get(metadata, 0).body)"), "page-id").try_cast("bigint").alias("page_id"),
+        *("capture_id", "response.payload_bytes", "response.payload_digest", "response.record_type"),
+        F.col("response.refers_to").alias("original_id"),
+    )
+    pages, is_revisit = materialize(captures, "captures"), F.col("record_type").eqNullSafe("revisit")
+    originals = pages.selectExpr("capture_id AS original_id", "page_id AS refers_to")
+    revisits = spread_join(pages.where(is_revisit), originals, ["original_id"], "left")
+    return pages.where(~is_revisit).unionByName(revisits, allowMissingColumns=True).drop("capture_id", "original_id")

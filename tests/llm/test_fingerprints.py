@@ -2,16 +2,48 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+import re
 from collections import Counter
+from fractions import Fraction
+from heapq import nsmallest
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
+from broadsheet.llm.fingerprint_edits import in_ranges, likeness_under_edits
 from broadsheet.llm.fingerprints import CHARACTERS, OrderMinHash, add_fingerprints
+from broadsheet.llm.queries import corpus_table, edited_fingerprints
+from broadsheet.session import session_settings
 from tests.llm.corpus import documents, edited, with_clashing_columns, words
-from tests.support import bag, frame, physical_plan
+from tests.llm.spark_hashes import murmur3, xxhash64
+from tests.support import bag, data_dir, frame, physical_plan
+
+
+def plain_tuples(text):
+    """The 32 hashes of a fingerprint: per rotation, the two least numbered bigrams in the order of the text."""
+    tokens, seen, circle = re.findall(r"(?a)[^\s\u2E80-\uD7FF]+|\S", text), Counter(), []
+    kmers = [tuple(tokens[at : at + 2]) for at in range(max(len(tokens) - 1, 1))]
+    for kmer in kmers:
+        circle.append(murmur3(murmur3(*kmer) << 32 | seen[kmer]) + 2**31)
+        seen[kmer] += 1
+    for origin in range(0, 2**32, 2**27):
+        least = nsmallest(2, (((value - origin) % 2**32, at) for at, value in enumerate(circle)))
+        in_order = sorted(at for _, at in (least * 2)[:2])
+        yield f"{xxhash64(*(xxhash64(*kmers[at]) for at in in_order)) % 2**64 >> 32:08X}"
+
+
+def plain_rows(rows):
+    """What the ready-made query returns for rows of id and text."""
+    rows = [(doc_id, text or "") for doc_id, text in rows]
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, xxhash64(row[1]) % 2**64))
+    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
+        changed = text[: len(text) - len(text) // 4] + following[: len(text) // 4]
+        own, *others = (list(plain_tuples(version)) for version in (text, changed, following))
+        nearness = (sum(map(str.__eq__, own, other)) / 32 for other in others)
+        yield doc_id, len(text), hashlib.sha256(changed.encode()).hexdigest(), "".join(own), "".join(others[0]), *nearness
 
 
 def likenesses(spark, pairs, scheme=OrderMinHash()):
@@ -70,3 +102,31 @@ def test_odd_rows(spark):
     prints = [row.fingerprint for row in printed.collect()]
     assert [prints.index(value) for value in prints] == [0, 0, 0, 3, 3, 5, 5, 7, 8, 9]
     assert set(map(len, prints)) == {256} and add_fingerprints(documents(spark, [])).collect() == []
+
+
+def test_the_generated_documents_and_odd_ids_match_a_plain_version_without_python_workers(at_scale, tmp_path):
+    rows = corpus_table(at_scale, data_dir("sf0.001"), "documents").select("doc_id", "text").collect()
+    rows += [(-(2**63), "𠮷张" * 9), (-7, None), (-5, ""), (2**62 + 1, "one"), (2**63 - 1, "the last one wraps")]
+    rows += [(None, "no id at all"), (None, "nor has this one"), (3, "a second text of one id"), *[(4, "same row")] * 40]
+    documents(at_scale, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = edited_fingerprints(at_scale, str(tmp_path))
+    plan = physical_plan(found)
+    assert not re.search("Python|Arrow|ExistingRDD", plan) and plan.count("Exchange") == 1
+    assert bag(found) == bag(expected := list(plain_rows(rows)))
+    assert mean(near_edited > near_next for doc_id, *_, near_edited, near_next in expected if doc_id != 4) > 0.9
+
+
+@pytest.mark.parametrize("doc_id", ["xxhash64(id)", "id + 4611686018427387904", "IF(id % 3 = 0, 7, id)", "bigint(NULL)"])
+def test_ranges_are_even_whatever_the_ids(spark, tmp_path, doc_id):
+    spark.range(20_000).selectExpr(f"{doc_id} AS doc_id", "'same' AS text").write.parquet(f"{tmp_path}/texts")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        ranged = in_ranges(spark.read.parquet(f"{tmp_path}/texts")).select(F.spark_partition_id(), "guest").collect()
+    hosts, guests = (Counter(task for task, guest in ranged if guest == wanted) for wanted in (False, True))
+    assert hosts.total() == 20_000 and max(hosts.values()) < 2 * 400 and guests == Counter(range(50))
+
+
+def test_another_share_of_a_very_long_text_and_an_empty_table(spark):
+    docs = with_clashing_columns(documents(spark, [(1, "a " * 100_000), (2, "bcdefg")]))
+    found = likeness_under_edits(docs, replaced_share=Fraction(1, 2))
+    assert bag(found.select("edited")) == bag([("a " * 50_000 + "bcdefg",), ("bcda a",)])
+    assert likeness_under_edits(documents(spark, [])).collect() == []

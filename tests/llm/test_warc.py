@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 import uuid
 import zlib
+from dataclasses import replace
 from datetime import datetime
 from unittest.mock import Mock
 
@@ -13,10 +15,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.llm import warc
-from broadsheet.llm.queries import corpus_table
+from broadsheet.llm.queries import archived_pages, corpus_table
 from broadsheet.llm.warc import assemble_captures, field_value, read_records
-from broadsheet.llm.warc_writer import ArchiveOptions, write_archives
-from tests.llm.corpus import with_clashing_columns
+from broadsheet.llm.warc_writer import ArchiveOptions, page_inventory, write_archives
+from broadsheet.sources import scratch
+from tests.llm.corpus import sql_rows, with_clashing_columns
 from tests.support import bag, data_dir, frame
 
 PAGES = "page_id bigint, url string, html string"
@@ -57,6 +60,41 @@ def test_odd_rows_round_trip_as_whole_transactions(spark, tmp_path):
         write_archives(frame(spark, rows, PAGES), str(folder), OPTIONS)
 
 
+def test_the_generated_pages_round_trip_through_a_mounted_file_system(at_scale, tmp_path, monkeypatch):
+    mount = f"mount{uuid.uuid4().hex}"
+    at_scale._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(scratch, "_shared_folder", lambda spark: f"viewfs://{mount}/shared")
+    htmls = [None, "", "é" * 50, "é" * 50, "x" * 99, "x" * 99, *[LOOKALIKE] * 130]
+    pages = corpus_table(at_scale, data_dir("sf0.01"), "pages")
+    pages = pages.union(frame(at_scale, [(-1 - number, None, html) for number, html in enumerate(htmls)], PAGES))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    expected = sql_rows("archived_pages", pages=pages)
+    assert sum(row[3] == "revisit" for row in expected) == 130
+    assert bag(archived_pages(at_scale, f"viewfs://{mount}/shared")) == expected and any(tmp_path.rglob("*.warc.gz"))
+
+
+def test_archives_are_bounded_and_plain_gzip_even_after_a_record_of_16_mib(spark, tmp_path):
+    chance = random.Random(1)
+    htmls = [*(chance.randbytes(500).hex() for _ in range(60)), "x" * (1 << 24)]
+    pages = frame(spark, [(number, None, html) for number, html in enumerate(htmls)], PAGES)
+    assert write_archives(pages, f"{tmp_path}/archives", replace(OPTIONS, archive_bytes=10_000)) == 183
+    *small, _ = archives = sorted((path.read_bytes() for path in tmp_path.glob("archives/*.warc.gz")), key=len)
+    assert len(small) > 5 and len(small[-1]) < 11_500 and len(list(tmp_path.glob("archives/*"))) == len(archives) + 1
+    assert sum(gzip.decompress(archive).count(b"WARC/1.1\r\n") for archive in archives) == 183
+    inventory = page_inventory(read_records(spark, f"{tmp_path}/archives"))
+    assert bag(inventory.select("page_id", "payload_bytes")) == bag(enumerate(map(len, htmls)))
+
+
+def test_payloads_made_of_parts_of_version_lines_are_streamed_unchanged(spark, tmp_path):
+    chance, pieces = random.Random(2), [b"W", b"WA", b"WAR", b"WARC", b"WARC/", b"C/", b"\r\n", b"\xff", b"\0"]
+    blocks = [b"".join(chance.choices(pieces, k=chance.choice([0, 3, 30_000]))) for _ in range(200)]
+    stream = b"".join(record("resource", number, block=block) for number, block in enumerate(blocks))
+    cuts = [0, *sorted(chance.sample(range(len(stream)), 5000)), len(stream)]
+    members = [gzip.compress(stream[start:end], 1) for start, end in zip(cuts, cuts[1:])]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(members))
+    assert [row.payload for row in read_records(spark, str(tmp_path)).select("payload").collect()] == blocks
+
+
 def record(kind, name, *fields, block=b""):
     lines = ["WARC/1.0", f"warc-type:{kind}", f"WARC-Record-ID: <{name}>", *fields, f"Content-Length: {len(block)}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -108,4 +146,5 @@ def test_a_record_that_is_repeated_very_often_is_spread_over_tasks(at_scale, tmp
 
 def test_an_empty_table(spark, tmp_path):
     assert write_archives(frame(spark, [], PAGES), f"{tmp_path}/none", OPTIONS) == 0
-    assert assemble_captures(read_records(spark, f"{tmp_path}/none")).collect() == []
+    records = read_records(spark, f"{tmp_path}/none")
+    assert assemble_captures(records).collect() == page_inventory(records).collect() == []

@@ -93,5 +93,9 @@ def assign_shards(rows: DataFrame, table: ShardTable, keys: Sequence[str] = ("do
 
 
 def write_shards(rows: DataFrame, table: ShardTable, folder: str, keys: Sequence[str] = ("doc_id",)) -> None:
-    """Write ``rows`` as Parquet into a new ``folder``, with one subfolder per shard. Large shards get several files."""
+    """Write ``rows`` as Parquet into a new ``folder``, with one subfolder per shard. Large shards get several files.
+
+    Rows are placed as by ``assign_shards``, so all are written, nulls and repeats included. An empty table gives a
+    folder without shards, and a ``folder`` that exists is refused.
+    """
     assign_shards(rows, table, keys).hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)

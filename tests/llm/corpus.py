@@ -28,7 +28,7 @@ SYLLABLES = {
 WORKING_NAMES = (
     *("row", "start", "end", "rank", "tail", "digest", "region", "statistics", "listed_id", "row_key", "row_spans"),
     *("masked", "table_slot", "TABLE_SHARD", "original_text", "owner", "label", "_mark", "_cell", "a.b"),
-    *("shard", "c0", "parts", "phrase", "redacted"),
+    *("c0", "parts", "phrase", "redacted"),
 )
 
 

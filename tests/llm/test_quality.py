@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +14,82 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.quality import fit_quality_model, score_quality
 from broadsheet.llm.queries import corpus_table, quality_scores
-from broadsheet.llm.rules import fit_lasso, fit_rule_ensemble
+from broadsheet.llm.rules import RuleOptions, _TreeGrower, fit_lasso, fit_rule_ensemble
 from broadsheet.llm.text_statistics import measure
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
 from tests.support import bag, data_dir, physical_plan
 
 
+def plain_statistics(text):
+    data, prose_marks = text.encode(), b".,;:'\"()-?"
+    split, lines = data.lower().split(), re.findall(rb"[^\r\n]+", data)
+    visible, trigrams = sum(map(len, split)), {tuple(split[at : at + 3]) for at in range(max(len(split) - 2, 1))} - {()}
+
+    def share_of(characters):
+        return len(data) - len(data.translate(None, characters)), visible
+
+    ratios = {
+        "words": (len(split), 1),
+        "bytes_per_word": (visible, len(split)),
+        "words_per_line": (len(split), len(lines)),
+        "letter_share": share_of(string.ascii_letters.encode() + bytes(range(128, 256))),
+        "upper_case_share": share_of(string.ascii_uppercase.encode()),
+        "digit_share": share_of(string.digits.encode()),
+        "punctuation_share": share_of(prose_marks),
+        "symbol_share": share_of(string.punctuation.encode().translate(None, prose_marks)),
+        "short_word_share": (sum(len(word) <= 3 for word in split), len(split)),
+        "distinct_word_share": (len(set(split)), len(split)),
+        "stuttered_word_share": (sum(map(bytes.__eq__, split, split[1:])), len(split)),
+        "distinct_trigram_share": (len(trigrams), len(split) - 2),
+        "distinct_line_share": (len({re.sub(rb"\s", b" ", line.lower()) for line in lines}), len(lines)),
+        "finished_line_share": (sum(line[-1] in b".?!\"'" for line in lines), len(lines)),
+    }
+    return {name: part / max(whole, 1) for name, (part, whole) in ratios.items()}
+
+
+def plain_nodes(features, labels, options):
+    """The rows of each node of boosted trees that try every split of every feature."""
+    odds, draws = np.full(len(labels), math.log((labels.sum() + 1) / ((1 - labels).sum() + 1))), np.random.default_rng(0)
+
+    def grow(rows, depth, chance, drawn):
+        def fit(part, power=2):
+            return (labels - chance)[part & drawn].sum() ** power / ((chance * (1 - chance))[part & drawn].sum() + 1)
+
+        halves = [(rows & (values <= cut), rows & (values > cut)) for values in features.values() for cut in set(values)]
+        halves = [pair for pair in halves if depth and min((half & drawn).sum() for half in pair) >= options.min_leaf]
+        best = max(halves, key=lambda pair: sum(map(fit, pair)), default=())
+        if sum(map(fit, best)) <= fit(rows):
+            odds[rows] += 0.3 * fit(rows, power=1)
+            return
+        for half in best:
+            yield half.tolist()
+            yield from grow(half, depth - 1, chance, drawn)
+
+    for _ in range(options.trees):
+        yield from grow(labels >= 0, options.depth, 1 / (1 + np.exp(-odds)), draws.random(len(labels)) < 0.7)
+
+
+def test_rules_are_the_nodes_of_trees_that_try_every_split():
+    draws, options = np.random.default_rng(3), RuleOptions(trees=5)
+    features = {name: draws.integers(0, 6, 3000).astype(float) for name in "abc"}
+    labels = (draws.random(3000) < 0.1 + 0.1 * features["a"] * (features["b"] > 2) + 0.05 * features["c"]).astype(float)
+    selected = [rule.holds(features).tolist() for rule in _TreeGrower(features, labels, options).paths()]
+    assert len(selected) > 50 and selected == list(plain_nodes(features, labels, options))
+
+
+def test_the_generated_documents_are_scored_as_the_plain_version_does_with_the_same_model(spark):
+    docs, labels = (corpus_table(spark, data_dir("sf0.01"), name) for name in ("documents", "labels"))
+    model = fit_quality_model(docs, labels.where("crc32(string(doc_id)) % 3 != 1"))
+    texts = dict(docs.select("doc_id", "text").collect())
+    for row in quality_scores(spark, data_dir("sf0.01")).collect():
+        values, odds = plain_statistics(text := texts.pop(row.doc_id)), model.intercept
+        for rule, weight in model.weights.items():
+            odds += weight * all((values[test.feature] > test.threshold) == test.above for test in rule.conditions)
+        assert measure(pa.array([text])).to_pylist() == [values]
+        assert (row.score, row.predicted) == (pytest.approx(1 / (1 + math.exp(-odds))), odds >= 0)
+    assert model.weights and not texts
+
+
 def test_the_statistics_of_a_small_text():
     empty, counted, null = measure(pa.array(["", "Go go go 42.\n\n#### Then\n#### then", None])).to_pylist()
     assert set(empty.values()) == set(null.values()) == {0}

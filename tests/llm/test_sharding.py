@@ -2,19 +2,40 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
 import pytest
-import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 
 from broadsheet.llm import sharding
 from broadsheet.llm.queries import sharded_documents
 from broadsheet.llm.sharding import ShardTable, assign_shards, preferences, write_shards
 from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.spark_hashes import xxhash64
 from tests.support import bag, data_dir, physical_plan
 
 
+def plain_table(weights, size):
+    """The name of each slot's owner, by walking every shard's stride from its first slot."""
+    digests = {name: hashlib.sha256(name.encode()).hexdigest() for name in weights}
+    places, owners, free = {name: int(digest[:16], 16) % size for name, digest in digests.items()}, [None] * size, size
+    while free:
+        for name in sorted(Counter(weights).elements())[:free]:
+            while owners[places[name]]:
+                places[name] = (places[name] + int(digests[name][16:32], 16) % (size - 1) + 1) % size
+            owners[places[name]], free = name, free - 1
+    return owners
+
+
+@given(st.dictionaries(st.text("abé", min_size=1), st.integers(1, 3), min_size=1, max_size=7), st.sampled_from([23, 211]))
+def test_a_table_is_filled_as_the_plain_version_fills_it(weights, size):
+    table = ShardTable.build(weights, size)
+    assert [table.shards[owner] for owner in table.owners] == plain_table(weights, size)
+
+
 def test_shards_take_turns_at_their_first_free_choice(monkeypatch):
     wishes = {"a": [3, 0, 4, 1, 5, 2, 6], "b": [0, 2, 4, 6, 1, 3, 5], "c": [3, 4, 5, 6, 0, 1, 2]}
     monkeypatch.setattr(sharding, "preferences", lambda shard, size: iter(wishes[shard]))
@@ -37,14 +58,12 @@ def test_impossible_tables_are_refused(shards, size):
         ShardTable.build(shards, size)
 
 
-def test_every_generated_document_is_where_the_table_says(at_scale):
-    table, placed = ShardTable.numbered(64), sharded_documents(at_scale, data_dir("sf0.01"))
+def test_every_generated_document_is_where_the_plain_table_says(at_scale):
+    placed = sharded_documents(at_scale, data_dir("sf0.01"))
     assert not re.search("Exchange hashpartitioning|Python|Arrow|ExistingRDD", physical_plan(placed))
-    rows = placed.select("doc_id", "slot", "shard").collect()
-    assert len(rows) == 1000
-    for doc_id, slot, shard in rows:
-        assert slot == int.from_bytes(xxhash.xxh64_digest(str(doc_id).encode(), 42), "big", signed=True) % 65_537
-        assert shard == table.shards[table.owners[slot]]
+    owners = plain_table({f"shard-{number:05d}": 1 for number in range(64)}, 65_537)
+    slots = [xxhash64(str(doc_id)) % 65_537 for doc_id in range(1000)]
+    assert bag(placed.select("doc_id", "slot", "shard")) == bag(zip(range(1000), slots, map(owners.__getitem__, slots)))
 
 
 def test_odd_rows_are_placed_and_written(spark, tmp_path):
@@ -55,3 +74,5 @@ def test_odd_rows_are_placed_and_written(spark, tmp_path):
     write_shards(docs, table, f"{tmp_path}/shards")
     assert bag(spark.read.parquet(f"{tmp_path}/shards")) == bag(assign_shards(docs, table))
     assert assign_shards(documents(spark, []), table).collect() == []
+    write_shards(documents(spark, []), table, f"{tmp_path}/none")
+    assert [path.name for path in tmp_path.glob("none/*")] == ["_SUCCESS"]

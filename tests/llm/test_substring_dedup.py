@@ -104,7 +104,7 @@ def test_odd_rows(at_scale):
         (4, f"{long} 7 8 9 10", long.replace(" 7 8 9 10 ", " ") + " ", [(7, 4), (200_000, 4)]),
     ]
     docs = with_clashing_columns(documents(at_scale, [case[:2] for case in cases]))
-    docs = docs.withColumns({"seen": F.lit(datetime(2025, 7, 1)), "tags": F.expr("map('a', array(1))")})
+    docs = docs.withColumns({"shard": F.lit(datetime(2025, 7, 1)), "tags": F.expr("map('a', array(1))")})
     cleaned = remove_repeated_passages(docs.withColumn("N_WORDS", docs.lang), DedupOptions(width=3))
     assert cleaned.columns == [*docs.columns, "N_WORDS", "n_removed", "removed"]
     rows, others = cleaned.collect(), docs.first()[2:]

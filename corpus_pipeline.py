@@ -24,7 +24,8 @@ from broadsheet.sources.scratch import scratch_folder, scratch_scope
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop texts that are clearly in none of them.
 
-    Texts that are null or have no letter go too. If no row has a ``lang``, only those go.
+    Any labels will do, in any number up to thousands. Texts that are null or have no letter go too. If no row has a
+    ``lang``, only those go.
     """
     return keep_languages(docs, fit_language_model(docs))
 
@@ -35,12 +36,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that contain an item of the table ``benchmark``, however short. Null and empty texts stay."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all credentials but widely copied examples, and correct ``n_chars`` where a text changed. No row goes."""
+    """Mask all credentials but widely copied examples, and correct ``n_chars`` if it is there. No row goes."""
     return redact_secrets(docs, length_column="n_chars")
 
 

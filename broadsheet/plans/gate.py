@@ -43,14 +43,12 @@ def publish_through_gate(
     """Store ``rows`` as ``stage``, and replace ``target`` by them unless they lack too many of its clients.
 
     Readers see nothing of a refused or stopped night. The stage is dropped either way, so that its name and its
-    place serve the next night. A first night, with nothing published, is always accepted.
+    place serve the next night. A first night, with nothing published, is always accepted. If a killed run has
+    left its stage, the night fails with an ``AnotherRunError`` that names it.
     """
-    staged = stage.create_as(rows)
-    try:
+    with stage.staged(rows) as staged:
         published = target.latest()
         report = _compare(published.read() if published else staged.limit(0), staged, max_lost_share)
         if report.accepted:
             target.publish(staged)
-        return report
-    finally:
-        stage.drop()
+    return report

@@ -1,13 +1,15 @@
-"""Named tables in the session's catalog: create, widen, append and drop."""
+"""Named tables in the session's catalog: create, widen, append, stage and drop."""
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from broadsheet.errors import SchemaError
+from broadsheet.errors import AnotherRunError, SchemaError
 from broadsheet.functions.fragments import quoted
 from broadsheet.operators.columns import Field, conform_schema, fields_of, require_new_names
 from broadsheet.sources import files
@@ -67,6 +69,30 @@ class CatalogTable:
             raise SchemaError(f"{self.name} has no columns named {', '.join(sorted(unknown))}")
         conform_schema(df, fields, fill_missing=True).write.insertInto(self.name)
 
+    @contextmanager
+    def staged(self, df: DataFrame) -> Iterator[DataFrame]:
+        """Hold ``df`` under this name and in this place for the block, and free both when it ends or fails.
+
+        In a named folder the rows get a subfolder of their own, and only that is removed. Whatever is found under
+        the name or in the place beforehand, such as the stage of a killed run, is reported and never deleted.
+        """
+        if self.spark.catalog.tableExists(self.name):
+            raise self._occupied(f"the table {self.name} exists")
+        if self.folder and (leftovers := files.find(self.spark, self.folder, "*")):
+            raise self._occupied(f"{self.folder} holds {len(leftovers)} entries, from {leftovers[0]}")
+        is_named = self.folder and not files.is_own(self.folder)
+        table = CatalogTable(self.spark, self.name, files.new_folder(self.folder, "stage")) if is_named else self
+        try:
+            rows = table.create_as(df)
+        except PySparkException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            raise self._occupied(f"{error.getMessageParameters()['location']} holds files") from error
+        try:
+            yield rows
+        finally:
+            table.drop()
+
     def drop(self) -> None:
         """Drop the table if it exists. That frees a managed or scratch table's place; a named folder keeps its files.
 
@@ -79,6 +105,9 @@ class CatalogTable:
         if self.folder:
             files.discard(self.spark, self.folder)
 
+    def _occupied(self, finding: str) -> AnotherRunError:
+        return AnotherRunError(f"cannot stage {self.name}: {finding}; remove what an earlier run left, or stage elsewhere")
+
     def _is_managed(self) -> bool:
         catalog = self.spark.catalog
         return catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "MANAGED"

@@ -99,9 +99,14 @@ def new_folder(parent: str, label: str) -> str:
     return folder
 
 
+def is_own(folder: str) -> bool:
+    """Whether ``new_folder`` handed out ``folder`` in this process."""
+    return folder in _own_folders
+
+
 def discard(spark: SparkSession, folder: str) -> bool:
     """Delete ``folder`` if this process made it, and tell whether it did. The place may then be used again."""
-    if folder not in _own_folders:
+    if not is_own(folder):
         return False
     system, located = _locate(spark, folder)
     system.delete(located, True)

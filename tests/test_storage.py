@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from broadsheet.errors import NotPublishedError, SchemaError
+from broadsheet.errors import AnotherRunError, NotPublishedError, SchemaError
 from broadsheet.operators.columns import Field
 from broadsheet.plain_sql import plain_sql
 from broadsheet.sources import files
@@ -86,6 +86,33 @@ def test_a_managed_table_frees_its_place_but_only_for_the_run_that_made_it(spark
         assert written and not any(files.exists(spark, path) for path in written)
 
 
+def test_a_named_place_is_staged_in_night_after_night_and_only_the_stage_goes(spark, tmp_path):
+    place = tmp_path / "staging"
+    for size in (2, 3):
+        with CatalogTable(spark, "named_stage", str(place)).staged(spark.range(size)) as rows:
+            assert rows.count() == spark.table("named_stage").count() == size and any(place.rglob("*.parquet"))
+        assert not spark.catalog.tableExists("named_stage") and list(place.iterdir()) == []
+    failing = spark.range(1).selectExpr("int(raise_error('stopped')) AS id")
+    with pytest.raises(Exception, match="stopped"), CatalogTable(spark, "named_stage", str(place)).staged(failing):
+        pass
+    assert list(place.iterdir()) == []
+
+
+def test_what_a_killed_run_left_of_its_stage_is_named_and_kept(spark, tmp_path):
+    unlisted = f"{spark.conf.get('spark.sql.warehouse.dir')}/unlisted_stage"
+    spark.range(1).write.saveAsTable("listed_stage")
+    spark.range(1).write.parquet(unlisted)
+    spark.range(1).write.parquet(f"{tmp_path}/stage-killed")
+    for stage, leftover in [
+        (CatalogTable(spark, "listed_stage"), "the table listed_stage"),
+        (CatalogTable(spark, "unlisted_stage"), "/unlisted_stage"),
+        (CatalogTable(spark, "placed_stage", str(tmp_path)), "stage-killed"),
+    ]:
+        with pytest.raises(AnotherRunError, match=leftover), stage.staged(spark.range(5)):
+            pass
+    assert spark.table("listed_stage").union(spark.read.parquet(unlisted, f"{tmp_path}/stage-killed")).count() == 3
+
+
 def test_a_dropped_stage_leaves_neither_its_name_nor_its_files(spark, monkeypatch):
     made, scratch = [], CatalogTable.scratch
     monkeypatch.setattr(CatalogTable, "scratch", lambda *arguments: made.append(scratch(*arguments)) or made[-1])

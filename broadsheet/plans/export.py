@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -17,6 +18,7 @@ from broadsheet.plans.layout import DOCUMENT_ID, EXPORT_FIELDS, TEAM_LISTS, WIDE
 from broadsheet.plans.slots import extension_slots, quota_slots
 from broadsheet.plans.teams import checked_team_lists, require_fitting_lists, team_links, team_lists
 from broadsheet.plans.wide import CLIENT, WideHalves
+from broadsheet.session import at_least_partitions
 from broadsheet.sources.buckets import Buckets, bucket_count
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.schemas import EXPORT_TABLES
@@ -80,6 +82,11 @@ def _store(draft: Draft, sources: Sources, halves: WideHalves, options: ExportOp
     draft.write_in_buckets(_multiply(halves, options), buckets)
 
 
+def _one_task_per_bucket(sources: Sources) -> AbstractContextManager[None]:
+    """Large holdings get more partitions than the session has, for the salting and numbering as for the write."""
+    return at_least_partitions(sources.spark, bucket_count(sources.open(*EXPORT_TABLES)["holding"]))
+
+
 def build_export(sources: Sources, options: ExportOptions) -> DataFrame:
     """The export: the wide rows with team lists, ids, batches, audit times and slots.
 
@@ -91,7 +98,7 @@ def build_export(sources: Sources, options: ExportOptions) -> DataFrame:
 
 def publish_export(sources: Sources, target: SnapshotTable, options: ExportOptions) -> Draft:
     """Replace ``target`` by a fresh export, leaving no staging table. A failed run leaves the earlier export."""
-    with scratch_scope(sources.spark), target.draft() as draft:
+    with scratch_scope(sources.spark), target.draft() as draft, _one_task_per_bucket(sources):
         _store(draft, sources, _gather(sources, options), options)
     return draft
 
@@ -113,7 +120,7 @@ def publish_with_quarantine(sources: Sources, target: SnapshotTable, options: Ex
     Their wide rows go to the part ``QUARANTINE`` with the uncut lists and ``bad_column``. Only the
     published rows are numbered. Both parts are replaced together.
     """
-    with scratch_scope(sources.spark), target.draft() as draft:
+    with scratch_scope(sources.spark), target.draft() as draft, _one_task_per_bucket(sources):
         halves = _gather(sources, options)
         fitting = replace(halves, accounts=halves.accounts.where("bad_column IS NULL"))
         _store(draft, sources, fitting, options)

@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 
 from broadsheet.functions.fragments import name_list, quoted, text_literal
 from broadsheet.operators.joins import CELL
-from broadsheet.operators.sizing import estimated_bytes
+from broadsheet.operators.sizing import estimated_bytes, is_file_scan
 from broadsheet.operators.skew import NO_HOT_KEYS, HotKeys, with_mark
-from broadsheet.session import session_settings, shuffle_partitions
+from broadsheet.session import at_least_partitions, session_settings, shuffle_partitions
 from broadsheet.sources import files
 
 _BUCKET_BYTES = 16 << 20
@@ -35,10 +35,14 @@ def bucket_count(sized_like: DataFrame) -> int:
     """Enough buckets for the cores and for a table's size.
 
     The count divides the session's shuffle partitions, so rows that were shuffled by the key already lie by bucket.
+    A table that needs more buckets gets them, up to Spark's limit, and is written with as many partitions.
     """
     spark = sized_like.sparkSession
-    partitions = shuffle_partitions(spark)
-    wanted = max(estimated_bytes(sized_like) // _BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+    partitions, for_size = shuffle_partitions(spark), min(estimated_bytes(sized_like) // _BUCKET_BYTES, _MAX_BUCKETS)
+    # Only the size of files is known. That of a join is estimated as the product of its sides.
+    if for_size > partitions and is_file_scan(sized_like):
+        return for_size
+    wanted = max(for_size, spark.sparkContext.defaultParallelism)
     divisors = [count for count in range(1, min(partitions, _MAX_BUCKETS) + 1) if partitions % count == 0]
     return next((count for count in divisors if count >= wanted), divisors[-1])
 
@@ -80,7 +84,11 @@ class Buckets:
     def append(self, arranged: DataFrame, folder: str, partition_by: str | None = None) -> None:
         """Add the ``arranged`` rows to the files in ``folder``. A column to ``partition_by`` must be the last."""
         spark, schema = arranged.sparkSession, arranged.schema
-        with self._table(spark, schema, folder, partition_by) as name, session_settings(spark, _UNSORTED_WRITE):
+        with (
+            self._table(spark, schema, folder, partition_by) as name,
+            session_settings(spark, _UNSORTED_WRITE),
+            at_least_partitions(spark, self.count),
+        ):
             arranged.write.insertInto(name)
 
     def read(self, spark: SparkSession, schema: StructType, folder: str) -> DataFrame:

@@ -25,7 +25,8 @@ from broadsheet.plans.staged import build_stages
 from broadsheet.plans.teams import checked_team_lists
 from broadsheet.plans.updates import refresh_contacts, update_team_lists
 from broadsheet.quality.losses import REASONS, lost_clients
-from broadsheet.sources import files
+from broadsheet.session import shuffle_partitions
+from broadsheet.sources import buckets, files
 from broadsheet.sources.catalog import CatalogTable
 from broadsheet.sources.reader import Sources
 from broadsheet.sources.schemas import SCHEMAS
@@ -235,6 +236,15 @@ def test_a_contact_refresh_clears_misses_and_keeps_ids(spark, target, small_expo
     assert bag(target.read()) == bag(refreshed)
 
 
+def test_large_holdings_get_more_buckets_than_the_session_has_partitions(at_scale, target, monkeypatch):
+    folder = data_dir("sf0.001")
+    monkeypatch.setattr(buckets, "_BUCKET_BYTES", Path(folder, "holding.parquet").stat().st_size // 11)
+    stored = publish_export(Sources.in_folder(at_scale, folder), target, ExportOptions(RUN_TIME))
+    assert stored.buckets.count == len(stored.read().inputFiles()) == 11 and shuffle_partitions(at_scale) == 4
+    assert_same_as_sql(stored.read().select(*WIDE_COLUMNS), folder, plain_sql("position_wide"))
+    assert bag(stored.read().select(DOCUMENT_ID)) == bag(zip(range(1, stored.read().count() + 1)))
+
+
 def test_the_gate_passes_a_loss_of_exactly_the_share_and_frees_its_stage_every_night(spark, target):
     stage, clients = CatalogTable.scratch(spark, "stage"), spark.range(30, numPartitions=1).toDF("client_id")
     nights = [

@@ -3,8 +3,8 @@
 Each stock that a client holds votes for every other, by the share of its holders who hold that one too.
 A small weight for popularity breaks ties and fills the remaining places.
 
-The votes are a table of stocks by stocks. It is broadcast in parts of bounded size and summed per client where
-the baskets lie, so that only each client's best few stocks ever become rows.
+The votes are a table of stocks by stocks. It is broadcast in parts of bounded size, one at a time, and summed per
+client where the baskets lie, so that only each client's best few stocks ever become rows.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from broadsheet.operators.limits import limit_per_key
 from broadsheet.reports.stocks import Baskets
 from broadsheet.session import map_concurrently
 from broadsheet.sources.reader import Sources
+from broadsheet.sources.scratch import materialize
 from broadsheet.sources.snapshots import SnapshotTable, Version
 
 STOCKS = "stocks"
@@ -58,16 +59,20 @@ def suggest(clients: DataFrame, stocks: DataFrame, votes: DataFrame | None, top:
     popularity = f"int(ceil(holders / {most_holders} * {_POPULARITY_WEIGHT / _WEIGHT_UNIT}))"
     from_everyone = stocks.selectExpr("0 AS item", "array(item) AS partners", f"array({popularity}) AS weights")
     all_votes = from_everyone if votes is None else from_everyone.union(votes)
+    items, width = range(1, last_item + 1), max(1, _VOTES_PER_PART // (last_item + 1))
+    parts = [items[start : start + width] for start in range(0, last_item, width)]
 
     def best_among(candidates: range) -> DataFrame:
         matrix = clients.sparkSession.sparkContext.broadcast(_vote_matrix(all_votes, last_item, candidates))
-        return clients.mapInArrow(
+        found = clients.mapInArrow(
             lambda baskets: best_unheld(baskets, matrix.value, candidates[0], top),
             "client_id bigint, item bigint, weight bigint",
         )
+        if candidates != parts[-1]:
+            found = materialize(found, "suggestions")
+            matrix.destroy()
+        return found
 
-    items, width = range(1, last_item + 1), max(1, _VOTES_PER_PART // (last_item + 1))
-    parts = (items[start : start + width] for start in range(0, last_item, width))
     leading = reduce(DataFrame.union, map(best_among, parts))
     best = limit_per_key(leading, ["client_id"], ["weight DESC", "item"], top).join(stocks, "item")
     return best.selectExpr("client_id", "place", "stock_code", f"weight * {_WEIGHT_UNIT} AS score")

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime
 from fractions import Fraction
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,18 +26,23 @@ from broadsheet.plans.nightly import FAILURE, SUCCESS, run_nightly
 from broadsheet.plans.staged import build_stages
 from broadsheet.plans.updates import refresh_contacts, update_team_lists
 from broadsheet.plans.wide import wide_rows
+from broadsheet.privacy.erasure import erase_clients
+from broadsheet.privacy.pseudonyms import MIN_CLIENTS, publish_pseudonymous
 from broadsheet.session import build_session
 from broadsheet.sources.catalog import CatalogTable
 from broadsheet.sources.extracts import load_extracts
 from broadsheet.sources.increments import IncrementLog
-from broadsheet.sources.reader import Sources
+from broadsheet.sources.reader import Sources, scan_table
 from broadsheet.sources.schemas import RECORD_KEYS, SCHEMAS
 from broadsheet.sources.snapshots import SnapshotTable
 from broadsheet.streaming.inbox import read_inbox
 from broadsheet.streaming.messages import NumberedMessages, forward_changes
 from broadsheet.streaming.state import track_nightly_activity, track_positions, track_teams
 
-_QUERY_PACKAGES = ("plans", "changes", "quality", "reports", "relations", "models", "operators", "functions", "sources")
+_QUERY_PACKAGES = (
+    *("plans", "changes", "quality", "reports", "relations", "models", "privacy"),
+    *("operators", "functions", "sources"),
+)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -86,11 +92,25 @@ def _refresh_contacts(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Replace the wide rows unless too many clients vanished; the exit code tells whether they were replaced."""
-    rows, stage = wide_rows(_sources(spark, args)), CatalogTable.scratch(spark, "staged_positions")
-    report = publish_through_gate(rows, stage, _target(spark, args), args.max_lost_share)
+    name, _, folder = (args.stage or "").partition("=")
+    stage = CatalogTable(spark, name, folder or None) if name else CatalogTable.scratch(spark, "staged_positions")
+    report = publish_through_gate(wide_rows(_sources(spark, args)), stage, _target(spark, args), args.max_lost_share)
     return {**asdict(report), "code": SUCCESS if report.accepted else FAILURE}
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Erase clients from the stored export and stored sources, and list the folders that still hold them."""
+    stored = {name: SnapshotTable(spark, folder) for name, folder in (table.split("=", 1) for table in args.stored)}
+    return {"tables": list(map(asdict, erase_clients(stored, _target(spark, args), scan_table(spark, args.clients))))}
+
+
+def _pseudonymize(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Publish the wide rows without names or contacts, and with pseudonyms for ids."""
+    secret = args.secret_file.read_text(encoding="utf-8").rstrip("\r\n")
+    version = publish_pseudonymous(_sources(spark, args), _target(spark, args), secret, args.min_clients)
+    return {"published": version.path}
+
+
 def _build_in_stages(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Build the wide rows one stored join at a time. The same --run-time resumes a stopped build."""
     stages = build_stages(_sources(spark, args), SnapshotTable(spark, args.target), args.run_time)
@@ -183,6 +203,13 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh-contacts", _refresh_contacts, sources, timed, view)
     gate = command("gate", _gate, sources, view)
     gate.add_argument("--max-lost-share", type=Fraction, default=MAX_LOST_SHARE, help="default: 0.1")
+    gate.add_argument("--stage", metavar="NAME[=FOLDER]", help="the staging table; default: one in scratch space")
+    erase = command("erase", _erase, view)
+    erase.add_argument("clients", help="a Parquet path or catalog table with the column client_id")
+    erase.add_argument("--stored", action="append", default=[], metavar="NAME=FOLDER", help="a stored source")
+    shared = command("pseudonymize", _pseudonymize, sources, view)
+    shared.add_argument("--secret-file", type=Path, required=True, help="a local file that holds only the secret")
+    shared.add_argument("--min-clients", type=int, default=MIN_CLIENTS, help="per branch and year; default: 5")
     command("build-in-stages", _build_in_stages, sources, timed)
     command("deliver", _deliver, sources, widths, timed, export)
     command("documents", _documents, sources, widths, timed, export)

@@ -65,6 +65,15 @@ class Version:
         """The names of the tables that the version holds."""
         return list(self._record["schemas"])
 
+    @property
+    def buckets(self) -> Buckets | None:
+        """The buckets that the rows lie in, if they do."""
+        return Buckets.from_json(self._record["buckets"]) if "buckets" in self._record else None
+
+    def partition_columns(self, part: str = ROWS) -> list[str]:
+        """The columns whose values have a subfolder each."""
+        return self._record.get("partitions", {}).get(part, [])
+
     def folder(self, part: str = ROWS) -> str:
         """Where the files of ``part`` lie."""
         return f"{self.path}/{part}"
@@ -81,9 +90,9 @@ class Version:
 
     def in_buckets(self, keys: Sequence[str], unique: bool = False) -> tuple[Buckets, DataFrame]:
         """The rows arranged for an update by ``keys``. They are shuffled only if they were not stored that way."""
-        if self._record.get("buckets", {}).get("keys") != list(keys):
+        buckets = self.buckets
+        if buckets is None or buckets.keys != list(keys):
             return _arranged(self.read(), keys, None if unique else self.read())
-        buckets = Buckets.from_json(self._record["buckets"])
         return buckets, buckets.read(self.spark, self.schema(), self.folder())
 
 
@@ -98,13 +107,14 @@ class Draft(Version):
 
     def __init__(self, spark: SparkSession, number: int, path: str):
         super().__init__(spark, number, path)
-        self._record = {"notes": {}, "schemas": {}}
+        self._record = {"notes": {}, "schemas": {}, "partitions": {}}
         self.warning: str | None = None
 
     def write(self, df: DataFrame, part: str = ROWS, partition_by: Sequence[str] = ()) -> None:
         """Store ``df`` as ``part``."""
         df.write.parquet(self.folder(part), partitionBy=list(partition_by) or None)
         self._record["schemas"][part] = df.schema.jsonValue()
+        self._record["partitions"][part] = list(partition_by)
 
     def write_in_buckets(self, arranged: DataFrame, buckets: Buckets) -> None:
         """Store rows that are ``arranged`` in ``buckets``, or add them to those that were stored so."""
@@ -249,8 +259,11 @@ class SnapshotTable:
         if not files.discard(self.spark, version.path):
             _log.info("dropped %s; an earlier run wrote it, so its files are left to retention", version.path)
 
+    def folders(self) -> list[str]:
+        """The folders of all versions, complete or not, oldest first."""
+        return [f"{self.location}/{name}" for name in files.find(self.spark, self.location, "v[0-9]*")]
+
     def superseded(self) -> list[str]:
         """The folders older than the current version: replaced, dropped or never finished."""
         latest = self.latest()
-        folders = (f"{self.location}/{name}" for name in files.find(self.spark, self.location, "v[0-9]*"))
-        return [folder for folder in folders if latest and folder < latest.path]
+        return [folder for folder in self.folders() if latest and folder < latest.path]

@@ -42,3 +42,23 @@ def test_merging_twice_supersedes_versions_and_changes_no_row(spark, run, tmp_pa
 def test_a_query_is_published_as_plain_parquet(spark, run, tmp_path):
     code, outcome = run("query", "dropped_clients", write_edge_cases(tmp_path), "--target", f"{tmp_path}/report")
     assert code == 0 and spark.read.parquet(outcome["published"]).count() == 8
+
+
+def test_two_nights_pass_the_gate_through_one_named_place(run, tmp_path):
+    place, sources = tmp_path / "staging", write_edge_cases(tmp_path)
+    for old_clients in (0, 3):
+        code, outcome = run("gate", "--sources", sources, "--target", f"{tmp_path}/wide", "--stage", f"tonight={place}")
+        assert (code, outcome["old_clients"]) == (0, old_clients) and list(place.iterdir()) == []
+
+
+def test_sharing_and_erasing(spark, run, tmp_path):
+    sources, export, secret = write_edge_cases(tmp_path), SnapshotTable(spark, f"{tmp_path}/export"), tmp_path / "secret"
+    secret.write_text("made up for the test\n")
+    run("pseudonymize", "--sources", sources, "--target", f"{tmp_path}/shared", "--secret-file", str(secret))
+    assert SnapshotTable(spark, f"{tmp_path}/shared").read().where("suppressed").count() == 7
+
+    export.publish(spark.range(20).selectExpr("id AS client_id", "id AS elasticsearch_id", "2L AS batch_id"))
+    SnapshotTable(spark, f"{tmp_path}/info").publish(spark.read.parquet(f"{sources}/client_info.parquet"))
+    registered, stored = f"{sources}/counter_client.parquet", f"client_info={tmp_path}/info"
+    _, outcome = run("erase", registered, "--target", export.location, "--stored", stored)
+    assert [table["erased_rows"] for table in outcome["tables"]] == [10, 11] and export.read().count() == 9

@@ -71,7 +71,8 @@ class Anchors:
 
     def postings(self, words: Words) -> tuple[np.ndarray, pa.Array]:
         """The first words and the keys of all runs that are the least, or tie for it, in some window."""
-        runs, windows, span = run_hashes(words.hashes, self._run_words), words.windows(self.width), self._runs_per_window
+        runs, span = run_hashes(words.hashes, self._run_words), self._runs_per_window
+        windows = words.windows(self.width)
         by_last_run = np.full(len(runs) + span - 1, np.iinfo(np.int64).min)
         by_last_run[windows + span - 1] = _sliding(np.minimum, runs, span)[windows]
         chosen = np.flatnonzero(runs == _sliding(np.maximum, by_last_run, span))
@@ -146,7 +147,7 @@ def _opens_passage(words: Words, windows: np.ndarray) -> np.ndarray:
 
 
 def _tiles(shards: pa.Array, words: Words, windows: np.ndarray, width: int) -> pa.RecordBatch:
-    """Few of the recurring ``windows`` that cover the same words as all: every ``width``-th of a passage and its last."""
+    """Few of the recurring ``windows`` that cover all their words: every ``width``-th of a passage and its last."""
     opens = _opens_passage(words, windows)
     from_opening = windows - windows[opens][np.cumsum(opens) - 1]
     tiles = windows[(from_opening % width == 0) | np.roll(opens, -1)]

@@ -37,7 +37,7 @@ _IN_FRINGE = "windows & 1 = 1"
 
 @dataclass(frozen=True)
 class TaskSize:
-    """A task takes its even share of all members' shingles, but no fewer than ``least`` and never more than ``most``."""
+    """A task takes its even share of all members' shingles, but from ``least`` to ``most`` of them."""
 
     least: int
     most: int

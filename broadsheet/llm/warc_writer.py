@@ -124,8 +124,9 @@ def _store(records: DataFrame, folder: str, options: ArchiveOptions) -> int:
     level, draft = options.compression_level, files.new_folder(folder, "_draft")
     chunks = records.mapInArrow(lambda batches: _chunks(batches, level, chunk_bytes), "chunk binary, records bigint")
     lines = chunks.observe(written, F.expr("coalesce(sum(records), 0) AS records")).selectExpr("string(chunk)")
+    writer = lines.write.option("maxRecordsPerFile", options.archive_bytes // chunk_bytes)
     try:
-        lines.write.option("maxRecordsPerFile", options.archive_bytes // chunk_bytes).text(f"{draft}/parts", "none", "\0")
+        writer.text(f"{draft}/parts", compression="none", lineSep="\0")
         parts = spark.read.load(f"{draft}/parts", "binaryFile").where("length > 0").select("_metadata.file_name")
         names = enumerate(sorted(parts.toArrow()["file_name"].to_pylist()))
         moves = ((f"{draft}/parts/{name}", f"{folder}/part-{number:06d}.warc.gz") for number, name in names)

@@ -31,7 +31,7 @@ def all_pairs(docs, items):
     for doc_id, text in docs:
         doc = {width: runs(split(text), width) for width in set(widths)}
         shared = ((item_id, len(doc[width] & item), len(item)) for item_id, width, item in sets)
-        matches += [(doc_id, key, common, size, common / size) for key, common, size in shared if 4 * common >= 3 * size]
+        matches += [(doc_id, key, both, size, both / size) for key, both, size in shared if 4 * both >= 3 * size]
     return bag(matches)
 
 
@@ -53,7 +53,7 @@ def test_whole_and_edited_items_in_documents_of_all_sizes(spark, index_shingles)
 def test_items_of_few_words_are_found_inside_long_texts(spark):
     chance = random.Random(3)
     items = [[f"{word}{size}" for word in words(chance, size, "fr")] for size in range(1, 7) for _ in range(4)]
-    planted = [*items, *(item[1:] for item in items), *(item[::-1] for item in items), *([*item[:1], "x"] for item in items)]
+    planted = items + [changed for item in items for changed in (item[1:], item[::-1], [item[0], "x", *item[1:]])]
     docs = list(enumerate(f"{prose(chance, 600)} {' '.join(text).title()}? {prose(chance, 99)}" for text in planted))
     items = list(enumerate(map(" ".join, items)))
     found = bag(find_contamination(documents(spark, docs), frame(spark, items, BENCHMARK)))

@@ -43,7 +43,8 @@ def plain_rows(rows):
         changed = text[: len(text) - len(text) // 4] + following[: len(text) // 4]
         own, *others = (list(plain_tuples(version)) for version in (text, changed, following))
         nearness = (sum(map(str.__eq__, own, other)) / 32 for other in others)
-        yield doc_id, len(text), hashlib.sha256(changed.encode()).hexdigest(), "".join(own), "".join(others[0]), *nearness
+        digest = hashlib.sha256(changed.encode()).hexdigest()
+        yield doc_id, len(text), digest, "".join(own), "".join(others[0]), *nearness
 
 
 def likenesses(spark, pairs, scheme=OrderMinHash()):
@@ -107,7 +108,8 @@ def test_odd_rows(spark):
 def test_the_generated_documents_and_odd_ids_match_a_plain_version_without_python_workers(at_scale, tmp_path):
     rows = corpus_table(at_scale, data_dir("sf0.001"), "documents").select("doc_id", "text").collect()
     rows += [(-(2**63), "𠮷张" * 9), (-7, None), (-5, ""), (2**62 + 1, "one"), (2**63 - 1, "the last one wraps")]
-    rows += [(None, "no id at all"), (None, "nor has this one"), (3, "a second text of one id"), *[(4, "same row")] * 40]
+    rows += [(None, "no id at all"), (None, "nor has this one"), (3, "a second text of one id")]
+    rows += [(4, "same row")] * 40
     documents(at_scale, rows).write.parquet(f"{tmp_path}/documents.parquet")
     found = edited_fingerprints(at_scale, str(tmp_path))
     plan = physical_plan(found)
@@ -116,7 +118,7 @@ def test_the_generated_documents_and_odd_ids_match_a_plain_version_without_pytho
     assert mean(near_edited > near_next for doc_id, *_, near_edited, near_next in expected if doc_id != 4) > 0.9
 
 
-@pytest.mark.parametrize("doc_id", ["xxhash64(id)", "id + 4611686018427387904", "IF(id % 3 = 0, 7, id)", "bigint(NULL)"])
+@pytest.mark.parametrize("doc_id", ["xxhash64(id)", f"id + {2**62}", "IF(id % 3 = 0, 7, id)", "bigint(NULL)"])
 def test_ranges_are_even_whatever_the_ids(spark, tmp_path, doc_id):
     spark.range(20_000).selectExpr(f"{doc_id} AS doc_id", "'same' AS text").write.parquet(f"{tmp_path}/texts")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "50"}):

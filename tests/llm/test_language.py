@@ -9,6 +9,7 @@ import string
 import zlib
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -126,14 +127,14 @@ def test_tags_are_looked_up_by_their_language_and_unlisted_ones_join_their_relat
 
 
 def test_two_hundred_unlisted_languages_are_learned_in_two_steps(spark, tmp_path, monkeypatch):
-    rows, fitted = many_languages(40, 5, 15), []
+    rows = many_languages(40, 5, 15)
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     found = document_languages(spark, str(tmp_path)).collect()
     assert np.mean([row.lang_pred == rows[row.doc_id][2] for row in found if row.held_out]) >= 0.98
 
-    monkeypatch.setattr(corpus_pipeline, "keep_languages", lambda *given: fitted.extend(given) or keep_languages(*given))
+    monkeypatch.setattr(corpus_pipeline, "keep_languages", keeping := Mock(wraps=keep_languages))
     assert corpus_pipeline.keep_known_languages(spark, documents(spark, rows), str(tmp_path)).count() == len(rows)
-    model = fitted[1]
+    model = keeping.call_args.args[1]
     assert {contest.labels for contest in model.members} == {tuple(f"m{m}f{f}" for m in range(5)) for f in range(40)}
     assert len(model.families.weights) + sum(len(contest.weights) for contest in model.members) == 440
 

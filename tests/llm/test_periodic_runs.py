@@ -62,7 +62,7 @@ def test_all_runs_of_a_fibonacci_word():
 @pytest.mark.parametrize("limits", [(24, 3), (1, 2), (7, 2), (10, 4)])
 def test_no_run_is_lost_by_searching_only_repetitive_stretches(spark, limits):
     chance = random.Random(1)
-    texts = [[*words(chance, 9), *nested_repeats(chance, number % 4), *words(chance, number % 3)] for number in range(200)]
+    texts = [[*words(chance, 9), *nested_repeats(chance, n % 4), *words(chance, n % 3)] for n in range(200)]
     texts += [(words(chance, period) * 30)[:size] for period in range(1, 12) for size in range(20, 36)]
     found = find_runs(documents(spark, enumerate(map(" ".join, texts))), RunOptions(*limits))
     assert [list(map(tuple, row.runs)) for row in found.collect()] == [plain_runs(text, *limits) for text in texts]

@@ -49,13 +49,14 @@ def plain_statistics(text):
 
 def plain_nodes(features, labels, options):
     """The rows of each node of boosted trees that try every split of every feature."""
-    odds, draws = np.full(len(labels), math.log((labels.sum() + 1) / ((1 - labels).sum() + 1))), np.random.default_rng(0)
+    odds = np.full(len(labels), math.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
+    draws, splits = np.random.default_rng(0), [values > cut for values in features.values() for cut in set(values)]
 
     def grow(rows, depth, chance, drawn):
         def fit(part, power=2):
             return (labels - chance)[part & drawn].sum() ** power / ((chance * (1 - chance))[part & drawn].sum() + 1)
 
-        halves = [(rows & (values <= cut), rows & (values > cut)) for values in features.values() for cut in set(values)]
+        halves = [(rows & ~above, rows & above) for above in splits]
         halves = [pair for pair in halves if depth and min((half & drawn).sum() for half in pair) >= options.min_leaf]
         best = max(halves, key=lambda pair: sum(map(fit, pair)), default=())
         if sum(map(fit, best)) <= fit(rows):

@@ -17,6 +17,8 @@ from tests.llm.corpus import documents, with_clashing_columns
 from tests.llm.spark_hashes import xxhash64
 from tests.support import bag, data_dir, physical_plan
 
+WEIGHTS = st.dictionaries(st.text("abé", min_size=1), st.integers(1, 3), min_size=1, max_size=7)
+
 
 def plain_table(weights, size):
     """The name of each slot's owner, by walking every shard's stride from its first slot."""
@@ -30,7 +32,7 @@ def plain_table(weights, size):
     return owners
 
 
-@given(st.dictionaries(st.text("abé", min_size=1), st.integers(1, 3), min_size=1, max_size=7), st.sampled_from([23, 211]))
+@given(WEIGHTS, st.sampled_from([23, 211]))
 def test_a_table_is_filled_as_the_plain_version_fills_it(weights, size):
     table = ShardTable.build(weights, size)
     assert [table.shards[owner] for owner in table.owners] == plain_table(weights, size)

@@ -78,7 +78,8 @@ def test_crowds_of_copies_and_a_passage_in_every_third_text_are_spread(at_scale)
     chance = random.Random(1)
     passage, original, rare = words(chance, 60), words(chance, 150), words(chance, 35)
     texts = [[*words(chance, chance.randrange(50)), *passage[chance.randrange(30) :], "end"] for _ in range(150)]
-    texts += [edited(chance, original, chance.randrange(4)) for _ in range(150)] + [words(chance, 90) for _ in range(99)]
+    texts += [edited(chance, original, chance.randrange(4)) for _ in range(150)]
+    texts += [words(chance, 90) for _ in range(99)]
     texts += [["x", *rare], [*rare, "y"], rare[1:], ["again"] * 36, ["once"] * 35, words(chance, 40) * 2]
     with written_plans() as plans:
         assert_removes_as_plain(at_scale, list(map(" ".join, texts)), shard_bytes=20_000)

@@ -106,7 +106,8 @@ class CatalogTable:
             files.discard(self.spark, self.folder)
 
     def _occupied(self, finding: str) -> AnotherRunError:
-        return AnotherRunError(f"cannot stage {self.name}: {finding}; remove what an earlier run left, or stage elsewhere")
+        advice = "remove what an earlier run left, or stage elsewhere"
+        return AnotherRunError(f"cannot stage {self.name}: {finding}; {advice}")
 
     def _is_managed(self) -> bool:
         catalog = self.spark.catalog

@@ -52,7 +52,8 @@ def test_two_nights_pass_the_gate_through_one_named_place(run, tmp_path):
 
 
 def test_sharing_and_erasing(spark, run, tmp_path):
-    sources, export, secret = write_edge_cases(tmp_path), SnapshotTable(spark, f"{tmp_path}/export"), tmp_path / "secret"
+    sources, export = write_edge_cases(tmp_path), SnapshotTable(spark, f"{tmp_path}/export")
+    secret = tmp_path / "secret"
     secret.write_text("made up for the test\n")
     run("pseudonymize", "--sources", sources, "--target", f"{tmp_path}/shared", "--secret-file", str(secret))
     assert SnapshotTable(spark, f"{tmp_path}/shared").read().where("suppressed").count() == 7

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from broadsheet.llm.ragged import Ragged, ranges, run_starts
@@ -27,7 +27,6 @@ from broadsheet.llm.shingles import mix, run_hashes
 from broadsheet.llm.words import Words
 from broadsheet.llm.workers import block_slices, map_blocks
 from broadsheet.operators.joins import spread_join
-from broadsheet.session import shuffle_partitions
 from broadsheet.sources.scratch import materialize
 
 _EXCERPTS = pa.schema({"shard": pa.int32(), "hub": pa.int32(), "n_words": pa.int64(), "text": pa.string()})
@@ -40,6 +39,22 @@ _HUB_WORDS = 1024
 _LEAST_CROWD = 1 / 16
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Work is cut into numbered groups of about ``group_words`` words, which are dealt in turn to ``tasks`` tasks."""
+
+    group_words: int
+    tasks: int
+
+    def groups_for(self, words: int) -> int:
+        """How many groups ``words`` words need, such that every task has equally many."""
+        return self.tasks * max(1, math.ceil(words / self.group_words / self.tasks))
+
+    def grouped(self, rows: DataFrame, number: str) -> GroupedData:
+        """``rows`` by their group's ``number``. Dealt by its hash, some tasks would get five groups and others none."""
+        return rows.repartitionById(self.tasks, number).groupBy(number)
+
+
 def _sliding(extreme: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
     """The minimum or maximum of the ``span`` values from each place that has so many."""
     covered = 1
@@ -120,7 +135,7 @@ def _recurring_keys(texts: DataFrame, keys: Anchors | Digests) -> DataFrame:
     return spread_join(postings.selectExpr("key", "shard AS holder"), recurring, ["key"])
 
 
-def _excerpts(texts: DataFrame, keys: Anchors | Digests) -> DataFrame:
+def _excerpts(texts: DataFrame, keys: Anchors | Digests, layout: Layout) -> DataFrame:
     """Per shard, its distinct stretches of windows whose keys recur and have one hub. No window is in two of them."""
 
     def cut(shard: pa.Table, recurring: pa.Table) -> pa.Table:
@@ -137,8 +152,8 @@ def _excerpts(texts: DataFrame, keys: Anchors | Digests) -> DataFrame:
         distinct = pa.Table.from_batches(pieces, _EXCERPTS).group_by(_EXCERPTS.names, use_threads=False)
         return distinct.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"})
 
-    by_holder = _recurring_keys(texts, keys).groupBy("holder")
-    return texts.select("shard", "text").groupBy("shard").cogroup(by_holder).applyInArrow(cut, _EXCERPT_SCHEMA)
+    by_holder = layout.grouped(_recurring_keys(texts, keys), "holder")
+    return layout.grouped(texts.select("shard", "text"), "shard").cogroup(by_holder).applyInArrow(cut, _EXCERPT_SCHEMA)
 
 
 def _opens_passage(words: Words, windows: np.ndarray) -> np.ndarray:
@@ -170,40 +185,41 @@ def window_classes(words: Words, width: int) -> np.ndarray:
     return classes[words.windows(width)]
 
 
-def _confirmed_at_hubs(excerpts: DataFrame, tasks: int, width: int) -> DataFrame:
+def _confirmed_at_hubs(excerpts: DataFrame, width: int, layout: Layout, groups: int) -> DataFrame:
     def confirm(met: pa.Table) -> pa.Table:
         words = Words.of(met["text"].combine_chunks())
         windows, classes = words.windows(width), window_classes(words, width)
         times = np.bincount(classes, np.repeat(met["copies"].to_numpy(), words.counts - width + 1))
         return pa.table(_tiles(met["shard"].combine_chunks(), words, windows[times[classes] > 1], width))
 
-    dealt = excerpts.selectExpr("shard", "text", "copies", f"pmod(xxhash64(hub), {tasks}) AS task")
-    return dealt.groupBy("task").applyInArrow(confirm, _PHRASE_SCHEMA)
+    dealt = excerpts.selectExpr("shard", "text", "copies", f"int(pmod(xxhash64(hub), {groups})) AS meeting")
+    return layout.grouped(dealt, "meeting").applyInArrow(confirm, _PHRASE_SCHEMA)
 
 
-def _confirmed_by_digests(excerpts: DataFrame, width: int) -> DataFrame:
+def _confirmed_by_digests(excerpts: DataFrame, width: int, layout: Layout) -> DataFrame:
     def tiled(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
             words = Words.of(block["text"])
             yield _tiles(block["shard"], words, words.windows(width), width)
 
-    return map_blocks(_excerpts(excerpts, Digests(width)), tiled, _PHRASE_SCHEMA)
+    return map_blocks(_excerpts(excerpts, Digests(width), layout), tiled, _PHRASE_SCHEMA)
 
 
-def recurring_phrases(texts: DataFrame, width: int, task_words: int) -> DataFrame:
-    """Rows of ``shard`` and ``phrase`` for rows of ``shard`` and ``text``, in tasks of about ``task_words`` words.
+def recurring_phrases(texts: DataFrame, width: int, layout: Layout) -> DataFrame:
+    """Rows of ``shard`` and ``phrase`` for rows of ``shard`` and ``text``.
 
     Every phrase has ``width`` words and occurs at least twice among all texts. The occurrences of a shard's phrases
     cover every word of its texts that lies in any such window. A phrase may be listed more than once.
     """
-    excerpts = materialize(_excerpts(texts.selectExpr("shard", "text", "1L AS copies"), Anchors(width)), "excerpts")
+    single = texts.selectExpr("shard", "text", "1L AS copies")
+    excerpts = materialize(_excerpts(single, Anchors(width), layout), "excerpts")
     total = excerpts.selectExpr("coalesce(sum(n_words), 0)").first()[0]
-    tasks = max(math.ceil(total / task_words), shuffle_partitions(texts.sparkSession))
-    limit = math.ceil(max(total / tasks, task_words * _LEAST_CROWD))
+    groups = layout.groups_for(total)
+    limit = math.ceil(max(total / groups, layout.group_words * _LEAST_CROWD))
     loads = excerpts.groupBy("hub").agg(F.expr("sum(n_words) AS load"))
     crowded = materialize(loads.where(f"load > {limit}").select("hub"), "crowded")
     if crowded.isEmpty():
-        return _confirmed_at_hubs(excerpts, tasks, width)
+        return _confirmed_at_hubs(excerpts, width, layout, groups)
     apart = materialize(spread_join(excerpts, crowded, ["hub"], "semi").select("shard", "text", "copies"), "apart")
-    at_hubs = _confirmed_at_hubs(spread_join(excerpts, crowded, ["hub"], "anti"), tasks, width)
-    return at_hubs.union(_confirmed_by_digests(apart, width))
+    at_hubs = _confirmed_at_hubs(spread_join(excerpts, crowded, ["hub"], "anti"), width, layout, groups)
+    return at_hubs.union(_confirmed_by_digests(apart, width, layout))

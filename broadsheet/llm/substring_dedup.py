@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from broadsheet.llm.frames import column, with_numbered_columns
-from broadsheet.llm.recurring_phrases import recurring_phrases
+from broadsheet.llm.recurring_phrases import Layout, recurring_phrases
 from broadsheet.llm.words import Words
 from broadsheet.llm.workers import block_slices
 from broadsheet.operators.skew import MARK, with_mark
@@ -29,6 +29,7 @@ from broadsheet.sources.scratch import scratch_folder, scratch_scope
 
 _ADDED = {"n_words": "bigint", "n_removed": "bigint", "removed": "array<struct<start: bigint, length: bigint>>"}
 _BYTES_PER_WORD = 8
+_MOST_SHARDS_PER_TASK = 32
 # An automaton tries the branches of a node one by one. A word is spelled as two letters, of which the first has
 # only this many values, so that no node has thousands.
 _FIRST_LETTERS = 64
@@ -97,19 +98,22 @@ def _cleaned(texts: pa.Array, automaton: PhraseAutomaton, options: DedupOptions)
     )
 
 
-def _in_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
+def _in_shards(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, Layout]:
     """Add each row's ``shard``, which is the same whenever the rows are read. Copies are dealt like any others."""
-    total = rows.selectExpr(f"coalesce(sum(coalesce(octet_length(text), 0) + {_BYTES_PER_WORD}), 0)").first()[0]
-    shards = max(math.ceil(total / shard_bytes), shuffle_partitions(rows.sparkSession))
-    return with_mark(rows).select(*rows.columns, F.expr(f"int(pmod({MARK}, {shards})) AS shard"))
+    words = rows.selectExpr(f"count(*) + coalesce(sum(octet_length(text)), 0) DIV {_BYTES_PER_WORD}").first()[0]
+    shard_words = math.ceil(shard_bytes / _BYTES_PER_WORD)
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(words / shard_words / _MOST_SHARDS_PER_TASK))
+    layout = Layout(shard_words, tasks)
+    shard = F.expr(f"int(pmod({MARK}, {layout.groups_for(words)})) AS shard")
+    return with_mark(rows).select(*rows.columns, shard), layout
 
 
-def _stored_phrases(sharded: DataFrame, options: DedupOptions) -> DataFrame:
+def _stored_phrases(sharded: DataFrame, width: int, layout: Layout) -> DataFrame:
     """Each shard's phrases, as all that is kept of the search for them."""
-    spark, task_words = sharded.sparkSession, math.ceil(options.shard_bytes / _BYTES_PER_WORD)
+    spark = sharded.sparkSession
     folder = scratch_folder(spark, "phrases")
     with scratch_scope(spark), session_settings(spark, _FREE_SHUFFLES):
-        phrases = recurring_phrases(sharded, options.width, task_words)
+        phrases = recurring_phrases(sharded, width, layout)
         phrases.write.parquet(folder)
     return spark.read.schema(phrases.schema).parquet(folder)
 
@@ -131,7 +135,7 @@ def remove_repeated_passages(
     replaced = {text_column.lower(): "text", **{name: name for name in _ADDED}}
     sources = [replaced.get(name.lower(), f"c{index}") for index, name in enumerate(docs.columns)]
     carried = [source for source in sources if source not in replaced.values()]
-    sharded = _in_shards(with_numbered_columns(docs, text=text).select(*carried, "text"), options.shard_bytes)
+    sharded, layout = _in_shards(with_numbered_columns(docs, text=text).select(*carried, "text"), options.shard_bytes)
     added = StructType.fromDDL(", ".join(map(" ".join, _ADDED.items())))
     schema = StructType([*sharded.drop("shard").schema.toNullable(), *added])
     arrow_schema = to_arrow_schema(schema)
@@ -141,6 +145,7 @@ def remove_repeated_passages(
         cleaned = pa.Table.from_batches(_cleaned(texts[rows], automaton, options) for rows in block_slices(texts))
         return pa.table([*shard.select(carried).columns, *cleaned.columns], schema=arrow_schema)
 
-    paired = sharded.groupBy("shard").cogroup(_stored_phrases(sharded, options).groupBy("shard"))
+    wanted = layout.grouped(_stored_phrases(sharded, options.width, layout), "shard")
+    paired = layout.grouped(sharded, "shard").cogroup(wanted)
     new = [name for name in _ADDED if name not in sources]
     return paired.applyInArrow(stream, schema).select(*sources, *new).toDF(*docs.columns, *new)

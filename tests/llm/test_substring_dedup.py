@@ -13,11 +13,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from broadsheet.llm.queries import corpus_table, deduplicated_passages
-from broadsheet.llm.recurring_phrases import Anchors, recurring_phrases, window_classes
+from broadsheet.llm.recurring_phrases import Anchors, Layout, recurring_phrases, window_classes
 from broadsheet.llm.substring_dedup import DedupOptions, PhraseAutomaton, remove_repeated_passages
 from broadsheet.llm.words import Words
 from tests.llm.corpus import documents, edited, plain_words, sql_rows, with_clashing_columns, words
-from tests.support import bag, data_dir, frame, with_sound_plans, written_plans
+from tests.support import bag, data_dir, frame, physical_plan, with_sound_plans, written_plans
 
 TEXTS = st.lists(st.none() | st.text("aab \n\xa0", max_size=60), min_size=1, max_size=5)
 
@@ -42,6 +42,7 @@ def assert_removes_as_plain(spark, texts, **options):
     found = [(row.n_words, row.n_removed, row.text) for row in sorted(cleaned.collect())]
     assert found == list(plain_removal(texts, options.width))
     assert 0 < sum(row[1] for row in found) < sum(row[0] for row in found)
+    assert "Exchange hashpartitioning" not in physical_plan(cleaned)
 
 
 @given(TEXTS, st.integers(1, 9))
@@ -89,7 +90,7 @@ def test_crowds_of_copies_and_a_passage_in_every_third_text_are_spread(at_scale)
 def test_a_shard_gets_no_more_phrases_than_cover_its_own_repeats(spark):
     shared, own = (" ".join(f"{name}{number}" for number in range(100)) for name in "so")
     texts = frame(spark, [(0, shared), (1, f"{own} {shared}"), (2, "short")], "shard int, text string")
-    per_shard = Counter(row.shard for row in recurring_phrases(texts, 35, 10_000).collect())
+    per_shard = Counter(row.shard for row in recurring_phrases(texts, 35, Layout(10_000, 2)).collect())
     assert per_shard == {0: 3, 1: 3}
 
 

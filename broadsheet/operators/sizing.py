@@ -83,4 +83,7 @@ def is_file_scan(df: DataFrame) -> bool:
     if node != "LogicalRelation":
         return False
     metadata = whole.metadataOutput()
-    return metadata.nonEmpty() and "row_index" in metadata.head().dataType().catalogString()
+    # Spark renames its own column if the files have one of that name.
+    if metadata.isEmpty() or metadata.head().name() != "_metadata":
+        return False
+    return "row_index" in metadata.head().dataType().catalogString()

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from broadsheet.llm import neighbourhoods, regions, voronoi
+from broadsheet.llm import neighbourhoods, regions, shingles, voronoi
 from broadsheet.llm.jaccard_join import JoinOptions, drop_near_duplicates, jaccard_join
 from broadsheet.llm.queries import corpus_table, near_duplicate_components
 from broadsheet.llm.ragged import Ragged
@@ -21,6 +21,12 @@ from tests.llm.test_shingles import colliding_word, plain_shingles
 from tests.support import bag, data_dir
 
 
+@pytest.fixture(autouse=True)
+def repeatable_keys(monkeypatch):
+    """The key decides which pivots are drawn, and some tests count the work that follows from them."""
+    monkeypatch.setattr(shingles, "secrets", Mock(randbits=random.Random(0).getrandbits))
+
+
 def all_pairs(sets, threshold=Fraction(3, 4)):
     """``(key, size, component, links)`` of each set in a dictionary."""
     partners = {key: set() for key in sets}

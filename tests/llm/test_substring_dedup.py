@@ -116,6 +116,12 @@ def test_odd_rows(at_scale):
     )
 
 
+def test_a_stored_column_may_have_the_name_of_sparks_file_metadata(spark, tmp_path):
+    frame(spark, [("a b", "mine"), ("a b c", "kept")], "text string, _metadata string").write.parquet(f"{tmp_path}/t")
+    cleaned = remove_repeated_passages(spark.read.parquet(f"{tmp_path}/t"), DedupOptions(width=2))
+    assert bag(row[:2] for row in cleaned.collect()) == bag([("", "mine"), ("c", "kept")])
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 

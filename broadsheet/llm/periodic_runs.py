@@ -56,7 +56,7 @@ def _runs(words: Words, options: RunOptions) -> np.ndarray:
     """Three rows with a column per run, by start and then period: its first word, its length and its period."""
     found = []
     for first, end in np.column_stack(_repetitive_stretches(words, options)).tolist():
-        numbers = words.strings[first:end].dictionary_encode().indices.to_numpy().tolist()
+        numbers = memoryview(words.strings[first:end].dictionary_encode().indices.to_numpy())
         found += [
             (first + start, length, period)
             for start, length, period in maximal_runs(numbers)
@@ -72,7 +72,7 @@ def find_runs(docs: DataFrame, options: RunOptions = RunOptions(), text_column:
     A run is a stretch in which the words one period apart are identical, and that no neighbouring word extends.
     Words lie between ASCII white space and are numbered from 0. Runs may overlap or lie inside each other.
 
-    Texts of any length are searched whole, in about 500 bytes of memory per word of their longest repetitive
+    Texts of any length are searched whole. The automaton takes 70 to 200 bytes per word of their longest repetitive
     stretch. Null and empty texts have no runs. Each row is judged by its text alone, repeats included. A column
     named ``runs`` is replaced, all others are kept, and an empty table stays empty.
     """

@@ -4,20 +4,27 @@ Each state is coloured with the place where its substrings last ended. An append
 its own up to the root, and they lie in few segments of one colour each. The deepest state of a segment tells how many
 symbols before that earlier end equal those before the new one. If these reach from one end to the other, a square
 ends here, and its period is the distance. It grows with each further symbol, and is a run once one breaks it.
+
+Symbols are numbers from 0. States and edges are numbers too, and lie in flat arrays of four bytes an entry.
 """
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator, Sequence
+from array import array
+from collections.abc import Iterator, Sequence
 
 _NONE, _ROOT = 0, 1
 
 
+def _unset(size: int) -> array:
+    return array("i", [_NONE]) * size
+
+
 class _ColouredTree:
     """A link-cut tree in which each preferred path has one colour, kept at the root of its splay tree."""
 
     def __init__(self, capacity: int):
-        self._left, self._right, self._up, self._colour = ([_NONE] * capacity for _ in range(4))
+        self._left, self._right, self._up, self._colour = (_unset(capacity) for _ in range(4))
 
     def attach(self, leaf: int, parent: int) -> None:
         """Hang the new node ``leaf`` below ``parent``."""
@@ -67,46 +74,76 @@ class _ColouredTree:
         far[node], up[parent], up[node] = parent, node, grandparent
 
 
+class _Edges:
+    """The transitions of ``states`` states, chained per state. Most have only one, so only older ones are hashed."""
+
+    def __init__(self, states: int):
+        self.target, self._sibling, self._symbol = _unset(1), _unset(1), array("i", [-1])
+        self._states, self._newest = states, _unset(states)
+        self._older: dict[int, int] = {}
+
+    def find(self, state: int, symbol: int) -> int:
+        """The edge that leaves ``state`` by ``symbol``, or none."""
+        edge = self._newest[state]
+        return edge if self._symbol[edge] == symbol else self._older.get(symbol * self._states + state, _NONE)
+
+    def add(self, state: int, symbol: int, target: int) -> None:
+        """Lead ``state``, which has no edge for ``symbol`` yet, to ``target``."""
+        if (older := self._newest[state]) != _NONE:
+            self._older[self._symbol[older] * self._states + state] = older
+        self._newest[state] = len(self.target)
+        self.target.append(target)
+        self._sibling.append(older)
+        self._symbol.append(symbol)
+
+    def copy(self, source: int, state: int) -> None:
+        """Give the new ``state`` all edges of ``source``."""
+        edge = self._newest[source]
+        while edge != _NONE:
+            self.add(state, self._symbol[edge], self.target[edge])
+            edge = self._sibling[edge]
+
+
 class SuffixAutomaton:
     """The substrings of a sequence that grows to at most ``capacity`` symbols, and where each last ended."""
 
     def __init__(self, capacity: int):
-        self._length, self._link, self._next = [0, 0], [_NONE, _NONE], [{}, {}]
-        self._tree = _ColouredTree(2 * capacity + 2)
-        self._last = _ROOT
+        states = 2 * capacity + 3
+        self._length, self._link = _unset(states), _unset(states)
+        self._edges, self._tree = _Edges(states), _ColouredTree(states)
+        self._last = self._highest = _ROOT
 
-    def append(self, symbol: Hashable) -> list[tuple[int, int]]:
+    def append(self, symbol: int) -> list[tuple[int, int]]:
         """Add ``symbol``. Return each earlier end at which a suffix last occurred, and the longest such suffix."""
-        length, link, transitions = self._length, self._link, self._next
-        state, added = self._last, self._new_state(length[self._last] + 1, _ROOT, {})
-        while state != _NONE and symbol not in transitions[state]:
-            transitions[state][symbol] = added
+        length, link, edges = self._length, self._link, self._edges
+        state, added = self._last, self._new_state(length[self._last] + 1, _ROOT)
+        while state != _NONE and (edge := edges.find(state, symbol)) == _NONE:
+            edges.add(state, symbol, added)
             state = link[state]
         if state != _NONE:
-            known = transitions[state][symbol]
+            known = edges.target[edge]
             link[added] = known if length[known] == length[state] + 1 else self._split(known, state, symbol)
         self._last = added
         self._tree.attach(added, link[added])
         return [(end, length[deepest]) for deepest, end in self._tree.recolour(added, length[added])]
 
-    def _split(self, known: int, state: int, symbol: Hashable) -> int:
+    def _split(self, known: int, state: int, symbol: int) -> int:
         """A new state for those substrings of ``known`` that continue ``state`` and its suffixes by ``symbol``."""
-        clone = self._new_state(self._length[state] + 1, self._link[known], self._next[known].copy())
-        self._link[known] = clone
+        link, edges = self._link, self._edges
+        clone = link[known] = self._new_state(self._length[state] + 1, link[known])
+        edges.copy(known, clone)
         self._tree.insert_above(clone, known)
-        while state != _NONE and self._next[state][symbol] == known:
-            self._next[state][symbol] = clone
-            state = self._link[state]
+        while edges.target[edge := edges.find(state, symbol)] == known:
+            edges.target[edge], state = clone, link[state]
         return clone
 
-    def _new_state(self, length: int, link: int, transitions: dict[Hashable, int]) -> int:
-        self._length.append(length)
-        self._link.append(link)
-        self._next.append(transitions)
-        return len(self._length) - 1
+    def _new_state(self, length: int, link: int) -> int:
+        self._highest = state = self._highest + 1
+        self._length[state], self._link[state] = length, link
+        return state
 
 
-def maximal_runs(symbols: Sequence[Hashable]) -> Iterator[tuple[int, int, int]]:
+def maximal_runs(symbols: Sequence[int]) -> Iterator[tuple[int, int, int]]:
     """Start, length and smallest period of each stretch of two periods or more that no neighbour extends."""
     automaton = SuffixAutomaton(len(symbols))
     for end, symbol in enumerate(symbols, 1):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pytest
@@ -49,14 +51,31 @@ def nested_repeats(chance, depth):
 @settings(max_examples=400)
 @given(st.text("ab", max_size=70) | st.text("abc", max_size=70))
 def test_all_runs_of_short_sequences(symbols):
-    assert sorted(maximal_runs(symbols)) == sorted(plain_runs(symbols, 1, 2))
+    assert sorted(maximal_runs(symbols.encode())) == sorted(plain_runs(symbols, 1, 2))
 
 
 def test_all_runs_of_a_fibonacci_word():
     shorter, longer = "a", "ab"
     while len(longer) < 4000:
         shorter, longer = longer, longer + shorter
-    assert len(plain_runs(longer, 1, 2)) > 3000 and sorted(maximal_runs(longer)) == sorted(plain_runs(longer, 1, 2))
+    expected = sorted(plain_runs(longer, 1, 2))
+    assert len(expected) > 3000 and sorted(maximal_runs(longer.encode())) == expected
+
+
+def test_all_runs_of_every_sequence_of_eight_symbols():
+    for symbols in product(range(3), repeat=8):
+        assert sorted(maximal_runs(symbols)) == sorted(plain_runs(symbols, 1, 2))
+
+
+@pytest.mark.parametrize(("period", "alphabet", "bytes_per_word"), [(100, 1000, 80), (10_000, 2, 200)])
+def test_the_automaton_stays_small(period, alphabet, bytes_per_word):
+    symbols = random.Random(3).choices(range(alphabet), k=period) * (10_000 // period)
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in maximal_runs(symbols)) > 0
+        assert tracemalloc.get_traced_memory()[1] < bytes_per_word * len(symbols)
+    finally:
+        tracemalloc.stop()
 
 
 @pytest.mark.parametrize("limits", [(24, 3), (1, 2), (7, 2), (10, 4)])

@@ -152,12 +152,16 @@ class Draft(Version):
         files.write_text(self.spark, self.folder(_COMPLETE), json.dumps(self._record))
 
 
+def _number(folder: str) -> int:
+    return int(posixpath.basename(folder)[1:].split("-")[0])
+
+
 def complete_versions(spark: SparkSession, location: str, subfolders: str = "") -> list[Version]:
     """The complete versions in ``location``, or in the ``subfolders`` that a glob pattern matches, oldest first."""
     marks = [path.rsplit("/", 1) for path in files.find(spark, location, f"{subfolders}v[0-9]*/_*")]
     dropped = {folder for folder, mark in marks if mark == _DROPPED}
     return [
-        Version(spark, int(posixpath.basename(folder)[1:].split("-")[0]), f"{location}/{folder}")
+        Version(spark, _number(folder), f"{location}/{folder}")
         for folder, mark in marks
         if mark == _COMPLETE and folder not in dropped
     ]
@@ -264,6 +268,7 @@ class SnapshotTable:
         return [f"{self.location}/{name}" for name in files.find(self.spark, self.location, "v[0-9]*")]
 
     def superseded(self) -> list[str]:
-        """The folders older than the current version: replaced, dropped or never finished."""
+        """The folders before the current version: replaced, dropped, or killed attempts, which may share its number."""
         latest = self.latest()
-        return [folder for folder in self.folders() if latest and folder < latest.path]
+        others = [folder for folder in self.folders() if latest and folder != latest.path]
+        return [folder for folder in others if _number(folder) <= latest.number]

@@ -35,6 +35,7 @@ from broadsheet.sources.increments import IncrementLog
 from broadsheet.sources.reader import Sources, scan_table
 from broadsheet.sources.schemas import RECORD_KEYS, SCHEMAS
 from broadsheet.sources.snapshots import SnapshotTable
+from broadsheet.sources.stored import find_stored, open_stored
 from broadsheet.streaming.inbox import read_inbox
 from broadsheet.streaming.messages import NumberedMessages, forward_changes
 from broadsheet.streaming.state import track_nightly_activity, track_positions, track_teams
@@ -100,7 +101,7 @@ def _gate(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Erase clients from the stored export and stored sources, and list the folders that still hold them."""
-    stored = {name: SnapshotTable(spark, folder) for name, folder in (table.split("=", 1) for table in args.stored)}
+    stored = {name: open_stored(spark, folder) for name, folder in (table.split("=", 1) for table in args.stored)}
     return {"tables": list(map(asdict, erase_clients(stored, _target(spark, args), scan_table(spark, args.clients))))}
 
 
@@ -172,9 +173,19 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"published": _target(spark, args).publish(result).folder()}
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Merge the new increments of a loaded table or a log of messages into large files. Its stream may keep running."""
+    table = open_stored(spark, args.target)
+    if not isinstance(table, IncrementLog):
+        raise ValueError(f"{args.target} is not an append-only table, and needs no compaction")
+    segment = table.compact()
+    return {"published": segment and segment.path}
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> dict:
     """List the folders of a table that a retention job may remove."""
-    return {"superseded": SnapshotTable(spark, args.target).superseded()}
+    table = find_stored(spark, args.target)
+    return {"superseded": table.superseded() if table else []}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -214,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     command("deliver", _deliver, sources, widths, timed, export)
     command("documents", _documents, sources, widths, timed, export)
     command("merge", _merge, sources, view)
+    command("compact", _compact)
     command("superseded", _superseded)
     dates = command("backfill", _backfill, sources, view)
     dates.add_argument("first", type=date.fromisoformat)

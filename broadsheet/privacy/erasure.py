@@ -1,8 +1,8 @@
 """Erasing clients from the stored sources and the stored export, and telling the loaders which documents to delete.
 
-Each table gets a new version without the clients' rows, or none if it has no such rows. The export's version holds
-the delete messages too, so they appear at the very moment at which their rows go. An erasure that was stopped
-anywhere is therefore finished by running it again, and no message is lost or repeated.
+Each table gets a new version or segment without the clients' rows, or none if it has no such rows. The export's
+version holds the delete messages too, so they appear at the very moment at which their rows go. An erasure that was
+stopped anywhere is therefore finished by running it again, and no message is lost or repeated.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from broadsheet.plans.layout import DOCUMENT_ID
 from broadsheet.plans.wide import CLIENT
 from broadsheet.session import map_concurrently
 from broadsheet.sources import files
+from broadsheet.sources.increments import IncrementLog
 from broadsheet.sources.schemas import SCHEMAS, require_columns
 from broadsheet.sources.scratch import materialize, scratch_scope
 from broadsheet.sources.snapshots import ROWS, Draft, SnapshotTable, Version
@@ -47,11 +48,17 @@ def _requested(spark: SparkSession, clients: DataFrame | Iterable[int | None]) -
     return materialize(clients.selectExpr("bigint(client_id) AS client_id").dropna().distinct(), "erased_clients")
 
 
-def _traces(version: Version, ids: DataFrame) -> dict[str, tuple[int, int]]:
+def _matched(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with the clients. The id of a quarantined record is text, and counts if it is a number."""
+    keyed = rows.selectExpr("*", "try_cast(client_id AS bigint) AS _client")
+    return spread_join(keyed, ids.toDF("_client"), ["_client"], how).selectExpr(*map(quoted, rows.columns))
+
+
+def _traces(version: Version | IncrementLog, ids: DataFrame) -> dict[str, tuple[int, int]]:
     """For each part of ``version`` that has any: the number of the clients' rows, and of the clients who have them."""
     traces = {}
     for part in (part for part in version.parts if "client_id" in version.schema(part).names):
-        per_client = spread_join(version.read(part).select(CLIENT), ids, CLIENT, "semi").groupBy(CLIENT).count()
+        per_client = _matched(version.read(part).select(CLIENT), ids, "semi").groupBy(CLIENT).count()
         rows, clients = per_client.selectExpr("sum(count)", "count(*)").first()
         if clients:
             traces[part] = rows, clients
@@ -59,9 +66,7 @@ def _traces(version: Version, ids: DataFrame) -> dict[str, tuple[int, int]]:
 
 
 def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    if "client_id" not in rows.columns:
-        return rows
-    return spread_join(rows, ids, CLIENT, "anti").selectExpr(*map(quoted, rows.columns))
+    return _matched(rows, ids, "anti") if "client_id" in rows.columns else rows
 
 
 def _copy_kept_rows(stored: Version, draft: Draft, part: str, ids: DataFrame) -> None:
@@ -91,14 +96,18 @@ def _replace(table: SnapshotTable, stored: Version, ids: DataFrame, new_parts: M
             _copy_kept_rows(stored, draft, part, ids)
 
 
-def _purge(table: SnapshotTable, ids: DataFrame) -> list[str]:
+def _purge(table: SnapshotTable | IncrementLog, ids: DataFrame) -> list[str]:
     """Delete the other folders that may hold the clients if this process wrote them, and list those that it did not.
 
-    Only a complete version can be shown to be free of them. A dropped or unfinished one always counts.
+    Only a complete version can be shown to be free of them. A dropped or unfinished one always counts, and so do
+    merged increments, which may be too many to search one by one.
     """
-    *earlier, current = table.versions()
-    clean = {current.path, *(version.path for version in earlier if not _traces(version, ids))}
-    suspects = [folder for folder in table.folders() if folder not in clean]
+    if isinstance(table, IncrementLog):
+        suspects = table.superseded()
+    else:
+        *earlier, current = table.versions()
+        clean = {current.path, *(version.path for version in earlier if not _traces(version, ids))}
+        suspects = [folder for folder in table.folders() if folder not in clean]
     return [folder for folder in suspects if not files.discard(table.spark, folder)]
 
 
@@ -114,7 +123,9 @@ def delete_messages(export: SnapshotTable) -> DataFrame:
 
 
 def erase_clients(
-    sources: Mapping[str, SnapshotTable], export: SnapshotTable, clients: DataFrame | Iterable[int | None]
+    sources: Mapping[str, SnapshotTable | IncrementLog],
+    export: SnapshotTable,
+    clients: DataFrame | Iterable[int | None],
 ) -> list[TableErasure]:
     """Remove all rows of ``clients``, ids or a table with ``client_id``, from every part of every table.
 
@@ -122,13 +133,18 @@ def erase_clients(
     included, and so do the export's ids, batches and times. The sources go first, so that no rebuild can bring a
     client back into an export that has lost them.
 
+    A source that is loaded in increments loses the clients from all that has arrived, and its stream goes on where it
+    was. A quarantined record goes if its id can be read. Rows that arrive later need another erasure.
+
     Earlier versions that hold the clients are deleted if this process wrote them, even if someone is reading them.
     The others are reported as ``left_behind``, and the erasure is not complete until they are removed.
     """
     if EXPORT in sources:
         raise ValueError(f"{EXPORT} is the name of the export, not of a source")
     spark, tables = export.spark, {**sources, EXPORT: export}
-    stored = {name: table.current() for name, table in tables.items()}
+    if followed := [name for name, table in sources.items() if not isinstance(table, SnapshotTable | IncrementLog)]:
+        raise ValueError(f"cannot erase from {', '.join(followed)}: a stream's state would bring the clients back")
+    stored = {name: table if isinstance(table, IncrementLog) else table.current() for name, table in tables.items()}
     for name, version in stored.items():
         require_columns(name, version.schema(), SCHEMAS["counter_client"])
     with scratch_scope(spark):
@@ -136,6 +152,9 @@ def erase_clients(
         messages = {DELETIONS: _delete_messages(stored[EXPORT], ids)}
         traces = dict(zip(tables, map_concurrently(spark, lambda version: _traces(version, ids), stored.values())))
         for name in filter(traces.get, tables):
-            _replace(tables[name], stored[name], ids, messages if name == EXPORT else {})
+            if isinstance(tables[name], IncrementLog):
+                tables[name].rewrite(lambda rows: _without(rows, ids))
+            else:
+                _replace(tables[name], stored[name], ids, messages if name == EXPORT else {})
         left_behind = map_concurrently(spark, lambda table: _purge(table, ids), tables.values())
     return [TableErasure(name, *traces[name].get(ROWS, (0, 0)), left) for name, left in zip(tables, left_behind)]

@@ -5,14 +5,22 @@ version of its own, marked complete last, so a repeat is either skipped or repla
 
 Increments are numbered from 0 without gaps, and each lies in a folder named by its number. A stream finds
 those that it needs by number, so its work on one increment does not grow with how many came before.
+
+Readers would open a folder per increment, so an append-only table can merge a range of them into one segment::
+
+    holding/segments/v00000001-<random>/rows/*.parquet              increments 0 to 2879
+    holding/increments/0000002880/v00002880-<random>/rows/*.parquet
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from broadsheet.errors import NotPublishedError
 from broadsheet.operators.limits import limit_per_key
@@ -20,6 +28,8 @@ from broadsheet.session import session_settings
 from broadsheet.sources import files
 from broadsheet.sources.snapshots import ROWS, Draft, SnapshotTable, Version, complete_versions
 
+INCREMENTS, SEGMENTS = "increments", "segments"
+
 _INCREMENT = "_increment"
 
 # State that is never expired must live on disk, unless the site has chosen a store itself.
@@ -31,13 +41,13 @@ _STATE_SETTINGS = {
 }
 
 
-class IncrementLog:
-    """An append-only table at ``location``. The progress of the stream that feeds it is kept there too."""
+class Increments:
+    """The increments of a table at ``location``. The progress of the stream that feeds it is kept there too."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._increments = f"{location}/increments"
+        self._increments = f"{location}/{INCREMENTS}"
 
     def _table(self, number: int) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self._increments}/{number:010d}")
@@ -60,22 +70,107 @@ class IncrementLog:
             return version
         raise NotPublishedError(f"nothing has arrived at {self.location}")
 
+    def _read(self, schema: StructType, versions: Sequence[Version], part: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(version.folder(part) for version in versions))
+
+
+class _Range(NamedTuple):
+    """The increments ``first`` to ``last``, and the segment or single increment that holds them."""
+
+    first: int
+    last: int
+    version: Version
+
+
+class IncrementLog(Increments):
+    """An append-only table. One job at a time may ``compact`` or ``rewrite`` it, even while its stream runs."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._segments = SnapshotTable(spark, f"{location}/{SEGMENTS}")
+
+    def increment(self, number: int) -> Version | None:
+        """The increment of this number, if it is complete. A segment vouches for one that was merged and removed."""
+        if stored := super().increment(number):
+            return stored
+        is_merged = 0 <= number <= self._last_merged()
+        return Version(self.spark, number, self._segments.current().path) if is_merged else None
+
+    def numbers(self) -> list[int]:
+        """The numbers of all increments that were begun and are still there, and of the last merged one, in order."""
+        return sorted({*super().numbers(), self._last_merged()} - {-1})
+
+    @property
+    def parts(self) -> list[str]:
+        """The names of the tables that the increments hold."""
+        return self.newest().parts
+
+    def schema(self, part: str = ROWS) -> StructType:
+        """The schema that ``part`` was last written with."""
+        return StructType([field for field in self.newest().schema(part) if field.name != _INCREMENT])
+
     def read(self, part: str = ROWS, since: int = 0) -> DataFrame:
         """The rows of ``part`` in all complete increments, or only in those from the number ``since`` on."""
-        newest = self.newest()
-        versions = complete_versions(self.spark, self._increments, "[0-9]*/")
-        return self._read(newest, [version for version in versions if since <= version.number <= newest.number], part)
+        rows = self._scan([held for held in self._ranges() if held.last >= since], part)
+        return (rows.where(f"{_INCREMENT} IS NULL OR {_INCREMENT} >= {since}") if since else rows).drop(_INCREMENT)
 
-    def _read(self, newest: Version, versions: Sequence[Version], part: str) -> DataFrame:
-        return self.spark.read.schema(newest.schema(part)).parquet(*(version.folder(part) for version in versions))
+    def compact(self) -> Version | None:
+        """Merge the increments that no segment holds yet into a new one of large files, if there are any.
 
+        Earlier segments are left alone, so every row is rewritten once however often this runs.
+        """
+        merged = self._last_merged()
+        loose = [held for held in self._ranges() if held.first > merged]
+        return self._merge(loose, lambda rows: rows.hint("rebalance", _INCREMENT)) if loose else None
 
-class UpsertLog(IncrementLog):
+    def rewrite(self, keep: Callable[[DataFrame], DataFrame]) -> Version:
+        """Replace all that has arrived by one segment, with the rows of each part that ``keep`` lets through."""
+        return self._merge(self._ranges(), keep)
+
+    def superseded(self) -> list[str]:
+        """The folders that neither readers nor the stream need, since a later segment stands for them."""
+        merged, replaced = self._last_merged(), self._segments.superseded()
+        found = files.find(self.spark, self._increments, "[0-9]*/v[0-9]*")
+        increments = [f"{self._increments}/{path}" for path in found if int(path.split("/")[0]) <= merged]
+        in_use = {held.version.path for held in self._ranges()}
+        return [folder for folder in [*replaced, *increments] if folder not in in_use]
+
+    def _last_merged(self) -> int:
+        segment = self._segments.latest()
+        return segment.notes["last"] if segment else -1
+
+    def _ranges(self) -> list[_Range]:
+        """What readers open, oldest first: the segments that no later one overlaps, then the increments after them."""
+        newest, increments = self.newest(), complete_versions(self.spark, self._increments, "[0-9]*/")
+        ranges: list[_Range] = []
+        for segment in self._segments.versions():
+            added = _Range(segment.notes["first"], segment.notes["last"], segment)
+            ranges = [*(held for held in ranges if held.last < added.first), added]
+        loose = range(ranges[-1].last + 1 if ranges else 0, newest.number + 1)
+        return ranges + [_Range(one.number, one.number, one) for one in increments if one.number in loose]
+
+    def _scan(self, ranges: Sequence[_Range], part: str) -> DataFrame:
+        """The rows in one scan. Only those of a segment carry the number of their increment."""
+        return self._read(self.schema(part).add(_INCREMENT, "long"), [held.version for held in ranges], part)
+
+    def _merge(self, ranges: Sequence[_Range], arrange: Callable[[DataFrame], DataFrame]) -> Version:
+        if any(map(self.newest().partition_columns, self.parts)):
+            raise ValueError(f"the increments of {self.location} are partitioned for delivery, and cannot be merged")
+        by_folder = F.regexp_extract(F.input_file_name(), rf".*/{INCREMENTS}/(\d+)/", 1).cast("long")
+        with self._segments.draft() as draft:
+            draft.notes.update(first=ranges[0].first, last=ranges[-1].last)
+            for part in self.parts:
+                numbered = self._scan(ranges, part).withColumn(_INCREMENT, F.coalesce(_INCREMENT, by_folder))
+                draft.write(arrange(numbered), part)
+        return draft
+
+
+class UpsertLog(Increments):
     """Tables with one row per key, in which later increments override earlier ones. ``keys`` has each part's key.
 
     An increment stores only the rows that it changed, so its cost doesn't grow with the table. After
     ``compact_after`` of them one stores the whole table, which bounds the work of readers. Every increment
-    notes the last that did.
+    notes the last that did, and the keys.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Mapping[str, Sequence[str]], compact_after: int = 16):
@@ -90,7 +185,7 @@ class UpsertLog(IncrementLog):
     def history(self, newest: Version, part: str = ROWS) -> DataFrame:
         """The rows of ``part`` from the last compaction up to ``newest``, overridden ones included."""
         earlier = map(self.increment, range(newest.notes["compacted"], newest.number))
-        return self._read(newest, [*earlier, newest], part)
+        return self._read(newest.schema(part), [*earlier, newest], part)
 
     def changed(self, increment: Version, part: str = ROWS) -> DataFrame:
         """The rows of ``part`` that one increment changed."""
@@ -103,7 +198,7 @@ class UpsertLog(IncrementLog):
     def upsert(self, changed: DataFrame, draft: Draft, part: str = ROWS) -> None:
         """Store ``changed``, which has one row per key, as ``part`` of the increment ``draft``."""
         rows, previous = changed.selectExpr("*", f"{draft.number}L AS {_INCREMENT}"), self.increment(draft.number - 1)
-        draft.notes["compacted"] = previous.notes["compacted"] if previous else draft.number
+        draft.notes.update(keys=dict(self.keys), compacted=previous.notes["compacted"] if previous else draft.number)
         if draft.number - draft.notes["compacted"] >= self.compact_after:
             draft.notes["compacted"] = draft.number
             rows = self._last_rows(rows.union(self.history(previous, part)), part)
@@ -118,7 +213,7 @@ class UpsertLog(IncrementLog):
         return limit_per_key(rows, self.keys[part], [f"{_INCREMENT} DESC"], place="_age").drop("_age")
 
 
-def store_once(log: IncrementLog, store: Callable[[DataFrame, Draft], None], rows: DataFrame, number: int) -> Version:
+def store_once(log: Increments, store: Callable[[DataFrame, Draft], None], rows: DataFrame, number: int) -> Version:
     """Let ``store`` write ``rows`` as the increment ``number``, unless an earlier attempt has completed that."""
     # Retention may have removed the first increments, so a stream that starts anew looks for any.
     if log.increment(number + 1) or (number == 0 and any(log.numbers())):
@@ -134,7 +229,7 @@ def store_once(log: IncrementLog, store: Callable[[DataFrame, Draft], None], row
 
 def consume(
     stream: DataFrame,
-    log: IncrementLog,
+    log: Increments,
     store: Callable[[DataFrame, Draft], None],
     after: Callable[[Version], None] | None = None,
     output_mode: str = "append",

@@ -9,11 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.session import map_concurrently
 from broadsheet.sources.schemas import SCHEMAS, require_columns
+from broadsheet.sources.stored import find_stored
 
 
 def scan_table(spark: SparkSession, location: str) -> DataFrame:
-    """Read a Parquet path, which has a ``/`` in it, or a catalog table such as ``client.holding``."""
-    return spark.read.parquet(location) if "/" in location else spark.table(location)
+    """Read a catalog table such as ``client.holding``, or a path, which has a ``/`` in it.
+
+    A path holds plain Parquet, or a table that one of this library's jobs has published or loaded. Of that, only the
+    current rows are read, and never a replaced or unfinished version.
+    """
+    if "/" not in location:
+        return spark.table(location)
+    stored = find_stored(spark, location)
+    return stored.read() if stored else spark.read.parquet(location)
 
 
 class Sources:

@@ -7,6 +7,7 @@ import json
 import pytest
 
 from broadsheet.cli import main
+from broadsheet.sources.extracts import write_extract
 from broadsheet.sources.snapshots import SnapshotTable
 from tests.datasets import write_edge_cases
 
@@ -63,3 +64,17 @@ def test_sharing_and_erasing(spark, run, tmp_path):
     registered, stored = f"{sources}/counter_client.parquet", f"client_info={tmp_path}/info"
     _, outcome = run("erase", registered, "--target", export.location, "--stored", stored)
     assert [table["erased_rows"] for table in outcome["tables"]] == [10, 11] and export.read().count() == 9
+
+
+def test_a_loaded_table_is_compacted_erased_and_built_from(spark, run, tmp_path):
+    sources, export = write_edge_cases(tmp_path), SnapshotTable(spark, f"{tmp_path}/export")
+    inbox, loaded, requests = (f"{tmp_path}/{name}" for name in ("inbox", "loaded", "requests"))
+    refresh = ("refresh", "--sources", sources, "--table", f"holding={loaded}", "--target", export.location)
+    write_extract(spark.read.parquet(f"{sources}/holding.parquet"), inbox)
+    run("load", "holding", inbox, "--target", loaded)
+    assert run("compact", "--target", loaded)[1]["published"] and run("superseded", "--target", loaded)[1]["superseded"]
+    assert run(*refresh)[0] == 0 and export.read().count() == 7
+
+    spark.sql("SELECT 1L AS client_id").write.parquet(requests)
+    run("erase", requests, "--target", export.location, "--stored", f"holding={loaded}")
+    assert run(*refresh)[0] == 0 and {row.client_id for row in export.read().collect()} == {2, 3}

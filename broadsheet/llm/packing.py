@@ -209,16 +209,16 @@ def assemble_sequences(pieces: DataFrame, capacity: int = PackingOptions.capacit
 
     ``pieces`` are those of ``pack_documents``, so no sequence has more than ``capacity`` of them and no two share an
     offset. A null ``doc_id`` is listed as null. Other columns are ignored, and no pieces give no sequences.
+
+    A piece that fills its sequence is not shuffled. For that ``pieces`` is read twice, so it is best stored first.
     """
     padding = np.array([pad_id], ID_TYPE).tobytes().hex()
     joined = "aggregate(pieces.ids, X'', (ids, piece) -> concat(ids, piece))"
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS pieces"))
-        .selectExpr(
-            "sequence_id",
-            f"rpad({joined}, {capacity * ID_TYPE.itemsize}, X'{padding}') AS ids",
-            "pieces.doc_id AS doc_ids",
-            "pieces.length AS lengths",
-        )
+    piece, is_whole = F.struct("offset", "doc_id", "length", "ids"), F.col("length") == capacity
+    shared = pieces.where(~is_whole).groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    return shared.union(pieces.where(is_whole).select("sequence_id", F.array(piece))).selectExpr(
+        "sequence_id",
+        f"rpad({joined}, {capacity * ID_TYPE.itemsize}, X'{padding}') AS ids",
+        "pieces.doc_id AS doc_ids",
+        "pieces.length AS lengths",
     )

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from broadsheet.llm import cutting_stock
 from broadsheet.llm.packing import ID_TYPE, PackingOptions, assemble_sequences, pack_documents
 from broadsheet.llm.queries import TOKENIZER, corpus_table, packed_pieces
+from broadsheet.sources.scratch import materialize
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.llm.test_token_counts import POISONED, library_encoder
 from tests.support import bag, data_dir, operators_above, physical_plan
@@ -95,6 +96,17 @@ def test_a_made_up_collision_changes_no_id_and_whole_sequences_are_not_shuffled(
     assert checked_fill(pieces.selectExpr("*", "crc32(ids) AS ids_crc32").collect(), rows, 5) > 0.95
 
 
+def test_whole_sequences_are_assembled_where_they_lie(spark):
+    (a,) = library_encoder()(" a")
+    docs = documents(spark, [(None, " a" * 7), (2, "")])
+    pieces = materialize(pack_documents(docs, TOKENIZER, PackingOptions(capacity=3)), "pieces")
+    sequences = assemble_sequences(pieces, capacity=3)
+    (shuffled,) = physical_plan(sequences).split("Exchange")[1:]
+    assert "NOT (length" in next(line for line in shuffled.splitlines() if "Filter" in line)
+    found = ((*np.frombuffer(row.ids, ID_TYPE), *row.doc_ids, *row.lengths) for row in sequences.collect())
+    assert bag(found) == bag([(a, a, a, None, 3)] * 2 + [(a, 1, 1, None, 2, 2, 1)])
+
+
 def test_an_empty_table(spark):
     pieces = pack_documents(documents(spark, []), TOKENIZER)
     assert pieces.collect() == assemble_sequences(pieces).collect() == []

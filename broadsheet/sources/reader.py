@@ -15,12 +15,12 @@ from broadsheet.sources.stored import find_stored
 def scan_table(spark: SparkSession, location: str) -> DataFrame:
     """Read a catalog table such as ``client.holding``, or a path, which has a ``/`` in it.
 
-    A path holds plain Parquet, or a table that one of this library's jobs has published or loaded. Of that, only the
-    current rows are read, and never a replaced or unfinished version.
+    A path that ends in ``.parquet`` is plain Parquet. Any other may also be a table that one of this library's jobs
+    has published or loaded. Of that, only the current rows are read, and never a replaced or unfinished version.
     """
     if "/" not in location:
         return spark.table(location)
-    stored = find_stored(spark, location)
+    stored = None if location.endswith(".parquet") else find_stored(spark, location)
     return stored.read() if stored else spark.read.parquet(location)
 
 

@@ -44,10 +44,12 @@ def _held_out() -> Column:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its secrets as ``kind:start:end``, a digest of the conclusive ones, and their counts."""
+    """Per document: its whole matches as ``kind:start:end``, a digest of the conclusive ones, and their counts."""
 
     def listed(secrets: Column | str) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        fields = ("match_start", "detector", "kind", "end")
+        spans = F.sort_array(F.transform(secrets, lambda s: F.struct(*(s[name].alias(name) for name in fields))))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["match_start"], s["end"])), ",")
 
     def counted(field: str, value: str) -> Column:
         return F.size(F.filter("secrets", lambda secret: secret[field] == value)).cast("bigint").alias(f"n_{value}")

@@ -127,7 +127,7 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _documents(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Write the export as JSON documents for a search index."""
     export = build_export(_sources(spark, args), _options(args))
-    return {"published": publish_documents(export, SnapshotTable(spark, args.target)).path}
+    return {"published": publish_documents(export, SnapshotTable(spark, args.target), args.compression).path}
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -223,7 +223,8 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--min-clients", type=int, default=MIN_CLIENTS, help="per branch and year; default: 5")
     command("build-in-stages", _build_in_stages, sources, timed)
     command("deliver", _deliver, sources, widths, timed, export)
-    command("documents", _documents, sources, widths, timed, export)
+    documents = command("documents", _documents, sources, widths, timed, export)
+    documents.add_argument("--compression", choices=("gzip", "none"), default="gzip", help="of the JSON files")
     command("merge", _merge, sources, view)
     command("compact", _compact)
     command("superseded", _superseded)

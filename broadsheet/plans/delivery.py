@@ -19,6 +19,8 @@ from broadsheet.sources.snapshots import SnapshotTable, Version
 
 DOCUMENTS = "documents"
 _DOCUMENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# A compressed file is read by one task or loader. Neighbouring documents are so alike that the fastest level will do.
+_DOCUMENT_FILES = {"maxRecordsPerFile": 250_000, "zlib.compress.level": "BEST_SPEED"}
 
 # A task keeps one file per batch open, with small row groups, instead of sorting its wide rows by batch.
 _FILE_PER_BATCH = {"spark.sql.maxConcurrentOutputFileWriters": "16", "parquet.block.size": str(16 << 20)}
@@ -110,16 +112,19 @@ def _describe_chunks(delivered: DataFrame) -> DataFrame:
     return counts.join(names, "batch_sub_id")
 
 
-def publish_documents(export: DataFrame, target: SnapshotTable, compression: str = "none") -> Version:
+def publish_documents(export: DataFrame, target: SnapshotTable, compression: str = "gzip") -> Version:
     """Replace ``target`` by the export as UTF-8 JSON lines, in one folder ``documents/batch=<n>`` per batch.
 
     Null columns are left out and times are written to the second. The folder is named by a copy of
     ``batch_id``, so that the field itself stays in each document.
+
+    Every document repeats its field names and its client's details, so the files are compressed.
+    ``compression="none"`` gives plain ones, at many times the size.
     """
     with session_settings(target.spark, _FILE_PER_BATCH), target.draft() as draft:
         export.selectExpr("*", "batch_id AS batch").write.partitionBy("batch").options(
             ignoreNullFields=True, timestampNTZFormat=_DOCUMENT_TIME_FORMAT, encoding="UTF-8", lineSep="\n"
-        ).json(draft.folder(DOCUMENTS), compression=compression)
+        ).options(**_DOCUMENT_FILES).json(draft.folder(DOCUMENTS), compression=compression)
     return draft
 
 

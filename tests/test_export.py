@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from dataclasses import astuple, replace
 from datetime import datetime
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.errors import AnotherRunError
 from broadsheet.plain_sql import plain_sql
-from broadsheet.plans import queries
+from broadsheet.plans import delivery, queries
 from broadsheet.plans.delivery import BatchDelivery, deliver_export, publish_documents, read_documents
 from broadsheet.plans.export import ExportOptions, publish_export, publish_with_quarantine
 from broadsheet.plans.gate import publish_through_gate
@@ -311,13 +312,25 @@ def test_documents_are_json_lines_without_nulls(spark, target, small_export):
     version = publish_documents(small_export, target)
     folders = sorted(Path(version.path).glob("documents/batch=*"))
     assert [folder.name for folder in folders] == ["batch=1", "batch=2", "batch=3"]
-    lines = (line for folder in folders for path in folder.glob("*.json") for line in path.read_bytes().splitlines())
+    contents = (gzip.decompress(path.read_bytes()) for folder in folders for path in folder.glob("*.json.gz"))
+    lines = (line for content in contents for line in content.splitlines())
     filled = [{name: v for name, v in row.asDict().items() if v is not None} for row in small_export.collect()]
     expected = json.loads(json.dumps(filled, default=str))
     assert {d[DOCUMENT_ID]: d for d in map(json.loads, lines)} == {d[DOCUMENT_ID]: d for d in expected}
     assert read_documents(target.current()).count() == 7
 
 
+def test_documents_take_a_fraction_of_their_plain_size_in_bounded_files(spark, target, small_export, monkeypatch):
+    monkeypatch.setitem(delivery._DOCUMENT_FILES, "maxRecordsPerFile", 300)
+    export = small_export.withColumn(DOCUMENT_ID, F.expr("explode(sequence(1, 500))"))
+    versions = publish_documents(export, target), publish_documents(export, target, compression="none")
+    packed, plain = ([path.read_bytes() for path in Path(v.path).glob("documents/*/part-*")] for v in versions)
+    assert 10 * sum(map(len, packed)) < sum(map(len, plain))
+    unpacked = list(map(gzip.decompress, packed))
+    assert sorted(b"".join(unpacked).splitlines()) == sorted(b"".join(plain).splitlines())
+    assert max(content.count(b"\n") for content in unpacked) == 300
+
+
 def test_the_documents_of_generated_tables_keep_their_text(spark):
     folder = data_dir("sf0.001")
     documents = queries.search_documents(spark, folder)

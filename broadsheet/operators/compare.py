@@ -10,6 +10,25 @@ from pyspark.sql import functions as F
 from broadsheet.functions.fragments import quoted
 from broadsheet.sources.schemas import require_columns
 
+# Values of these types have one text each, which is never empty and has no comma.
+_PRINTABLE = ("boolean", "tinyint", "smallint", "int", "bigint", "decimal", "date", "timestamp_ntz")
+
+
+def _encoded(column: str, kind: str) -> str | None:
+    """SQL for the comma-separated pieces that spell a value unambiguously, if its type has such a spelling."""
+    if kind in ("string", "binary"):
+        return f"string(coalesce(octet_length({column}), -1)), string({column})"
+    return f"coalesce(string({column}), '')" if kind.split("(")[0] in _PRINTABLE else None
+
+
+def _narrowed(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``rows`` with one ``_digest`` for their text, exact numbers and local times, but for the columns to ``keep``."""
+    keep = [name.lower() for name in keep]
+    pieces = {name: None if name.lower() in keep else _encoded(quoted(name), kind) for name, kind in rows.dtypes}
+    text = ", ".join(["''", *filter(None, pieces.values())])
+    others = (quoted(name) for name, piece in pieces.items() if piece is None)
+    return rows.selectExpr(*others, f"unhex(sha2(concat_ws(',', {text}), 256)) AS _digest")
+
 
 def reconcile(fresh: DataFrame, stored: DataFrame, report_by: Sequence[str]) -> DataFrame:
     """Pair equal rows one to one, and report the groups of ``report_by`` in which some are left over.
@@ -17,13 +36,15 @@ def reconcile(fresh: DataFrame, stored: DataFrame, report_by: Sequence[str]) ->
     Rows are compared on all columns of ``fresh``, with null equal to null. ``missing_rows`` are unpaired in
     ``fresh`` and ``extra_rows`` in ``stored``.
 
-    The comparison is exact. Copies are counted before the shuffle, which goes by the whole row, so no group
-    is a burden to a single task.
+    Wide rows are never shuffled. Their text, byte for byte, and their exact numbers and local times are compared
+    as one full SHA-256 digest, and columns of other types as they are. Copies are counted before the shuffle,
+    which goes by all of that, so no group is a burden to a single task.
     """
     require_columns("the stored table", stored.schema, fresh.schema)
     columns = list(map(quoted, fresh.columns))
     both = fresh.selectExpr(*columns, "true AS _is_fresh").union(stored.selectExpr(*columns, "false"))
-    copies = both.groupBy(*columns).agg(
+    narrow = _narrowed(both, [*fresh.select(*report_by).columns, "_is_fresh"])
+    copies = narrow.groupBy(*map(quoted, narrow.drop("_is_fresh").columns)).agg(
         F.expr("count_if(_is_fresh) AS _fresh"), F.expr("count_if(NOT _is_fresh) AS _stored")
     )
     return (

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +17,7 @@ from broadsheet.operators.compare import reconcile
 from broadsheet.operators.lists import delimited_lists, list_agg, paged_lists, split_list
 from broadsheet.operators.slots import fill_slots
 from broadsheet.session import session_settings
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 
 def test_added_columns_are_typed_nulls_with_new_names(spark):
@@ -115,3 +117,14 @@ def test_texts_with_equal_hashes_do_not_reconcile(spark):
     texts = [f"!!!~~~~!{'x' * 24}!!!!~!~~{'x' * 24}", f"""5#j^"SK"{'x' * 24}!!!!81>g{'x' * 24}"""]
     fresh, stored = (frame(spark, [(1, text)], "k int, text string") for text in texts)
     assert bag(reconcile(fresh, stored, ["k"])) == bag([(1, 1, 1, 1, 1)])
+
+
+def test_reconciling_tells_near_rows_apart_without_shuffling_their_text(spark):
+    ddl, noon = "k int, head string, tail string, at timestamp_ntz, share double", datetime(2025, 7, 1, 12)
+    texts = [("a,", "b"), ("a", ",b"), ("a,1,b", None), ("a", "b"), ("-1", None), (None, "-1"), ("", ""), (None, None)]
+    rows = [*texts, ("a", "b", noon), ("a", "b", noon.replace(microsecond=1)), ("a", "b", noon, 0.5)]
+    pairs = list(enumerate(product(rows, repeat=2)))
+    fresh, stored = (frame(spark, [(k, *pair[side]) for k, pair in pairs], ddl) for side in (0, 1))
+    report = reconcile(fresh, stored, ["k"])
+    assert not re.search("(Exchange|Aggregate).*(head|tail)#", physical_plan(report))
+    assert bag(report) == bag((k, 1, 1, 1, 1) for k, (one, other) in pairs if one != other)

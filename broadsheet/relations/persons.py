@@ -27,9 +27,17 @@ _SWAPPED_BITS, _SHORTENED_BITS, _RELATIVE_BITS = 4, 5, 12
 # A slip inside a word counts this much, and more the shorter the word: Tim is not a slip for Tom.
 _SLIP_BITS, _SHORT_WORD_BITS = 3, 20
 
+# The kinds of evidence that cannot by themselves outweigh any difference between names.
+_WEAK_KINDS = [
+    kind
+    for kind, bits in _EVIDENCE_BITS.items()
+    if bits <= min(_SWAPPED_BITS, _SHORTENED_BITS, _RELATIVE_BITS, _SLIP_BITS)
+]
+
 # The opening day that the source system records when it doesn't know one.
 _UNKNOWN_DAY = "DATE '1970-01-01'"
 _EVIDENCE = ["kind", "contact"]
+_SPELLING = [*_EVIDENCE, "name"]
 
 
 def _named_evidence(client_info: DataFrame, client_account: DataFrame) -> DataFrame:
@@ -50,16 +58,34 @@ def _named_evidence(client_info: DataFrame, client_account: DataFrame) -> DataFr
     )
 
 
-def _variants(spellings: DataFrame) -> DataFrame:
-    """A row per ``variant`` of a name: a hash of its letters in any order, whole, less one, or with an initial."""
+def _letters_hash(text: str) -> str:
+    return f"aggregate(regexp_extract_all({text}, '[^ ]', 0), 0L, (sum, c) -> sum + shiftright(xxhash64(c), 24))"
+
+
+def _variants(name: str) -> str:
+    """SQL for the variants of a name: hashes of its letters in any order, whole, less one, or with an initial."""
+    omissions = f"array('') || split({name}, '') || transform(split({name}, ' '), word -> substring(word, 2))"
+    less_each = f"transform({omissions}, part -> whole - {_letters_hash('part')})"
+    return f"array_distinct(flatten(transform(array({_letters_hash(name)}), whole -> {less_each})))"
+
 
-    def letters_hash(text: str) -> str:
-        return f"aggregate(regexp_extract_all({text}, '[^ ]', 0), 0L, (sum, c) -> sum + shiftright(xxhash64(c), 24))"
+def _sharing(spellings: DataFrame, key: str) -> DataFrame:
+    """Pairs of a spelling and a later ``other_name`` on one piece of evidence that agree in the SQL ``key``."""
+    keyed = spellings.selectExpr("*", f"{key} AS key")
+    others = keyed.withColumnsRenamed({"client_id": "other", "name": "other_name", "bits": "other_bits"})
+    pairs = keyed.join(others, [*_EVIDENCE, "key"]).drop("key")
+    return pairs.where("(char_length(name), name) < (char_length(other_name), other_name)")
 
-    omissions = "array('') || split(name, '') || transform(split(name, ' '), word -> substring(word, 2))"
-    return spellings.selectExpr(
-        "*", f"{letters_hash('name')} AS whole", f"transform({omissions}, part -> {letters_hash('part')}) AS omissions"
-    ).selectExpr(*spellings.columns, "explode(array_distinct(transform(omissions, part -> whole - part))) AS variant")
+
+def _alike(spellings: DataFrame) -> DataFrame:
+    """The pairs of spellings that share a variant, once for each."""
+    return _sharing(spellings, f"explode({_variants('name')})")
+
+
+def _respaced(spellings: DataFrame) -> DataFrame:
+    """The ``_alike`` pairs whose distinct words have the same letters. Only these can have no difference at all."""
+    pairs = materialize(_sharing(spellings, "letters").drop("letters"), "same_letters")
+    return pairs.where(f"arrays_overlap({_variants('name')}, {_variants('other_name')})")
 
 
 def _with_difference(pairs: DataFrame) -> DataFrame:
@@ -86,30 +112,39 @@ def _with_difference(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _compared(alike: DataFrame) -> DataFrame:
+    # An initial that fits several names on one contact stands for none of them.
+    ambiguous = "is_initial AND count_if(is_initial) OVER (PARTITION BY kind, contact, name) > 1"
+    against = f"IF({ambiguous}, {_RELATIVE_BITS}, difference) AS against"
+    return _with_difference(alike.distinct()).selectExpr(
+        "client_id", "other", "kind", "least(bits, other_bits) AS bits", against
+    )
+
+
 def _candidates(named: DataFrame) -> DataFrame:
     """Pairs of a ``client_id`` and an ``other`` who share evidence of a ``kind``, with ``bits`` for and against them.
 
     Clients of one name are paired with the first of them only. So it is spellings that are compared, and only
     those that share a variant; their number does not grow with the clients who share a contact.
+
+    In a large table nearly everyone shares weak evidence with strangers. It can decide only between names without
+    a difference, or between clients whom other evidence pairs too, so only the latter are expanded into variants.
     """
-    spelling = [*_EVIDENCE, "name"]
-    spellings = materialize(named.groupBy(*spelling, "bits").agg(F.expr("min(client_id) AS client_id")), "spellings")
-    namesakes = spread_join(named, spellings.selectExpr(*spelling, "client_id AS other"), spelling)
-    variants = _variants(spellings)
-    others = variants.withColumnsRenamed({"client_id": "other", "name": "other_name", "bits": "other_bits"})
-    alike = (
-        variants.join(others, [*_EVIDENCE, "variant"])
-        .where("(char_length(name), name) < (char_length(other_name), other_name)")
-        .drop("variant")
-        .distinct()
-    )
-    # An initial that fits several names on one contact stands for none of them.
-    ambiguous = "is_initial AND count_if(is_initial) OVER (PARTITION BY kind, contact, name) > 1"
-    compared = _with_difference(alike).selectExpr(
-        "client_id", "other", "kind", "least(bits, other_bits)", f"IF({ambiguous}, {_RELATIVE_BITS}, difference)"
+    letters = F.expr(_letters_hash("array_join(array_distinct(split(name, ' ')), '')"))
+    grouped = named.groupBy(*_SPELLING, "bits").agg(
+        F.expr("min(client_id) AS client_id"), F.expr("min(client_id) < max(client_id) AS repeated")
     )
-    equal = namesakes.where("client_id != other").selectExpr("client_id", "other", "kind", "bits", "0D AS against")
-    return equal.union(compared)
+    stored = materialize(grouped.withColumn("letters", letters), "spellings")
+    firsts = materialize(stored.where("repeated").selectExpr(*_SPELLING, "client_id AS other"), "first_namesakes")
+    namesakes = spread_join(named, firsts, _SPELLING).where("client_id != other")
+    equal = namesakes.selectExpr("client_id", "other", "kind", "bits", "0D AS against")
+
+    spellings, is_weak = stored.drop("repeated", "letters"), F.col("kind").isin(_WEAK_KINDS)
+    pairs = materialize(equal.union(_compared(_alike(spellings.where(~is_weak)))), "pairs")
+    paired = pairs.where(~is_weak).selectExpr("explode(array(client_id, other)) AS client_id").distinct()
+    supporting = spread_join(spellings.where(is_weak), materialize(paired, "paired"), ["client_id"], "semi")
+    weak = _alike(supporting).unionByName(_respaced(stored.where(is_weak).drop("repeated")))
+    return pairs.union(_compared(weak))
 
 
 def repeated_registrations(client_info: DataFrame, client_account: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from broadsheet.models.validity import labelled_features, learn_validity, score_
 from broadsheet.period import OPENING_DAY
 from broadsheet.plain_sql import plain_sql
 from broadsheet.quality.queries import approx_hot_keys, approx_range_bounds
+from broadsheet.relations import persons
 from broadsheet.relations.persons import repeated_registrations
 from broadsheet.relations.queries import similar_portfolios
 from broadsheet.reports.queries import approx_stock_holders
@@ -144,6 +145,22 @@ def test_a_person_needs_both_a_like_name_and_something_shared(spark):
     assert 0.5 < score[4] < score[3] < score[2] < 1
 
 
+def test_an_opening_day_counts_where_it_can_decide_without_expanding_the_names_of_strangers(spark, monkeypatch):
+    # Made-up people and phone numbers. Each two neighbours opened their accounts at one branch on one day.
+    people = [(0, "Ann Marie Lund"), (1, "Annlund Marie"), (2, "Marta Ellison", "11"), (3, "Marta Ellyson", "11")]
+    people += [(4, "Jonas Petersen"), (5, "Jonas Peterson"), (6, "Otto Berg"), (7, "Otto Otto Berg")]
+    accounts = [(client, client, client // 2, datetime(2020, 5, 5)) for client, *_ in people]
+    expanded, alike = [], persons._alike
+    monkeypatch.setattr(persons, "_alike", lambda spellings: expanded.extend(spellings.collect()) or alike(spellings))
+    found = repeated_registrations(
+        frame(spark, people, SCHEMAS["client_info"].toDDL()), frame(spark, accounts, SCHEMAS["client_account"].toDDL())
+    )
+    assert bag(found.select("client_id", "person_id", "evidence")) == bag(
+        [(0, 0, "account"), (1, 0, "account"), (2, 2, "account,phone"), (3, 2, "account,phone")]
+    )
+    assert {row.client_id for row in expanded} == {2, 3}
+
+
 def latin_variants(chance, name):
     """A second registration under ``name``, and a relative's name that is nearly the same."""
     (given, family), at = name.split(), chance.randrange(1, 4)

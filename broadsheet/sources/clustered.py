@@ -5,6 +5,7 @@ This is for joining two large tables with each other. For updating one table by
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,7 +22,9 @@ from broadsheet.sources.catalog import CatalogTable
 
 KEY_CLASS = "key_class"
 
-_BUCKET_BYTES = 128 << 20
+# One task sorts a whole bucket, whose rows take many times their stored size in memory.
+_BUCKET_BYTES = 16 << 20
+_BUCKET_ROWS = 1_000_000
 _MAX_BUCKETS = 99_999
 
 
@@ -65,7 +68,8 @@ def _bucket_count(df: DataFrame) -> int:
     if not is_file_scan(df):
         return partitions
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return min(max(estimated_bytes(df) // _BUCKET_BYTES, min(partitions, cores)), _MAX_BUCKETS)
+    for_size = math.ceil(max(estimated_bytes(df) / _BUCKET_BYTES, df.count() / _BUCKET_ROWS))
+    return min(max(for_size, min(partitions, cores)), _MAX_BUCKETS)
 
 
 def cluster_by_key(
@@ -73,7 +77,7 @@ def cluster_by_key(
 ) -> list[ClusteredTable]:
     """Store each DataFrame whole as a new table, all organised alike by ``key``, which must have one type.
 
-    By default the number of buckets follows the size of the largest table.
+    By default the number of buckets follows the rows and the size of the largest table.
     """
     spark = tables[0][1].spark
     buckets = buckets or max(_bucket_count(df) for df, _ in tables)

@@ -195,6 +195,14 @@ def test_clustered_tables_join_without_a_shuffle_and_keep_hot_keys_apart(at_scal
     assert len(files.find(at_scale, stored_lots.table.folder, "key_class=regular/*.parquet")) == 4
 
 
+def test_buckets_follow_the_rows_of_a_table_that_compresses_well(spark, tmp_path):
+    spark.range(3_200_000).selectExpr("id DIV 100 AS k").write.parquet(f"{tmp_path}/lots")
+    (stored,) = cluster_by_key([(spark.read.parquet(f"{tmp_path}/lots"), CatalogTable.scratch(spark, "lots"))], "k")
+    counted = stored.read().selectExpr("k", "input_file_name() AS file").groupBy("file").count()
+    per_bucket = [row["count"] for row in counted.collect()]
+    assert sum(per_bucket) == 3_200_000 and max(per_bucket) <= 1_000_000
+
+
 def load(spark, tmp_path, **options):
     table = IncrementLog(spark, f"{tmp_path}/table")
     load_extracts(f"{tmp_path}/inbox", SCHEMAS["client_info"], table, key="client_id", **options)

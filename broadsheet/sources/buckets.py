@@ -21,7 +21,7 @@ from broadsheet.operators.joins import CELL
 from broadsheet.operators.sizing import estimated_bytes, is_file_scan
 from broadsheet.operators.skew import NO_HOT_KEYS, HotKeys, with_mark
 from broadsheet.session import at_least_partitions, session_settings, shuffle_partitions
-from broadsheet.sources import files
+from broadsheet.sources import encoding, files
 
 _BUCKET_BYTES = 16 << 20
 _MAX_BUCKETS = 99_999
@@ -102,8 +102,10 @@ class Buckets:
         """Spark knows buckets only through its catalog, so declare an external table while a plan is made."""
         name = f"broadsheet_buckets_{uuid.uuid4().hex}"
         partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+        pairs = [" ".join(map(text_literal, option)) for option in encoding.parquet_options(schema).items()]
+        options = f"OPTIONS ({', '.join(pairs)})" if pairs else ""
         spark.sql(
-            f"""CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {partitioning}
+            f"""CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {options} {partitioning}
             CLUSTERED BY ({name_list(self._columns)}) INTO {self.count} BUCKETS
             LOCATION {text_literal(files.qualified(spark, folder))}"""
         )

@@ -10,6 +10,7 @@ from decimal import Decimal
 from itertools import islice
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,14 @@ def test_the_export_of_the_edge_cases(spark, small_export):
     assert sum(all(row[name] is None for row in rows) for name in small_export.columns) == 34
 
 
+def test_the_export_is_stored_without_dictionaries_and_keeps_the_statistics_of_its_ids(small_export):
+    group = pq.read_metadata(small_export.inputFiles()[0]).row_group(0)
+    chunks = {name: group.column(index) for index, name in enumerate(small_export.columns)}
+    assert {(chunk.compression, chunk.has_dictionary_page) for chunk in chunks.values()} == {("ZSTD", False)}
+    assert chunks["client_id"].statistics.has_min_max and chunks[DOCUMENT_ID].statistics.has_min_max
+    assert not chunks["product_code"].is_stats_set
+
+
 def test_each_join_loses_its_own_client(spark, tmp_path):
     expected = [(stage + 3, stage, reason) for stage, reason in enumerate(REASONS, 1)]
     assert bag(lost_clients(edge_sources(spark, tmp_path))) == bag(expected)

@@ -7,7 +7,7 @@ stopped anywhere is therefore finished by running it again, and no message is lo
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -96,17 +96,18 @@ def _replace(table: SnapshotTable, stored: Version, ids: DataFrame, new_parts: M
             _copy_kept_rows(stored, draft, part, ids)
 
 
-def _purge(table: SnapshotTable | IncrementLog, ids: DataFrame) -> list[str]:
+def _purge(table: SnapshotTable | IncrementLog, ids: DataFrame, tainted: Collection[str]) -> list[str]:
     """Delete the other folders that may hold the clients if this process wrote them, and list those that it did not.
 
     Only a complete version can be shown to be free of them. A dropped or unfinished one always counts, and so do
-    merged increments, which may be too many to search one by one.
+    merged increments, which may be too many to search one by one. The ``tainted`` folders are known to hold them.
     """
     if isinstance(table, IncrementLog):
         suspects = table.superseded()
     else:
         *earlier, current = table.versions()
-        clean = {current.path, *(version.path for version in earlier if not _traces(version, ids))}
+        unknown = (version for version in earlier if version.path not in tainted)
+        clean = {current.path, *(version.path for version in unknown if not _traces(version, ids))}
         suspects = [folder for folder in table.folders() if folder not in clean]
     return [folder for folder in suspects if not files.discard(table.spark, folder)]
 
@@ -156,5 +157,6 @@ def erase_clients(
                 tables[name].rewrite(lambda rows: _without(rows, ids))
             else:
                 _replace(tables[name], stored[name], ids, messages if name == EXPORT else {})
-        left_behind = map_concurrently(spark, lambda table: _purge(table, ids), tables.values())
+        tainted = {version.path for name, version in stored.items() if traces[name] and isinstance(version, Version)}
+        left_behind = map_concurrently(spark, lambda table: _purge(table, ids, tainted), tables.values())
     return [TableErasure(name, *traces[name].get(ROWS, (0, 0)), left) for name, left in zip(tables, left_behind)]

@@ -11,6 +11,7 @@ import pytest
 from broadsheet.errors import SchemaError
 from broadsheet.plans.export import ExportOptions, publish_export
 from broadsheet.plans.updates import CONTACTS, refresh_contacts, update_team_lists
+from broadsheet.privacy import erasure
 from broadsheet.privacy.erasure import DELETIONS, delete_messages, erase_clients
 from broadsheet.privacy.pseudonyms import publish_pseudonymous
 from broadsheet.sources import files
@@ -53,6 +54,15 @@ def test_a_built_export_loses_the_clients_in_place_and_in_every_part(at_scale, s
     assert (report.erased_rows, report.erased_clients, report.left_behind) == (messages.total(), 2, [])
 
 
+def test_each_version_is_searched_for_the_clients_only_once(spark, tmp_path, monkeypatch):
+    lots, export = small_tables(spark, tmp_path)
+    lots.publish(lots.read())
+    folders, searched, traces = [*lots.folders(), *export.folders()], [], erasure._traces
+    monkeypatch.setattr(erasure, "_traces", lambda version, ids: searched.append(version.path) or traces(version, ids))
+    erase_clients({"lots": lots}, export, [1])
+    assert sorted(searched) == sorted(folders) and not any(Path(folder).exists() for folder in folders)
+
+
 def test_odd_ids_do_no_harm_and_a_second_erasure_changes_nothing(spark, tmp_path):
     lots, export = small_tables(spark, tmp_path)
     by_position = SnapshotTable(spark, f"{tmp_path}/positions")

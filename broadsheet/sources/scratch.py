@@ -17,7 +17,7 @@ from contextvars import ContextVar
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from broadsheet.sources import files
+from broadsheet.sources import encoding, files
 
 _log = logging.getLogger(__name__)
 _run_folders: dict[str, str] = {}
@@ -61,7 +61,7 @@ def materialize(df: DataFrame, label: str, compression: str | None = None) -> Da
     folder = scratch_folder(df.sparkSession, label)
     if (folders := _materialized.get()) is not None:
         folders.append(folder)
-    df.write.parquet(folder, compression=compression)
+    df.write.options(**encoding.parquet_options(df.schema)).parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -7,6 +7,7 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -66,6 +67,16 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert written and not any(files.exists(spark, path) for path in written) and kept.count() == 3
 
 
+@pytest.mark.parametrize(("width", "encoded"), [(3, ("SNAPPY", True)), (20, ("ZSTD", False))])
+def test_only_wide_intermediate_tables_go_without_dictionaries(spark, width, encoded):
+    rows = spark.range(500, numPartitions=1).selectExpr(*(f"string(nullif(id % 3, 0)) AS c{n}" for n in range(width)))
+    stored = materialize(rows, "texts")
+    chunk = pq.read_metadata(stored.inputFiles()[0]).row_group(0).column(0)
+    assert (chunk.compression, chunk.has_dictionary_page) == encoded
+    for condition in ("true", "c0 = '1'", "c0 > '1'", "c0 IS NULL", "c0 IS NOT NULL", "c0 LIKE '2%'"):
+        assert bag(stored.where(condition)) == bag(rows.where(condition))
+
+
 def test_a_folder_that_came_from_elsewhere_is_never_deleted(spark, tmp_path):
     table = CatalogTable(spark, "kept_on_disk", f"{tmp_path}/table")
     table.create_as(spark.range(3))

@@ -29,6 +29,12 @@ _MAX_BUCKETS = 99_999
 _HASHED_BYTES_PER_BUCKET = 64 << 20
 # A task has rows of one bucket, or of a few, so it needs no sort by bucket before it writes.
 _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_WIDE_WRITE = {
+    # Tasks are sized by their narrow input. At the usual size they run for minutes, and the last leave cores idle.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    # Code generated for many columns can outgrow the longest method that the JVM compiles, and is then interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def bucket_count(sized_like: DataFrame) -> int:
@@ -86,7 +92,7 @@ class Buckets:
         spark, schema = arranged.sparkSession, arranged.schema
         with (
             self._table(spark, schema, folder, partition_by) as name,
-            session_settings(spark, _UNSORTED_WRITE),
+            session_settings(spark, _UNSORTED_WRITE | (_WIDE_WRITE if encoding.is_wide(schema) else {})),
             at_least_partitions(spark, self.count),
         ):
             arranged.write.insertInto(name)

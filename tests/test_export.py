@@ -27,7 +27,7 @@ from broadsheet.plans.staged import build_stages
 from broadsheet.plans.teams import checked_team_lists
 from broadsheet.plans.updates import refresh_contacts, update_team_lists
 from broadsheet.quality.losses import REASONS, lost_clients
-from broadsheet.session import shuffle_partitions
+from broadsheet.session import session_settings, shuffle_partitions
 from broadsheet.sources import buckets, files
 from broadsheet.sources.catalog import CatalogTable
 from broadsheet.sources.reader import Sources
@@ -255,6 +255,15 @@ def test_large_holdings_get_more_buckets_than_the_session_has_partitions(at_scal
     assert bag(stored.read().select(DOCUMENT_ID)) == bag(zip(range(1, stored.read().count() + 1)))
 
 
+def test_a_wide_table_is_written_by_more_tasks_than_its_narrow_input_suggests(spark, target):
+    narrow = spark.range(700_000).selectExpr("id AS k", "sha2(string(id), 256) AS text").repartition("k")
+    wide = narrow.selectExpr("*", "spark_partition_id() AS task", *(f"{n} AS c{n}" for n in range(15)))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}), target.draft() as draft:
+        draft.write_in_buckets(wide, buckets.Buckets(["k"], 8))
+    tasks = bag(target.read().groupBy("task").count())
+    assert len(tasks) == 8 and sum(rows for _, rows in tasks) == 700_000
+
+
 def test_the_gate_passes_a_loss_of_exactly_the_share_and_frees_its_stage_every_night(spark, target):
     stage, clients = CatalogTable.scratch(spark, "stage"), spark.range(30, numPartitions=1).toDF("client_id")
     nights = [
